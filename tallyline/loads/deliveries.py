@@ -1,0 +1,39 @@
+"""Cutting a backlog of lines into several loads, so that a stop loses the work of one at most."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyline.functions.dates import arrival_seconds
+from tallyline.operators.quantiles import exact_percentiles
+
+BACKLOG_LOADS = 3
+
+
+def by_file(lines: DataFrame, loads: int = BACKLOG_LOADS) -> list[DataFrame]:
+    """Divide ``lines`` into at most 100 loads of whole files, about equally many in each.
+
+    A load is a range of file names, which Parquet statistics let the scan skip to.
+    """
+    files = lines.select("file_name").distinct()
+    percents = {f"cut_{load}": 100 * load // loads for load in range(1, loads)}
+    [cuts] = exact_percentiles(files, [], "file_name", **percents).drop("n").collect()
+    deliveries = []
+    for last_file in cuts:
+        in_load = F.col("file_name") <= (last_file or "")
+        deliveries.append(lines.where(in_load))
+        lines = lines.where(~in_load)
+    return [*deliveries, lines]
+
+
+def arrival_cuts(lines: DataFrame, slices: int = BACKLOG_LOADS) -> list[datetime]:
+    """Rising times that cut ``lines`` into slices of similar size; the last is the last arrival."""
+    shares = [number / slices for number in range(1, slices + 1)]
+    seconds = F.floor(arrival_seconds()).cast("bigint")
+    [(cuts, last)] = lines.agg(
+        F.percentile_approx(seconds, shares, 100), F.max("received_at")
+    ).collect()
+    if last is None:
+        return []
+    return [*(datetime(1970, 1, 1) + timedelta(seconds=cut) for cut in cuts[:-1]), last]
