@@ -24,11 +24,10 @@ def called_method(call_input: ColumnOrName = "input") -> Column:
 
 def plain_address(address: ColumnOrName) -> Column:
     """An address without ASCII white space around it and with only A to Z made lower case."""
+    address = as_column(address)
     trimmed = F.btrim(address, F.lit(string.whitespace))
-    is_ascii = F.length(trimmed) == F.octet_length(trimmed)
-    return F.when(is_ascii, F.lower(trimmed)).otherwise(
-        F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    lowered = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(address.rlike(r"[A-Z\s]"), lowered).otherwise(address)
 
 
 def folder_name(text: ColumnOrName) -> Column:

@@ -69,7 +69,7 @@ def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .where("source_label = target_label")
         .select(F.col("source_label").alias("part"), _original("source"), _original("target"))
     )
-    return lookup(members, components, "upstream").drop("upstream"), remaining
+    return lookup(members, components.where("size > 1"), "upstream").drop("upstream"), remaining
 
 
 def _first_reaching(edges: DataFrame) -> DataFrame:

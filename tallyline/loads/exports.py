@@ -56,7 +56,10 @@ def export_recipient_totals(
         .option("maxRecordsPerFile", 1)
         .text(path)
     )
-    return read_pairs(spark.read.schema("value string, month string").text(path)).select(
+    # The month is taken from the path, because an empty export has no partitions to discover.
+    month = F.regexp_extract("_metadata.file_path", r"month=([\d-]+)/[^/]+$", 1)
+    lists = spark.read.text(path, recursiveFileLookup=True).withColumn("month", month)
+    return read_pairs(lists).select(
         "month", F.col("key").alias("address"), amount("measure").alias("total")
     )
 

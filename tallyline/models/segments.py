@@ -34,8 +34,8 @@ def contract_usage_segments(
         )
         .join(contract_addresses(ledger), "address")
     )
-    if usage.isEmpty():
-        fit.report(segment_sizes=[])
+    if len(usage.drop("address").distinct().take(2)) < 2:
+        fit.report(segment_sizes=[usage.count()])
         return usage.withColumn("segment", F.lit(0))
 
     points = usage.withColumns({"log_n": F.log("n"), "log_gas": F.log("mean_gas")})

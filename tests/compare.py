@@ -41,9 +41,10 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     order = [(name, "ascending") for name in actual.column_names if name not in doubles]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
-        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            if got != wanted and not (name in doubles and got == pytest.approx(wanted, rel=1e-11, abs=0)):
-                pytest.fail(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+        wanted = expected[name].to_pylist()
+        if name in doubles:
+            wanted = [x if x is None else pytest.approx(x, rel=1e-11, abs=0) for x in wanted]
+        assert actual[name].to_pylist() == wanted, name
 
 
 def _order(row: tuple) -> list[tuple]:
