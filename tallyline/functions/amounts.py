@@ -39,6 +39,11 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def sum_if(condition: Column, measure: ColumnOrName) -> Column:
+    """An aggregate: the sum of ``measure`` where ``condition`` holds, and 0 if it never does."""
+    return F.sum(F.when(condition, as_column(measure)).otherwise(0))
+
+
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double, null where ``whole`` is 0."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))

@@ -14,3 +14,8 @@ def as_column(column: ColumnOrName) -> Column:
 def or_zero(*names: str) -> list[Column]:
     """The named counts or sums, with 0 where an outer join or an empty sum left null."""
     return [F.coalesce(name, F.lit(0)).alias(name) for name in names]
+
+
+def set_digest(member: ColumnOrName) -> Column:
+    """An aggregate: 192 bits that identify a group's distinct members, whatever their order."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in range(3)))

@@ -5,7 +5,7 @@ therefore follow the links that happen to lie within one chunk first, and shuffl
 """
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,15 +26,16 @@ def map_chunks(
     schema: str,
     *,
     whole: str | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``step`` to consecutive chunks of each partition, of about ``rows_per_task`` rows.
 
-    With ``whole``, rows that agree in that column are brought together and never parted. The
-    caller must know such groups to be small.
+    With ``whole``, rows that agree in that column are brought together, sorted by ``order`` and
+    never parted. The caller must know such groups to be small.
     """
     limit = tuning.rows_per_task(rows.sparkSession)
     if whole is not None:
-        rows = rows.repartition(whole).sortWithinPartitions(whole)
+        rows = rows.repartition(whole).sortWithinPartitions(whole, *order)
     cut, step = shipped(_chunks), shipped(step)
     return rows.mapInPandas(lambda batches: map(step, cut(batches, limit, whole)), schema)
 

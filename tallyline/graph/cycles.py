@@ -1,11 +1,12 @@
 """Strongly connected components of a graph that falls into separate parts, such as days.
 
-A part that is counted to fit one task is solved there. A larger part is split by Spark: every
-vertex learns the first vertex, in a random order, that reaches it and the first that it reaches.
-Members of a component agree on both, so vertices that disagree go to different new parts, and
-those for which the two are one vertex form a finished component.
+A part that is counted to fit one task is solved there. A larger part is trimmed of its dead ends
+and then split by Spark: every vertex learns the first vertex, in a random order, that reaches it
+and the first that it reaches. Members of a component agree on both, so vertices that disagree go
+to different new parts, and those for which the two are one vertex form a finished component.
 """
 
+import math
 from collections import defaultdict
 from functools import reduce
 from itertools import count
@@ -21,6 +22,8 @@ from tallyline.operators.joins import HotKeys, fits_broadcast, lookup
 from tallyline.storage.scratch import RollingTable, materialize
 
 _RANDOM_DIGITS = 16
+# Trimming is far cheaper than splitting, and goes on while it leaves less than this share.
+_WORTHWHILE_SHRINKAGE = 0.75
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -29,15 +32,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
     ``edges`` has text vertices and a bigint ``part``. No vertex may lie in two parts.
     """
     limit = tuning.rows_per_task(edges.sparkSession)
-    found = []
+    found, n_before = [], math.inf
     for seed in count():
         edges = materialize(edges.select("part", "source", "target"))
         large = materialize(edges.groupBy("part").count().where(F.col("count") > limit))
-        if large.isEmpty():
+        [(n_left,)] = large.agg(F.sum("count")).collect()
+        if n_left is None:
             return reduce(DataFrame.unionByName, found, _solve_in_tasks(edges))
         found.append(_solve_in_tasks(lookup(edges, large, "part", "left_anti")))
-        finished, edges = _split(lookup(edges, large, "part", "left_semi"), seed)
-        found.append(finished)
+        edges = lookup(edges, large, "part", "left_semi")
+        if n_left < _WORTHWHILE_SHRINKAGE * n_before:
+            edges = _trim(edges)
+        else:
+            finished, edges = _split(edges, seed)
+            found.append(finished)
+        n_before = n_left
 
 
 def _solve_in_tasks(edges: DataFrame) -> DataFrame:
@@ -45,14 +54,20 @@ def _solve_in_tasks(edges: DataFrame) -> DataFrame:
     return map_chunks(edges, _components_in_memory, schema, whole="part")
 
 
+def _trim(edges: DataFrame) -> DataFrame:
+    """Keep the edges between vertices that both send and receive: no other can be on a cycle."""
+    passing = materialize(
+        edges.select(F.posexplode(F.array("target", "source")).alias("is_source", "vertex"))
+        .groupBy("vertex")
+        .agg((F.min("is_source") < F.max("is_source")).alias("passes"))
+        .where("passes")
+    )
+    return with_labels(edges, passing)
+
+
 def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """The components that one pass finishes, and the remaining edges in their smaller parts."""
-    # Only a vertex that both sends and receives can be on a cycle; most are not.
-    passing = materialize(edges.select("source").intersect(edges.select("target")))
-    names = passing.select("source", _in_random_order("source", seed))
-    core = materialize(
-        with_labels(edges, names).selectExpr("source_label AS source", "target_label AS target")
-    )
+    core = materialize(edges.select(*(_in_random_order(end, seed) for end in ("source", "target"))))
     upstream = _first_reaching(core).toDF("vertex", "upstream")
     downstream = _first_reaching(core.toDF("target", "source")).toDF("vertex", "downstream")
     labels = materialize(upstream.join(downstream, "vertex"))
@@ -100,7 +115,8 @@ def _first_reaching(edges: DataFrame) -> DataFrame:
 
 def _in_random_order(vertex: str, seed: int) -> Column:
     """The vertex behind a fixed-width hash of it, so that text order becomes a random order."""
-    return F.concat(F.lpad(F.hex(F.xxhash64(F.lit(seed), vertex)), _RANDOM_DIGITS, "0"), vertex)
+    digits = F.lpad(F.hex(F.xxhash64(F.lit(seed), vertex)), _RANDOM_DIGITS, "0")
+    return F.concat(digits, vertex).alias(vertex)
 
 
 def _original(vertex: str) -> Column:

@@ -1,119 +1,161 @@
 """Proportional ("haircut") tracing: each transfer carries its sender's share of tainted value.
 
-That rule is sequential. To spread it over tasks, the transfers are cut in time order into slices
-of bounded size. All slices are replayed at once from assumed opening positions, and each address's
-positions are then corrected along its slices. Repeating the two steps reaches the sequential
-result: a pass carries taint over any number of transfers within a slice, and into one more slice.
+What part of its sender's holdings a transfer takes doesn't depend on taint, and follows exactly
+from running sums. Passing the taint along is sequential, though. To share that out, the transfers
+are cut in time order into slices of bounded size. All slices are replayed at once from assumed
+opening amounts, and each vertex's amounts are then corrected along its slices. Repeating the two
+steps rises to the sequential result: a pass carries taint over any number of transfers within a
+slice, and over one more wait between slices.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass
+import logging
+import math
+from collections.abc import Sequence
+from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline import tuning
+from tallyline.functions.amounts import amount, negated, ratio
+from tallyline.functions.columns import or_zero
 from tallyline.graph.chunks import map_chunks, shipped
 from tallyline.graph.edges import held_by
-from tallyline.operators.running import sum_so_far, with_running
-from tallyline.storage.scratch import RollingTable
+from tallyline.operators.running import min_before, sum_so_far, with_running
+from tallyline.storage.scratch import RollingTable, materialize
 
-_EFFECTS = (
-    "vertex string, slice bigint, opened double, opened_tainted double,"
-    " net double, floor double, kept double, gained double, tainted_received double"
-)
-_POSITIONS = (
-    "vertex string, slice bigint, opened double, opened_tainted double,"
-    " holdings double, tainted double, tainted_received double, correction double"
-)
+log = logging.getLogger(__name__)
 
+_EFFECTS = "vertex string, slice int, kept double, gained double, tainted_received double"
+_POSITIONS = "vertex string, slice int, opened double, tainted double, tainted_received double"
 
-def taint_positions(transfers: DataFrame, order: list[str], tolerance: float = 1e-6) -> DataFrame:
+
+def taint_positions(
+    transfers: DataFrame, order: Sequence[str], tolerance: float = 1e-6
+) -> DataFrame:
     """Each ``vertex`` with its final ``holdings``, the ``tainted`` part and ``tainted_received``.
 
     ``transfers`` are edges with a ``value`` above 0 and ``dirty``, which is true where the source
     is an origin of taint and sends nothing else. Whatever a vertex sends beyond its holdings is
-    taken to be clean value from outside. The passes end when none corrects an opening position by
-    more than ``tolerance`` of it.
+    taken to be clean value from outside. The passes end when one adds less than ``tolerance`` to
+    the taint that is carried between slices.
     """
-    spark = transfers.sparkSession
-    numbered = with_running(transfers, [], order, turn=sum_so_far(F.lit(1))).selectExpr(
-        f"turn div {tuning.rows_per_task(spark)} AS slice",
-        "turn",
-        "source",
-        "target",
-        "CAST(value AS double) AS value",
-        "dirty",
+    entries = materialize(_entries(transfers, order))
+    holdings = entries.groupBy("vertex").agg(
+        (F.sum("change") + F.max("from_outside")).alias("holdings")
     )
-    positions, rolling = spark.createDataFrame([], _POSITIONS).limit(0), RollingTable()
-    with held_by(numbered, ["slice"]) as slices:
-        while True:
-            openings = positions.where("opened > 0").groupBy("slice")
-            together = slices.groupBy("slice").cogroup(openings)
-            effects = together.applyInPandas(shipped(_replay), _EFFECTS)
-            # A vertex has one row of effects for each slice that it appears in.
-            positions = rolling.advance(map_chunks(effects, _chain, _POSITIONS, whole="vertex"))
-            if positions.where(F.col("correction") > tolerance).isEmpty():
-                break
-    return positions.groupBy("vertex").agg(
-        F.max_by("holdings", "slice").alias("holdings"),
-        F.max_by("tainted", "slice").alias("tainted"),
-        F.sum("tainted_received").alias("tainted_received"),
+    traced = (
+        _trace(_in_slices(entries, order), tolerance)
+        .groupBy("vertex")
+        .agg(
+            F.max_by("tainted", "slice").alias("tainted"),
+            F.sum("tainted_received").alias("tainted_received"),
+        )
+    )
+    return (
+        holdings.join(traced, "vertex", "left")
+        .select("vertex", "holdings", *or_zero("tainted", "tainted_received"))
+        .withColumn("tainted", F.least("tainted", F.col("holdings").cast("double")))
     )
 
 
-@dataclass
-class _Effect:
-    """What a slice does to one vertex, in a form that applies to other opening positions too."""
+def _entries(transfers: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A row for each end of each transfer, with what that vertex ``held`` just before.
 
-    opened: float = 0.0
-    opened_tainted: float = 0.0
-    net: float = 0.0
-    floor: float = 0.0
-    kept: float = 1.0
-    gained: float = 0.0
-    tainted_received: float = 0.0
+    ``target`` is null on the receiving end. ``from_outside`` is all that the vertex has sent beyond
+    its holdings so far: the depth of the lowest point of its running net flow.
+    """
+    sends, value = F.col("is_source") == 1, amount("value")
+    ends = F.posexplode(F.array("target", "source")).alias("is_source", "vertex")
+    entries = transfers.select("*", ends).select(
+        "vertex",
+        *order,
+        F.when(sends, F.col("target")).alias("target"),
+        F.when(sends, negated(value)).otherwise(value).alias("change"),
+        "dirty",
+    )
+    entries = with_running(entries, ["vertex"], order, net=sum_so_far("change"))
+    entries = with_running(entries, ["vertex"], order, lowest=min_before("net"))
+    return entries.withColumns(
+        {
+            "held": F.col("net") - F.col("change") - F.least("lowest", F.lit(0)),
+            "from_outside": negated(F.least("lowest", "net", F.lit(0))),
+        }
+    ).drop("net", "lowest")
+
+
+def _in_slices(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The transfers that can carry taint, with the ``share`` of their source that they take."""
+    carriers = entries.where("target IS NOT NULL AND (dirty OR held > 0)")
+    slices = math.ceil(carriers.count() / tuning.rows_per_task(entries.sparkSession))
+    value = negated("change")
+    return materialize(
+        carriers.repartitionByRange(max(slices, 1), *order)
+        .sortWithinPartitions(*order)
+        .select(
+            F.spark_partition_id().alias("slice"),
+            F.monotonically_increasing_id().alias("turn"),
+            F.col("vertex").alias("source"),
+            "target",
+            ratio(value, F.greatest("held", value)).alias("share"),
+            F.when(F.col("dirty"), value.cast("double")).otherwise(0.0).alias("fresh"),
+        )
+    )
 
-    def send(self, value: float) -> float:
-        """Pay out ``value`` and return its tainted part."""
-        holdings = max(self.opened + self.net, self.floor)
-        share = value / max(holdings, value)
-        tainted = share * (self.opened_tainted * self.kept + self.gained)
-        self.net, self.floor = self.net - value, max(self.floor - value, 0.0)
-        self.kept, self.gained = self.kept * (1 - share), self.gained * (1 - share)
-        return tainted
 
-    def receive(self, value: float, tainted: float) -> None:
-        """Take in ``value``, of which ``tainted`` is tainted."""
-        self.net, self.floor = self.net + value, self.floor + value
-        self.gained, self.tainted_received = self.gained + tainted, self.tainted_received + tainted
+def _trace(sliced: DataFrame, tolerance: float) -> DataFrame:
+    """Per vertex and slice, the taint that it opened and closed with, and that it received."""
+    rolling, carried = RollingTable(), 0.0
+    positions = sliced.sparkSession.createDataFrame([], _POSITIONS).limit(0)
+    with held_by(sliced, ["slice"]) as slices:
+        for number in count(1):
+            openings = positions.where("opened > 0").select("slice", "vertex", "opened")
+            together = slices.groupBy("slice").cogroup(openings.groupBy("slice"))
+            effects = together.applyInPandas(shipped(_replay), _EFFECTS)
+            # A vertex has at most one row of effects per slice, however many transfers it has.
+            chained = map_chunks(effects, _chain, _POSITIONS, whole="vertex", order=["slice"])
+            positions, before = rolling.advance(chained), carried
+            [(carried,)] = positions.agg(F.coalesce(F.sum("opened"), F.lit(0.0))).collect()
+            log.info("taint carried between slices after pass %d: %g", number, carried)
+            if carried - before <= tolerance * carried:
+                return positions
 
 
 def _replay(key: tuple, transfers: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
-    effects = defaultdict(_Effect)
-    for opening in openings.itertuples():
-        effects[opening.vertex] = _Effect(opening.opened, opening.opened_tainted)
-    for transfer in transfers.sort_values("turn").itertuples():
-        tainted = effects[transfer.source].send(transfer.value)
-        effects[transfer.target].receive(
-            transfer.value, transfer.value if transfer.dirty else tainted
-        )
-    return pd.DataFrame(map(vars, effects.values())).assign(vertex=list(effects), slice=key[0])
+    """Per vertex of one slice, the part of its opening taint that it keeps, and what it gains."""
+    transfers = transfers.sort_values("turn")
+    ends, vertices = pd.factorize(pd.concat([transfers["source"], transfers["target"]]))
+    sources, targets = ends.reshape(2, -1)
+    opened = openings.set_index("vertex")["opened"].reindex(vertices, fill_value=0.0).to_numpy()
+
+    tainted, received = opened.tolist(), [0.0] * len(vertices)
+    steps = zip(sources.tolist(), targets.tolist(), transfers["share"], transfers["fresh"])
+    for source, target, share, fresh in steps:
+        taken = tainted[source] * share
+        tainted[source] -= taken
+        tainted[target] += fresh or taken
+        received[target] += fresh or taken
+
+    kept = np.ones(len(vertices))
+    np.multiply.at(kept, sources, 1 - transfers["share"].to_numpy())
+    return pd.DataFrame(
+        {
+            "vertex": vertices,
+            "slice": key[0],
+            "kept": kept,
+            "gained": np.maximum(tainted - opened * kept, 0.0),
+            "tainted_received": received,
+        }
+    )
 
 
 def _chain(effects: pd.DataFrame) -> pd.DataFrame:
-    """Open each slice of a vertex with the position in which its previous slice closed."""
-    positions, vertex = [], None
-    for effect in effects.sort_values(["vertex", "slice"]).itertuples():
-        if effect.vertex != vertex:
-            vertex, holdings, tainted = effect.vertex, 0.0, 0.0
-        opening = (holdings, tainted)
-        error = abs(holdings - effect.opened) + abs(tainted - effect.opened_tainted)
-        correction = error / max(holdings, effect.opened, 1.0)
-        holdings = max(holdings + effect.net, effect.floor)
-        tainted = min(tainted * effect.kept + effect.gained, holdings)
-        positions.append(
-            (vertex, effect.slice, *opening, holdings, tainted, effect.tainted_received, correction)
-        )
-    return pd.DataFrame(positions)
+    """Open each slice of a vertex with the taint with which its previous slice closed."""
+    opened, closed = [], []
+    steps = zip(effects["vertex"].duplicated(), effects["kept"], effects["gained"])
+    for continues, kept, gained in steps:
+        opened.append(closed[-1] if continues else 0.0)
+        closed.append(opened[-1] * kept + gained)
+    return effects.drop(columns=["kept", "gained"]).assign(opened=opened, tainted=closed)

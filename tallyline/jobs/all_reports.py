@@ -49,20 +49,6 @@ TRANSACTION_JOBS = (
 JOBS = (*TRANSACTION_JOBS, top_miners.JOB, block_overhead.JOB)
 
 
-class _ParsedOnce(Ledger):
-    """A ledger that parses the transactions once and serves the reports from five typed columns."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        dated = super().transactions("block_timestamp")
-        self._typed = materialize(dated.select("to_address", *TRANSACTIONS.checked))
-
-    def transactions(self, *valid: str, skip_headers: bool = False) -> DataFrame:
-        if skip_headers or "block_timestamp" not in valid:
-            return super().transactions(*valid, skip_headers=skip_headers)
-        return self._typed.dropna(subset=list(valid))
-
-
 def all_reports_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, resume: str | None = None
 ) -> DataFrame:
@@ -78,8 +64,10 @@ def all_reports_run(
     log.info("run folder: %s", run.location.path)
 
     pending = [job for job in JOBS if job.unpublished(run)]
-    share_scan = sum(job in TRANSACTION_JOBS for job in pending) > 1
-    _publish_together(pending, (_ParsedOnce if share_scan else Ledger)(spark, input_dir), run)
+    ledger = Ledger(spark, input_dir)
+    if sum(job in TRANSACTION_JOBS for job in pending) > 1:
+        ledger = _parsed_once(ledger)
+    _publish_together(pending, ledger, run)
 
     pairs = published_pairs(run)
     # Counting parses every file, and stops the run if one is missing or damaged.
@@ -114,6 +102,12 @@ def main() -> None:
         all_reports_run(spark, settings.input_dir, settings.output_dir, resume=resume)
 
 
+def _parsed_once(ledger: Ledger) -> Ledger:
+    """The same ledger, with the five transaction fields that the reports use typed and stored."""
+    dated = ledger.transactions("block_timestamp").select("to_address", *TRANSACTIONS.checked)
+    return Ledger(ledger.spark, ledger.folder.path, materialize(dated))
+
+
 def _publish_together(jobs: Sequence[ReportJob], ledger: Ledger, run: RunFolder) -> None:
     """Run the jobs side by side, so that the small last stages of one don't idle the cluster."""
     in_session = inheritable_thread_target(ledger.spark)

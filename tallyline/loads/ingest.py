@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_label, utc_month
-from tallyline.loads.quarantine import quarantine_of
+from tallyline.sources.ingested import transaction_table
 from tallyline.sources.layouts import ARRIVAL, BLOCKS, CONTRACTS, TRANSACTIONS, Layout
 from tallyline.sources.ledger import Ledger
-from tallyline.sources.parsing import rejects
+from tallyline.sources.parsing import parse, rejects
 from tallyline.storage.scratch import output_folder
 from tallyline.storage.tables import StoredTable
 
@@ -19,9 +19,15 @@ from tallyline.storage.tables import StoredTable
 def ingest_transactions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the transactions into a typed table divided by month; invalid numbers become null."""
-    ledger = Ledger(spark, input_dir)
-    rows = ledger.transactions(skip_headers=True).select(
+    """Load the transactions into a typed table divided by month; invalid numbers become null.
+
+    The table keeps every field and where and when each line arrived, so that later work can read
+    it in place of the raw lines. Its main columns are returned.
+    """
+    lines = Ledger(spark, input_dir).lines(TRANSACTIONS)
+    rows = parse(lines, TRANSACTIONS, skip_headers=True).drop("line", "fields")
+    table = transaction_table(output_folder(spark, output_dir, "ingest_transactions"))
+    return _load(table, rows.select("*", month_label(utc_month())), lines, TRANSACTIONS).select(
         "line_no",
         "hash",
         "nonce",
@@ -34,9 +40,8 @@ def ingest_transactions(
         "gas",
         "gas_price",
         "block_timestamp",
-        month_label(utc_month()),
+        "month",
     )
-    return _load(ledger, TRANSACTIONS, rows, output_dir, partition_by="month")
 
 
 def ingest_blocks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +62,8 @@ def ingest_blocks(spark: SparkSession, input_dir: str, output_dir: str | None =
         F.col("timestamp").alias("block_timestamp"),
         "transaction_count",
     )
-    return _load(ledger, BLOCKS, rows, output_dir)
+    table = StoredTable(output_folder(spark, output_dir, "ingest_blocks") / BLOCKS.name)
+    return _load(table, rows, ledger.lines(BLOCKS), BLOCKS)
 
 
 def ingest_contracts(
@@ -80,18 +86,11 @@ def ingest_contracts(
         )
         .select("address", "listings", "first_block", "latest.*")
     )
-    return _load(ledger, CONTRACTS, rows, output_dir)
+    table = StoredTable(output_folder(spark, output_dir, "ingest_contracts") / CONTRACTS.name)
+    return _load(table, rows, ledger.lines(CONTRACTS), CONTRACTS)
 
 
-def _load(
-    ledger: Ledger,
-    layout: Layout,
-    rows: DataFrame,
-    output_dir: str | None,
-    partition_by: str | None = None,
-) -> DataFrame:
-    output = output_folder(ledger.spark, output_dir, f"ingest_{layout.name}")
-    table = StoredTable(output / layout.name, partition_by)
+def _load(table: StoredTable, rows: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
     table.replace(rows)
-    quarantine_of(table).replace(rejects(ledger.lines(layout), layout, skip_headers=True))
+    table.quarantine().replace(rejects(lines, layout, skip_headers=True))
     return table.read()

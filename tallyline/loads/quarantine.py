@@ -9,19 +9,13 @@ from tallyline.operators.upserts import append_unseen
 from tallyline.sources.layouts import EXPORTS
 from tallyline.sources.ledger import Ledger
 from tallyline.sources.parsing import rejects
-from tallyline.storage.locations import Location
 from tallyline.storage.scratch import output_folder
 from tallyline.storage.tables import StoredTable
 
 
-def quarantine_of(table: StoredTable) -> StoredTable:
-    """The table beside ``table`` that holds its rejected lines with raw text and reason."""
-    return StoredTable(Location(table.location.spark, f"{table.location.path}_quarantine"))
-
-
 def add_to_quarantine(table: StoredTable, rejected: DataFrame) -> None:
     """Set lines aside beside ``table``, each once however often it is delivered."""
-    append_unseen(quarantine_of(table), rejected, ["file_name", "line_no"])
+    append_unseen(table.quarantine(), rejected, ["file_name", "line_no"])
 
 
 def rejected_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,34 +1,39 @@
-"""Merging intervals that lie close together: sessions, streaks and the like."""
+"""Merging spans of time that lie close together into sessions."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import amount
-from tallyline.operators.running import max_before, sum_so_far, with_running
+from tallyline.functions.amounts import amount, sums
 
 
 def merge_intervals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    start: str,
-    end: str,
-    gap: int,
-    aggregates: Sequence[Column] = (),
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, gap: int, summed: Sequence[str] = ()
 ) -> DataFrame:
-    """Per key, join up integer intervals that overlap or are at most ``gap`` apart.
+    """Per key, join up intervals of whole seconds that overlap or are at most ``gap`` apart.
 
-    Returns the keys, the merged ``start`` and ``end``, and ``aggregates`` over the merged rows.
-    No two rows of a key may have the same ``start`` and ``end``; aggregate such rows first.
+    Returns the keys, the merged ``start`` and ``end``, and the sums of the columns in ``summed``.
+
+    Intervals that start in the same stretch of ``gap`` seconds belong together, so they are merged
+    by an aggregation first. The window then sees at most one row per stretch and key: the calendar
+    bounds its groups, however many rows a key has.
     """
-    order = [start, end]
-    reached = with_running(rows, keys, order, _reach=max_before(end))
-    opens = F.coalesce(amount(start) - F.col("_reach") > gap, F.lit(True))
-    marked = reached.withColumn("_opens", opens.cast("int")).drop("_reach")
-    return (
-        with_running(marked, keys, order, _interval=sum_so_far("_opens"))
-        .groupBy(*keys, "_interval")
-        .agg(F.min(start).alias(start), F.max(end).alias(end), *aggregates)
-        .drop("_interval")
+
+    def merge_by(spans: DataFrame, together: Column) -> DataFrame:
+        return (
+            spans.groupBy(*keys, together.alias("_together"))
+            .agg(F.min(start).alias(start), F.max(end).alias(end), *sums(*summed))
+            .drop("_together")
+        )
+
+    # Integer division rounds towards 0, so the stretches below 0 are moved down by one.
+    stretch = F.expr(f"`{start}` div {gap + 1} - int(`{start}` < 0)")
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = (
+        merge_by(rows, stretch)
+        .withColumn("_opens", amount(start) - reach > gap)
+        .withColumn("_interval", F.count_if("_opens").over(in_order))
     )
+    return merge_by(numbered, F.col("_interval"))

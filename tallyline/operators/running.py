@@ -1,27 +1,22 @@
 """Running aggregates over groups of any size, the whole table included.
 
 A window sends each of its groups to one task. Here a group that is larger than a task's share is
-cut into consecutive slices at sampled positions. The window runs within each slice, and what the
-earlier slices add is joined on from a table with one row per slice.
+cut into consecutive slices, and the window runs within each slice. One extra row at the head of a
+slice stands in for the other slices of its group, and is dropped afterwards.
 """
 
-import json
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tallyline import tuning
-from tallyline.functions.columns import ColumnOrName
+from tallyline.functions.columns import ColumnOrName, as_column
+from tallyline.operators.slices import SLICE, Slicing
 from tallyline.storage.scratch import materialize
 
-_SLICE = "_slice"
-_PIECE = "_piece"
-_SAMPLES_PER_SLICE = 20
-_MOST_SLICES = 10_000
+_IS_ROW = "_is_row"
 
 
 @dataclass(frozen=True)
@@ -30,43 +25,37 @@ class Running:
 
     value: ColumnOrName
     aggregate: Callable[[ColumnOrName], Column]
-    combine: Callable[[Column, Column], Column]
     end: int = Window.currentRow
 
-    def over(self, window: WindowSpec) -> Column:
-        """The aggregate within one slice."""
-        return self.aggregate(self.value).over(_up_to(window, self.end))
+    def over(self, name: str, window: WindowSpec) -> Column:
+        """The aggregate of the column ``name``, which holds the value of each row."""
+        return self.aggregate(name).over(_up_to(window, self.end))
 
-    def carried(self, slice_total: str, slices: WindowSpec) -> Column:
-        """What a slice takes over from the others of its group."""
-        end = self.end if self.end == Window.unboundedFollowing else -1
-        return self.aggregate(slice_total).over(_up_to(slices, end))
-
-    def completed(self, within: Column, carried: Column) -> Column:
-        """The aggregate across slices."""
+    def carried(self, name: str, slices: WindowSpec) -> Column:
+        """What a slice takes over from the others, where ``name`` holds the total of each."""
         if self.end == Window.unboundedFollowing:
-            return F.coalesce(carried, within)
-        return self.combine(carried, within)
+            return self.over(name, slices) - F.coalesce(name, F.lit(0))
+        return self.aggregate(name).over(_up_to(slices, -1))
 
 
 def sum_so_far(value: ColumnOrName) -> Running:
     """The sum up to and including the row."""
-    return Running(value, F.sum, _add)
+    return Running(value, F.sum)
 
 
 def sum_of_group(value: ColumnOrName) -> Running:
     """The sum over the whole group."""
-    return Running(value, F.sum, _add, Window.unboundedFollowing)
+    return Running(value, F.sum, Window.unboundedFollowing)
 
 
 def max_before(value: ColumnOrName) -> Running:
     """The largest value on any earlier row; null if there is none."""
-    return Running(value, F.max, F.greatest, -1)
+    return Running(value, F.max, -1)
 
 
 def min_before(value: ColumnOrName) -> Running:
     """The smallest value on any earlier row; null if there is none."""
-    return Running(value, F.min, F.least, -1)
+    return Running(value, F.min, -1)
 
 
 def with_running(
@@ -82,82 +71,33 @@ def with_running(
     ``rows`` is stored once and shuffled once. Ties in ``order`` are taken in no set order.
     """
     stored = materialize(rows)
-    slices = min(tuning.work_pieces(rows.sparkSession), _MOST_SLICES)
-    slice_of = slice_number(stored, keys, order, slices, descending=descending)
+    pieces = tuning.work_pieces(rows.sparkSession)
+    slicing = Slicing(stored, keys, order, pieces, descending=descending)
+    valued = stored.withColumns({name: as_column(column.value) for name, column in columns.items()})
     sorting = [F.desc(name) if descending else F.asc(name) for name in order]
-    if slice_of is None:
-        window = Window.partitionBy(*keys).orderBy(*sorting)
-        return stored.withColumns({name: column.over(window) for name, column in columns.items()})
-
-    sliced = stored.withColumn(_SLICE, slice_of)
-    piece = F.struct(*keys, _SLICE).alias(_PIECE)
-    across = Window.partitionBy(*keys).orderBy(_SLICE)
-    carries = (
-        sliced.where(F.col(_SLICE) >= 0)
-        .groupBy(*keys, _SLICE)
-        .agg(*(column.aggregate(column.value).alias(name) for name, column in columns.items()))
-        .select(
-            piece,
-            *(column.carried(name, across).alias(f"_{name}") for name, column in columns.items()),
-        )
-    )
-    within = Window.partitionBy(*keys, _SLICE).orderBy(*sorting)
-    # Each cut adds at most two rows to the carries, whatever the size of the data.
-    return (
-        sliced.withColumns({name: column.over(within) for name, column in columns.items()})
-        .select("*", piece)
-        .join(F.broadcast(carries), _PIECE, "left")
-        .select(
-            *stored.columns,
-            *(
-                column.completed(F.col(name), F.col(f"_{name}")).alias(name)
-                for name, column in columns.items()
-            ),
-        )
-    )
 
+    def aggregates(window: WindowSpec) -> dict[str, Column]:
+        return {name: column.over(name, window) for name, column in columns.items()}
 
-def slice_number(
-    stored: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slices: int,
-    *,
-    descending: bool = False,
-) -> Column | None:
-    """A number that rises along ``order`` and cuts groups to about ``1 / slices`` of the table.
+    if not slicing.is_needed:
+        return valued.withColumns(aggregates(Window.partitionBy(*keys).orderBy(*sorting)))
 
-    It is -1 in groups that need no cut, and None if no group does. The cuts are constants in the
-    plan, so a retried task gives every row the same slice again.
-    """
-    group = F.xxhash64(F.lit(0), *keys).alias("_group")
-    positions = stored.select(group, *order)
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(stored.count(), 1))
-    sample = positions.sample(fraction, seed=0).dropna().collect()
-    by_group = defaultdict(list)
-    for position in sorted(sample, reverse=descending):
-        by_group[position[0]].append(position.asDict())
-    stride = max(len(sample) // slices, 2)
-    cuts = [cut for found in by_group.values() for cut in found[stride::stride]]
-    if not cuts:
-        return None
-
-    table = F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(positions.schema))
-    position = F.struct(group, *order)
-
-    def halve(passed: Column, step: Column) -> Column:
-        cut = F.get(table, passed + step - 1)
-        is_passed = cut >= position if descending else cut <= position
-        return F.when(is_passed, passed + step).otherwise(passed)
-
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    is_cut = group.isin(list({cut["_group"] for cut in cuts}))
-    return F.when(is_cut, F.aggregate(steps, F.lit(0), halve)).otherwise(-1)
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
+    stand_ins = (
+        slicing.assign(valued.where(slicing.in_cut_group))
+        .groupBy(*keys, SLICE)
+        .agg(*(column.aggregate(name).alias(name) for name, column in columns.items()))
+        .withColumns({name: column.carried(name, slices) for name, column in columns.items()})
+        .withColumn(_IS_ROW, F.lit(False))
+    )
+    return (
+        slicing.assign(valued.withColumn(_IS_ROW, F.lit(True)))
+        .unionByName(stand_ins, allowMissingColumns=True)
+        .withColumns(aggregates(Window.partitionBy(*keys, SLICE).orderBy(_IS_ROW, *sorting)))
+        .where(_IS_ROW)
+        .drop(_IS_ROW, SLICE)
+    )
 
 
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)

@@ -7,7 +7,7 @@ from tallyline.functions.amounts import amount, exact_mean, offered_fee, ratio,
 from tallyline.functions.columns import or_zero
 from tallyline.functions.dates import month_label, utc_day, utc_month
 from tallyline.graph.forest import longest_chains
-from tallyline.operators.intervals import merge_intervals
+from tallyline.operators.running import sum_so_far, with_running
 from tallyline.operators.versions import latest
 from tallyline.plans.reports import column_overhead
 from tallyline.sources.ledger import Ledger
@@ -66,12 +66,16 @@ def miner_fee_income(spark: SparkSession, input_dir: str) -> DataFrame:
 def miner_streaks(spark: SparkSession, input_dir: str, *, shortest: int = 3) -> DataFrame:
     """Runs of consecutive blocks made by one miner, a sign of excess power."""
     lines = Ledger(spark, input_dir).blocks("number").where("miner != ''")
-    blocks = latest(lines, ["number"], ["miner"]).selectExpr(
-        "miner", "number AS first_block", "number AS last_block"
-    )
-    n_blocks = F.count("*").alias("n_blocks")
+    blocks = latest(lines, ["number"], ["miner"])
+    # Along a streak, the block number and the miner's own count of blocks rise in step.
     return (
-        merge_intervals(blocks, ["miner"], "first_block", "last_block", 1, [n_blocks])
+        with_running(blocks, ["miner"], ["number"], mined=sum_so_far(F.lit(1)))
+        .groupBy("miner", amount("number") - F.col("mined"))
+        .agg(
+            F.min("number").alias("first_block"),
+            F.max("number").alias("last_block"),
+            F.count("*").alias("n_blocks"),
+        )
         .where(F.col("n_blocks") >= shortest)
         .select("first_block", "last_block", "miner", "n_blocks")
     )

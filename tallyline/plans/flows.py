@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import negated, offered_fee, ratio
+from tallyline.functions.amounts import negated, offered_fee, ratio, sum_if
 from tallyline.functions.dates import DAY_SECONDS
 from tallyline.operators.as_of import as_of
 from tallyline.operators.joins import lookup
@@ -41,10 +41,10 @@ def address_net_flows(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("address")
         .agg(
             F.count_if(~sends).alias("n_in"),
-            _sum_if(~sends, "value").alias("received"),
+            sum_if(~sends, "value").alias("received"),
             F.count_if(sends).alias("n_out"),
-            _sum_if(sends, "value").alias("sent"),
-            _sum_if(sends, "fee").alias("offered_fees"),
+            sum_if(sends, "value").alias("sent"),
+            sum_if(sends, "fee").alias("offered_fees"),
         )
         .withColumn("net", F.col("received") - F.col("sent"))
     )
@@ -106,7 +106,3 @@ def round_trip_transfers(
         )
         .where(F.col("seconds_later") <= within_seconds)
     )
-
-
-def _sum_if(condition: Column, measure: str) -> Column:
-    return F.sum(F.when(condition, F.col(measure)).otherwise(0))

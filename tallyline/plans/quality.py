@@ -1,9 +1,9 @@
 """Checks of the exports themselves: what is malformed, late, missing or counted twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import amount, count_and_total, exact_mean
+from tallyline.functions.amounts import amount, count_and_total, exact_mean, ratio, sum_if
 from tallyline.functions.columns import or_zero
 from tallyline.functions.dates import arrival_seconds, month_label, utc_month
 from tallyline.functions.integers import INTEGER_FORM
@@ -11,12 +11,14 @@ from tallyline.operators.joins import lookup
 from tallyline.operators.ranking import first_per_group
 from tallyline.operators.running import max_before, with_running
 from tallyline.operators.versions import latest
-from tallyline.plans.populations import incoming, listing_counts, receipts
-from tallyline.sources.layouts import CONTRACTS, TRANSACTIONS
+from tallyline.plans.populations import listing_counts, receipts
+from tallyline.sources.layouts import BLOCKS, CONTRACTS, TRANSACTIONS, Layout
 from tallyline.sources.ledger import Ledger
-from tallyline.sources.parsing import is_usable, with_fields
+from tallyline.sources.parsing import is_usable, parse, with_fields
 from tallyline.storage.scratch import materialize
 
+LONGEST_SHUFFLED_TEXT = 256
+
 
 def guard_populations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per delivered file, how many transaction lines each report's validation admits.
@@ -42,22 +44,51 @@ def guard_populations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def transaction_field_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per transaction field, its emptiness, integer form, exact distinct count and length."""
-    texts = (
-        Ledger(spark, input_dir)
-        .transactions(skip_headers=True)
+    profile = field_profile(Ledger(spark, input_dir).lines(TRANSACTIONS), TRANSACTIONS)
+    return profile.drop("repeated_chars")
+
+
+def block_field_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per block field, what it costs to store and how much of that only repeats earlier values.
+
+    The overhead report looks at two fields. This shows which of all 19 are worth dropping or
+    encoding: ``share`` is a field's part of all characters.
+    """
+    names = F.lit([field.name for field in BLOCKS.fields])
+    # The window is over one row per field.
+    all_chars = F.sum("total_chars").over(Window.partitionBy())
+    return field_profile(Ledger(spark, input_dir).lines(BLOCKS), BLOCKS).select(
+        "field_no",
+        names[F.col("field_no")].alias("field"),
+        "n_distinct",
+        "total_chars",
+        "repeated_chars",
+        ratio("total_chars", all_chars).alias("share"),
+    )
+
+
+def field_profile(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Per ``field_no`` of an export, figures on its raw texts. Headers are left out."""
+    text, copies, chars = F.col("text"), F.col("copies"), F.col("chars")
+    # Inputs and bytecode run to many thousands of characters, and are shuffled as their SHA-256.
+    key = F.when(F.octet_length(text) > LONGEST_SHUFFLED_TEXT, F.sha2(text, 256)).otherwise(text)
+    return (
+        parse(lines, layout, skip_headers=True)
         .select(F.posexplode("fields").alias("field_no", "text"))
-        .groupBy("field_no", "text")
+        .groupBy(
+            "field_no", key, F.length(text).alias("chars"), text.rlike(INTEGER_FORM).alias("integer")
+        )
         .agg(F.count("*").alias("copies"))
-    )
-    text, copies = F.col("text"), F.col("copies")
-    chars = F.length(text).cast("bigint")
-    return texts.groupBy("field_no").agg(
-        F.sum(F.when(text == "", copies).otherwise(0)).alias("n_empty"),
-        F.sum(F.when(text.rlike(INTEGER_FORM), copies).otherwise(0)).alias("n_integer"),
-        F.count("*").alias("n_distinct"),
-        F.min(chars).alias("min_chars"),
-        F.max(chars).alias("max_chars"),
-        F.sum(chars * copies).alias("total_chars"),
+        .groupBy("field_no")
+        .agg(
+            sum_if(chars == 0, copies).alias("n_empty"),
+            sum_if(F.col("integer"), copies).alias("n_integer"),
+            F.count("*").alias("n_distinct"),
+            F.min(chars).cast("bigint").alias("min_chars"),
+            F.max(chars).cast("bigint").alias("max_chars"),
+            F.sum(chars * copies).alias("total_chars"),
+            F.sum(chars * (copies - 1)).alias("repeated_chars"),
+        )
     )
 
 
@@ -93,8 +124,8 @@ def join_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     # The scam reports also ask for a valid gas; one scan serves both populations.
     value_with_gas = F.when(is_usable(TRANSACTIONS, ["gas"]), F.col("value"))
     received = (
-        incoming(ledger, "value")
-        .groupBy("address")
+        parse(ledger.lines(TRANSACTIONS), TRANSACTIONS, ["value", "block_timestamp"])
+        .groupBy(F.col("to_address").alias("address"))
         .agg(
             *count_and_total(),
             F.count(value_with_gas).alias("n_with_gas"),
@@ -208,17 +239,25 @@ def sender_nonce_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 def monthly_audit_sample(spark: SparkSession, input_dir: str, *, per_month: int = 10) -> DataFrame:
     """A repeatable sample of each month's lines for inspection: those with the smallest SHA-256.
 
-    Only digests are shuffled. The text of the few chosen lines is fetched afterwards.
+    Identical lines are one candidate, under their smallest ``line_no``. Each task passes on only
+    its own smallest digests; the text of the few chosen lines is fetched afterwards.
     """
-    ledger = Ledger(spark, input_dir)
+    lines = Ledger(spark, input_dir).lines(TRANSACTIONS)
+    digests = parse(lines, TRANSACTIONS, ["block_timestamp"]).select(
+        "line_no", utc_month(), F.sha2("line", 256).alias("digest")
+    )
+    in_task = Window.partitionBy("task", "month").orderBy("digest")
     candidates = (
-        ledger.transactions("block_timestamp")
-        .groupBy(utc_month(), F.sha2("line", 256).alias("digest"))
+        digests.withColumn("task", F.spark_partition_id())
+        .withColumn("place", F.dense_rank().over(in_task))
+        .where(F.col("place") <= per_month)
+        .groupBy("month", "digest")
         .agg(F.min("line_no").alias("line_no"))
     )
     chosen = materialize(first_per_group(candidates, per_month, ["month"], ["digest"]))
-    lines = ledger.lines(TRANSACTIONS).select("line_no", "line")
-    return lookup(lines, chosen, "line_no").select(month_label(), "line_no", "digest", "line")
+    return lookup(lines.select("line_no", "line"), chosen, "line_no").select(
+        month_label(), "line_no", "digest", "line"
+    )
 
 
 def _with_gap(rows: DataFrame, keys: list[str], number: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.amounts import count_and_total, ratio, sums
-from tallyline.functions.columns import or_zero
+from tallyline.functions.columns import or_zero, set_digest
 from tallyline.functions.dates import arrival_seconds, month_label, utc_month
 from tallyline.functions.text import plain_address
 from tallyline.graph.components import connected_components
@@ -54,11 +54,8 @@ def scam_lifetimes(spark: SparkSession, input_dir: str) -> DataFrame:
     listings = scam_listings(ledger)
     reported = listings.groupBy("id").agg(F.min(_known_from()).alias("block_timestamp"))
     listed = materialize(lookup(listings.select("id", "address").distinct(), reported, "id"))
-    paid = materialize(
-        incoming(ledger, "value", among=listed)
-        .where(F.col("value") > 0)
-        .select("address", F.col("from_address").alias("payer"), "block_timestamp", "value")
-    )
+    moves = _payments(ledger).withColumnsRenamed({"from_address": "payer", "to_address": "address"})
+    paid = materialize(lookup(moves, listed.select("address"), "address", "left_semi"))
     per_address = paid.groupBy("address").agg(
         F.count("*").alias("n_payments"),
         F.sum("value").alias("total"),
@@ -233,22 +230,21 @@ def _with_earlier_takings(listed: DataFrame, paid: DataFrame) -> DataFrame:
 def _payer_counts(listed: DataFrame, paid: DataFrame) -> DataFrame:
     """Per report, its distinct payers.
 
-    Someone who paid a single address can't be counted twice, so those are added up per address.
-    Only payers of several addresses are followed to each report.
+    Payers of exactly the same addresses count for the same reports, so one of them stands in for
+    all. A busy address that many reports name then doesn't pair each payer with each report.
     """
     pairs = materialize(paid.where("payer != ''").select("payer", "address").distinct())
-    payers = pairs.groupBy("payer").agg(F.count("*").alias("n"), F.min("address").alias("address"))
-    single = payers.where("n = 1").groupBy("address").agg(F.count("*").alias("n_payers"))
-    several = lookup(pairs, payers.where("n > 1").select("payer"), "payer")
-    overlapping = (
-        lookup(several, listed, "address")
-        .groupBy("id")
-        .agg(F.count_distinct("payer").alias("n_payers"))
+    alike = materialize(
+        pairs.groupBy("payer")
+        .agg(set_digest("address").alias("addresses"))
+        .groupBy("addresses")
+        .agg(F.min("payer").alias("payer"), F.count("*").alias("n_payers"))
+        .drop("addresses")
     )
     return (
-        listed.join(single, "address")
-        .select("id", "n_payers")
-        .unionByName(overlapping)
+        lookup(lookup(pairs, alike, "payer"), listed.select("address", "id"), "address")
+        .select("id", "payer", "n_payers")
+        .distinct()
         .groupBy("id")
         .agg(*sums("n_payers"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.sources.ingested import ingested_transactions
 from tallyline.sources.layouts import BLOCKS, CONTRACTS, LINE_SCHEMA, SCAMS, TRANSACTIONS, Layout
 from tallyline.sources.parsing import parse
 from tallyline.storage.locations import Location
@@ -36,11 +37,13 @@ class Ledger:
     ``transactions-2018-01.csv.gz``, ``transactions/``).
 
     Each analysis names the numbers it needs as ``valid``; only those decide which lines it keeps.
+    Transactions that are typed already, given here or ingested earlier, aren't parsed again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, transactions: DataFrame | None = None):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._typed = transactions
 
     def line_table(self, layout: Layout) -> Location:
         """Where the Parquet line table of an export is expected."""
@@ -55,7 +58,11 @@ class Ledger:
 
     def transactions(self, *valid: str, skip_headers: bool = False) -> DataFrame:
         """Typed transaction lines, repeats included."""
-        return parse(self.lines(TRANSACTIONS), TRANSACTIONS, valid, skip_headers=skip_headers)
+        typed = ingested_transactions(self.spark) if self._typed is None else self._typed
+        if typed is None:
+            return parse(self.lines(TRANSACTIONS), TRANSACTIONS, valid, skip_headers=skip_headers)
+        rows = typed.dropna(subset=list(valid)) if valid else typed
+        return rows.where(F.col("hash") != "hash") if skip_headers else rows
 
     def blocks(self, *valid: str, skip_headers: bool = False) -> DataFrame:
         """Typed block lines, repeats and competing blocks included."""

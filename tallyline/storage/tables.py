@@ -2,18 +2,20 @@
 
 Spark's overwrite mode deletes before it writes. Here each change is written to a new folder
 (``data/version=<id>``) and takes effect when a small manifest names it (``manifests/<n>.json``).
-Partitions that a change doesn't touch are not rewritten. A table has one writer at a time.
+Partitions that a change doesn't touch are not rewritten. A table has one writer at a time, which
+removes the versions that it wrote itself once they are two changes out of date.
 """
 
+from __future__ import annotations
+
 import json
-import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyline.storage.locations import Location
+from tallyline.storage.locations import Location, OwnFolder
 
 Progress = int | str | None
 
@@ -25,6 +27,10 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     progress: Progress = None
 
+    @property
+    def versions(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self.folders}
+
 
 class StoredTable:
     """A table at ``location``, optionally divided by one column of short plain values."""
@@ -35,6 +41,7 @@ class StoredTable:
         self._data = location / "data"
         self._manifests = location / "manifests"
         self._current = self._newest_manifest()
+        self._written: list[OwnFolder] = []
 
     @property
     def exists(self) -> bool:
@@ -51,6 +58,10 @@ class StoredTable:
         """The values of the partition column that have rows, as text."""
         return {_partition_of(folder) for folder in self._current.folders}
 
+    def quarantine(self) -> StoredTable:
+        """The table beside this one that holds its rejected lines with raw text and reason."""
+        return StoredTable(Location(self.location.spark, f"{self.location.path}_quarantine"))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of the given ones."""
         if not self.exists:
@@ -81,28 +92,38 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Paths of versions that the table no longer uses, for the store's retention policy."""
-        live = {folder.split("/")[0] for folder in self._current.folders}
+        live = self._current.versions
         return [(self._data / name).path for name in self._data.names() if name not in live]
 
     def _commit(self, rows: DataFrame, kept: list[str], progress: Progress) -> None:
-        version = f"version={uuid.uuid4().hex}"
-        target = self._data / version
+        number = self._current.number + 1
+        version = self._data.new_folder(f"version={number}")
         if self.partition_by:
             # Rebalancing gathers small partitions into one file and splits large ones over tasks.
             balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(target.path)
-            written = [f"{version}/{name}" for name in target.names() if "=" in name]
+            balanced.write.partitionBy(self.partition_by).parquet(version.path, mode="append")
+            written = [f"{version.name}/{name}" for name in version.names() if "=" in name]
         else:
-            rows.write.parquet(target.path)
-            written = [version]
+            rows.write.parquet(version.path, mode="append")
+            written = [version.name]
         manifest = _Manifest(
-            number=self._current.number + 1,
+            number=number,
             schema=rows.schema.jsonValue(),
             folders=kept + written,
             progress=self.progress if progress is None else progress,
         )
-        (self._manifests / f"{manifest.number:010d}.json").write_text(json.dumps(asdict(manifest)))
+        (self._manifests / f"{number:010d}.json").write_text(json.dumps(asdict(manifest)))
+        # Readers may still be at work on the table as it was before this change.
+        in_use = self._current.versions | manifest.versions
         self._current = manifest
+        self._written.append(version)
+        self._remove_own_versions(keep=in_use)
+
+    def _remove_own_versions(self, keep: set[str]) -> None:
+        for version in self._written:
+            if version.name not in keep:
+                version.remove()
+        self._written = [version for version in self._written if version.name in keep]
 
     def _newest_manifest(self) -> _Manifest:
         names = [name for name in self._manifests.names() if name.endswith(".json")]

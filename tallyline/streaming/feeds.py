@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import DAY_SECONDS, arrival_seconds, month_label, utc_month
-from tallyline.loads.quarantine import quarantine_of
 from tallyline.operators.joins import fits_broadcast, lookup
 from tallyline.operators.upserts import append_unseen, partitions_of
 from tallyline.sources.layouts import BLOCKS, TRANSACTIONS
@@ -36,7 +35,7 @@ class IngestOnceStream(StreamJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         rejected = rejects(batch, TRANSACTIONS, self._NEEDED, filled=["hash"])
-        _append_batch(quarantine_of(self.table), rejected, batch_id)
+        _append_batch(self.table.quarantine(), rejected, batch_id)
         typed = parse(batch, TRANSACTIONS, self._NEEDED).where("hash != ''")
         rows = typed.select(*self._COLUMNS, month_label(utc_month()))
         append_unseen(self.table, rows, rows.columns)
@@ -130,14 +129,21 @@ class TransactionsWithMinersStream(StreamJob):
 
     @staticmethod
     def _pairs(with_transactions: DataFrame, with_blocks: DataFrame) -> DataFrame:
+        """The day is part of the key, so lines of one block that came days apart never meet."""
+        day = F.floor(F.col("arrived") / DAY_SECONDS).cast("int")
         transactions = with_transactions.where("line_no IS NOT NULL").select(
-            "block_hash", "arrived", "line_no", "value"
+            "block_hash", day.alias("day"), "arrived", "line_no", "value"
         )
-        blocks = with_blocks.where("block_line_no IS NOT NULL").selectExpr(
-            "block_hash", "arrived AS block_arrived", "block_line_no", "block_number", "miner"
+        blocks = with_blocks.where("block_line_no IS NOT NULL").select(
+            "block_hash",
+            F.explode(F.sequence(day - 1, day + 1)).alias("day"),
+            F.col("arrived").alias("block_arrived"),
+            "block_line_no",
+            "block_number",
+            "miner",
         )
         return (
-            lookup(transactions, blocks, "block_hash")
+            lookup(transactions, blocks, ["block_hash", "day"])
             .where(F.abs(F.col("arrived") - F.col("block_arrived")) <= DAY_SECONDS)
             .select("line_no", "block_line_no", "block_number", "miner", "value")
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.amounts import count_and_total, exact_mean, sums
 from tallyline.functions.dates import month_label, utc_day, utc_month
 from tallyline.operators.ranking import top
-from tallyline.operators.upserts import key_bucket, upsert
+from tallyline.operators.upserts import upsert
 from tallyline.operators.versions import latest
 from tallyline.plans.populations import listing_counts
 from tallyline.plans.reports import per_listing
@@ -84,44 +84,44 @@ class GasPriceWindowsStream(StreamJob):
 
 
 class TopContractsStream(StreamJob):
-    """The ten contracts that have received the most value, from stored totals of all recipients.
+    """The ten contracts that have received the most value, each payment taken once per listing.
 
+    The state holds a total for every recipient, of which a batch writes only those it changes.
     ``contracts`` are typed contract lines. They are read when the job is made, so a restart picks
     up new listings, together with all that those addresses received before.
     """
 
     name = "live_top_contracts"
+    output_mode = "complete"
 
     def __init__(self, output: Location, contracts: DataFrame, k: int = 10):
         super().__init__(output)
-        self.totals = StoredTable(self.home / "totals", partition_by="bucket")
         self.board = StoredTable(self.home / "board")
         self._listings = materialize(listing_counts(contracts))
         self._k = k
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return parse(lines, TRANSACTIONS, ["value", "block_timestamp"]).select(
-            F.col("to_address").alias("address"),
-            key_bucket("to_address"),
-            F.col("value").alias("total"),
-            F.col("block_timestamp").alias("last_paid"),
+        return (
+            parse(lines, TRANSACTIONS, ["value", "block_timestamp"])
+            .groupBy(F.col("to_address").alias("address"))
+            .agg(F.sum("value").alias("total"), F.max("block_timestamp").alias("last_paid"))
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        if self.totals.progress != batch_id:
-            upsert(self.totals, self._per_address(batch), self._per_address, progress=batch_id)
-        contracts = self.totals.read().join(self._listings, "address")
-        weighted = contracts.select("address", per_listing("total"), "last_paid")
-        self.board.replace(top(weighted, self._k, "total", "address"))
+        # Spark saves a partition's state only once all its rows are read. A join can stop reading
+        # early, so totals meet their listings in an aggregation instead.
+        contracts = (
+            batch.unionByName(self._listings, allowMissingColumns=True)
+            .groupBy("address")
+            .agg(*sums("total", "listings"), F.max("last_paid").alias("last_paid"))
+            .dropna()
+            .select("address", per_listing("total"), "last_paid")
+        )
+        self.board.replace(top(contracts, self._k, "total", "address"))
 
     def read(self) -> DataFrame:
         return self.board.read()
 
-    @staticmethod
-    def _per_address(rows: DataFrame) -> DataFrame:
-        last_paid = F.max("last_paid").alias("last_paid")
-        return rows.groupBy("address", "bucket").agg(*sums("total"), last_paid)
-
 
 def stream_monthly_transactions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None

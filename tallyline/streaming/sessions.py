@@ -1,14 +1,13 @@
 """Each sender's bursts of activity, which give away bots and payout runs.
 
 Spark's ``session_window`` needs a watermark, which would drop late lines, and it gives all of a
-sender's lines to one task. Here a batch is merged with the stored sessions by an operator that
-splits busy senders.
+sender's lines to one task. Here a batch is summed per sender and half hour first, and then merged
+with the stored sessions that it can reach.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import sums
 from tallyline.functions.dates import month_label, utc_month
 from tallyline.operators.intervals import merge_intervals
 from tallyline.sources.layouts import TRANSACTIONS
@@ -52,14 +51,8 @@ class SenderSessionsStream(StreamJob):
             spans = materialize(batch)
             months = self._months_in_reach(spans)
             spans = spans.unionByName(self.table.read(months).drop("month"))
-        measures = sums("n", "total")
         sessions = merge_intervals(
-            spans.groupBy("sender", "first_time", "last_time").agg(*measures),
-            ["sender"],
-            "first_time",
-            "last_time",
-            SESSION_GAP_SECONDS,
-            measures,
+            spans, ["sender"], "first_time", "last_time", SESSION_GAP_SECONDS, ["n", "total"]
         )
         month = month_label(utc_month("last_time"))
         self.table.replace(sessions.withColumn("month", month), months, progress=batch_id)

@@ -93,7 +93,7 @@ def test_merging_ignores_order_repeats_and_stops(spark, odd_dir, output):
 
     assert_same_rows(merged.read(), expected(merges.merge_transactions, odd_dir))
     usable = ask(odd_dir, "SELECT 1 FROM valued WHERE hash <> '' AND gas + gas_price IS NOT NULL")
-    assert quarantine.quarantine_of(merged.table).read().count() == lines.count() - len(usable)
+    assert merged.table.quarantine().read().count() == lines.count() - len(usable)
 
 
 def test_a_remined_transaction_leaves_its_old_month(spark, output):

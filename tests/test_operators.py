@@ -16,12 +16,12 @@ from tallyline.operators.ranking import first_per_group, rank, top
 from tallyline.operators.running import (
     max_before,
     min_before,
-    slice_number,
     sum_of_group,
     sum_so_far,
     with_running,
 )
 from tallyline.operators.series import fill_calendar
+from tallyline.operators.slices import SLICE, Slicing
 from tallyline.operators.versions import earliest, latest
 from tests.compare import tuples
 from tests.conditions import as_if_large, settings
@@ -77,7 +77,8 @@ def test_running_aggregates_carry_across_slices(frame, rows, keys, descending):
 
 def test_a_hot_key_is_cut_even_if_all_its_times_are_equal(frame, rows):
     tied = frame.withColumn("time", F.lit(0))
-    sizes = tied.groupBy("key", slice_number(tied, ["key"], ["time", "id"], 32)).count().collect()
+    sliced = Slicing(tied, ["key"], ["time", "id"], 32).assign(tied)
+    sizes = sliced.groupBy("key", SLICE).count().collect()
     assert max(row["count"] for row in sizes) < len(rows) / 16
 
 
@@ -116,9 +117,10 @@ def test_versions_come_whole_from_one_row_even_if_it_holds_null(frame, rows):
 
 def test_intervals_merge_through_overlaps_and_gaps(spark):
     rng = random.Random(4)
-    starts = {(rng.choice("aaab"), rng.randrange(6_000)) for _ in range(1_500)}
+    starts = {(rng.choice("aaab"), rng.randrange(-3_000, 3_000)) for _ in range(1_500)}
     spans = sorted((key, start, start + rng.choice([0, 0, 0, 2, 40])) for key, start in starts)
     spans += [("wide", -(2**63), -(2**63)), ("wide", 2**63 - 1, 2**63 - 1)]
+    spans += [("zero", -3, -3), ("zero", 3, 3), ("zero", 3, 3)]
     expected = []
     for key, start, end in spans:
         if expected and expected[-1][0] == key and start - expected[-1][2] <= 3:
@@ -128,7 +130,8 @@ def test_intervals_merge_through_overlaps_and_gaps(spark):
             expected.append((key, start, end, 1))
 
     frame = spark.createDataFrame(spans, "key string, start bigint, end bigint")
-    assert tuples(merge_intervals(frame, ["key"], "start", "end", 3, [F.count("*")])) == expected
+    counted = frame.withColumn("n", F.lit(1))
+    assert tuples(merge_intervals(counted, ["key"], "start", "end", 3, ["n"])) == expected
 
 
 @pytest.mark.parametrize("forward", [False, True])
