@@ -25,6 +25,7 @@ from tallyline.plans import (
     network,
     quality,
     scams,
+    tokens,
 )
 from tallyline.streaming import feeds, gauges, sessions
 
@@ -67,12 +68,17 @@ AREAS = {
         blocks.miner_streaks,
         blocks.block_fill_and_gas_price,
         blocks.main_chain_blocks,
+        blocks.miner_abandoned_blocks,
+        blocks.monthly_block_pace,
         contracts.top_contracts_gas_comparison,
         contracts.monthly_top_contracts,
         contracts.gas_guzzlers,
         contracts.contract_method_gas,
         contracts.contract_lifecycle,
         contracts.bytecode_families,
+        contracts.contract_creators,
+        tokens.monthly_token_transfers,
+        tokens.token_net_flows,
         estimates.approx_active_senders,
         estimates.approx_value_quantiles,
         estimates.frequent_recipients,
@@ -81,17 +87,20 @@ AREAS = {
         flows.address_net_flows,
         flows.running_net_flow,
         flows.round_trip_transfers,
+        flows.exchange_deposit_addresses,
         gas.gas_price_percentiles,
         gas.gas_price_by_hour_of_week,
         gas.gas_overpayments,
         network.address_pagerank,
         network.address_clusters,
         network.circular_flow_groups,
+        network.monthly_circular_volume,
         network.scam_fund_tracing,
         network.scam_taint_shares,
         network.address_communities,
         quality.guard_populations,
         quality.transaction_field_profile,
+        quality.block_field_profile,
         quality.quoted_contract_recovery,
         quality.join_fanout_audit,
         quality.late_line_restatement,

@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import amount, exact_mean, offered_fee, ratio, sums
+from tallyline.functions.amounts import (
+    amount,
+    count_and_total,
+    exact_mean,
+    offered_fee,
+    ratio,
+    sum_if,
+    sums,
+)
 from tallyline.functions.columns import or_zero
 from tallyline.functions.dates import month_label, utc_day, utc_month
 from tallyline.graph.forest import longest_chains
+from tallyline.operators.joins import lookup
 from tallyline.operators.running import sum_so_far, with_running
 from tallyline.operators.versions import latest
 from tallyline.plans.reports import column_overhead
 from tallyline.sources.ledger import Ledger
+from tallyline.storage.scratch import materialize
 
 
 def corrected_column_overhead(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -106,16 +116,64 @@ def block_fill_and_gas_price(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def monthly_block_pace(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per month, how fast blocks follow each other and how much mining power that implies.
+
+    Each block counts once, and only if its parent is in the export. ``mean_seconds`` is the time
+    since the parent, and ``work_per_second`` the blocks' total difficulty over their total time.
+    """
+    lines = Ledger(spark, input_dir).blocks("timestamp", "difficulty").where("hash != ''")
+    blocks = materialize(latest(lines, ["hash"], ["parent_hash", "timestamp", "difficulty"]))
+    parents = blocks.selectExpr("hash AS parent_hash", "timestamp AS parent_timestamp")
+    return (
+        lookup(blocks, parents, "parent_hash")
+        .groupBy(utc_month("timestamp"))
+        .agg(*count_and_total(F.col("timestamp") - F.col("parent_timestamp")), *sums("difficulty"))
+        .select(
+            month_label(),
+            F.col("n").alias("n_blocks"),
+            exact_mean("total", "n").alias("mean_seconds"),
+            exact_mean("difficulty", "n").alias("mean_difficulty"),
+            ratio("difficulty", "total").alias("work_per_second"),
+        )
+    )
+
+
 def main_chain_blocks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every block with the root of its tree, and whether it is on that tree's longest chain.
 
-    Blocks off the chain were abandoned, but still count in the published totals of their miners.
+    A hash counts once, in its latest line. A block whose parent is missing, or isn't numbered one
+    lower, starts a tree of its own. Of equally high tips, the one with the smaller hash wins.
     """
-    return longest_chains(_linked_blocks(Ledger(spark, input_dir))).toDF(
-        "hash", "block_number", "root_hash", "on_main"
+    return _on_chains(_distinct_blocks(Ledger(spark, input_dir)))
+
+
+def miner_abandoned_blocks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per miner, the blocks that ended up off the main chain and so inflate its published size.
+
+    Each block counts once. ``main_size`` and ``abandoned_size`` sum the valid sizes of its blocks
+    on and off the chain. A high ``abandoned_share`` points to a slow or badly connected miner.
+    """
+    blocks = materialize(_distinct_blocks(Ledger(spark, input_dir), "miner", "size"))
+    on_main, size = F.col("on_main"), F.coalesce("size", F.lit(0))
+    return (
+        blocks.join(_on_chains(blocks), "hash")
+        .groupBy("miner")
+        .agg(
+            F.count("*").alias("n_blocks"),
+            F.count_if(~on_main).alias("n_abandoned"),
+            sum_if(on_main, size).alias("main_size"),
+            sum_if(~on_main, size).alias("abandoned_size"),
+        )
+        .withColumn("abandoned_share", ratio("n_abandoned", "n_blocks"))
     )
 
 
-def _linked_blocks(ledger: Ledger) -> DataFrame:
+def _distinct_blocks(ledger: Ledger, *details: str) -> DataFrame:
     lines = ledger.blocks("number").where("hash != ''")
-    return latest(lines, ["hash"], ["number", "parent_hash"]).toDF("node", "height", "parent")
+    return latest(lines, ["hash"], ["number", "parent_hash", *details])
+
+
+def _on_chains(blocks: DataFrame) -> DataFrame:
+    nodes = blocks.selectExpr("hash AS node", "number AS height", "parent_hash AS parent")
+    return longest_chains(nodes).toDF("hash", "block_number", "root_hash", "on_main")

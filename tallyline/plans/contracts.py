@@ -152,17 +152,11 @@ def contract_lifecycle(spark: SparkSession, input_dir: str) -> DataFrame:
 def bytecode_families(spark: SparkSession, input_dir: str) -> DataFrame:
     """Groups of contracts with identical code, the storage the copies take and what they receive.
 
-    Code is compared by the SHA-256 of its whole text, so it never enters a shuffle.
+    A ``family`` has two or more members and is named after the smallest. ``copied_chars`` is the
+    code of all members but one; ``n`` and ``total`` count and sum the lines sent to any member.
     """
-    ledger = Ledger(spark, input_dir)
-    listings = (
-        ledger.contracts(skip_headers=True)
-        .where("address != '' AND bytecode NOT IN ('', '0x')")
-        .withColumns({"code": F.sha2("bytecode", 256), "chars": F.length("bytecode")})
-    )
     return (
-        earliest(listings, ["address"], ["code", "chars"])
-        .join(receipts(ledger), "address", "left")
+        _coded_contracts(Ledger(spark, input_dir), "chars")
         .groupBy("code", "chars")
         .agg(
             F.min("address").alias("family"), F.count("*").alias("n_contracts"), *sums("n", "total")
@@ -175,3 +169,42 @@ def bytecode_families(spark: SparkSession, input_dir: str) -> DataFrame:
             *or_zero("n", "total"),
         )
     )
+
+
+def contract_creators(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Who stands behind the contracts: per creator, its contracts and what they received.
+
+    The contract export names no creator. A contract is put down to the sender that created the
+    same code in the block where it was first listed, and to nobody if several senders did.
+    """
+    ledger = Ledger(spark, input_dir)
+    creations = (
+        ledger.transactions("block_number")
+        .where("to_address = '' AND from_address != ''")
+        .groupBy("block_number", F.sha2("input", 256).alias("code"))
+        .agg(F.min("from_address").alias("creator"), F.max("from_address").alias("other"))
+        .where("creator = other")
+    )
+    return (
+        _coded_contracts(ledger, "block_number")
+        .groupBy("block_number", "code")
+        .agg(F.count("*").alias("n_contracts"), *sums("n", "total"))
+        .join(creations, ["block_number", "code"])
+        .groupBy("creator")
+        .agg(*sums("n_contracts", "n", "total"), F.count_distinct("code").alias("n_codes"))
+        .select("creator", "n_contracts", "n_codes", *or_zero("n", "total"))
+    )
+
+
+def _coded_contracts(ledger: Ledger, *details: str) -> DataFrame:
+    """Per contract, its receipts and the ``code`` and ``details`` of its first listing with code.
+
+    ``code`` is the SHA-256 of the whole bytecode, which therefore never enters a shuffle.
+    """
+    listings = (
+        ledger.contracts(skip_headers=True)
+        .where("address != '' AND bytecode NOT IN ('', '0x')")
+        .withColumns({"code": F.sha2("bytecode", 256), "chars": F.length("bytecode")})
+    )
+    contracts = earliest(listings, ["address"], ["code", *details])
+    return contracts.join(receipts(ledger), "address", "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import negated, offered_fee, ratio, sum_if
+from tallyline.functions.amounts import negated, offered_fee, ratio, sum_if, sums
 from tallyline.functions.dates import DAY_SECONDS
 from tallyline.operators.as_of import as_of
 from tallyline.operators.joins import lookup
@@ -106,3 +106,47 @@ def round_trip_transfers(
         )
         .where(F.col("seconds_later") <= within_seconds)
     )
+
+
+def exchange_deposit_addresses(
+    spark: SparkSession, input_dir: str, *, fewest_deposit_addresses: int = 3
+) -> DataFrame:
+    """Addresses that only pass what they get on to one collector, as an exchange's deposits do.
+
+    They show which exchange can name the owner of a payment. Such an address is paid, but never by
+    its ``collector``, sends to nobody else, and last sends no earlier than it is first paid. A
+    collector needs at least three of them; ``n_siblings`` is how many it has.
+    """
+    sides = F.expr(
+        "array(struct(sender AS address, recipient AS party, true AS sends),"
+        " struct(recipient AS address, sender AS party, false AS sends))"
+    )
+    sends, time = F.col("sends"), F.col("block_timestamp")
+    paid, pays = F.col("received") > 0, F.col("forwarded") > 0
+    forwarders = materialize(
+        transfers(Ledger(spark, input_dir))
+        .select(F.inline(sides), "value", time)
+        .groupBy("address", "party")
+        .agg(
+            sum_if(~sends, "value").alias("received"),
+            sum_if(sends, "value").alias("forwarded"),
+            F.min(F.when(~sends, time)).alias("first_paid"),
+            F.max(F.when(sends, time)).alias("last_sent"),
+        )
+        .groupBy("address")
+        .agg(
+            F.max(F.when(pays & ~paid, F.col("party"))).alias("collector"),
+            F.count_if(paid).alias("n_payers"),
+            *sums("received", "forwarded"),
+            F.count_if(pays).alias("n_targets"),
+            (F.max("last_sent") >= F.min("first_paid")).alias("passes_on"),
+        )
+        .where("passes_on AND n_targets = 1 AND collector IS NOT NULL")
+        .drop("passes_on", "n_targets")
+    )
+    collectors = (
+        forwarders.groupBy("collector")
+        .agg(F.count("*").alias("n_siblings"))
+        .where(F.col("n_siblings") >= fewest_deposit_addresses)
+    )
+    return lookup(forwarders, collectors, "collector").select(*forwarders.columns, "n_siblings")

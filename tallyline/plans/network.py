@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import ratio
-from tallyline.functions.dates import utc_day
+from tallyline.functions.amounts import count_and_total, ratio, sums
+from tallyline.functions.columns import or_zero
+from tallyline.functions.dates import month_label, utc_day, utc_month
 from tallyline.graph.communities import modular_communities
 from tallyline.graph.components import connected_components
 from tallyline.graph.cycles import strong_components
+from tallyline.graph.edges import with_labels
 from tallyline.graph.pagerank import pagerank
 from tallyline.graph.taint import taint_positions
 from tallyline.graph.trails import earliest_arrivals
@@ -42,14 +44,13 @@ def address_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def circular_flow_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Groups of addresses among which value circles within one day, a sign of wash trading."""
-    date = utc_day().cast("string")
-    daily_links = _edges(Ledger(spark, input_dir)).select(
-        F.unix_date(utc_day()).cast("bigint").alias("part"),
-        F.concat(date, "source").alias("source"),
-        F.concat(date, "target").alias("target"),
-    )
-    return strong_components(daily_links.distinct()).select(
+    """Groups of addresses among which value circles within one day, a sign of wash trading.
+
+    In a group, each address reaches every other along that day's transfers, taken in any order.
+    There is a row for each ``day`` and member; ``group_id`` is the smallest member.
+    """
+    links = _daily_edges(Ledger(spark, input_dir)).select("part", "source", "target")
+    return strong_components(links.distinct()).select(
         F.substring("vertex", 1, _DATE_CHARS).cast("date").alias("day"),
         F.substr("vertex", F.lit(_DATE_CHARS + 1)).alias("address"),
         F.substr("component", F.lit(_DATE_CHARS + 1)).alias("group_id"),
@@ -57,6 +58,33 @@ def circular_flow_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def monthly_circular_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per month, how much of the value moved only went round in circles: a bound on wash trading.
+
+    A transfer is circular if both its ends are in one of that day's ``circular_flow_groups``.
+    ``n`` and ``total`` are of all transfers; as in the published reports, repeated lines count.
+    """
+    links = materialize(
+        _daily_edges(Ledger(spark, input_dir))
+        .groupBy("part", "source", "target", utc_month())
+        .agg(*count_and_total())
+    )
+    groups = materialize(strong_components(links).select("vertex", "component"))
+    circular = (
+        with_labels(links, groups)
+        .where("source_label = target_label")
+        .groupBy("month")
+        .agg(F.sum("n").alias("n_circular"), F.sum("total").alias("circular_total"))
+    )
+    return (
+        links.groupBy("month")
+        .agg(*sums("n", "total"))
+        .join(circular, "month", "left")
+        .select(month_label(), "n", "total", *or_zero("n_circular", "circular_total"))
+        .withColumn("circular_share", ratio("circular_total", "total"))
+    )
+
+
 def scam_fund_tracing(spark: SparkSession, input_dir: str, *, max_hops: int = 5) -> DataFrame:
     """The addresses that money from scam addresses can reach in five transfers, forward in time."""
     ledger = Ledger(spark, input_dir)
@@ -103,3 +131,15 @@ def address_communities(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _edges(ledger: Ledger) -> DataFrame:
     return transfers(ledger).withColumnsRenamed({"sender": "source", "recipient": "target"})
+
+
+def _daily_edges(ledger: Ledger) -> DataFrame:
+    """Edges of one graph that has a ``part`` for each day: a vertex is a date and an address."""
+    date = utc_day().cast("string")
+    return _edges(ledger).withColumns(
+        {
+            "part": F.unix_date(utc_day()).cast("bigint"),
+            "source": F.concat(date, "source"),
+            "target": F.concat(date, "target"),
+        }
+    )

@@ -22,7 +22,8 @@ WITH pieces AS NOT MATERIALIZED (
 ), blocks AS (
     SELECT line_no, file_name, received_at, line, f,
            i[1]::BIGINT AS number, f[2] AS hash, f[3] AS parent_hash, f[5] AS sha3_uncles,
-           f[6] AS logs_bloom, f[10] AS miner, i[12]::DECIMAL(38, 0) AS total_difficulty,
+           f[6] AS logs_bloom, f[10] AS miner, i[11]::DECIMAL(38, 0) AS difficulty,
+           i[12]::DECIMAL(38, 0) AS total_difficulty,
            i[13]::BIGINT AS size, i[15]::BIGINT AS gas_limit, i[16]::BIGINT AS gas_used,
            i[17]::BIGINT AS timestamp, i[18]::BIGINT AS transaction_count,
            make_timestamp(timestamp * 1000000) AS time
@@ -47,4 +48,20 @@ WITH pieces AS NOT MATERIALIZED (
 ), scam_pairs AS (
     SELECT id, category, value, time, month
     FROM valued JOIN scams ON address = to_address WHERE gas IS NOT NULL
+), token_calls AS (
+    SELECT * FROM dated
+    WHERE regexp_full_match(input, '0x[[:xdigit:]]{8}0{24}[[:xdigit:]]{104}')
+      AND hash <> '' AND from_address <> '' AND to_address <> ''
+      AND to_address IN (SELECT address FROM contracts WHERE is_token = 'True')
+    QUALIFY row_number() OVER (PARTITION BY hash ORDER BY received_at DESC, line_no DESC) = 1
+), token_transfers AS (
+    SELECT to_address AS token, from_address AS sender, '0x' || input[35:74] AS recipient, month,
+           CASE WHEN input[75:114] = repeat('0', 40)
+               THEN (('0x' || input[115:122])::UBIGINT::HUGEINT << 64)
+                    + ('0x' || input[123:138])::UBIGINT
+           END::DECIMAL(38, 0) AS amount
+    FROM token_calls
+    WHERE input[:10] = (
+        SELECT input[:10] FROM token_calls GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+    )
 )

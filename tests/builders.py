@@ -63,6 +63,11 @@ def scam(address: str, **fields: object) -> str:
     return _line(SCAMS, {"address": address, "category": "Phishing", "status": "Active"} | fields)
 
 
+def token_call(recipient: int, amount: int, method: str = "0xa9059cbb") -> str:
+    """The input of a call with an address and a number as its arguments."""
+    return f"{method}{recipient:064x}{amount:064x}"
+
+
 def line_rows(lines: Lines, first_line_no: int = 1) -> pa.Table:
     """A line table that numbers ``lines`` in order."""
     described = [line if isinstance(line, Line) else Line(line) for line in lines]
@@ -88,10 +93,11 @@ def write_ledger(folder: Path, watched: Sequence[str | None] = (), **exports: Li
 def write_odd_ledger(folder: Path, seed: int = 0) -> str:
     """A ledger with hot keys, ties, boundary times and every kind of dirt."""
     odd = _OddLedger(random.Random(seed))
+    transactions = [odd.transaction() for _ in range(1_500)]
     return write_ledger(
         folder,
         watched=[None, "0xhot", "0xhot", "0xnowhere", *odd.strange, *odd.plain[:4]],
-        transactions=odd.delivered(TRANSACTIONS, [odd.transaction() for _ in range(1_500)]),
+        transactions=odd.delivered(TRANSACTIONS, transactions + odd.deposits() + odd.creations()),
         blocks=odd.delivered(BLOCKS, [odd.block() for _ in range(300)]),
         contracts=odd.delivered(CONTRACTS, [odd.contract() for _ in range(60)]),
         scams=odd.delivered(SCAMS, [odd.scam() for _ in range(120)]),
@@ -119,10 +125,36 @@ class _OddLedger:
             value=self.number(pick([0, 5, 5, 7, -3, 10**34 + 1, self.rng.getrandbits(80)])),
             gas=self.number(pick([21_000, 0, -1, self.rng.randrange(10**6)])),
             gas_price=self.number(pick([10, 10, 100, 101, 0, -4, self.rng.getrandbits(70)])),
-            input=pick(["0x", "", "0xa9059cbb00", "0xA9059CBB", "0xa9059cb", "0x12345678é"]),
+            input=self.call_input(),
             block_timestamp=self.number(self.time()),
         )
 
+    def call_input(self) -> str:
+        pick = self.rng.choice
+        two_arguments = token_call(
+            recipient=pick([0, 1, 2, 2**160 - 1, 2**160]),
+            amount=pick([0, 5, 2**96 - 1, 2**96, 2**256 - 1, self.rng.getrandbits(70)]),
+            method=pick(["0xa9059cbb"] * 3 + ["0x095ea7b3"]),
+        )
+        others = ["0x", "", "0xa9059cbb00", "0xA9059CBB", "0xa9059cb", "0x12345678é"]
+        return pick([*others, two_arguments, two_arguments, two_arguments[:-1] + "g"])
+
+    def deposits(self) -> list[str]:
+        pick = self.rng.choice
+        moves = [(self.address(), f"0xdeposit{pick(range(30))}") for _ in range(40)]
+        moves += [(f"0xdeposit{n % 30}", pick(["0xhot", "0x007", "0x007"])) for n in range(40)]
+        return [
+            transaction(from_address=sender, to_address=recipient, block_timestamp=self.time())
+            for sender, recipient in moves
+        ]
+
+    def creations(self) -> list[str]:
+        return [
+            transaction(from_address=self.address(), to_address="", input=code, block_number=number)
+            for number in range(140)
+            for code in self.rng.choices(["0x60", "0x6a"], k=number % 3)
+        ]
+
     def block(self) -> str:
         pick = self.rng.choice
         number = pick([self.rng.randrange(-3, 120)] * 9 + [10**12 + self.rng.randrange(6)])
