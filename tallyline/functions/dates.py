@@ -24,7 +24,11 @@ def utc_day(seconds: ColumnOrName = "block_timestamp") -> Column:
 
 def utc_month(seconds: ColumnOrName = "block_timestamp") -> Column:
     """The number of the UTC month of a time in epoch seconds, named ``month``."""
-    day = utc_day(seconds)
+    return month_of(utc_day(seconds))
+
+
+def month_of(day: ColumnOrName) -> Column:
+    """The number of the month of a date, named ``month``."""
     return (F.year(day) * 12 + F.month(day) - 1).alias("month")
 
 

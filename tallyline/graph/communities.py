@@ -25,7 +25,7 @@ def modular_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.0
     ``edges`` has an integer ``weight``; direction is ignored. Equal input gives equal output.
     """
     edges = materialize(edges.select("source", "target", "weight"))
-    ends = F.array(F.struct("source", "target"), F.expr("struct(target AS source, source AS target)"))
+    ends = F.expr("array(struct(source, target), struct(target AS source, source AS target))")
     both_ways = edges.select(F.inline(ends), "weight")
     links = _merged(both_ways.select(F.xxhash64("source"), F.xxhash64("target"), "weight"))
     [(total,)] = links.agg(F.sum("weight")).collect()

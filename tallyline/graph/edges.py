@@ -33,7 +33,8 @@ def follow(mappings: Sequence[DataFrame]) -> DataFrame:
     """
     final = mappings[-1]
     for mapping in reversed(mappings[:-1]):
-        joined = lookup(mapping.toDF("vertex", "label"), final.toDF("label", "last"), "label", "left")
+        onward = final.toDF("label", "last")
+        joined = lookup(mapping.toDF("vertex", "label"), onward, "label", "left")
         final = materialize(joined.select("vertex", F.coalesce("last", "label").alias("label")))
     return final.toDF("vertex", "label")
 

@@ -9,7 +9,6 @@ slice, and over one more wait between slices.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -89,10 +88,10 @@ def _entries(transfers: DataFrame, order: Sequence[str]) -> DataFrame:
 def _in_slices(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     """The transfers that can carry taint, with the ``share`` of their source that they take."""
     carriers = entries.where("target IS NOT NULL AND (dirty OR held > 0)")
-    slices = math.ceil(carriers.count() / tuning.rows_per_task(entries.sparkSession))
+    slices = tuning.tasks_for(entries.sparkSession, carriers.count())
     value = negated("change")
     return materialize(
-        carriers.repartitionByRange(max(slices, 1), *order)
+        carriers.repartitionByRange(slices, *order)
         .sortWithinPartitions(*order)
         .select(
             F.spark_partition_id().alias("slice"),

@@ -18,6 +18,7 @@ from tallyline.sources.parsing import rejects
 from tallyline.storage.scratch import materialize, output_folder
 
 PAIRS_PER_FILE = 100_000
+ROWS_PER_STATEMENT_FILE = 100_000
 
 # RFC 4180 quoting, with white space left as it is.
 STATEMENT_FORMAT = {
@@ -74,6 +75,7 @@ def watched_address_statements(
     ledger = Ledger(spark, input_dir)
     path = (output_folder(spark, output_dir, "statements") / "statements").path
     is_in = F.col("direction") == "in"
+    counterparty = F.when(is_in, F.col("from_address")).otherwise(F.col("to_address"))
     sides = F.create_map(F.lit("in"), "to_address", F.lit("out"), "from_address")
     entries = (
         ledger.transactions("value", "block_timestamp")
@@ -83,7 +85,7 @@ def watched_address_statements(
             "line_no",
             "direction",
             "hash",
-            F.when(is_in, F.col("from_address")).otherwise(F.col("to_address")).alias("counterparty"),
+            counterparty.alias("counterparty"),
             F.when(is_in, F.col("value")).otherwise(negated("value")).alias("amount"),
             "block_timestamp",
         )
@@ -95,7 +97,7 @@ def watched_address_statements(
         statements.withColumn("account", folder_name("address"))
         .orderBy(*order)
         .write.partitionBy("account")
-        .options(**STATEMENT_FORMAT)
+        .options(**STATEMENT_FORMAT, maxRecordsPerFile=ROWS_PER_STATEMENT_FILE)
         .csv(path)
     )
     reader = spark.read.schema(statements.schema).options(**STATEMENT_FORMAT)
@@ -112,7 +114,8 @@ def slim_block_export(
     ledger = Ledger(spark, input_dir)
     output = output_folder(spark, output_dir, "slim_blocks")
     kept = [n for n, field in enumerate(BLOCKS.fields) if field.name not in BULKY_FIELDS]
-    lines = ledger.blocks().withColumn("slim", F.concat_ws(",", *(F.get("fields", n) for n in kept)))
+    slim = F.concat_ws(",", *(F.get("fields", n) for n in kept))
+    lines = ledger.blocks().withColumn("slim", slim)
     (
         lines.select(folder_name("file_name").alias("file"), "line_no", "slim")
         .sortWithinPartitions("file", "line_no")

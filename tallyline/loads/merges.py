@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_label, utc_month
 from tallyline.loads.deliveries import by_file
 from tallyline.loads.quarantine import add_to_quarantine
-from tallyline.operators.upserts import partitions_of, upsert
+from tallyline.operators.upserts import merge_newer, upsert
 from tallyline.operators.versions import latest
-from tallyline.sources.layouts import SCAMS, TRANSACTIONS
+from tallyline.sources.layouts import ARRIVAL, SCAMS, TRANSACTIONS
 from tallyline.sources.ledger import Ledger
 from tallyline.sources.parsing import parse, rejects
 from tallyline.storage.locations import Location
-from tallyline.storage.scratch import materialize, output_folder, scratch_scope
+from tallyline.storage.scratch import output_folder
 from tallyline.storage.tables import StoredTable
 
 
@@ -41,22 +41,9 @@ class MergedTransactions:
         """Apply one delivery of raw transaction lines, rewriting only the months it affects."""
         needed = TRANSACTIONS.checked
         add_to_quarantine(self.table, rejects(lines, TRANSACTIONS, needed, filled=["hash"]))
-        kept = [*self._COLUMNS, "received_at", "month"]
-        with scratch_scope(lines.sparkSession):
-            versions = materialize(
-                parse(lines, TRANSACTIONS, needed)
-                .where("hash != ''")
-                .withColumn("month", month_label(utc_month()))
-                .select("hash", *kept)
-            )
-            months = partitions_of(self.table, versions)
-            if self.table.exists:
-                # A re-mined transaction moves to another month, so the one it leaves changes too.
-                # Finding those reads only the stored hash column.
-                hashes = versions.select("hash").distinct()
-                months |= partitions_of(self.table, self.table.read().join(hashes, "hash"))
-                versions = self.table.read(months).unionByName(versions)
-            self.table.replace(latest(versions, ["hash"], kept), months)
+        versions = parse(lines, TRANSACTIONS, needed).where("hash != ''")
+        newest = latest(versions, ["hash"], [*self._COLUMNS, "received_at"])
+        merge_newer(self.table, newest.select("*", month_label(utc_month())), "hash", ARRIVAL)
 
     def read(self) -> DataFrame:
         """The current version of every transaction."""

@@ -22,12 +22,13 @@ def rejected_lines(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Write the bad lines of all four exports, divided by source and reason, and return them."""
     ledger = Ledger(spark, input_dir)
     per_export = [
-        rejects(ledger.lines(layout), layout, layout.checked, skip_headers=True).select(
-            F.lit(layout.name).alias("source"), "line_no", "n_fields", "reason", "bad_fields", "line"
-        )
+        rejects(ledger.lines(layout), layout, layout.checked, skip_headers=True)
+        .withColumn("source", F.lit(layout.name))
+        .select("source", "line_no", "n_fields", "reason", "bad_fields", "line")
         for layout in EXPORTS
     ]
     rejected = reduce(DataFrame.unionByName, per_export)
     path = (output_folder(spark, output_dir, "rejected_lines") / "rejected_lines").path
-    rejected.hint("rebalance", "source", "reason").write.partitionBy("source", "reason").parquet(path)
+    folders = ["source", "reason"]
+    rejected.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
     return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_label
-from tallyline.operators.running import max_before, min_before, sum_of_group, sum_so_far, with_running
+from tallyline.operators.running import (
+    max_before,
+    min_before,
+    sum_of_group,
+    sum_so_far,
+    with_running,
+)
 from tallyline.operators.versions import latest
 from tallyline.plans.reports import scam_takings
 from tallyline.sources.ledger import Ledger
@@ -12,7 +18,9 @@ from tallyline.storage.scratch import output_folder
 from tallyline.storage.tables import StoredTable
 
 
-def scam_value_cube(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def scam_value_cube(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the takings by scam id, category and month, from which all scam reports follow."""
     table = StoredTable(output_folder(spark, output_dir, "scam_value_cube") / "scam_value_cube")
     table.replace(scam_takings(Ledger(spark, input_dir)).withColumn("month", month_label()))

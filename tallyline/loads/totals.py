@@ -90,7 +90,8 @@ class ContractTotals:
         if self.table.progress and until <= datetime.fromisoformat(self.table.progress):
             return
         in_slice = F.col("received_at") <= _zoneless(until.isoformat())
-        transactions, contracts = (self.unseen(x).where(in_slice) for x in (transactions, contracts))
+        transactions = self.unseen(transactions).where(in_slice)
+        contracts = self.unseen(contracts).where(in_slice)
         received = (
             parse(transactions, TRANSACTIONS, ["value", "block_timestamp"])
             .groupBy(F.col("to_address").alias("address"))

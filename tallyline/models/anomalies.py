@@ -50,8 +50,9 @@ def unusual_transactions(
     fit.report(threshold=threshold, pooled_variances=pooled.asDict())
 
     strongest = F.greatest(*(_departure(trait, pooled[trait] or 0.0) for trait in TRAITS))
+    most_seen = F.greatest(*(f"usual_{trait}.n" for trait in TRAITS))
     unusual = (
-        lookup(measured, habits, "sender")
+        lookup(measured, habits.where(most_seen > FEWEST_OTHERS), "sender")
         .withColumn("strongest", strongest)
         .select("hash", *details, "strongest.*")
         .where(F.col("score") >= threshold)

@@ -17,7 +17,7 @@ from tallyline.storage.scratch import materialize
 
 FEWEST_PAYMENTS = 3
 # People type amounts in hundredths of a coin; programs rarely send such amounts.
-TYPED_UNIT = 10**16
+TYPED_ZEROS = 16
 
 FEATURES = {
     "payments": "ln(n)",
@@ -75,7 +75,8 @@ def scam_address_scoring(
 
     area = None
     if (True, True) in sizes and (True, False) in sizes:
-        area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored.where("held_out"))
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+        area = evaluator.evaluate(scored.where("held_out"))
     fit.report(
         held_out_area_under_roc=area,
         held_out_listed=sizes.get((True, True), 0),
@@ -91,16 +92,19 @@ def behaviour(transactions: DataFrame) -> DataFrame:
         "array(struct(to_address AS address, from_address AS party, true AS receives),"
         " struct(from_address AS address, to_address AS party, false AS receives))"
     )
-    entries = transactions.select(
-        F.inline(sides),
+    is_typed = (value > 0) & value.cast("string").endswith("0" * TYPED_ZEROS)
+    described = transactions.select(
+        "from_address",
+        "to_address",
         "block_timestamp",
         F.greatest(value.cast("double"), F.lit(0.0)).alias("amount"),
-        ((value > 0) & (value % TYPED_UNIT == 0)).cast("int").alias("typed"),
+        is_typed.cast("int").alias("typed"),
         (F.octet_length("input") > len("0x")).cast("int").alias("call"),
         F.log1p(F.greatest("gas", F.lit(0))).alias("log_gas"),
     )
     per_side = (
-        entries.where("address != ''")
+        described.select("*", F.inline(sides))
+        .where("address != ''")
         .groupBy("address", "receives")
         .agg(
             F.struct(
@@ -110,7 +114,7 @@ def behaviour(transactions: DataFrame) -> DataFrame:
                 F.avg((F.col("amount") == 0).cast("int")).alias("zero_share"),
                 F.avg("typed").alias("typed_share"),
                 F.avg("call").alias("call_share"),
-                F.avg(F.log(F.col("amount") / TYPED_UNIT)).alias("amount_level"),
+                F.avg(F.log(F.col("amount") / 10**TYPED_ZEROS)).alias("amount_level"),
                 F.stddev_pop(F.log("amount")).alias("amount_spread"),
                 F.avg("log_gas").alias("gas_level"),
                 F.min("block_timestamp").alias("first"),

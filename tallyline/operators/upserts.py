@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import narrow_to
 from tallyline.storage.scratch import materialize, scratch_scope
 from tallyline.storage.tables import Progress, StoredTable
 
@@ -48,10 +49,39 @@ def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> N
 
     The table's partition column must follow from ``keys``.
     """
+    if not table.exists:
+        table.append(rows.dropDuplicates(list(keys)))
+        return
     with scratch_scope(table.location.spark):
-        rows = rows.dropDuplicates(list(keys))
-        if table.exists:
-            rows = materialize(rows) if table.partition_by else rows
-            seen = table.read(partitions_of(table, rows))
-            rows = rows.join(seen, list(keys), "left_anti").select(*rows.columns)
+        rows = materialize(rows)
+        seen = _possible_matches(table.read(partitions_of(table, rows)), rows, keys)
+        unseen = rows.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti")
+        table.append(unseen.select(*rows.columns))
+
+
+def merge_newer(table: StoredTable, rows: DataFrame, key: str, order: Sequence[str]) -> None:
+    """Insert each of ``rows`` (one per key) unless ``table`` has a version as late in ``order``.
+
+    A new version may lie in another partition than the one it replaces, so all stored keys are
+    read. Only the partitions that lose a row are rewritten; the others are at most appended to.
+    """
+    if not table.exists:
         table.append(rows)
+        return
+    with scratch_scope(table.location.spark):
+        rows, version = materialize(rows), F.struct(*order)
+        clashes = materialize(
+            _possible_matches(table.read(), rows, [key])
+            .join(rows.select(key, version.alias("offered")), key)
+            .select(key, table.partition_by, (F.col("offered") > version).alias("is_newer"))
+        )
+        outdated, ignored = clashes.where("is_newer"), clashes.where("NOT is_newer")
+        touched = partitions_of(table, outdated)
+        staying = table.read(touched).join(outdated, key, "left_anti")
+        table.replace(staying.unionByName(rows.join(ignored, key, "left_anti")), touched)
+
+
+def _possible_matches(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare ``stored`` a shuffle when ``rows`` are few, by filtering it on hashes of their keys."""
+    key_hash = F.xxhash64(*keys).alias("_key")
+    return narrow_to(stored.select("*", key_hash), rows.select(key_hash), "_key").drop("_key")

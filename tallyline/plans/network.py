@@ -104,10 +104,10 @@ def scam_taint_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     listed = materialize(scam_addresses(ledger).withColumn("listed", F.lit(True)))
     order = ["block_timestamp", "block_number", "transaction_index", "line_no"]
     lines = _edges(ledger).where("hash != ''").fillna(0, order)
-    counted = materialize(latest(lines, ["hash"], ["source", "target", "value", *order]).drop("hash"))
-    marked = lookup(counted, listed.toDF("source", "dirty"), "source", "left").fillna(False, "dirty")
+    counted = latest(lines, ["hash"], ["source", "target", "value", *order]).drop("hash")
+    marked = lookup(counted, listed.toDF("source", "dirty"), "source", "left")
     return (
-        taint_positions(marked, order)
+        taint_positions(marked.fillna(False, "dirty"), order)
         .withColumnRenamed("vertex", "address")
         .join(listed, "address", "left")
         .fillna(False, "listed")

@@ -75,9 +75,8 @@ def field_profile(lines: DataFrame, layout: Layout) -> DataFrame:
     return (
         parse(lines, layout, skip_headers=True)
         .select(F.posexplode("fields").alias("field_no", "text"))
-        .groupBy(
-            "field_no", key, F.length(text).alias("chars"), text.rlike(INTEGER_FORM).alias("integer")
-        )
+        .withColumns({"chars": F.length(text), "integer": text.rlike(INTEGER_FORM)})
+        .groupBy("field_no", key, "chars", "integer")
         .agg(F.count("*").alias("copies"))
         .groupBy("field_no")
         .agg(

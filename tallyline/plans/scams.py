@@ -151,7 +151,8 @@ def scam_cash_out_targets(spark: SparkSession, input_dir: str) -> DataFrame:
             F.sum("total").alias("income"),
         )
         .where("n_sources > 0")
-        .select("address", "n", "n_sources", "total", ratio("total", "income").alias("income_share"))
+        .withColumn("income_share", ratio("total", "income"))
+        .drop("income")
         .join(scam_addresses(ledger), "address", "left_anti")
     )
 

@@ -15,8 +15,11 @@ INGESTED_FOLDER = "spark.tallyline.ingested"
 
 
 def transaction_table(folder: Location) -> StoredTable:
-    """The typed table in the output folder of the ingest job."""
-    return StoredTable(folder / TRANSACTIONS.name, partition_by="month")
+    """The typed table in the output folder of the ingest job.
+
+    Lines are delivered month by month, so they can be written where they are read, with no shuffle.
+    """
+    return StoredTable(folder / TRANSACTIONS.name, partition_by="month", rebalance=False)
 
 
 def ingested_transactions(spark: SparkSession) -> DataFrame | None:

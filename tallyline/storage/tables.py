@@ -33,11 +33,16 @@ class _Manifest:
 
 
 class StoredTable:
-    """A table at ``location``, optionally divided by one column of short plain values."""
+    """A table at ``location``, optionally divided by one column of short plain values.
 
-    def __init__(self, location: Location, partition_by: str | None = None):
+    Rows are rebalanced before a write, which gathers small partitions into one file and splits
+    large ones over tasks. A writer whose tasks each touch only a few partitions can do without.
+    """
+
+    def __init__(self, location: Location, partition_by: str | None = None, rebalance: bool = True):
         self.location = location
         self.partition_by = partition_by
+        self._rebalance = rebalance
         self._data = location / "data"
         self._manifests = location / "manifests"
         self._current = self._newest_manifest()
@@ -99,9 +104,8 @@ class StoredTable:
         number = self._current.number + 1
         version = self._data.new_folder(f"version={number}")
         if self.partition_by:
-            # Rebalancing gathers small partitions into one file and splits large ones over tasks.
-            balanced = rows.hint("rebalance", self.partition_by)
-            balanced.write.partitionBy(self.partition_by).parquet(version.path, mode="append")
+            rows = rows.hint("rebalance", self.partition_by) if self._rebalance else rows
+            rows.write.partitionBy(self.partition_by).parquet(version.path, mode="append")
             written = [f"{version.name}/{name}" for name in version.names() if "=" in name]
         else:
             rows.write.parquet(version.path, mode="append")

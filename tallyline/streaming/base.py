@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline import tuning
 from tallyline.sources.layouts import ARRIVAL, LINE_SCHEMA, TRANSACTIONS, Layout
 from tallyline.sources.ledger import Ledger
 from tallyline.storage.locations import Location
@@ -83,11 +84,13 @@ class StreamJob(ABC):
         if not folder.is_folder():
             folder = self.home / "landing" / layout.table
             if not folder.exists():
-                draft = (self.home / "landing").new_folder("_draft")
-                lines = ledger.lines(layout)
-                n_files = max(BACKLOG_BATCHES, lines.rdd.getNumPartitions())
-                lines.repartitionByRange(n_files, *ARRIVAL).write.mode("append").parquet(draft.path)
-                draft.move_to(folder)
+                self._land(ledger.lines(layout)).move_to(folder)
         n_files = sum(not name.startswith(("_", ".")) for name in folder.names())
         per_batch = min(max(n_files // BACKLOG_BATCHES, 1), MOST_FILES_PER_BATCH)
         return read_line_stream(ledger.spark, folder.path, per_batch)
+
+    def _land(self, lines: DataFrame) -> Location:
+        draft = (self.home / "landing").new_folder("_draft")
+        files = BACKLOG_BATCHES * tuning.tasks_for(draft.spark, lines.count() / BACKLOG_BATCHES)
+        lines.repartitionByRange(files, *ARRIVAL).write.parquet(draft.path, mode="append")
+        return draft

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import DAY_SECONDS, arrival_seconds, month_label, utc_month
+from tallyline.functions.dates import month_label, month_of, utc_month
 from tallyline.operators.joins import fits_broadcast, lookup
 from tallyline.operators.upserts import append_unseen, partitions_of
 from tallyline.sources.layouts import BLOCKS, TRANSACTIONS
@@ -87,24 +87,26 @@ class TransactionsWithMinersStream(StreamJob):
     def __init__(self, output: Location):
         super().__init__(output)
         self.table = StoredTable(self.home / "pairs")
-        self.seen = StoredTable(self.home / "seen", partition_by="month")
+        self.seen = StoredTable(self.home / "seen", partition_by="month", rebalance=False)
 
     def transform(self, transactions: DataFrame, blocks: DataFrame) -> DataFrame:
-        arrived = arrival_seconds().alias("arrived")
         payments = (
             parse(transactions, TRANSACTIONS, ["value"])
             .where("block_hash != ''")
-            .select("block_hash", arrived, "line_no", "value")
+            .select("block_hash", "received_at", "line_no", "value")
         )
         mined = parse(blocks, BLOCKS, ["number"]).select(
             F.col("hash").alias("block_hash"),
-            arrived,
+            "received_at",
             F.col("line_no").alias("block_line_no"),
             F.col("number").alias("block_number"),
             "miner",
         )
-        both = payments.unionByName(mined, allowMissingColumns=True)
-        return both.withColumn("month", month_label(utc_month("arrived")))
+        return (
+            payments.unionByName(mined, allowMissingColumns=True)
+            .withColumn("day", F.col("received_at").cast("date"))
+            .withColumn("month", month_label(month_of("day")))
+        )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         if self.seen.progress == batch_id:
@@ -112,7 +114,8 @@ class TransactionsWithMinersStream(StreamJob):
         batch = materialize(batch)
         if self.seen.exists:
             earlier = self.seen.read(self._months_within_a_day(batch))
-            pairs = self._pairs(batch, earlier.unionByName(batch)).union(self._pairs(earlier, batch))
+            of_new_transactions = self._pairs(batch, earlier.unionByName(batch))
+            pairs = of_new_transactions.union(self._pairs(earlier, batch))
         else:
             pairs = self._pairs(batch, batch)
         # The batch counts as seen last, so a repeat of it never meets its own rows as earlier ones.
@@ -123,28 +126,21 @@ class TransactionsWithMinersStream(StreamJob):
         return self.table.read()
 
     def _months_within_a_day(self, batch: DataFrame) -> set[str]:
-        reach = F.array(F.col("arrived") - DAY_SECONDS, F.col("arrived") + DAY_SECONDS)
-        limits = batch.select(F.explode(reach).alias("limit"))
-        return partitions_of(self.seen, limits.select(month_label(utc_month("limit"))))
+        days = _on_adjacent_days(batch.select("day").distinct())
+        return partitions_of(self.seen, days.select(month_label(month_of("day"))))
 
     @staticmethod
     def _pairs(with_transactions: DataFrame, with_blocks: DataFrame) -> DataFrame:
         """The day is part of the key, so lines of one block that came days apart never meet."""
-        day = F.floor(F.col("arrived") / DAY_SECONDS).cast("int")
         transactions = with_transactions.where("line_no IS NOT NULL").select(
-            "block_hash", day.alias("day"), "arrived", "line_no", "value"
+            "block_hash", "day", "received_at", "line_no", "value"
         )
-        blocks = with_blocks.where("block_line_no IS NOT NULL").select(
-            "block_hash",
-            F.explode(F.sequence(day - 1, day + 1)).alias("day"),
-            F.col("arrived").alias("block_arrived"),
-            "block_line_no",
-            "block_number",
-            "miner",
+        blocks = with_blocks.where("block_line_no IS NOT NULL").selectExpr(
+            "block_hash", "day", "received_at AS block_at", "block_line_no", "block_number", "miner"
         )
         return (
-            lookup(transactions, blocks, ["block_hash", "day"])
-            .where(F.abs(F.col("arrived") - F.col("block_arrived")) <= DAY_SECONDS)
+            lookup(transactions, _on_adjacent_days(blocks), ["block_hash", "day"])
+            .where("abs(received_at - block_at) <= INTERVAL 24 HOURS")
             .select("line_no", "block_line_no", "block_number", "miner", "value")
         )
 
@@ -160,7 +156,7 @@ def stream_ingest_once(
 def stream_scam_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the transactions and raise an alert for each payment to an address on the scam list."""
+    """Stream the transactions and raise an alert for each payment to a listed scam address."""
     ledger = Ledger(spark, input_dir)
     job = ScamAlertsStream(output_folder(spark, output_dir, "stream"), ledger.scams())
     return job.catch_up(ledger)
@@ -174,6 +170,11 @@ def stream_transactions_with_miners(
     return job.catch_up(Ledger(spark, input_dir))
 
 
+def _on_adjacent_days(rows: DataFrame) -> DataFrame:
+    """Each row three times: on its own ``day``, the one before and the one after."""
+    return rows.withColumn("day", F.explode(F.array(*(F.date_add("day", n) for n in (-1, 0, 1)))))
+
+
 def _append_batch(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     if table.progress != batch_id:
         table.append(rows, progress=batch_id)

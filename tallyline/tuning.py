@@ -1,5 +1,7 @@
 """Session settings that decide how work is divided. None of them changes a result."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallyline.broadcastBytes"
@@ -16,6 +18,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """The fewest tasks that can share ``n_rows`` within that limit."""
+    return max(math.ceil(n_rows / rows_per_task(spark)), 1)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a large shuffle is spread over."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

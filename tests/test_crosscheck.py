@@ -32,7 +32,8 @@ def checks(request, spark, sample_dir, tmp_path_factory):
     if kind == "sample":
         folder = sample_dir
     else:
-        folder = {"odd": write_odd_ledger, "empty": write_ledger}[kind](tmp_path_factory.mktemp(kind))
+        write = write_odd_ledger if kind == "odd" else write_ledger
+        folder = write(tmp_path_factory.mktemp(kind))
     selected = [
         item.callspec.params["name"]
         for item in request.session.items

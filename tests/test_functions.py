@@ -16,7 +16,8 @@ from tests.builders import AUGUST_2017, at
 def evaluate(spark):
     def on_rows(expression, schema, rows):
         rows = [row if isinstance(row, tuple) else (row,) for row in rows]
-        return [value for (value,) in spark.createDataFrame(rows, schema).select(expression).collect()]
+        results = spark.createDataFrame(rows, schema).select(expression)
+        return [value for (value,) in results.collect()]
 
     return on_rows
 
@@ -85,11 +86,13 @@ def test_a_method_is_eight_hex_digits(evaluate):
 
 def test_the_plain_form_changes_only_ascii(evaluate):
     spellings = ["\t 0xAb \r\x0b", "0xab", "ÉA", "\u00a0a b"]
-    assert evaluate(plain_address("x"), "x string", spellings) == ["0xab", "0xab", "Éa", "\u00a0a b"]
+    plain = evaluate(plain_address("x"), "x string", spellings)
+    assert plain == ["0xab", "0xab", "Éa", "\u00a0a b"]
 
 
 def test_unsafe_folder_names_are_hashed(evaluate):
-    names = evaluate(folder_name("x"), "x string", ["blocks-1.csv", "", "..", "a/b", "é", "a" * 300])
+    texts = ["blocks-1.csv", "", "..", "a/b", "é", "a" * 300]
+    names = evaluate(folder_name("x"), "x string", texts)
     assert names[0] == "blocks-1.csv"
     assert len(set(names)) == 6
     assert all(len(name) == 64 and name.isalnum() for name in names[1:])

@@ -128,7 +128,8 @@ def test_communities_are_the_planted_groups(spark):
     rng = random.Random(10)
     groups = [[f"{letter}{n:02}" for n in range(25)] for letter in "abcdef"]
     edges = [(group[0], member, 3) for group in groups for member in group[1:]]
-    edges += [(*pair, 1) for group in groups for pair in combinations(group, 2) if rng.random() < 0.2]
+    inner_pairs = [pair for group in groups for pair in combinations(group, 2)]
+    edges += [(*pair, 1) for pair in inner_pairs if rng.random() < 0.2]
     edges += [(rng.choice(one), rng.choice(other), 1) for one, other in combinations(groups, 2)]
     edges += [("x", "y", 1)]
 

@@ -6,7 +6,6 @@ from functools import reduce
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyline import Ledger
 from tallyline.crosscheck import crosscheck_sql
@@ -176,7 +175,8 @@ def test_a_busy_address_gets_several_statement_files_in_time_order(spark, odd_di
 
 def test_statements_read_back_any_text(spark, tmp_path):
     # Made-up counterparties that trouble CSV.
-    texts = ["", " ", '"', '""', '"a"', "\\", "a\rb", "a\nb", "a\r\nb", "#", "\0", "null", "\ufeffé"]
+    texts = ["", " ", '"', '""', '"a"', "\\", "#", "\0", "null", "\ufeffé"]
+    texts += ["a\rb", "a\nb", "a\r\nb"]
     lines = [transaction(from_address=text, to_address=text or "0xto") for text in texts]
     folder = write_ledger(tmp_path, transactions=lines, watched=[*texts, "0xto"])
     read = exports.watched_address_statements(spark, folder).where("direction = 'in'")

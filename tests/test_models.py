@@ -50,17 +50,16 @@ def test_scam_scores_separate_the_held_out_addresses(spark, large_sample_dir, tm
 
 def test_held_out_labels_change_no_score(spark, tmp_path):
     rng = random.Random(12)
-    lines = [
-        transaction(to_address=f"0x{n % 48:02x}", value=rng.choice([0, -1, 10 ** rng.randrange(20)]))
-        for n in range(300)
-    ]
+    values = [rng.choice([0, -1, 10 ** rng.randrange(20)]) for _ in range(300)]
+    lines = [transaction(to_address=f"0x{n % 48:02x}", value=v) for n, v in enumerate(values)]
 
     def scores(name, listed):
         folder = write_ledger(tmp_path / name, transactions=lines, scams=list(map(scam, listed)))
         return dict(tuples(scam_address_scoring(spark, folder).select("address", "score")))
 
     known = ["0x0a", "0x1b", "0x2c"]
-    assert scores("one", [*known, "0x00"]) == pytest.approx(scores("other", [*known, "0x11", "0x22"]))
+    one, other = scores("one", [*known, "0x00"]), scores("other", [*known, "0x11", "0x22"])
+    assert one == pytest.approx(other)
     assert set(scores("none to learn from", ["0x00"]).values()) == {0.0}
 
 

@@ -60,7 +60,8 @@ def test_running_aggregates_carry_across_slices(frame, rows, keys, descending):
         for _, _, number, value in sorted(group, key=lambda row: row[1:3], reverse=descending):
             before = (max(seen, default=None), min(seen, default=None))
             seen += [] if value is None else [value]
-            expected.append((number, sum(seen) if seen else None, sum(values) if values else None, *before))
+            totals = [sum(part) if part else None for part in (seen, values)]
+            expected.append((number, *totals, *before))
 
     result = with_running(
         frame,

@@ -14,7 +14,8 @@ from tests.compare import tuples
 from tests.conditions import settings
 
 VALID = {"12": 12, " 12 ": 12, "12\t": 12, "\x0b\x0c1\r\n": 1, "+5": 5, "-3": -3, "0" * 50 + "7": 7}
-INVALID = ["", " ", "+", "1.5", "12.0", "1e3", "0x10", "NaN", '"12"', "1_000", "1 2", "٣", "1\u2028"]
+INVALID = ["", " ", "+", "1.5", "12.0", "1e3", "0x10", "NaN", '"12"', "1_000", "1 2"]
+INVALID += ["٣", "1\u2028"]
 
 
 @pytest.fixture
