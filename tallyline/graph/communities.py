@@ -1,7 +1,8 @@
 """Communities by modularity, after the Louvain method (Blondel et al., 2008).
 
 Vertices move to the neighbouring community that raises modularity most. The communities then
-become the vertices of a smaller graph, and the same is done there for as long as it pays. Unlike
+become the vertices of a smaller graph, and the same is done there for as long as it pays. At the
+end single vertices may move once more, which undoes early mistakes (Rotta and Noack, 2011). Unlike
 plain label propagation, modularity keeps a few large hubs from swallowing the whole graph.
 """
 
@@ -19,7 +20,7 @@ from tallyline.storage.scratch import RollingTable, materialize
 log = logging.getLogger(__name__)
 
 
-def modular_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.005) -> DataFrame:
+def modular_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
     """Each ``vertex`` with its community's ``hub`` (its busiest member) and ``size``.
 
     ``edges`` has an integer ``weight``; direction is ignored. Equal input gives equal output.
@@ -28,28 +29,40 @@ def modular_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.0
     ends = F.expr("array(struct(source, target), struct(target AS source, source AS target))")
     both_ways = edges.select(F.inline(ends), "weight")
     links = _merged(both_ways.select(F.xxhash64("source"), F.xxhash64("target"), "weight"))
-    [(total,)] = links.agg(F.sum("weight")).collect()
+    members = materialize(
+        both_ways.groupBy(F.col("source").alias("vertex"))
+        .agg(*sums("weight"))
+        .withColumn("id", F.xxhash64("vertex"))
+        .join(_partition(links, sweeps, min_gain).toDF("id", "label"), "id")
+    )
+    communities = members.groupBy("label").agg(
+        F.min_by("vertex", F.struct(-F.col("weight"), "vertex")).alias("hub"),
+        F.count("*").alias("size"),
+    )
+    return lookup(members, materialize(communities), "label").select("vertex", "hub", "size")
+
 
-    merges = [vertices_of(edges).select("vertex", F.xxhash64("vertex"))]
-    quality = _modularity(links, total)
+def _partition(links: DataFrame, sweeps: int, min_gain: float) -> DataFrame:
+    """Each vertex of ``links``, which holds every edge in both directions, with its community."""
+    [(total,)] = links.agg(F.sum("weight")).collect()
+    coarse, merges, quality = links, [], _modularity(links, total)
     for level in count():
-        moves = _move_vertices(links, total, sweeps, level)
-        links = _merged(with_labels(links, moves).select("source_label", "target_label", "weight"))
-        gain = _modularity(links, total) - quality
-        if gain > 0:
+        moves = _move_vertices(coarse, _alone(coarse), total, sweeps, level)
+        coarse = _collapsed(coarse, moves)
+        gain = _modularity(coarse, total) - quality
+        if gain > 0 or not merges:
             merges.append(moves)
             quality += gain
             log.info("modularity after level %d: %.4f", level, quality)
         if gain < min_gain:
             break
 
-    degrees = both_ways.groupBy(F.col("source").alias("vertex")).agg(*sums("weight"))
-    members = materialize(follow(merges).join(degrees, "vertex"))
-    communities = members.groupBy("label").agg(
-        F.min_by("vertex", F.struct(-F.col("weight"), "vertex")).alias("hub"),
-        F.count("*").alias("size"),
-    )
-    return lookup(members, materialize(communities), "label").select("vertex", "hub", "size")
+    merged = follow(merges)
+    start = _alone(links).drop("community").join(merged.toDF("vertex", "community"), "vertex")
+    refined = _move_vertices(links, start, total, sweeps, level + 1)
+    refined_quality = _modularity(_collapsed(links, refined), total)
+    log.info("modularity after refinement: %.4f", refined_quality)
+    return refined if refined_quality > quality else merged
 
 
 def _merged(links: DataFrame) -> DataFrame:
@@ -57,22 +70,31 @@ def _merged(links: DataFrame) -> DataFrame:
     return materialize(named.groupBy("source", "target").agg(*sums("weight")))
 
 
+def _collapsed(links: DataFrame, communities: DataFrame) -> DataFrame:
+    """The graph whose vertices are the communities; a loop stands for the edges inside one."""
+    return _merged(with_labels(links, communities).select("source_label", "target_label", "weight"))
+
+
 def _modularity(links: DataFrame, total: int | None) -> float:
-    """The modularity of leaving every vertex alone; a loop stands for the edges inside one."""
+    """The modularity of leaving every vertex alone."""
     inside = F.sum(F.expr("if(source = target, weight, 0)")) / total
     scores = links.groupBy("source").agg((inside - (F.sum("weight") / total) ** 2).alias("score"))
     [(modularity,)] = scores.agg(F.sum("score")).collect()
     return modularity or 0.0
 
 
-def _move_vertices(links: DataFrame, total: int | None, sweeps: int, level: int) -> DataFrame:
-    """Each vertex with its community after ``sweeps`` simultaneous moves."""
+def _alone(links: DataFrame) -> DataFrame:
+    """Each ``vertex`` with its ``degree``, in a ``community`` of its own."""
+    degrees = links.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("degree"))
+    return degrees.withColumn("community", F.col("vertex"))
+
+
+def _move_vertices(
+    links: DataFrame, start: DataFrame, total: int | None, sweeps: int, level: int
+) -> DataFrame:
+    """Each vertex with its community after ``sweeps`` simultaneous moves from ``start``."""
     rolling, hot = RollingTable(), HotKeys(links, "target")
-    state = rolling.advance(
-        links.groupBy(F.col("source").alias("vertex"))
-        .agg(F.sum("weight").alias("degree"))
-        .withColumn("community", F.col("vertex"))
-    )
+    state = rolling.advance(start)
     # No table that is looked up below has more rows or columns than this one.
     small = fits_broadcast(state)
     for sweep in range(sweeps):

@@ -41,7 +41,11 @@ JOB = ReportJob(
 def block_overhead_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the size of the two bulky hex fields of the block export."""
+    """Publish the size of the two bulky hex fields of the block export.
+
+    Every line of the right width counts, headers too. Returns ``column_name``, ``chars`` (lengths
+    less two for ``0x``) and ``row_count``, and logs the widths on a few lines as a spot check.
+    """
     return JOB.run(spark, input_dir, output_dir)
 
 

@@ -15,7 +15,11 @@ JOB = ReportJob(
 def contract_gas_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the monthly mean gas of transactions sent to contracts."""
+    """Publish the monthly mean gas of transactions sent to contracts.
+
+    Lines need a valid gas and time, and weigh once for each listing of their recipient. Returns
+    ``month`` (as in ``08 17``) and ``mean_gas``.
+    """
     return JOB.run(spark, input_dir, output_dir)
 
 

@@ -15,7 +15,11 @@ JOB = ReportJob(
 def monthly_gas_price_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the mean gas price of each month."""
+    """Publish the mean gas price of each month.
+
+    Every line with a valid gas price and time counts, however extreme the price. Returns ``month``
+    (as in ``08 2017``) and ``mean_gas_price``.
+    """
     return JOB.run(spark, input_dir, output_dir)
 
 

@@ -18,7 +18,11 @@ JOB = ReportJob(
 def monthly_transactions_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish monthly transaction counts and mean values."""
+    """Publish monthly transaction counts and mean values.
+
+    A line counts, each time it is delivered, if its value and time are integers. Returns ``month``
+    (as in ``08 2017``), ``n`` and ``mean_value``, and writes counts and means as a file each.
+    """
     return JOB.run(spark, input_dir, output_dir)
 
 

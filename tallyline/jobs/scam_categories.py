@@ -21,7 +21,11 @@ JOB = ReportJob(
 def scam_categories_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the scam categories that took the most value."""
+    """Publish the scam categories that took the most value.
+
+    Payments count as in the scam report. Categories are taken as typed, so ``phishing`` is not
+    ``Phishing``. Returns ``place``, ``category`` and ``total`` for the first five.
+    """
     return JOB.run(spark, input_dir, output_dir)
 
 

@@ -24,7 +24,12 @@ JOB = ReportJob(
 def scam_report_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the top scam ids and the monthly takings of the main scam categories."""
+    """Publish the top scam ids and the monthly takings of the main scam categories.
+
+    Lines need a valid value, gas and time, and count once for each scam line that names their
+    recipient. Returns all four lists as rows of ``report`` (``top_ids`` or a category), ``label``
+    (an id or a month), ``place`` in the file and ``total``.
+    """
     return JOB.run(spark, input_dir, output_dir)
 
 

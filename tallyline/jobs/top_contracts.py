@@ -15,7 +15,11 @@ JOB = ReportJob(
 def top_contracts_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the ten contracts that received the most value."""
+    """Publish the ten contracts that received the most value.
+
+    Lines need a valid value and time, and count once for each listing of their recipient. Returns
+    ``place``, ``address`` and the exact ``total``; ties go to the smaller address.
+    """
     return JOB.run(spark, input_dir, output_dir)
 
 

@@ -13,7 +13,11 @@ JOB = ReportJob(
 
 
 def top_miners_job(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the ten miners with the largest total block size."""
+    """Publish the ten miners with the largest total block size.
+
+    Every block line with a valid size counts, repeats and abandoned blocks too. Returns ``place``,
+    ``miner`` and ``total``; ties go to the smaller address.
+    """
     return JOB.run(spark, input_dir, output_dir)
 
 

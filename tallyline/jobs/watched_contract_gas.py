@@ -21,7 +21,11 @@ JOB = ReportJob(
 def watched_contract_gas_job(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the monthly mean gas of transactions sent to the watched contracts."""
+    """Publish the monthly mean gas of transactions sent to the watched contracts.
+
+    This is the contract gas report for the addresses on the watch list. Watching an address twice
+    changes nothing, and one that isn't listed as a contract adds nothing.
+    """
     return JOB.run(spark, input_dir, output_dir)
 
 

@@ -70,7 +70,9 @@ def watched_address_statements(
 ) -> DataFrame:
     """Export a CSV statement of each watched address's transactions, and return it as read back.
 
-    Each address has a folder. A busy one gets several files, which follow each other in time.
+    An ``amount`` is positive for the direction ``in`` and negative for ``out``; a line between two
+    watched addresses is on both statements. Each address has a folder. A busy one gets several
+    files, which follow each other in time.
     """
     ledger = Ledger(spark, input_dir)
     path = (output_folder(spark, output_dir, "statements") / "statements").path
@@ -136,7 +138,10 @@ def slim_block_export(
 def miner_size_ranking(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export all miners ranked by total block size, in files that follow each other by place."""
+    """Export all miners ranked by total block size, in files that follow each other by place.
+
+    Blocks count as in the top miners report. ``share`` is the miner's part of all bytes.
+    """
     path = (output_folder(spark, output_dir, "miner_ranking") / "miner_size_ranking").path
     sizes = miner_sizes(Ledger(spark, input_dir))
     ranking = rank(sizes, "total", "miner", overall=sum_of_group("total")).select(

@@ -45,7 +45,10 @@ def ingest_transactions(
 
 
 def ingest_blocks(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the blocks into a typed table; invalid numbers become null."""
+    """Load the blocks into a typed table; invalid numbers become null.
+
+    Repeated lines and competing blocks stay, each under its ``line_no``.
+    """
     ledger = Ledger(spark, input_dir)
     rows = ledger.blocks(skip_headers=True).select(
         "line_no",
@@ -69,7 +72,11 @@ def ingest_blocks(spark: SparkSession, input_dir: str, output_dir: str | None =
 def ingest_contracts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the contracts into a registry with one row per address and no bytecode."""
+    """Load the contracts into a registry with one row per address and no bytecode.
+
+    ``listings`` counts an address's lines and ``first_block`` is the lowest block among them.
+    ``code_chars`` and ``is_token`` are those of its latest line.
+    """
     ledger = Ledger(spark, input_dir)
     details = F.struct(
         F.length("bytecode").cast("bigint").alias("code_chars"),

@@ -92,7 +92,11 @@ class ScamList:
 def merge_transactions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge repeated, corrected and re-mined transactions into a table with one row per hash."""
+    """Merge repeated, corrected and re-mined transactions into a table with one row per hash.
+
+    A line needs a hash and a valid value, gas, gas price and time; any other goes to the quarantine
+    and replaces nothing. The line that arrived last wins, with all its fields.
+    """
     merged = MergedTransactions(output_folder(spark, output_dir, "merge_transactions"))
     for delivery in by_file(Ledger(spark, input_dir).lines(TRANSACTIONS)):
         merged.merge(delivery)
@@ -102,7 +106,11 @@ def merge_transactions(
 def scam_list_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored scam list up to date with the delivered reports and status checks."""
+    """Bring the stored scam list up to date with the delivered reports and status checks.
+
+    Each id and address has the name, category and status of its latest line, even where those are
+    empty, and the times at which it was first and last seen.
+    """
     scam_list = ScamList(output_folder(spark, output_dir, "scam_list"))
     for delivery in by_file(Ledger(spark, input_dir).lines(SCAMS)):
         scam_list.upsert(delivery)

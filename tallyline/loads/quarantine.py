@@ -19,7 +19,11 @@ def add_to_quarantine(table: StoredTable, rejected: DataFrame) -> None:
 
 
 def rejected_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the bad lines of all four exports, divided by source and reason, and return them."""
+    """Write the bad lines of all four exports, divided by source and reason, and return them.
+
+    ``reason`` is ``blank``, ``short``, ``long``, ``header`` or ``bad_number``. For the last,
+    ``bad_fields`` names the numbers that some published report needs and can't read.
+    """
     ledger = Ledger(spark, input_dir)
     per_export = [
         rejects(ledger.lines(layout), layout, layout.checked, skip_headers=True)

@@ -21,7 +21,10 @@ from tallyline.storage.tables import StoredTable
 def scam_value_cube(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the takings by scam id, category and month, from which all scam reports follow."""
+    """Store the takings by scam id, category and month, from which all scam reports follow.
+
+    Payments count as in those reports: once for each scam line that names their recipient.
+    """
     table = StoredTable(output_folder(spark, output_dir, "scam_value_cube") / "scam_value_cube")
     table.replace(scam_takings(Ledger(spark, input_dir)).withColumn("month", month_label()))
     return table.read()
@@ -30,7 +33,11 @@ def scam_value_cube(
 def scam_status_history(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the periods in which each scam report and address kept one status."""
+    """Store the periods in which each scam report and address kept one status.
+
+    A period runs from the check that first showed a status to the one that showed another, and
+    ``checks`` counts those in between. Of checks received in one instant, the last line counts.
+    """
     table = StoredTable(output_folder(spark, output_dir, "scam_history") / "scam_status_history")
     table.replace(status_periods(Ledger(spark, input_dir).scams()))
     return table.read()

@@ -114,7 +114,11 @@ class ContractTotals:
 def incremental_monthly_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the transaction files that aren't loaded yet to the stored monthly counts and means."""
+    """Add the transaction files that aren't loaded yet to the stored monthly counts and means.
+
+    A late line changes the month of its own time, not that of its file. ``n_files`` counts the
+    files that a month's lines came in. The result equals one pass over all lines.
+    """
     totals = MonthlyTotals(output_folder(spark, output_dir, "monthly_totals"))
     for delivery in by_file(Ledger(spark, input_dir).lines(TRANSACTIONS)):
         totals.load(delivery)
@@ -124,7 +128,11 @@ def incremental_monthly_totals(
 def incremental_contract_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add newly arrived transactions and listings to every contract's stored received value."""
+    """Add newly arrived transactions and listings to every contract's stored received value.
+
+    ``total`` is as in the top contracts report: the value of the ``n`` lines sent to the address,
+    times its ``listings``. A listing that arrives late counts for earlier payments too.
+    """
     ledger = Ledger(spark, input_dir)
     transactions, contracts = ledger.lines(TRANSACTIONS), ledger.lines(CONTRACTS)
     totals = ContractTotals(output_folder(spark, output_dir, "contract_totals"))

@@ -17,7 +17,12 @@ WEEK_DAYS = 7
 
 
 def monthly_growth(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The unbroken monthly series of transactions, with growth on the month and on the year."""
+    """The unbroken monthly series of transactions, with growth on the month and on the year.
+
+    ``n`` and ``total`` count and sum the lines with a valid value and time, and are 0 in a month
+    without any. ``month_ratio`` and ``year_ratio`` set ``n`` against one and twelve months earlier,
+    and are null where there was nothing then.
+    """
     months = (
         Ledger(spark, input_dir)
         .transactions("value", "block_timestamp")
@@ -42,6 +47,9 @@ def monthly_growth(spark: SparkSession, input_dir: str) -> DataFrame:
 def daily_activity_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily transactions with the trailing week's volume, mean value and distinct senders.
 
+    Every day from the first to the last has a row, from the lines with a valid value and time. A
+    day's week ends with that day; ``senders_week`` is exact.
+
     A sender enters the weekly count on each of its days and leaves it a week later or on its next
     day, whichever is sooner. Summing those changes is exact without copying rows seven times.
     """
@@ -81,7 +89,11 @@ def daily_activity_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def recipient_kind_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each month's traffic split into creations, scam payments, contract calls and the rest."""
+    """Each month's traffic split into creations, scam payments, contract calls and the rest.
+
+    A line with a valid value and time has one ``kind``; a scam address that is also a contract
+    counts as a scam. ``share`` is of the month's lines, not of its value.
+    """
     ledger = Ledger(spark, input_dir)
     kind = (
         F.when(F.col("address") == "", "creation")
@@ -103,7 +115,11 @@ def recipient_kind_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def monthly_active_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per month, the active addresses: new ones, those of the month before, and those back."""
+    """Per month, the active addresses: new ones, those of the month before, and those back.
+
+    Sending or receiving makes a non-empty address active. ``n_new``, ``n_retained`` and
+    ``n_returned`` (back after a pause) are exact and add up to ``n_active``.
+    """
     active = (
         Ledger(spark, input_dir)
         .transactions("block_timestamp")
@@ -127,7 +143,11 @@ def monthly_active_addresses(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sender_cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many of the senders that began in each month are sending so many months later."""
+    """How many of the senders that began in each month are sending so many months later.
+
+    A sender's ``cohort`` is the month of its first transaction. ``retention`` is the part of the
+    cohort that sends ``months_after`` that; months in which nobody does have no row.
+    """
     active = (
         Ledger(spark, input_dir)
         .transactions("block_timestamp")

@@ -24,12 +24,21 @@ from tallyline.storage.scratch import materialize
 
 
 def corrected_column_overhead(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The cost of the bulky hex fields without headers, in digits and bits, with a width check."""
+    """The cost of the bulky hex fields without headers, in digits and bits, with a width check.
+
+    ``chars`` leaves out two characters per line for ``0x``, and a digit is four ``bits``.
+    ``off_width`` counts the lines on which the field isn't as wide as it should be.
+    """
     return column_overhead(Ledger(spark, input_dir), skip_headers=True)
 
 
 def miner_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per month, how concentrated block production is and how few miners make a majority."""
+    """Per month, how concentrated block production is and how few miners make a majority.
+
+    Each block hash counts once, in its latest line with a valid time and a miner. ``concentration``
+    is the sum of the miners' squared shares (the Herfindahl index), and ``majority_miners`` the
+    fewest that together made over half the blocks.
+    """
     lines = Ledger(spark, input_dir).blocks("timestamp").where("miner != ''")
     # Miners with equally many blocks form one tier. A month with n blocks has under sqrt(2n)
     # tiers however many miners it has, which keeps the windows below small.
@@ -59,7 +68,11 @@ def miner_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def miner_fee_income(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per month and miner, the fees offered by the transactions in its blocks."""
+    """Per month and miner, the fees offered by the transactions in its blocks.
+
+    A fee offered is gas times gas price. The miner is taken from the block's latest line, and
+    transactions whose block is missing are left out. ``n`` counts lines, ``n_blocks`` blocks.
+    """
     ledger = Ledger(spark, input_dir)
     miners = latest(ledger.blocks(skip_headers=True), ["hash"], ["miner"])
     return (
@@ -74,7 +87,11 @@ def miner_fee_income(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def miner_streaks(spark: SparkSession, input_dir: str, *, shortest: int = 3) -> DataFrame:
-    """Runs of consecutive blocks made by one miner, a sign of excess power."""
+    """Runs of consecutive blocks made by one miner, a sign of excess power.
+
+    Each block number counts once, in its latest line that names a miner. A missing number breaks a
+    run. Runs of at least ``shortest`` blocks are returned, with their first and last number.
+    """
     lines = Ledger(spark, input_dir).blocks("number").where("miner != ''")
     blocks = latest(lines, ["number"], ["miner"])
     # Along a streak, the block number and the miner's own count of blocks rise in step.
@@ -92,7 +109,12 @@ def miner_streaks(spark: SparkSession, input_dir: str, *, shortest: int = 3) ->
 
 
 def block_fill_and_gas_price(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per day, how full the blocks were beside the mean gas price, to show congestion."""
+    """Per day, how full the blocks were beside the mean gas price, to show congestion.
+
+    ``fill_share`` is gas used over gas limit, and ``n_empty`` counts the block lines that used
+    none. A day that has only blocks or only transactions keeps its row, with nulls for the other
+    means.
+    """
     ledger = Ledger(spark, input_dir)
     fill = (
         ledger.blocks("timestamp", "gas_used", "gas_limit")

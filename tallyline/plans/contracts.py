@@ -24,7 +24,11 @@ from tallyline.storage.scratch import materialize
 
 
 def top_contracts_gas_comparison(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFrame:
-    """Per month, the mean gas of the contracts that received most value beside that of all."""
+    """Per month, the mean gas of the contracts that received most value beside that of all.
+
+    The leaders are those of the top contracts report, found here instead of typed in. As there, a
+    line weighs once per listing. ``ratio`` is ``mean_gas_top`` over ``mean_gas_all``.
+    """
     ledger = Ledger(spark, input_dir)
     # Invalid numbers are null, so each aggregate sees just the lines that are valid for it.
     usage = materialize(
@@ -54,7 +58,11 @@ def top_contracts_gas_comparison(spark: SparkSession, input_dir: str, *, k: int
 
 
 def monthly_top_contracts(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFrame:
-    """The contracts that received most value in each month, with their place a month earlier."""
+    """The contracts that received most value in each month, with their place a month earlier.
+
+    A payment counts once however often its contract is listed. ``previous_place`` can lie beyond
+    the first ``k``, and is null if the contract had no line in the month before.
+    """
     ledger = Ledger(spark, input_dir)
     totals = (
         incoming(ledger, "value")
@@ -72,7 +80,11 @@ def monthly_top_contracts(spark: SparkSession, input_dir: str, *, k: int = 10) -
 
 
 def gas_guzzlers(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFrame:
-    """The contracts whose calls offer the most gas, with their fees and share of all gas."""
+    """The contracts whose calls offer the most gas, with their fees and share of all gas.
+
+    Lines need a valid gas, gas price and time, and count once however often their contract is
+    listed. ``gas_share`` is of the gas of all such lines, plain transfers included.
+    """
     ledger = Ledger(spark, input_dir)
     recipients = materialize(
         incoming(ledger, "gas", "gas_price")
@@ -91,7 +103,11 @@ def gas_guzzlers(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFra
 
 
 def contract_method_gas(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per contract and called method, the calls, their mean gas and whether it is declared."""
+    """Per contract and called method, the calls, their mean gas and whether it is declared.
+
+    ``method`` is the selector that opens a call's input, or ``none``. It is ``declared`` if any
+    listing of the contract names it; undeclared methods point to proxies or mistaken calls.
+    """
     ledger = Ledger(spark, input_dir)
     declared = (
         ledger.contracts()
@@ -119,7 +135,11 @@ def contract_method_gas(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def contract_lifecycle(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For every contract, called or not, when it appeared and over what span it was used."""
+    """For every contract, called or not, when it appeared and over what span it was used.
+
+    ``created_time`` is the time of ``first_block``, the lowest block it is listed in, and null if
+    that block is missing. A contract without calls has counts of 0 and no call times.
+    """
     ledger = Ledger(spark, input_dir)
     contracts = materialize(
         ledger.contracts(skip_headers=True)

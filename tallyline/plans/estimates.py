@@ -25,7 +25,11 @@ HOT_RECIPIENT_SHARE = 0.0075
 def approx_active_senders(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Distinct senders per month, per year and overall, estimated from stored monthly sketches."""
+    """Distinct senders per month, per year and overall, estimated from stored monthly sketches.
+
+    ``period`` is a month, a year or ``all``, and ``n`` its exact number of lines. The sketches stay
+    in the output folder, so other spans can be answered without reading a line again.
+    """
     table = StoredTable(output_folder(spark, output_dir, "active_senders") / "sender_sketches")
     table.replace(
         Ledger(spark, input_dir)
@@ -55,7 +59,11 @@ def senders_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_value_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The estimated monthly median and upper quantiles of value moved, which the mean hides."""
+    """The estimated monthly median and upper quantiles of value moved, which the mean hides.
+
+    Only values above 0 count. There is a row for each month and ``pct`` of 50, 90 and 99, whose
+    ``estimate`` is within 0.05% of that rank.
+    """
     shares = [percent / 100 for percent in PERCENTS]
     estimates = F.percentile_approx(F.col("value").cast("double"), shares, QUANTILE_ACCURACY)
     by_percent = F.map_from_arrays(F.lit(list(PERCENTS)), "estimates")

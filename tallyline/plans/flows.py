@@ -16,7 +16,11 @@ from tallyline.storage.scratch import materialize
 
 
 def recipient_value_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every recipient ranked by value received, with the running total and share."""
+    """Every recipient ranked by value received, with the running total and share.
+
+    ``running_share`` shows how few addresses take most of the value. Every line with a recipient
+    and a valid value and time counts; ties go to the smaller address.
+    """
     totals = receipts(Ledger(spark, input_dir)).where("address != ''").drop("n")
     ranked = rank(
         totals, "total", "address", running_total=sum_so_far("total"), overall=sum_of_group("total")
@@ -26,7 +30,11 @@ def recipient_value_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def address_net_flows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per address, value received, value sent and fees offered, each transaction counted once."""
+    """Per address, value received, value sent and fees offered, each transaction counted once.
+
+    Of the valid lines with one hash, the latest counts. ``net`` is ``received`` less ``sent``; fees
+    are shown apart, because the export tells only what was offered, not what was paid.
+    """
     lines = (
         Ledger(spark, input_dir)
         .transactions("value", "gas", "gas_price", "block_timestamp")
@@ -51,7 +59,11 @@ def address_net_flows(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def running_net_flow(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each address's net value after every one of its transactions, fees left aside."""
+    """Each address's net value after every one of its transactions, fees left aside.
+
+    Of the valid lines with one hash, the latest counts. It gives each of its addresses a row, with
+    a ``delta`` of 0 if it is sent to oneself. Rows follow each other by time, then ``line_no``.
+    """
     lines = Ledger(spark, input_dir).transactions("value", "block_timestamp").where("hash != ''")
     counted = latest(
         lines, ["hash"], ["line_no", "block_timestamp", "from_address", "to_address", "value"]
@@ -75,7 +87,11 @@ def running_net_flow(spark: SparkSession, input_dir: str) -> DataFrame:
 def round_trip_transfers(
     spark: SparkSession, input_dir: str, *, within_seconds: int = DAY_SECONDS
 ) -> DataFrame:
-    """Transfers whose exact amount comes straight back within a day, inflating the volume."""
+    """Transfers whose exact amount comes straight back within a day, inflating the volume.
+
+    Each such transfer is shown with the first line that returns it, in the same second or later.
+    Several transfers can share one return.
+    """
     parties = ("sender", "recipient")
     route = F.xxhash64(F.least(*parties), F.greatest(*parties), "value").alias("route")
     moves = materialize(

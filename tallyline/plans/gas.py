@@ -12,7 +12,11 @@ from tallyline.storage.scratch import materialize
 
 
 def gas_price_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Exact monthly gas price percentiles, which extreme prices can't distort as they do a mean."""
+    """Exact monthly gas price percentiles, which extreme prices can't distort as they do a mean.
+
+    Every line with a valid gas price and time counts. ``p10``, ``p50``, ``p90`` and ``p99`` are
+    prices that occurred, by the nearest-rank rule.
+    """
     prices = (
         Ledger(spark, input_dir)
         .transactions("gas_price", "block_timestamp")
@@ -23,7 +27,10 @@ def gas_price_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def gas_price_by_hour_of_week(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The mean gas price in each UTC hour of the week (Monday is 1), relative to its year's."""
+    """The mean gas price in each UTC hour of the week (Monday is 1), relative to its year's.
+
+    A ``relative_price`` below 1 marks an hour in which it pays to send what can wait.
+    """
     second_of_day = F.pmod("block_timestamp", F.lit(DAY_SECONDS))
     hours = (
         Ledger(spark, input_dir)
@@ -50,7 +57,11 @@ def gas_price_by_hour_of_week(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def gas_overpayments(spark: SparkSession, input_dir: str, *, factor: int = 10) -> DataFrame:
-    """Transactions that offered over ten times the median gas price of their block."""
+    """Transactions that offered over ten times the median gas price of their block.
+
+    The median is the lower one of the block's lines, and blocks where it isn't above 0 are passed
+    over. ``overpaid`` is the fee offered beyond what the median price would have cost.
+    """
     lines = materialize(
         Ledger(spark, input_dir)
         .transactions("gas", "gas_price")

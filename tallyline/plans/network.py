@@ -23,7 +23,11 @@ _DATE_CHARS = len("2017-08-01")
 
 
 def address_pagerank(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every address's importance in the network of transfers: PageRank after 20 iterations."""
+    """Every address's importance in the network of transfers: PageRank after 20 iterations.
+
+    A link is a sender and a recipient between which value moved, however often and however much.
+    Addresses that send nothing share their ``score`` out among all, so scores add up to 1.
+    """
     links = _edges(Ledger(spark, input_dir)).select("source", "target").distinct()
     return pagerank(links).toDF("address", "score")
 
@@ -31,7 +35,8 @@ def address_pagerank(spark: SparkSession, input_dir: str) -> DataFrame:
 def address_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """The groups of ordinary addresses that transfers connect, however indirectly.
 
-    Contracts are left out, since they would tie all their unrelated users together.
+    Contracts are left out, since they would tie all their unrelated users together. Direction and
+    time play no part. Each address comes with its cluster's smallest member and size.
     """
     ledger = Ledger(spark, input_dir)
     contracts = materialize(contract_addresses(ledger))
@@ -86,7 +91,12 @@ def monthly_circular_volume(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scam_fund_tracing(spark: SparkSession, input_dir: str, *, max_hops: int = 5) -> DataFrame:
-    """The addresses that money from scam addresses can reach in five transfers, forward in time."""
+    """The addresses that money from scam addresses can reach in five transfers, forward in time.
+
+    Each transfer of a trail must be no earlier than the one before; amounts aren't compared. For
+    every unlisted address reached, ``hops`` is the shortest trail and ``first_reached`` the
+    earliest arrival by any trail.
+    """
     ledger = Ledger(spark, input_dir)
     edges = _edges(ledger).withColumnRenamed("block_timestamp", "time")
     reached = earliest_arrivals(edges, scam_addresses(ledger), max_hops)

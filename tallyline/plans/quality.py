@@ -43,7 +43,11 @@ def guard_populations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def transaction_field_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per transaction field, its emptiness, integer form, exact distinct count and length."""
+    """Per transaction field, its emptiness, integer form, exact distinct count and length.
+
+    Fields are numbered from 0 and taken as raw text, so ``7`` and ``007`` are two values. The
+    profile shows which fields are dirty, and which would be cheap to store as numbers.
+    """
     profile = field_profile(Ledger(spark, input_dir).lines(TRANSACTIONS), TRANSACTIONS)
     return profile.drop("repeated_chars")
 
@@ -92,7 +96,12 @@ def field_profile(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def quoted_contract_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Contracts lost to a quoted, comma-separated method list, and the value the reports miss."""
+    """Contracts lost to a quoted, comma-separated method list, and the value the reports miss.
+
+    The quoted commas make a listing too wide, so the reports drop it. This lists the addresses that
+    have no other listing, with their number of methods and the lines (``n``, ``total``) sent to
+    them.
+    """
     ledger = Ledger(spark, input_dir)
     n_fields = F.size("fields")
     recoverable = (
@@ -115,7 +124,11 @@ def quoted_contract_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def join_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per address that is listed more than once, by how much it inflates the published totals."""
+    """Per address that is listed more than once, by how much it inflates the published totals.
+
+    ``source`` says whether the ``listings`` are of contracts or scams. ``n`` and ``total`` take
+    each line of that report once; ``excess`` is what the repeats add on top.
+    """
     ledger = Ledger(spark, input_dir)
     contracts = listing_counts(ledger.contracts()).withColumn("source", F.lit("contracts"))
     scams = listing_counts(ledger.scams()).withColumn("source", F.lit("scams"))
@@ -147,7 +160,11 @@ def join_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def late_line_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per month, how the lines that arrived after its end changed its count and mean value."""
+    """Per month, how the lines that arrived after its end changed its count and mean value.
+
+    ``mean_at_close`` is what a report at midnight would have shown, and ``mean_final`` what it
+    shows now. ``max_delay_seconds`` tells how long to wait before a month is final.
+    """
     arrived = F.floor(arrival_seconds()).cast("bigint")
     lines = (
         Ledger(spark, input_dir)
@@ -174,7 +191,12 @@ def late_line_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def block_transaction_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Blocks whose declared transaction count differs from what the transaction export holds."""
+    """Blocks whose declared transaction count differs from what the transaction export holds.
+
+    ``declared`` comes from the block's latest line and ``found`` counts distinct transaction
+    hashes. ``status`` is ``too_few``, ``too_many`` or, if the block itself is missing,
+    ``no_block``.
+    """
     ledger = Ledger(spark, input_dir)
     blocks = latest(ledger.blocks("transaction_count"), ["hash"], ["transaction_count"])
     delivered = (
@@ -199,7 +221,10 @@ def block_transaction_reconciliation(spark: SparkSession, input_dir: str) -> Dat
 
 
 def missing_block_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ranges of block numbers that the export lacks, so that they can be fetched again."""
+    """The ranges of block numbers that the export lacks, so that they can be fetched again.
+
+    Each gap between two delivered numbers is one row, with both its ends included.
+    """
     numbers = Ledger(spark, input_dir).blocks("number").select("number").distinct()
     return (
         _with_gap(numbers, [], "number")
@@ -213,7 +238,11 @@ def missing_block_ranges(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sender_nonce_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Senders whose running counter skips numbers or uses one number for several transactions."""
+    """Senders whose running counter skips numbers or uses one number for several transactions.
+
+    Between a sender's lowest and highest nonce, ``n_missing`` numbers are absent in ``n_gaps``
+    runs: those transactions were lost. ``n_conflicts`` nonces occur under more than one hash.
+    """
     nonces = (
         Ledger(spark, input_dir)
         .transactions("nonce")

@@ -20,7 +20,11 @@ from tallyline.storage.scratch import materialize
 
 
 def scam_category_trend(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The monthly and cumulative takings of every scam category, over one unbroken calendar."""
+    """The monthly and cumulative takings of every scam category, over one unbroken calendar.
+
+    A payment counts once for each category that lists its recipient. Every category that was ever
+    paid gets all months from the first to the last scam payment, with 0 where it took nothing.
+    """
     ledger = Ledger(spark, input_dir)
     listed = scam_listings(ledger).select("address", "category").distinct()
     takings = materialize(
@@ -47,6 +51,9 @@ def scam_category_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 def scam_lifetimes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per scam report, its payers, takings and active span, and what it took before the report.
 
+    Payments move a value above 0 to one of the report's addresses. A report dates from its first
+    line's arrival, so ``total_before_report`` shows what earlier warnings could have saved.
+
     Payments are summed per address before they meet the reports, since many reports can name one
     busy address.
     """
@@ -84,7 +91,11 @@ def scam_lifetimes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scam_victim_losses(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What each payer lost to scam addresses, and what came back from its first payment on."""
+    """What each payer lost to scam addresses, and what came back from its first payment on.
+
+    A ``victim`` is an unlisted address that paid a listed one. ``paid_back`` can come from any
+    listed address; small paybacks are a common lure.
+    """
     ledger = Ledger(spark, input_dir)
     moves = _with_listed(ledger, _with_listed(ledger, _payments(ledger), "from"), "to")
     crossing = materialize(moves.where("from_listed != to_listed"))
@@ -111,7 +122,11 @@ def scam_victim_losses(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scam_value_by_status(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Monthly scam takings by what the list said about the address at the moment of payment."""
+    """Monthly scam takings by what the list said about the address at the moment of payment.
+
+    ``status`` is that of the last scam line for the address that had arrived by then. Before the
+    first one, ``known`` is false and the status is empty.
+    """
     ledger = Ledger(spark, input_dir)
     checks = scam_listings(ledger).select(
         "address", _known_from().alias("block_timestamp"), "received_at", "line_no", "status"
@@ -135,7 +150,11 @@ def scam_value_by_status(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scam_cash_out_targets(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Where scam addresses send their takings, and what share of each target's income that is."""
+    """Where scam addresses send their takings, and what share of each target's income that is.
+
+    Targets are unlisted addresses, and ``n_sources`` counts the listed ones that paid them. An
+    ``income_share`` near 1 suggests the scammer's own wallet, a small one an exchange.
+    """
     ledger = Ledger(spark, input_dir)
     source = F.when(F.col("from_listed"), F.col("from_address"))
     from_scam = F.col("source").isNotNull()
@@ -158,7 +177,11 @@ def scam_cash_out_targets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scam_matches_missed(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Scam payments that exact matching misses because of letter case or padding."""
+    """Scam payments that exact matching misses because of letter case or padding.
+
+    A line is missed if its recipient is on the list only in another spelling. Rows are per plain,
+    lower-case ``address``; ``n_ids`` counts the reports that name it in any spelling.
+    """
     ledger = Ledger(spark, input_dir)
     listings = ledger.scams().withColumn("plain", plain_address("address")).where("plain != ''")
     reports = listings.groupBy("plain").agg(F.count_distinct("id").alias("n_ids"))
@@ -176,7 +199,11 @@ def scam_matches_missed(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def scam_campaigns(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Scam reports merged into campaigns by shared addresses, with each campaign's takings."""
+    """Scam reports merged into campaigns by shared addresses, with each campaign's takings.
+
+    Reports belong together if any chain of shared addresses links them. ``campaign_id`` is the
+    smallest of their ids. Each payment counts for one campaign, once.
+    """
     ledger = Ledger(spark, input_dir)
     listed = materialize(scam_listings(ledger).select("id", "address").distinct())
     # Linking every report to the first one of each of its addresses connects the same reports as

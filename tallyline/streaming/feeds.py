@@ -148,7 +148,11 @@ class TransactionsWithMinersStream(StreamJob):
 def stream_ingest_once(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the transactions into a typed table that holds each redelivered one only once."""
+    """Stream the transactions into a typed table that holds each redelivered one only once.
+
+    Lines are the same if hash, block, parties, value and time agree, so a transaction that was
+    mined again in another block gets a second row. Unusable lines go to the quarantine.
+    """
     job = IngestOnceStream(output_folder(spark, output_dir, "stream"))
     return job.catch_up(Ledger(spark, input_dir))
 
@@ -156,7 +160,11 @@ def stream_ingest_once(
 def stream_scam_alerts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the transactions and raise an alert for each payment to a listed scam address."""
+    """Stream the transactions and raise an alert for each payment to a listed scam address.
+
+    Every line that moves a value above 0 alerts once, however late. ``scam_id`` is the smallest of
+    the ``n_ids`` reports that name the address.
+    """
     ledger = Ledger(spark, input_dir)
     job = ScamAlertsStream(output_folder(spark, output_dir, "stream"), ledger.scams())
     return job.catch_up(ledger)
@@ -165,7 +173,11 @@ def stream_scam_alerts(
 def stream_transactions_with_miners(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Match the transaction stream to the block stream, whichever side arrives first."""
+    """Match the transaction stream to the block stream, whichever side arrives first.
+
+    Each transaction line gets the number and miner of every line of its block that was received
+    within 24 hours of it. Lines that find no partner give no row.
+    """
     job = TransactionsWithMinersStream(output_folder(spark, output_dir, "stream"))
     return job.catch_up(Ledger(spark, input_dir))
 

@@ -126,7 +126,10 @@ class TopContractsStream(StreamJob):
 def stream_monthly_transactions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the transactions into a live table of monthly counts and mean values."""
+    """Stream the transactions into a live table of monthly counts and mean values.
+
+    Lines count as in the monthly report. One that is months late still changes its own month.
+    """
     job = MonthlyTransactionsStream(output_folder(spark, output_dir, "stream"))
     return job.catch_up(Ledger(spark, input_dir))
 
@@ -134,7 +137,11 @@ def stream_monthly_transactions(
 def stream_gas_price_windows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the transactions into a gas price gauge over sliding one-hour windows."""
+    """Stream the transactions into a gas price gauge over sliding one-hour windows.
+
+    A window starts every quarter of an hour (``window_start``, in epoch seconds) and shows the
+    count and the mean and highest price of its lines.
+    """
     job = GasPriceWindowsStream(output_folder(spark, output_dir, "stream"))
     return job.catch_up(Ledger(spark, input_dir))
 
@@ -142,7 +149,11 @@ def stream_gas_price_windows(
 def stream_top_contracts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the transactions into a live board of the contracts that received the most value."""
+    """Stream the transactions into a live board of the contracts that received the most value.
+
+    After each batch the board equals the top contracts report on the lines so far, with the time at
+    which each contract was ``last_paid``.
+    """
     ledger = Ledger(spark, input_dir)
     job = TopContractsStream(output_folder(spark, output_dir, "stream"), ledger.contracts())
     return job.catch_up(ledger)

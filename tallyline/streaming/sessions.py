@@ -70,6 +70,10 @@ class SenderSessionsStream(StreamJob):
 def stream_sender_sessions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the transactions into a table of sessions, which end after 30 quiet minutes."""
+    """Stream the transactions into a table of sessions, which end after 30 quiet minutes.
+
+    A session has its first and last time, its line count and their total value. A late line can
+    extend a session or join two, which then leave the table.
+    """
     job = SenderSessionsStream(output_folder(spark, output_dir, "stream"))
     return job.catch_up(Ledger(spark, input_dir))
