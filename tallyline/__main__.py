@@ -7,44 +7,32 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.catalog import AREAS, QUERIES
+from tallyline.catalog import AREAS, QUERIES, SELF_PUBLISHING
 from tallyline.settings import INPUT_VARIABLE, OUTPUT_VARIABLE, Settings
 from tallyline.sinks.runs import RunFolder
 from tallyline.storage.locations import Location
 
-# In the other areas the result is what the job itself has written.
-_RESULT_IS_SAVED = (*AREAS["Analyses"], *AREAS["Models"])
+Query = Callable[..., DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run one query in a session of its own."""
-    parser = argparse.ArgumentParser(
-        prog="tallyline",
-        description="Analytics for raw ledger exports.",
-        epilog=overview(),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names below")
-    parser.add_argument("--input", help=f"the folder of exports (default: ${INPUT_VARIABLE})")
-    parser.add_argument("--output", help=f"the folder to write to (default: ${OUTPUT_VARIABLE})")
-    parser.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
-    options = parser.parse_args(arguments)
-
-    given = {INPUT_VARIABLE: options.input, OUTPUT_VARIABLE: options.output}
+    options = vars(command_line().parse_args(arguments))
+    name, n_shown = options.pop("name"), options.pop("show")
+    given = {INPUT_VARIABLE: options.pop("input"), OUTPUT_VARIABLE: options.pop("output")}
     settings = Settings.from_environment(os.environ | {k: v for k, v in given.items() if v})
-    with settings.session(options.name) as spark:
-        result = run(spark, QUERIES[options.name], settings)
-        if options.show:
-            result.show(options.show, truncate=False)
+    with settings.session(name) as spark:
+        result = run(spark, QUERIES[name], settings, **options)
+        if n_shown:
+            result.show(n_shown, truncate=False)
 
 
-def run(spark: SparkSession, query: Callable[..., DataFrame], settings: Settings) -> DataFrame:
-    """Run ``query``. The rows of an analysis or a model are saved as Parquet in a run folder."""
+def run(spark: SparkSession, query: Query, settings: Settings, **options: object) -> DataFrame:
+    """Run ``query``. Unless it writes its result itself, the rows are saved in a run folder."""
     if "output_dir" in inspect.signature(query).parameters:
-        result = query(spark, settings.input_dir, settings.output_dir)
-    else:
-        result = query(spark, settings.input_dir)
-    if query not in _RESULT_IS_SAVED:
+        options["output_dir"] = settings.output_dir
+    result = query(spark, settings.input_dir, **options)
+    if query in SELF_PUBLISHING:
         return result
     output = Location(spark, settings.output_dir)
     folder = RunFolder.start(output, query.__name__, settings.input_dir)
@@ -54,6 +42,28 @@ def run(spark: SparkSession, query: Callable[..., DataFrame], settings: Settings
     return spark.read.parquet(path)
 
 
+def command_line() -> argparse.ArgumentParser:
+    """A command for each query, described by its documentation and with its keywords as options."""
+    verbatim = argparse.RawDescriptionHelpFormatter
+    parser = argparse.ArgumentParser(
+        prog="tallyline",
+        description="Analytics for raw ledger exports. NAME --help explains a result in full.",
+        epilog=overview(),
+        formatter_class=verbatim,
+    )
+    commands = parser.add_subparsers(dest="name", metavar="NAME", required=True)
+    for name, query in QUERIES.items():
+        description = inspect.getdoc(query).replace("``", "")
+        command = commands.add_parser(name, description=description, formatter_class=verbatim)
+        command.add_argument("--input", help=f"the folder of exports (default: ${INPUT_VARIABLE})")
+        command.add_argument("--output", help=f"where to write (default: ${OUTPUT_VARIABLE})")
+        command.add_argument("--show", type=int, default=0, metavar="N", help="print N result rows")
+        for parameter in inspect.signature(query).parameters.values():
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                _add_option(command, parameter)
+    return parser
+
+
 def overview() -> str:
     """Every name with the first line of its documentation, by area."""
     lines = []
@@ -63,5 +73,15 @@ def overview() -> str:
     return "\n".join(lines)
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=str if parameter.default is None else type(parameter.default),
+        nargs="+" if parameter.annotation == Sequence[str] | None else None,
+        default=parameter.default,
+        help=None if parameter.default is None else f"default: {parameter.default}",
+    )
+
+
 if __name__ == "__main__":
     main()

@@ -42,7 +42,7 @@ AREAS = {
         block_overhead.block_overhead_job,
         all_reports.all_reports_run,
     ),
-    "Analyses": (
+    "Single results": (
         headlines.monthly_tx_count,
         headlines.monthly_mean_value,
         headlines.top_contracts_by_value,
@@ -57,11 +57,55 @@ AREAS = {
         headlines.monthly_fake_ico_value,
         headlines.sha3_uncles_overhead,
         headlines.logs_bloom_overhead,
+    ),
+    "Loads and exports": (
+        ingest.ingest_transactions,
+        ingest.ingest_blocks,
+        ingest.ingest_contracts,
+        quarantine.rejected_lines,
+        merges.merge_transactions,
+        merges.scam_list_upsert,
+        totals.incremental_monthly_totals,
+        totals.incremental_contract_totals,
+        scam_tables.scam_value_cube,
+        scam_tables.scam_status_history,
+        exports.export_recipient_totals,
+        exports.watched_address_statements,
+        exports.slim_block_export,
+        exports.miner_size_ranking,
+    ),
+    "Streams": (
+        feeds.stream_ingest_once,
+        feeds.stream_scam_alerts,
+        feeds.stream_transactions_with_miners,
+        gauges.stream_monthly_transactions,
+        gauges.stream_gas_price_windows,
+        gauges.stream_top_contracts,
+        sessions.stream_sender_sessions,
+    ),
+    "Data quality": (
+        quality.guard_populations,
+        quality.transaction_field_profile,
+        quality.block_field_profile,
+        quality.quoted_contract_recovery,
+        quality.join_fanout_audit,
+        quality.late_line_restatement,
+        quality.block_transaction_reconciliation,
+        quality.missing_block_ranges,
+        quality.sender_nonce_gaps,
+        quality.monthly_audit_sample,
+    ),
+    "Traffic and gas": (
         activity.monthly_growth,
         activity.daily_activity_trend,
         activity.recipient_kind_mix,
         activity.monthly_active_addresses,
         activity.sender_cohort_retention,
+        gas.gas_price_percentiles,
+        gas.gas_price_by_hour_of_week,
+        gas.gas_overpayments,
+    ),
+    "Blocks and miners": (
         blocks.corrected_column_overhead,
         blocks.miner_concentration,
         blocks.miner_fee_income,
@@ -70,6 +114,8 @@ AREAS = {
         blocks.main_chain_blocks,
         blocks.miner_abandoned_blocks,
         blocks.monthly_block_pace,
+    ),
+    "Contracts and tokens": (
         contracts.top_contracts_gas_comparison,
         contracts.monthly_top_contracts,
         contracts.gas_guzzlers,
@@ -79,18 +125,13 @@ AREAS = {
         contracts.contract_creators,
         tokens.monthly_token_transfers,
         tokens.token_net_flows,
-        estimates.approx_active_senders,
-        estimates.approx_value_quantiles,
-        estimates.frequent_recipients,
-        estimates.approx_shared_senders,
+    ),
+    "Flows and networks": (
         flows.recipient_value_ranking,
         flows.address_net_flows,
         flows.running_net_flow,
         flows.round_trip_transfers,
         flows.exchange_deposit_addresses,
-        gas.gas_price_percentiles,
-        gas.gas_price_by_hour_of_week,
-        gas.gas_overpayments,
         network.address_pagerank,
         network.address_clusters,
         network.circular_flow_groups,
@@ -98,16 +139,8 @@ AREAS = {
         network.scam_fund_tracing,
         network.scam_taint_shares,
         network.address_communities,
-        quality.guard_populations,
-        quality.transaction_field_profile,
-        quality.block_field_profile,
-        quality.quoted_contract_recovery,
-        quality.join_fanout_audit,
-        quality.late_line_restatement,
-        quality.block_transaction_reconciliation,
-        quality.missing_block_ranges,
-        quality.sender_nonce_gaps,
-        quality.monthly_audit_sample,
+    ),
+    "Scams": (
         scams.scam_category_trend,
         scams.scam_lifetimes,
         scams.scam_victim_losses,
@@ -116,30 +149,11 @@ AREAS = {
         scams.scam_matches_missed,
         scams.scam_campaigns,
     ),
-    "Loads and exports": (
-        exports.export_recipient_totals,
-        exports.watched_address_statements,
-        exports.slim_block_export,
-        exports.miner_size_ranking,
-        ingest.ingest_transactions,
-        ingest.ingest_blocks,
-        ingest.ingest_contracts,
-        merges.merge_transactions,
-        merges.scam_list_upsert,
-        quarantine.rejected_lines,
-        scam_tables.scam_value_cube,
-        scam_tables.scam_status_history,
-        totals.incremental_monthly_totals,
-        totals.incremental_contract_totals,
-    ),
-    "Streams": (
-        feeds.stream_ingest_once,
-        feeds.stream_scam_alerts,
-        feeds.stream_transactions_with_miners,
-        gauges.stream_monthly_transactions,
-        gauges.stream_gas_price_windows,
-        gauges.stream_top_contracts,
-        sessions.stream_sender_sessions,
+    "Estimates": (
+        estimates.approx_active_senders,
+        estimates.approx_value_quantiles,
+        estimates.frequent_recipients,
+        estimates.approx_shared_senders,
     ),
     "Models": (
         anomalies.unusual_transactions,
@@ -151,3 +165,6 @@ AREAS = {
 }
 
 QUERIES = {query.__name__: query for area in AREAS.values() for query in area}
+
+# These write their result to the output folder themselves; the others only return it.
+SELF_PUBLISHING = (*AREAS["Report jobs"], *AREAS["Loads and exports"], *AREAS["Streams"])

@@ -41,7 +41,7 @@ def unusual_transactions(
         .withColumnsRenamed({"from_address": "sender", "to_address": "recipient"})
         .where("hash != '' AND sender != ''")
     )
-    measured = _with_log_traits(materialize(latest(lines, ["hash"], details)))
+    measured = _with_log_traits(latest(lines, ["hash"], details))
 
     habits = measured.groupBy("sender").agg(*map(_habit, TRAITS))
     habits.write.parquet(fit.model.path)
@@ -56,20 +56,20 @@ def unusual_transactions(
         .withColumn("strongest", strongest)
         .select("hash", *details, "strongest.*")
         .where(F.col("score") >= threshold)
+        # Sums of doubles vary in their last digits from run to run; the ranking shouldn't.
+        .withColumn("score", F.round("score", 6))
     )
     return rank(unusual, "score", "line_no").select("place", "score", "reason", "hash", *details)
 
 
 def _with_log_traits(transactions: DataFrame) -> DataFrame:
     """Add ``log_<trait>``, which is null where the number is 0 or negative and so has no size."""
-    dated = transactions.select("*", utc_day())
-    going_rates = dated.groupBy("day").agg(F.avg(F.log("gas_price")).alias("going_rate"))
-    return dated.join(F.broadcast(going_rates), "day").withColumns(
-        {
-            "log_value": F.log("value"),
-            "log_gas": F.log("gas"),
-            "log_gas_price": F.log("gas_price") - F.col("going_rate"),
-        }
+    logs = [F.log(trait).alias(f"log_{trait}") for trait in TRAITS]
+    dated = materialize(transactions.select("*", utc_day(), *logs))
+    # One row per day: the calendar bounds what is broadcast.
+    going_rates = dated.groupBy("day").agg(F.avg("log_gas_price").alias("going_rate"))
+    return dated.join(F.broadcast(going_rates), "day").withColumn(
+        "log_gas_price", F.col("log_gas_price") - F.col("going_rate")
     )
 
 
@@ -91,9 +91,9 @@ def _departure(trait: str, pooled_variance: float) -> Column:
     habit = F.col(f"usual_{trait}")
     n, others = habit["n"], habit["n"] - 1
     offset = F.col(f"log_{trait}") - habit["mean"]
-    squares = F.greatest(habit["squares"] - offset**2 * n / others, F.lit(0.0))
+    squares = F.greatest(habit["squares"] - offset * offset * n / others, F.lit(0.0))
     variance = (squares + PRIOR_WEIGHT * pooled_variance) / (others - 1 + PRIOR_WEIGHT)
     spread = F.greatest(F.sqrt(variance), F.lit(SMALLEST_SPREAD))
-    score = F.round(F.abs(offset) * F.sqrt(n / others) / spread, 6)
+    score = F.abs(offset) * F.sqrt(n / others) / spread
     reason = F.when(offset > 0, f"high_{trait}").otherwise(f"low_{trait}")
     return F.when(others >= FEWEST_OTHERS, F.struct(score.alias("score"), reason.alias("reason")))

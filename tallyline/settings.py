@@ -23,8 +23,15 @@ STORE_OPTIONS = {
     "AWS_SESSION_TOKEN": "fs.s3a.session.token",
 }
 
-# ANSI mode makes a sum that outgrows its type an error instead of a wrong number.
-SESSION_OPTIONS = {"spark.sql.ansi.enabled": "true", "spark.sql.session.timeZone": "UTC"}
+SESSION_OPTIONS = {
+    # A sum that outgrows its type must be an error instead of a wrong number.
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    # A stream's totals for every address need not fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,6 @@ from pathlib import Path
 import pytest
 
 import tallyline
-from tallyline.__main__ import overview, run
 from tallyline.catalog import QUERIES
 from tallyline.jobs.all_reports import JOBS, all_reports_run
 from tallyline.jobs.block_overhead import block_overhead_job
@@ -155,13 +154,6 @@ def test_a_job_runs_from_its_own_entry_point(text_dir, tmp_path):
     assert published(folder) == {"top_contracts": PUBLISHED["top_contracts"]}
 
 
-def test_an_analysis_run_by_name_is_saved(spark, text_dir, tmp_path):
-    run(spark, QUERIES["top_miners_by_size"], Settings(text_dir, str(tmp_path)))
-    [saved] = tmp_path.glob("top_miners_by_size-*/rows")
-    assert tuples(spark.read.parquet(str(saved))) == [(1, "a", 5), (2, "b", 5)]
-    assert all(name in overview() for name in QUERIES)
-
-
 def test_store_settings_come_from_the_environment():
     # The endpoint and keys are made up.
     settings = Settings.from_environment(

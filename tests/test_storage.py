@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyline.functions.amounts import sums
-from tallyline.operators.upserts import append_unseen, upsert
+from tallyline.operators.upserts import append_unseen, merge_newer, upsert
 from tallyline.storage.locations import Location
 from tallyline.storage.scratch import RollingTable, materialize, scratch_scope, shared_folder
 from tallyline.storage.tables import StoredTable
@@ -88,6 +88,27 @@ def test_appending_unseen_rows_twice_adds_them_once(open_table, rows):
     assert tuples(open_table().read()) == [("a", 1), ("a", 2)]
 
 
+def test_a_merge_rewrites_only_partitions_that_lose_a_row(spark, open_table):
+    def merge(*versions):
+        offered = spark.createDataFrame(list(versions), "key string, month string, n int")
+        merge_newer(open_table(), offered, "key", ["n"])
+
+    merge(("stays", "a", 5), ("moves", "b", 1))
+    untouched = files_of(open_table().read({"a"}))
+    merge(("stays", "c", 4), ("moves", "a", 2), ("new", "a", 1))
+    assert tuples(open_table().read()) == [("moves", "a", 2), ("new", "a", 1), ("stays", "a", 5)]
+    assert untouched < files_of(open_table().read())
+
+
+def test_a_writer_removes_its_own_outdated_versions_and_no_others(open_table, rows):
+    open_table().replace(rows(("a", 0)))
+    table, versions = open_table(), [files_of(open_table().read())]
+    for n in (1, 2, 3):
+        table.replace(rows(("a", n)))
+        versions.append(files_of(table.read()))
+    assert [file.exists() for [file] in versions] == [True, False, True, True]
+
+
 def test_a_stopped_change_leaves_rows_and_progress_as_they_were(open_table, rows):
     open_table().replace(rows(("a", 1)), progress=1)
     with stop_at_commit("manifests"), pytest.raises(Stopped):
