@@ -7,17 +7,25 @@ therefore follow the links that happen to lie within one chunk first, and shuffl
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tallyline import tuning
 
+# The steps are sent along with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
-def shipped(function: Callable) -> Callable:
-    """Have ``function`` sent along with the task, so executors need no copy of this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
+
+def number_vertices(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each end, and the distinct vertices in order of first appearance.
+
+    ``pandas.factorize`` would do, except that it compares text only up to a NUL character.
+    """
+    encoded = pa.array(ends).dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False)
 
 
 def map_chunks(
@@ -36,8 +44,7 @@ def map_chunks(
     limit = tuning.rows_per_task(rows.sparkSession)
     if whole is not None:
         rows = rows.repartition(whole).sortWithinPartitions(whole, *order)
-    cut, step = shipped(_chunks), shipped(step)
-    return rows.mapInPandas(lambda batches: map(step, cut(batches, limit, whole)), schema)
+    return rows.mapInPandas(lambda batches: map(step, _chunks(batches, limit, whole)), schema)
 
 
 def _chunks(batches: Iterator[pd.DataFrame], limit: int, whole: str | None) -> Iterator:

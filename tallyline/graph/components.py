@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.graph.chunks import map_chunks
+from tallyline.graph.chunks import map_chunks, number_vertices
 from tallyline.graph.edges import follow, with_labels
 from tallyline.operators.joins import lookup
 from tallyline.storage.scratch import RollingTable, materialize
@@ -58,7 +58,7 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     ends = np.concatenate([edges["source"], edges["target"]])
     priorities = np.concatenate([edges["source_priority"], edges["target_priority"]])
     by_priority = np.argsort(priorities)
-    numbers, vertices = pd.factorize(ends[by_priority])
+    numbers, vertices = number_vertices(ends[by_priority])
     priority = np.empty(len(vertices), dtype=np.int64)
     priority[numbers] = priorities[by_priority]
     numbered = np.empty_like(numbers)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyline import tuning
 from tallyline.functions.amounts import amount, negated, ratio
 from tallyline.functions.columns import or_zero
-from tallyline.graph.chunks import map_chunks, shipped
+from tallyline.graph.chunks import map_chunks, number_vertices
 from tallyline.graph.edges import held_by
 from tallyline.operators.running import min_before, sum_so_far, with_running
 from tallyline.storage.scratch import RollingTable, materialize
@@ -112,7 +112,7 @@ def _trace(sliced: DataFrame, tolerance: float) -> DataFrame:
         for number in count(1):
             openings = positions.where("opened > 0").select("slice", "vertex", "opened")
             together = slices.groupBy("slice").cogroup(openings.groupBy("slice"))
-            effects = together.applyInPandas(shipped(_replay), _EFFECTS)
+            effects = together.applyInPandas(_replay, _EFFECTS)
             # A vertex has at most one row of effects per slice, however many transfers it has.
             chained = map_chunks(effects, _chain, _POSITIONS, whole="vertex", order=["slice"])
             positions, before = rolling.advance(chained), carried
@@ -125,7 +125,7 @@ def _trace(sliced: DataFrame, tolerance: float) -> DataFrame:
 def _replay(key: tuple, transfers: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
     """Per vertex of one slice, the part of its opening taint that it keeps, and what it gains."""
     transfers = transfers.sort_values("turn")
-    ends, vertices = pd.factorize(pd.concat([transfers["source"], transfers["target"]]))
+    ends, vertices = number_vertices(np.concatenate([transfers["source"], transfers["target"]]))
     sources, targets = ends.reshape(2, -1)
     opened = openings.set_index("vertex")["opened"].reindex(vertices, fill_value=0.0).to_numpy()
 

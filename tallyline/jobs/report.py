@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.settings import Settings
@@ -27,10 +27,10 @@ class PairFile:
     where: str = "true"
     result: str = "main"
 
-    def text(self, result: DataFrame) -> DataFrame:
-        """The file's content as one row. A report is a top-k list or has a row per month."""
-        content = pair_list(F.expr(self.key), F.expr(self.measure), F.expr(self.order))
-        return result.where(self.where).coalesce(1).agg(content)
+    def content(self) -> Column:
+        """An aggregate over the result, which is a top-k list or has a row per month."""
+        parts = map(F.expr, (self.key, self.measure, self.order, self.where))
+        return pair_list(*parts).alias(self.name)
 
 
 # Sorts the labels 'MM yyyy' and 'MM yy' by year, then month.
@@ -52,9 +52,9 @@ class ReportJob:
     def publish(self, ledger: Ledger, run: RunFolder) -> DataFrame:
         """Compute the report, write the files that ``run`` lacks and return the result."""
         result = materialize(self.compute(ledger))
-        for file in self.unpublished(run):
-            run.publish(file.name, file.text(result))
-            log.info("published %s", run.file(file.name).path)
+        if files := self.unpublished(run):
+            run.publish(result.agg(*(file.content() for file in files)))
+            log.info("published %s in %s", [file.name for file in files], run.location.path)
         return result
 
     def run(self, spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:

@@ -47,6 +47,7 @@ def export_recipient_totals(
         .groupBy(utc_month(), "address")
         .agg(F.sum("value").alias("total"))
     )
+    # One row per month: the calendar bounds what is broadcast.
     per_month = totals.groupBy("month").agg(F.ceil(F.count("*") / pairs_per_file).alias("files"))
     (
         totals.join(F.broadcast(per_month), "month")

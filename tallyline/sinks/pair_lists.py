@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from tallyline.functions.columns import ColumnOrName
 
 
-def pair_list(key: ColumnOrName, measure: ColumnOrName, order: ColumnOrName) -> Column:
+def pair_list(
+    key: ColumnOrName, measure: ColumnOrName, order: ColumnOrName, where: Column | None = None
+) -> Column:
     """An aggregate that writes a group as one list. The caller must bound the group's size."""
     pair = F.concat(F.lit("["), _json(key), F.lit(", "), _json(measure), F.lit("]"))
-    ordered = F.sort_array(F.collect_list(F.struct(order, pair.alias("_pair"))))
+    entry = F.struct(order, pair.alias("_pair"))
+    ordered = F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))
     return F.concat(F.lit("["), F.array_join(ordered["_pair"], ", "), F.lit("]"))
 
 

@@ -42,14 +42,19 @@ class RunFolder:
         """Where the result ``name`` is published."""
         return self.location / f"{name}.json"
 
-    def publish(self, name: str, text: DataFrame) -> None:
-        """Write a DataFrame of one text row as the result ``name``, then move it into place."""
+    def publish(self, contents: DataFrame) -> None:
+        """Write each text column of a single row as the result of its name.
+
+        Spark writes the files into a draft folder, from which they are moved into place.
+        """
         draft = self.location.new_folder("_draft")
         try:
-            written = draft / name
-            text.write.option("compression", "none").text(written.path)
-            [part] = [found for found in written.names() if found.startswith("part-")]
-            (written / part).move_to(self.file(name))
+            files = contents.unpivot([], contents.columns, "name", "text")
+            files.write.partitionBy("name").mode("append").text(draft.path, compression="none")
+            for name in contents.columns:
+                written = draft / f"name={name}"
+                [part] = [found for found in written.names() if found.startswith("part-")]
+                (written / part).move_to(self.file(name))
         finally:
             draft.remove()
 

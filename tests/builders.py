@@ -107,6 +107,7 @@ def write_odd_ledger(folder: Path, seed: int = 0) -> str:
 class _OddLedger:
     plain = [f"0x{number:03x}" for number in range(60)]
     strange = ["", " 0x001", "0X002\t", "0x00A", 'q"uo\\te', "a/b=c%", "É😀", "Ａ", "address"]
+    strange += ["a\0b", "a\0c"]
     files = ["a.csv", "b.csv", "c d.csv", "", "ü/x=1.csv", "_e.csv", "2018"]
 
     def __init__(self, rng: random.Random):

@@ -14,9 +14,9 @@ from tallyline.graph.forest import longest_chains
 from tallyline.graph.pagerank import pagerank
 from tallyline.graph.taint import taint_positions
 from tallyline.graph.trails import earliest_arrivals
-from tallyline.plans.network import scam_taint_shares
-from tests.builders import AUGUST_2017, scam, transaction, write_ledger
-from tests.compare import tuples
+from tallyline.plans.network import address_communities, scam_taint_shares
+from tests.builders import AUGUST_2017, scam, transaction, write_ledger, write_odd_ledger
+from tests.compare import ask, tuples
 from tests.conditions import as_if_large, settings
 
 
@@ -46,6 +46,11 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     assert tuples(found) == sorted((v, min(group), len(group)) for v, group in groups.items())
 
 
+def test_names_that_differ_only_after_a_nul_are_different_vertices(spark):
+    edges = spark.createDataFrame([("a\0b", "x"), ("a\0c", "y")], ["source", "target"])
+    assert [row.size for row in connected_components(edges).collect()] == [2] * 4
+
+
 @pytest.mark.parametrize("rows_per_task", [25, 10_000])
 def test_strong_components_in_large_and_small_parts(spark, rows_per_task):
     rng = random.Random(7)
@@ -138,6 +143,24 @@ def test_communities_are_the_planted_groups(spark):
     assert tuples(found) == [*planted, ("x", "x", 2), ("y", "x", 2)]
 
 
+@pytest.mark.parametrize(("kind", "least_modularity"), [("sample", 0.33), ("odd", 0.1)])
+def test_communities_cover_a_ledger_and_hold_more_transfers_than_chance(
+    spark, sample_dir, tmp_path, kind, least_modularity
+):
+    folder = sample_dir if kind == "sample" else write_odd_ledger(tmp_path)
+    rows = address_communities(spark, folder).collect()
+    community = {row.address: row.community_id for row in rows}
+    transfers = ask(folder, "SELECT from_address, to_address FROM transfers")
+    edges = [tuple(row.values()) for row in transfers]
+    assert len(rows) == len(community) and set(community) == {end for edge in edges for end in edge}
+    assert {row[1:] for row in rows} == set(Counter(community.values()).items())
+
+    volumes = Counter(community[end] for edge in edges for end in edge)
+    inside = sum(community[source] == community[target] for source, target in edges) / len(edges)
+    by_chance = sum((volume / (2 * len(edges))) ** 2 for volume in volumes.values())
+    assert inside - by_chance > least_modularity
+
+
 @pytest.mark.parametrize("rows_per_task", [60, 10_000])
 def test_sliced_taint_equals_one_sequential_pass(spark, rows_per_task):
     rng = random.Random(11)

@@ -1,20 +1,31 @@
 """Held-out accuracy of the models, and that nothing held out leaks into them."""
 
 import json
+import math
 import random
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from tallyline.models import anomalies
 from tallyline.models.anomalies import unusual_transactions
 from tallyline.models.gas_estimates import GasModel, gas_estimator
 from tallyline.models.price_forecast import gas_price_forecast
 from tallyline.models.scam_scoring import scam_address_scoring
 from tallyline.models.segments import contract_usage_segments
 from tallyline.storage.locations import Location
-from tests.builders import AUGUST_2017, DAY, contract, scam, transaction, write_ledger
+from tests.builders import (
+    AUGUST_2017,
+    DAY,
+    contract,
+    scam,
+    transaction,
+    write_ledger,
+    write_odd_ledger,
+)
 from tests.compare import ask, tuples
 
 CALLS = "gas > 0 AND to_address <> '' AND to_address IN (SELECT address FROM contracts)"
@@ -164,3 +175,41 @@ def test_unusual_means_unusual_for_that_sender(spark, tmp_path):
         (1, "whale-sized", "high_value"),
         (2, "heavy", "high_gas"),
     ]
+
+
+def departures(transactions, trait):
+    """Per line, its distance from the sender's other lines, with those really left out."""
+    logs = [(row, math.log(row[trait])) for row in transactions if row[trait] > 0]
+    days, senders = defaultdict(list), defaultdict(dict)
+    for row, x in logs:
+        days[row["day"]].append(x if trait == "gas_price" else 0)
+    for row, x in logs:
+        senders[row["from_address"]][row["line_no"]] = x - np.mean(days[row["day"]])
+    habits = [list(own.values()) for own in senders.values()]
+    pooled = sum(np.var(xs) * len(xs) for xs in habits) / sum(len(xs) - 1 for xs in habits)
+    for own in senders.values():
+        for line_no, x in own.items():
+            others = [other for key, other in own.items() if key != line_no]
+            if (n := len(others)) >= anomalies.FEWEST_OTHERS:
+                prior = anomalies.PRIOR_WEIGHT
+                variance = (np.var(others) * n + prior * pooled) / (n - 1 + prior)
+                spread = max(math.sqrt(variance), anomalies.SMALLEST_SPREAD)
+                yield line_no, abs(x - np.mean(others)) / (spread * math.sqrt(1 + 1 / n))
+
+
+def test_scores_equal_leaving_each_odd_transaction_out_in_turn(spark, tmp_path):
+    folder = write_odd_ledger(tmp_path)
+    transactions = ask(
+        folder,
+        "SELECT line_no, from_address, time::DATE AS day, value, gas, gas_price FROM valued"
+        " WHERE gas + gas_price IS NOT NULL AND hash <> '' AND from_address <> ''"
+        " QUALIFY row_number() OVER (PARTITION BY hash ORDER BY (received_at, line_no) DESC) = 1",
+    )
+    expected = defaultdict(float)
+    for trait in anomalies.TRAITS:
+        for line_no, score in departures(transactions, trait):
+            expected[line_no] = max(expected[line_no], score)
+
+    ranked = unusual_transactions(spark, folder, threshold=0).orderBy("place").collect()
+    assert {row.line_no: row.score for row in ranked} == pytest.approx(dict(expected), abs=1e-6)
+    assert len(ranked) > 500 and ranked == sorted(ranked, key=lambda row: (-row.score, row.line_no))
