@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyline import tuning
 from tallyline.graph.chunks import map_chunks
 from tallyline.graph.edges import vertices_of, with_labels
-from tallyline.operators.joins import HotKeys, fits_broadcast, lookup
+from tallyline.operators.joins import lookup, repeated_lookup
 from tallyline.storage.scratch import RollingTable, materialize
 
 _RANDOM_DIGITS = 16
@@ -93,23 +93,23 @@ def _first_reaching(edges: DataFrame) -> DataFrame:
     Labels move along edges and also jump from a label to its own label, which crosses long paths
     in few steps.
     """
-    rolling, hot = RollingTable(), HotKeys(edges, "source")
+    rolling = RollingTable()
     labels = rolling.advance(
         vertices_of(edges).selectExpr("vertex", "vertex AS label", "true AS changed")
     )
-    while not labels.where("changed").isEmpty():
-        small = fits_broadcast(labels)
-        news = labels.where("changed").selectExpr("vertex AS source", "label")
-        pushed = lookup(edges, news, "source", small=small, hot=hot).select("target", "label")
-        onward = labels.selectExpr("vertex AS label", "label AS further")
-        jumped = lookup(labels, onward, "label", small=small).select("vertex", "further")
-        labels = rolling.advance(
-            labels.withColumn("changed", F.lit(False))
-            .union(pushed.union(jumped).withColumn("changed", F.lit(True)))
-            .groupBy("vertex")
-            .agg(F.min(F.struct("label", "changed")).alias("best"))
-            .select("vertex", "best.*")
-        )
+    with repeated_lookup(edges, "source") as edges_from:
+        while not labels.where("changed").isEmpty():
+            news = labels.where("changed").selectExpr("vertex AS source", "label")
+            pushed = edges_from(news).select("target", "label")
+            onward = labels.selectExpr("vertex AS label", "label AS further")
+            jumped = lookup(labels, onward, "label").select("vertex", "further")
+            labels = rolling.advance(
+                labels.withColumn("changed", F.lit(False))
+                .union(pushed.union(jumped).withColumn("changed", F.lit(True)))
+                .groupBy("vertex")
+                .agg(F.min(F.struct("label", "changed")).alias("best"))
+                .select("vertex", "best.*")
+            )
     return labels.select("vertex", "label")
 
 

@@ -1,13 +1,10 @@
 """PageRank by power iteration."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.graph.edges import held_by, with_labels
-from tallyline.operators.joins import HotKeys, fits_broadcast
+from tallyline.graph.edges import with_labels
+from tallyline.operators.joins import fits_broadcast, repeated_lookup
 from tallyline.storage.scratch import RollingTable, materialize
 
 
@@ -35,23 +32,11 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     base, inflows = 1 / n, vertices.select("id", F.lit(0.0).alias("inflow"))
     inflow, rolling = F.coalesce("inflow", F.lit(0.0)), RollingTable()
-    with _joined_by_source(links, fits_broadcast(inflows)) as join:
+    small = fits_broadcast(inflows)
+    with repeated_lookup(links, "id", "left") as links_with:
         for _ in range(iterations):
             passed_on = damping * (base + inflow) / F.col("out_degree")
-            inflows = rolling.advance(
-                join(inflows).groupBy("target").agg(F.sum(passed_on)).toDF("id", "inflow")
-            )
-            [(flowed,)] = inflows.agg(F.sum("inflow")).collect()
-            base = (1 - (flowed or 0)) / n
+            received = links_with(inflows, small=small).groupBy("target").agg(F.sum(passed_on))
+            inflows = rolling.advance(received.toDF("id", "inflow"))
+            base = inflows.agg((1 - F.sum("inflow")) / n).scalar()
     return vertices.join(inflows, "id", "left").select("vertex", (base + inflow).alias("score"))
-
-
-@contextmanager
-def _joined_by_source(links: DataFrame, small: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A way to join per-vertex values to ``links`` that doesn't shuffle the links each time."""
-    if small:
-        yield lambda values: links.join(F.broadcast(values), "id", "left")
-        return
-    hot = HotKeys(links, "id")
-    with held_by(hot.spread(links), hot.salted_keys) as held:
-        yield lambda values: held.join(hot.replicate(values), hot.salted_keys, "left")

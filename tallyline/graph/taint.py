@@ -21,9 +21,8 @@ from tallyline import tuning
 from tallyline.functions.amounts import amount, negated, ratio
 from tallyline.functions.columns import or_zero
 from tallyline.graph.chunks import map_chunks, number_vertices
-from tallyline.graph.edges import held_by
 from tallyline.operators.running import min_before, sum_so_far, with_running
-from tallyline.storage.scratch import RollingTable, materialize
+from tallyline.storage.scratch import RollingTable, held_by, materialize
 
 log = logging.getLogger(__name__)
 

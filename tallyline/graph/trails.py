@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import HotKeys, lookup
+from tallyline.operators.joins import repeated_lookup
 from tallyline.storage.scratch import RollingTable, materialize
 
 _BEFORE_ALL_TIMES = -(2**63)
@@ -17,22 +17,20 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, max_hops: int) -> Da
     arriving later does, so one time per vertex is all the state there is; trails aren't listed.
     """
     edges = materialize(edges.select("source", "target", "time").distinct())
-    rolling, hot = RollingTable(), HotKeys(edges, "source")
+    rolling = RollingTable()
     reached = origins.toDF("vertex").withColumns(
         {"hops": F.lit(0), "time": F.lit(_BEFORE_ALL_TIMES), "improved": F.lit(True)}
     )
-    for hop in range(1, max_hops + 1):
-        frontier = reached.where("improved").selectExpr("vertex AS source", "time AS since")
-        arrivals = (
-            lookup(edges, frontier, "source", hot=hot)
-            .where("time >= since")
-            .select("target", F.lit(hop), "time", F.lit(True))
-        )
-        reached = rolling.advance(
-            reached.withColumn("improved", F.lit(False))
-            .union(arrivals)
-            .groupBy("vertex")
-            .agg(F.min("hops").alias("hops"), F.min(F.struct("time", "improved")).alias("first"))
-            .select("vertex", "hops", "first.*")
-        )
+    first = F.min(F.struct("time", "improved")).alias("first")
+    with repeated_lookup(edges, "source") as edges_from:
+        for hop in range(1, max_hops + 1):
+            frontier = reached.where("improved").selectExpr("vertex AS source", "time AS since")
+            arrivals = edges_from(frontier).where("time >= since")
+            reached = rolling.advance(
+                reached.withColumn("improved", F.lit(False))
+                .union(arrivals.select("target", F.lit(hop), "time", F.lit(True)))
+                .groupBy("vertex")
+                .agg(F.min("hops").alias("hops"), first)
+                .select("vertex", "hops", "first.*")
+            )
     return reached.where("hops > 0").drop("improved")

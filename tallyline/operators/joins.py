@@ -5,16 +5,18 @@ operators here are for rows that must stay apart. Spark's adaptive skew handling
 on for them: it skips joins whose other side comes straight from an aggregation.
 """
 
-import json
 import math
-from collections.abc import Sequence
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from tallyline import tuning
+from tallyline.storage.scratch import held_by
 
 _SALT = "_salt"
 _ROW_OVERHEAD_BYTES = 16
@@ -69,9 +71,11 @@ class HotKeys:
             .limit(min(pieces, _MOST_HOT_KEYS))
             .collect()
         )
-        salts = {row.key: min(math.ceil(row.tasks), pieces) for row in hottest}
-        by_key = F.from_json(F.lit(json.dumps(salts)), "map<string,int>")
-        return F.when(key.isin(list(salts)), by_key[key.cast("string")]).otherwise(1)
+        # Counts are rounded up to powers of two, so a row finds its own in a few set lookups.
+        tiers = defaultdict(list)
+        for row in hottest:
+            tiers[min(2 ** math.ceil(math.log2(row.tasks)), pieces)].append(row.key)
+        return F.coalesce(*(F.when(key.isin(keys), n) for n, keys in tiers.items()), F.lit(1))
 
 
 def lookup(
@@ -86,7 +90,7 @@ def lookup(
     """Join ``rows`` to ``table``: by broadcast if it measures small, else with hot keys salted.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Either side may be read twice,
-    so costly ones should be stored first. A loop can measure once and pass its findings as
+    so costly ones should be stored first. A caller can measure once and pass its findings as
     ``small`` (from ``fits_broadcast``) and ``hot``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -97,6 +101,21 @@ def lookup(
     return hot.spread(rows).join(hot.replicate(table), hot.salted_keys, how).drop(_SALT)
 
 
+@contextmanager
+def repeated_lookup(stored: DataFrame, on: str, how: str = "inner") -> Iterator[Callable]:
+    """A ``lookup`` for loops: a function of each step's table. ``stored`` is shuffled once."""
+    hot = HotKeys(stored, on)
+    with ExitStack() as cleanup:
+        held = cache(lambda: cleanup.enter_context(held_by(hot.spread(stored), hot.salted_keys)))
+
+        def join(table: DataFrame, *, small: bool | None = None) -> DataFrame:
+            if fits_broadcast(table) if small is None else small:
+                return stored.join(F.broadcast(table), on, how)
+            return held().join(hot.replicate(table), hot.salted_keys, how).drop(_SALT)
+
+        yield join
+
+
 def narrow_to(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     """Drop the rows that a later inner join with ``table`` would drop, if that needs no shuffle.
 

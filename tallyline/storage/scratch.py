@@ -5,10 +5,11 @@ any executor, gives the optimizer true sizes, and lets each reader scan only the
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.storage.locations import Location, OwnFolder
@@ -56,6 +57,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def held_by(stored: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Keep a stored table partitioned and sorted by ``keys``, so a loop doesn't shuffle it again.
+
+    Blocks that are lost with an executor are rebuilt from the stored table.
+    """
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = stored.repartition(partitions, *keys).sortWithinPartitions(*keys)
+    try:
+        yield held.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        held.unpersist()
+
+
 class RollingTable:
     """The state of an iteration, of which only the newest version is kept."""
 

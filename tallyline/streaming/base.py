@@ -1,4 +1,4 @@
-"""What all stream jobs share: the line source, the checkpoint and catching up with a backlog.
+"""What all stream jobs share: the checkpoint, the commit of a batch and catching up.
 
 Lines can be months late and none may be lost, so no job drops rows behind a watermark. Running
 totals are kept in Spark's state store. State that grows with every line is kept in tables divided
@@ -7,26 +7,14 @@ by time, of which a batch reads only the parts that its own lines fall in.
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline import tuning
-from tallyline.sources.layouts import ARRIVAL, LINE_SCHEMA, TRANSACTIONS, Layout
+from tallyline.sources.layouts import TRANSACTIONS, Layout
 from tallyline.sources.ledger import Ledger
 from tallyline.storage.locations import Location
 from tallyline.storage.scratch import scratch_scope
-
-BACKLOG_BATCHES = 3
-MOST_FILES_PER_BATCH = 10_000
-
-
-def read_line_stream(
-    spark: SparkSession, folder: str, files_per_batch: int = MOST_FILES_PER_BATCH
-) -> DataFrame:
-    """Follow a folder into which the Parquet files of a line table are delivered."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    # By default a file whose time stamp is a week behind the newest one would be passed over.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+from tallyline.streaming.backlog import read_backlog
 
 
 class StreamJob(ABC):
@@ -66,31 +54,11 @@ class StreamJob(ABC):
 
     def catch_up(self, ledger: Ledger) -> DataFrame:
         """Work through the lines not yet seen, in several batches, and return the result."""
-        streams = [self._backlog(ledger, layout) for layout in self.sources]
+        landing = self.home / "landing"
+        streams = [read_backlog(ledger, layout, landing / layout.name) for layout in self.sources]
         self.start(*streams, availableNow=True).awaitTermination()
         return self.read()
 
     def _commit_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.home.spark):
             self.commit(batch, batch_id)
-
-    def _backlog(self, ledger: Ledger, layout: Layout) -> DataFrame:
-        """Stream a line table in place if it is a folder of files.
-
-        Spark can't follow a single file or text as a line table. Such an archive is laid out once,
-        in order of arrival, in a landing folder to which later deliveries can be added.
-        """
-        folder = ledger.line_table(layout)
-        if not folder.is_folder():
-            folder = self.home / "landing" / layout.table
-            if not folder.exists():
-                self._land(ledger.lines(layout)).move_to(folder)
-        n_files = sum(not name.startswith(("_", ".")) for name in folder.names())
-        per_batch = min(max(n_files // BACKLOG_BATCHES, 1), MOST_FILES_PER_BATCH)
-        return read_line_stream(ledger.spark, folder.path, per_batch)
-
-    def _land(self, lines: DataFrame) -> Location:
-        draft = (self.home / "landing").new_folder("_draft")
-        files = BACKLOG_BATCHES * tuning.tasks_for(draft.spark, lines.count() / BACKLOG_BATCHES)
-        lines.repartitionByRange(files, *ARRIVAL).write.parquet(draft.path, mode="append")
-        return draft

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline import tuning
 from tallyline.operators.as_of import as_of
 from tallyline.operators.intervals import merge_intervals
-from tallyline.operators.joins import HotKeys, fits_broadcast, lookup, narrow_to
+from tallyline.operators.joins import HotKeys, fits_broadcast, lookup, narrow_to, repeated_lookup
 from tallyline.operators.quantiles import exact_percentiles
 from tallyline.operators.ranking import first_per_group, rank, top
 from tallyline.operators.running import (
@@ -164,8 +164,9 @@ def test_a_lookup_equals_a_plain_join_whether_broadcast_or_salted(spark, frame,
     table = spark.createDataFrame(entries, "key string, found int")
     expected = tuples(frame.join(table, "key", how))
     assert tuples(lookup(frame, table, "key", how)) == expected
-    with as_if_large(spark):
+    with as_if_large(spark), repeated_lookup(frame, "key", how) as in_a_loop:
         assert tuples(lookup(frame, table, "key", how)) == expected
+        assert tuples(in_a_loop(table)) == tuples(in_a_loop(table, small=True)) == expected
 
 
 def test_salting_spreads_hot_keys_and_leaves_the_others(spark, frame):

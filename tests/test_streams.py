@@ -6,12 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyline import Ledger
 from tallyline.crosscheck import crosscheck_sql
 from tallyline.storage.locations import Location
 from tallyline.storage.tables import StoredTable
 from tallyline.streaming import feeds, gauges, sessions
-from tallyline.streaming.base import read_line_stream
-from tests.builders import AUGUST_2017, line_rows, transaction, write_ledger, write_odd_ledger
+from tallyline.streaming.backlog import read_line_stream
+from tests.builders import (
+    AUGUST_2017,
+    contract,
+    line_rows,
+    transaction,
+    write_ledger,
+    write_odd_ledger,
+)
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.conditions import stop_at_commit
 
@@ -86,3 +94,26 @@ def test_a_second_catch_up_adds_nothing_to_table_or_quarantine(spark, tmp_path):
     set_aside = Location(spark, str(tmp_path / "live_transactions" / "transactions_quarantine"))
     reasons = StoredTable(set_aside).read().select("line_no", "reason")
     assert tuples(reasons) == [(2, "blank"), (4, "empty_field")]
+
+
+def test_a_text_file_that_arrives_later_is_picked_up_once(spark, tmp_path):
+    exports, output = tmp_path / "exports", str(tmp_path / "output")
+    exports.mkdir()
+    for name, value, n, total in [("b", 5, 1, 5), ("a", 7, 2, 12)]:
+        (exports / f"transactions-{name}.csv").write_text(transaction(value=value))
+        months = gauges.stream_monthly_transactions(spark, str(exports), output)
+        assert tuples(months.select("n", "total")) == [(n, total)]
+
+
+def test_a_contract_can_fall_off_the_board_and_a_late_listing_can_enter(spark, tmp_path):
+    def board_after(number, payments, listed):
+        lines = [transaction(to_address=address, value=value) for address, value in payments]
+        (tmp_path / f"transactions-{number}.csv").write_text("\n".join(lines))
+        (tmp_path / f"contracts-{number}.csv").write_text("\n".join(map(contract, listed)))
+        ledger = Ledger(spark, str(tmp_path))
+        job = gauges.TopContractsStream(ledger.folder / "output", ledger.contracts(), k=1)
+        return tuples(job.catch_up(ledger).select("address", "total"))
+
+    assert board_after(1, [("a", 9), ("b", 5), ("c", 20)], listed="ab") == [("a", 9)]
+    assert board_after(2, [("a", -8)], listed="") == [("b", 5)]
+    assert board_after(3, [("b", 1)], listed="cc") == [("c", 40)]
