@@ -1,5 +1,7 @@
 """One folder of exports, read as raw lines or typed rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tallyline.storage.locations import Location
 WATCH_LIST = "watched_addresses"
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read text files, plain or compressed and with LF or CRLF line ends, as a line table.
 
     ``received_at`` is the file's modification time. ``line_no`` is unique and rises within a
@@ -21,7 +23,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
         " + INTERVAL 1 MICROSECOND * unix_micros(_metadata.file_modification_time)"
     )
-    return spark.read.text(path, lineSep="\n").selectExpr(
+    return spark.read.text(list(paths), lineSep="\n").selectExpr(
         "monotonically_increasing_id() AS line_no",
         "_metadata.file_name AS file_name",
         f"{received_at} AS received_at",
@@ -54,7 +56,7 @@ class Ledger:
         table = self.line_table(layout)
         if table.exists():
             return self.spark.read.schema(LINE_SCHEMA).parquet(table.path)
-        return read_text_lines(self.spark, (self.folder / f"{layout.name}*").path)
+        return self._text_lines(layout.name)
 
     def transactions(self, *valid: str, skip_headers: bool = False) -> DataFrame:
         """Typed transaction lines, repeats included."""
@@ -82,6 +84,12 @@ class Ledger:
         if table.exists():
             typed_in = self.spark.read.schema("address string").parquet(table.path)
         else:
-            lines = read_text_lines(self.spark, (self.folder / f"{WATCH_LIST}*").path)
+            lines = self._text_lines(WATCH_LIST)
             typed_in = lines.select(F.nullif("line", F.lit("")).alias("address"))
         return typed_in.where(F.col("address").isNotNull()).distinct()
+
+    def _text_lines(self, prefix: str) -> DataFrame:
+        names = [name for name in self.folder.names() if name.startswith(prefix)]
+        if not names:
+            raise FileNotFoundError(f"{self.folder.path} has no {prefix}, as a table or as text")
+        return read_text_lines(self.spark, [(self.folder / name).path for name in names])

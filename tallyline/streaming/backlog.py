@@ -41,16 +41,16 @@ def read_backlog(ledger: Ledger, layout: Layout, landing: Location) -> DataFrame
 
 def _land_new_files(lines: DataFrame, landing: Location) -> None:
     """Add the lines of the files that ``landing`` lacks, as one numbered delivery."""
-    spark, n_deliveries = landing.spark, len(_contents(landing))
-    if n_deliveries:
-        landed = spark.read.schema(LINE_SCHEMA).parquet((landing / _DELIVERIES).path)
+    spark, deliveries = landing.spark, [delivery.path for delivery in _contents(landing)]
+    if deliveries:
+        landed = spark.read.schema(LINE_SCHEMA).parquet(*deliveries)
         lines = lookup(lines, landed.select("file_name").distinct(), "file_name", "left_anti")
     n_lines = lines.count()
-    if n_lines or not n_deliveries:
+    if n_lines or not deliveries:
         draft = landing.new_folder("_draft")
         n_files = BACKLOG_BATCHES * tuning.tasks_for(spark, n_lines / BACKLOG_BATCHES)
         lines.repartitionByRange(n_files, *ARRIVAL).write.parquet(draft.path, mode="append")
-        draft.move_to(landing / f"{n_deliveries:06d}")
+        draft.move_to(landing / f"{len(deliveries):06d}")
 
 
 def _contents(folder: Location) -> list[Location]:

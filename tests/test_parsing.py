@@ -106,6 +106,11 @@ def test_an_unknown_field_is_named(lines):
         parse(lines(), TRANSACTIONS, ["miner"])
 
 
+def test_a_missing_export_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="has no contracts"):
+        Ledger(spark, str(tmp_path)).contracts()
+
+
 def test_text_files_are_read_whatever_their_line_ends_and_compression(spark, tmp_path):
     (tmp_path / "contracts-1.csv").write_bytes(b"\xef\xbb\xbfa\r\n\r\nb\rc\r\n")
     (tmp_path / "contracts-2.csv.gz").write_bytes(gzip.compress("é\nlast".encode()))
