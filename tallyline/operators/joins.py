@@ -1,4 +1,4 @@
-"""Joins of many rows to a table with one row per key, safe from hot keys.
+"""Joins that are safe from hot keys.
 
 Where a plan can aggregate the many side first, it does that and uses an ordinary join. The
 operators here are for rows that must stay apart. Spark's adaptive skew handling can't be relied
@@ -42,19 +42,20 @@ class HotKeys:
     sends each row to the same place; rows should differ in some column for them to spread.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], salt: str = _SALT):
         self._rows = rows
         self._keys = _names(on)
-        self.salted_keys = [*self._keys, _SALT]
+        self._salt = salt
+        self.salted_keys = [*self._keys, salt]
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one of the salts of its key."""
         salt = F.pmod(F.xxhash64(*rows.columns), self._salt_count)
-        return rows.withColumn(_SALT, salt.cast("int"))
+        return rows.withColumn(self._salt, salt.cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once per salt of its key."""
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
+        return table.withColumn(self._salt, F.explode(F.sequence(F.lit(0), self._salt_count - 1)))
 
     @cached_property
     def _salt_count(self) -> Column:
@@ -87,7 +88,7 @@ def lookup(
     small: bool | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to ``table``: by broadcast if it measures small, else with hot keys salted.
+    """Join ``rows`` to a ``table`` with few rows per key: broadcast if small, else salted.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Either side may be read twice,
     so costly ones should be stored first. A caller can measure once and pass its findings as
@@ -101,6 +102,15 @@ def lookup(
     return hot.spread(rows).join(hot.replicate(table), hot.salted_keys, how).drop(_SALT)
 
 
+def matching_pairs(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner join in which a key can be hot on either side. ``right`` should be the smaller."""
+    if fits_broadcast(right):
+        return lookup(left, right, on, small=True)
+    hot = HotKeys(right, on, salt="_right_salt")
+    pairs = lookup(hot.replicate(left), hot.spread(right), hot.salted_keys, small=False)
+    return pairs.drop("_right_salt")
+
+
 @contextmanager
 def repeated_lookup(stored: DataFrame, on: str, how: str = "inner") -> Iterator[Callable]:
     """A ``lookup`` for loops: a function of each step's table. ``stored`` is shuffled once."""

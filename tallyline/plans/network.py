@@ -64,7 +64,7 @@ def circular_flow_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def monthly_circular_volume(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Per month, how much of the value moved only went round in circles: a bound on wash trading.
+    """Per month, how much of the value moved only went in circles, as a gauge of wash trading.
 
     A transfer is circular if both its ends are in one of that day's ``circular_flow_groups``.
     ``n`` and ``total`` are of all transfers; as in the published reports, repeated lines count.

@@ -12,7 +12,7 @@ from tallyline.functions.dates import arrival_seconds, month_label, utc_month
 from tallyline.functions.text import plain_address
 from tallyline.graph.components import connected_components
 from tallyline.operators.as_of import as_of
-from tallyline.operators.joins import lookup, narrow_to
+from tallyline.operators.joins import lookup, matching_pairs, narrow_to
 from tallyline.operators.running import sum_so_far, with_running
 from tallyline.plans.populations import incoming, payments, receipts, scam_addresses, scam_listings
 from tallyline.sources.ledger import Ledger
@@ -62,7 +62,7 @@ def scam_lifetimes(spark: SparkSession, input_dir: str) -> DataFrame:
     reported = listings.groupBy("id").agg(F.min(_known_from()).alias("block_timestamp"))
     listed = materialize(lookup(listings.select("id", "address").distinct(), reported, "id"))
     moves = _payments(ledger).withColumnsRenamed({"from_address": "payer", "to_address": "address"})
-    paid = materialize(lookup(moves, listed.select("address"), "address", "left_semi"))
+    paid = materialize(lookup(moves, scam_addresses(ledger), "address", "left_semi"))
     per_address = paid.groupBy("address").agg(
         F.count("*").alias("n_payments"),
         F.sum("value").alias("total"),
@@ -270,7 +270,7 @@ def _payer_counts(listed: DataFrame, paid: DataFrame) -> DataFrame:
         .drop("addresses")
     )
     return (
-        lookup(lookup(pairs, alike, "payer"), listed.select("address", "id"), "address")
+        matching_pairs(lookup(pairs, alike, "payer"), listed.select("address", "id"), "address")
         .select("id", "payer", "n_payers")
         .distinct()
         .groupBy("id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_label, month_of, utc_month
-from tallyline.operators.joins import fits_broadcast, lookup
+from tallyline.operators.joins import fits_broadcast, lookup, matching_pairs
 from tallyline.operators.upserts import append_unseen, partitions_of
 from tallyline.sources.layouts import BLOCKS, TRANSACTIONS
 from tallyline.sources.ledger import Ledger
@@ -139,7 +139,7 @@ class TransactionsWithMinersStream(StreamJob):
             "block_hash", "day", "received_at AS block_at", "block_line_no", "block_number", "miner"
         )
         return (
-            lookup(transactions, _on_adjacent_days(blocks), ["block_hash", "day"])
+            matching_pairs(transactions, _on_adjacent_days(blocks), ["block_hash", "day"])
             .where("abs(received_at - block_at) <= INTERVAL 24 HOURS")
             .select("line_no", "block_line_no", "block_number", "miner", "value")
         )

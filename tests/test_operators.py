@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from tallyline import tuning
 from tallyline.operators.as_of import as_of
 from tallyline.operators.intervals import merge_intervals
-from tallyline.operators.joins import HotKeys, fits_broadcast, lookup, narrow_to, repeated_lookup
+from tallyline.operators.joins import (
+    HotKeys,
+    fits_broadcast,
+    lookup,
+    matching_pairs,
+    narrow_to,
+    repeated_lookup,
+)
 from tallyline.operators.quantiles import exact_percentiles
 from tallyline.operators.ranking import first_per_group, rank, top
 from tallyline.operators.running import (
@@ -169,6 +176,14 @@ def test_a_lookup_equals_a_plain_join_whether_broadcast_or_salted(spark, frame,
         assert tuples(in_a_loop(table)) == tuples(in_a_loop(table, small=True)) == expected
 
 
+def test_pairs_are_found_once_whichever_side_is_hot(spark, frame, rows):
+    rare = next(key for key, *_ in rows if key not in KEYS)
+    entries = [(key, n) for key, copies in [(rare, 500), ("hot", 30)] for n in range(copies)]
+    table = spark.createDataFrame(entries, "key string, found int")
+    with as_if_large(spark):
+        assert tuples(matching_pairs(frame, table, "key")) == tuples(frame.join(table, "key"))
+
+
 def test_salting_spreads_hot_keys_and_leaves_the_others(spark, frame):
     with as_if_large(spark, rows_per_task=200):
         hot = HotKeys(frame, "key")
