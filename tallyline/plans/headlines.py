@@ -1,4 +1,8 @@
-"""Each of the fourteen published results on its own, as a DataFrame and without writing files."""
+"""Each of the fourteen published results on its own, as a DataFrame and without writing files.
+
+Lines count as they do in the report jobs, which say how: as delivered, and once for each listing
+of their recipient. Only the two overhead results differ, by leaving headers out.
+"""
 
 from collections.abc import Sequence
 

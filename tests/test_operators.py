@@ -193,6 +193,21 @@ def test_salting_spreads_hot_keys_and_leaves_the_others(spark, frame):
     assert max(sizes.values()) < 300
 
 
+def test_a_row_gets_the_same_salt_and_slice_wherever_it_is_computed_again(spark, frame):
+    recomputed = frame.orderBy(F.desc("value")).repartition(3)
+    with as_if_large(spark):
+        for place in (HotKeys(frame, "key").spread, Slicing(frame, ["key"], ["id"], 32).assign):
+            assert tuples(place(recomputed)) == tuples(place(frame))
+
+
+def test_a_loop_goes_on_when_its_cached_rows_are_lost(spark, frame):
+    table = spark.createDataFrame([("hot", 1), ("a", 2)], "key string, found int")
+    with as_if_large(spark), repeated_lookup(frame, "key") as in_a_loop:
+        before = tuples(in_a_loop(table))
+        spark.catalog.clearCache()
+        assert tuples(in_a_loop(table)) == before == tuples(frame.join(table, "key"))
+
+
 def test_only_what_measures_small_is_broadcast(spark, frame, rows):
     short, long = (spark.createDataFrame([(key,)], "key string") for key in ("a", "a" * 2_000))
     with settings(spark, {tuning.BROADCAST_BYTES: 1_000}):
