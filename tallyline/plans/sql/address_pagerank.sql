@@ -2,7 +2,8 @@ WITH RECURSIVE links AS (
     SELECT from_address, to_address, count(*) OVER (PARTITION BY from_address) AS out_degree
     FROM (SELECT DISTINCT from_address, to_address FROM transfers)
 ), nodes AS (
-    SELECT address, count(*) OVER () AS n, address NOT IN (SELECT from_address FROM links) AS is_sink
+    SELECT address, count(*) OVER () AS n,
+           address NOT IN (SELECT from_address FROM links) AS is_sink
     FROM (SELECT from_address AS address FROM links UNION SELECT to_address FROM links)
 ), scores AS (
     SELECT 0 AS step, address, n, is_sink, 1 / n AS score FROM nodes

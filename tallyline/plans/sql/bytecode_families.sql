@@ -1,6 +1,7 @@
 WITH code AS (
     SELECT address, first(bytecode ORDER BY received_at, line_no) AS bytecode
-    FROM contracts WHERE address NOT IN ('', 'address') AND bytecode NOT IN ('', '0x') GROUP BY address
+    FROM contracts WHERE address NOT IN ('', 'address') AND bytecode NOT IN ('', '0x')
+    GROUP BY address
 )
 SELECT min(address) AS family, count(DISTINCT address) AS n_contracts,
        length(bytecode) * (n_contracts - 1) AS copied_chars,

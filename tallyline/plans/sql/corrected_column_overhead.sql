@@ -1,4 +1,5 @@
-SELECT column_name, sum(length(text) - 2)::BIGINT AS chars, count(*) AS row_count, chars * 4 AS bits,
+SELECT column_name, sum(length(text) - 2)::BIGINT AS chars, count(*) AS row_count,
+       chars * 4 AS bits,
        count(*) FILTER (length(text) - 2 <> expected) AS off_width, off_width = 0 AS fixed_width
 FROM (
     SELECT f, 'sha3_uncles' AS column_name, sha3_uncles AS text, 64 AS expected FROM blocks

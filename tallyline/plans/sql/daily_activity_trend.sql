@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(date_trunc('day', min(time)), max(time), INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(date_trunc('day', min(time)), max(time), INTERVAL 1 DAY))::DATE
+           AS day
     FROM valued
 )
 SELECT day, count(*) FILTER (time::DATE = day) AS n, count(value) AS n_week,

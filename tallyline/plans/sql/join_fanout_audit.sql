@@ -6,6 +6,7 @@ WITH repeated AS (
     )
     GROUP BY ALL HAVING count(*) > 1
 )
-SELECT source, address, listings, count(*) AS n, sum(value) AS total, total * (listings - 1) AS excess
+SELECT source, address, listings, count(*) AS n, sum(value) AS total,
+       total * (listings - 1) AS excess
 FROM repeated JOIN valued ON address = to_address
 WHERE source = 'contracts' OR gas IS NOT NULL GROUP BY source, address, listings

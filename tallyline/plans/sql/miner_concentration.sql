@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT strftime(time, '%Y-%m') AS month, miner FROM blocks WHERE time IS NOT NULL AND miner <> ''
+    SELECT strftime(time, '%Y-%m') AS month, miner FROM blocks
+    WHERE time IS NOT NULL AND miner <> ''
     QUALIFY row_number() OVER (PARTITION BY hash ORDER BY received_at DESC, line_no DESC) = 1
 ), miners AS (
     SELECT month, miner, count(*) AS n, sum(n) OVER (PARTITION BY month) AS n_all,

@@ -7,5 +7,6 @@ WITH kinds AS (
     END AS kind
     FROM valued
 )
-SELECT month, kind, count(*) AS n, sum(value) AS total, n / sum(n) OVER (PARTITION BY month) AS share
+SELECT month, kind, count(*) AS n, sum(value) AS total,
+       n / sum(n) OVER (PARTITION BY month) AS share
 FROM kinds GROUP BY month, kind

@@ -10,7 +10,8 @@ WITH RECURSIVE reports AS (
     FROM (SELECT id, min(other) AS campaign_id FROM reach GROUP BY id) JOIN reports USING (id)
 ), takings AS (
     SELECT campaign_id, count(value) AS n, coalesce(sum(value), 0) AS total
-    FROM (SELECT DISTINCT campaign_id, address FROM members) LEFT JOIN valued ON address = to_address
+    FROM (SELECT DISTINCT campaign_id, address FROM members)
+    LEFT JOIN valued ON address = to_address
     GROUP BY campaign_id
 )
 SELECT campaign_id, count(DISTINCT id) AS n_ids, count(DISTINCT address) AS n_addresses, n, total

@@ -4,7 +4,8 @@ WITH paid AS (
     WHERE address <> ''
 ), calendar AS (
     SELECT category, strftime(unnest((
-        SELECT generate_series(date_trunc('month', min(time)), max(time), INTERVAL 1 MONTH) FROM paid
+        SELECT generate_series(date_trunc('month', min(time)), max(time), INTERVAL 1 MONTH)
+        FROM paid
     )), '%Y-%m') AS month
     FROM (SELECT DISTINCT category FROM paid)
 )

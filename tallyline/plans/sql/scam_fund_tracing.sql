@@ -3,7 +3,8 @@ WITH RECURSIVE trails AS (
     FROM transfers WHERE from_address IN (FROM listed)
     UNION
     SELECT to_address, hops + 1, block_timestamp
-    FROM trails JOIN transfers ON from_address = address AND block_timestamp >= reached WHERE hops < 5
+    FROM trails JOIN transfers ON from_address = address AND block_timestamp >= reached
+    WHERE hops < 5
 )
 SELECT address, min(hops) AS hops, min(reached) AS first_reached
 FROM trails WHERE address NOT IN (FROM listed) GROUP BY address

@@ -6,5 +6,6 @@ WITH aged AS (
 ), sizes AS (
     SELECT cohort, count(DISTINCT from_address) AS size FROM aged GROUP BY cohort
 )
-SELECT cohort, months_after, count(DISTINCT from_address) AS n_senders, n_senders / size AS retention
+SELECT cohort, months_after, count(DISTINCT from_address) AS n_senders,
+       n_senders / size AS retention
 FROM aged JOIN sizes USING (cohort) GROUP BY cohort, months_after, size

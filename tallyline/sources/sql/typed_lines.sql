@@ -1,7 +1,8 @@
 -- The lines of each export that have its width. f holds the fields, counted from 1, and i holds
 -- the digits of those that are integers and null for the others.
 WITH pieces AS NOT MATERIALIZED (
-    SELECT *, [nullif(regexp_extract(x, '^[ \t-\r]*([+-]?[0-9]+)[ \t-\r]*$', 1), '') FOR x IN f] AS i
+    SELECT *, [nullif(regexp_extract(x, '^[ \t-\r]*([+-]?[0-9]+)[ \t-\r]*$', 1), '') FOR x IN f]
+           AS i
     FROM (
         SELECT *, string_split(coalesce(line, ''), ',') AS f
         FROM (

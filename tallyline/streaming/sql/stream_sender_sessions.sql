@@ -4,6 +4,7 @@ WITH marked AS (
 ), numbered AS (
     SELECT *, sum(starts::INT) OVER (PARTITION BY from_address ORDER BY time) AS session FROM marked
 )
-SELECT from_address AS sender, min(block_timestamp) AS first_time, max(block_timestamp) AS last_time,
+SELECT from_address AS sender, min(block_timestamp) AS first_time,
+       max(block_timestamp) AS last_time,
        count(*) AS n, sum(value) AS total
 FROM numbered GROUP BY from_address, session
