@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline import tuning
 from tallyline.graph.chunks import map_chunks, number_vertices
 from tallyline.graph.edges import follow, with_labels
 from tallyline.operators.joins import lookup
@@ -34,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.xxhash64(F.lit(seed), "target").alias("target_priority"),
         )
         stars = rolling.advance(map_chunks(ranked, _stars, schema))
-        if merges and stars.isEmpty():
+        n_stars = stars.count()
+        if merges and not n_stars:
             break
         merges.append(
             materialize(stars.groupBy("source").agg(F.min_by("target", "priority").alias("label")))
@@ -44,6 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("source_label != target_label")
             .selectExpr("source_label AS source", "target_label AS target")
             .distinct()
+            .coalesce(tuning.tasks_for(edges.sparkSession, n_stars))
         )
 
     members = follow(merges)
@@ -53,6 +56,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(members, materialize(components), "label").select("vertex", "component", "size")
 
 
+def lowest_connected(n_vertices: int, links: np.ndarray) -> np.ndarray:
+    """For each vertex of a chunk, the lowest that ``links`` (two rows of ends) connect it to."""
+    lowest = np.arange(n_vertices)
+    while (links := links[:, links[0] != links[1]]).size:
+        np.minimum.at(lowest, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(jumped := lowest[lowest], lowest):
+            lowest = jumped
+        links = lowest[links]
+    return lowest
+
+
 def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     """Link each vertex of a chunk to the lowest-priority vertex it is connected to in the chunk."""
     ends = np.concatenate([edges["source"], edges["target"]])
@@ -64,13 +78,7 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     numbered = np.empty_like(numbers)
     numbered[by_priority] = numbers
 
-    centre = np.arange(len(vertices))
-    links = numbered.reshape(2, -1)
-    while (links := links[:, links[0] != links[1]]).size:
-        np.minimum.at(centre, links.max(axis=0), links.min(axis=0))
-        while not np.array_equal(jumped := centre[centre], centre):
-            centre = jumped
-        links = centre[links]
+    centre = lowest_connected(len(vertices), numbered.reshape(2, -1))
     return pd.DataFrame(
         {"source": vertices, "target": vertices[centre], "priority": priority[centre]}
     )

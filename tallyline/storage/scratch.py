@@ -4,10 +4,12 @@ Lineage is cut by writing Parquet there. Unlike cached blocks such a table survi
 any executor, gives the optimizer true sizes, and lets each reader scan only the columns it needs.
 """
 
+import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,9 @@ def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-"))
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+    if not path and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return Location(spark, path or _single_process_folder())
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Location:
@@ -37,12 +36,13 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> Loca
     return (shared_folder(spark) / "tallyline-output").new_folder(job)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table and return a scan of it.
 
     The table lasts until the enclosing ``scratch_scope`` or else the application ends.
+    ``options`` go to the Parquet writer.
     """
-    return _write(rows, _working_folder(rows.sparkSession).new_folder("table"))
+    return _write(rows, _working_folder(rows.sparkSession).new_folder("table"), **(options or {}))
 
 
 @contextmanager
@@ -87,6 +87,11 @@ class RollingTable:
         return stored
 
 
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="tallyline-")
+
+
 def _working_folder(spark: SparkSession) -> OwnFolder:
     if (scoped := _scoped_folder.get()) is not None:
         return scoped
@@ -98,7 +103,7 @@ def _working_folder(spark: SparkSession) -> OwnFolder:
     return _application_folders[application]
 
 
-def _write(rows: DataFrame, folder: Location) -> DataFrame:
+def _write(rows: DataFrame, folder: Location, **options: str) -> DataFrame:
     path = (folder / "rows").path
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
