@@ -21,7 +21,7 @@ from tallyline import tuning
 from tallyline.llm.batches import as_lists, pack, text_batches, unpack
 from tallyline.llm.chunking import CHUNKS, list_chunks
 from tallyline.llm.codec import Codec, share_tokenizer
-from tallyline.llm.corpus import DOCUMENT, attach, identified, once, store, unused_name
+from tallyline.llm.corpus import DOCUMENT, attach, identified, once, store
 from tallyline.operators.joins import lookup
 
 
@@ -47,10 +47,14 @@ def encode(
 
     added = StructType.fromDDL("token_ids array<int>, decoded string")[: 1 + round_trip]
     passed = docs.drop(*added.names).withColumn("text", F.col("text").cast("string"))
-    name = unused_name(passed)
-    return attach(passed, reused, lambda found: {name: found["ready"]}).mapInArrow(
-        partial(_encode_documents, tokenizer, name, round_trip),
-        StructType([*passed.schema, *added]),
+    # ``mapInArrow`` parses column names, so those of the caller travel under plain ones.
+    names = [n if n in ("doc_id", "text") else f"c{at}" for at, n in enumerate(passed.columns)]
+    plain = passed.toDF(*names)
+    schema = StructType([*plain.schema, *added])
+    return (
+        attach(plain, reused, lambda found: {"ready": found["ready"]})
+        .mapInArrow(partial(_encode_texts, tokenizer, round_trip), schema)
+        .toDF(*passed.columns, *added.names)
     )
 
 
@@ -101,13 +105,13 @@ def _encode_chunks(
         yield pa.record_batch({"chunk": chunks["chunk"], "ids": ids})
 
 
-def _encode_documents(
-    tokenizer: Broadcast, ready_name: str, round_trip: bool, batches: Iterable[pa.RecordBatch]
+def _encode_texts(
+    tokenizer: Broadcast, round_trip: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     codec = Codec(*tokenizer.value)
     for docs in text_batches(batches):
         texts = docs["text"].cast(pa.binary()).fill_null(b"").to_pylist()
-        layouts = list(map(_layout, map(len, texts), docs[ready_name].to_pylist()))
+        layouts = list(map(_layout, map(len, texts), docs["ready"].to_pylist()))
         private = [
             text[start:end]
             for text, layout in zip(texts, layouts)
@@ -121,7 +125,7 @@ def _encode_documents(
             joined.append(pieces[0][2] if len(pieces) == 1 else codec.join(text, pieces))
         ids, bounds = unpack(pa.array(joined, pa.binary()), codec.dtype)
         token_ids = as_lists(ids.astype(np.int32), bounds)
-        result = docs.drop_columns(ready_name).append_column("token_ids", token_ids)
+        result = docs.drop_columns("ready").append_column("token_ids", token_ids)
         yield result.append_column("decoded", codec.decode(token_ids)) if round_trip else result
 
 
