@@ -52,7 +52,9 @@ class FilterDesign:
         second = cosine * first + math.sqrt(1 - cosine**2) * aside
         [code] = single.codes(shape[1])
         shared = set(zip(*code.decode(first))) & set(zip(*code.decode(second)))
-        hit_rate = max(len({row for row, _ in shared}), 1) / (_TRIAL_PAIRS + 1)
+        n_hits = len({row for row, _ in shared})
+        # The trial may have been lucky, so three standard errors are taken off.
+        hit_rate = max(n_hits - 3 * math.sqrt(n_hits), 1) / _TRIAL_PAIRS
         return replace(single, n_codes=math.ceil(math.log1p(-recall) / math.log1p(-hit_rate)))
 
     def codes(self, dimension: int) -> list["ProductCode"]:
