@@ -10,17 +10,19 @@ from tallyline.operators.joins import lookup
 
 
 def group_leaders(items: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``leader`` of each ``item`` that is repeated or linked: the least id in its component.
+    """Each ``item`` that is repeated or linked, with its ``component`` and that one's ``leader``.
 
     ``items`` is a stored table of distinct contents, each with the ``n_rows`` that have it and
     their least id, ``first``. ``links`` is a stored table that joins a ``source`` item to a
-    ``target``. An item that the result lacks is alone in its group.
+    ``target``. A component is named by its least item, and its leader is its least id. An item
+    that the result lacks is alone in its group.
     """
     n_tasks = tuning.tasks_for(links.sparkSession, links.count())
     components = connected_components(links.select("source", "target").coalesce(n_tasks))
-    members = store(components.select(F.col("vertex").alias("item"), "component"))
-    linked = store(lookup(items.select("item", "first"), members, "item"))
-    leaders = store(linked.groupBy("component").agg(F.min("first").alias("leader")))
-    by_link = lookup(linked, leaders, "component").select("item", "leader")
-    by_repeat = items.where("n_rows > 1").select("item", F.col("first").alias("leader"))
-    return store(by_link.union(by_repeat).groupBy("item").agg(F.min("leader").alias("leader")))
+    members = store(
+        items.join(components, F.col("item") == F.col("vertex"), "left")
+        .where("n_rows > 1 OR component IS NOT NULL")
+        .select("item", "first", F.coalesce("component", "item").alias("component"))
+    )
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
+    return store(lookup(members, leaders, "component").drop("first"))

@@ -39,13 +39,14 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """For each row its ``doc_id``, ``digest``, ``fingerprint`` and ``component_id``.
+    """For each row its ``doc_id``, ``digest`` and ``fingerprint``, and its group.
 
     Documents are linked if their fingerprints differ in ``max_distance`` bits at most, and
     ``component_id`` is the smallest id that a document reaches by links, its own included. Null
     and empty texts have the fingerprint 0 and are linked like any other. Repeated rows are all
     returned. A row without an id takes part, and a group of only such rows has a null
-    ``component_id``. An empty table gives an empty one.
+    ``component_id``; ``least_fingerprint`` tells groups apart whatever their ids. Other columns
+    are ignored, and an empty table gives an empty one.
     """
     item = fingerprint(F.col("text"), shingle_words).alias("item")
     marked = store(identified(docs).select(*DOCUMENT, item))
@@ -57,18 +58,18 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_distance: int
         *DOCUMENT,
         F.col("item").alias("fingerprint"),
         F.coalesce("leader", "doc_id").alias("component_id"),
+        F.coalesce("component", "item").alias("least_fingerprint"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """The rows of ``docs``, unchanged, that have the smallest id of their ``simhash_groups``.
 
-    Of rows that tie for it, one stays. Groups that have no id at all keep a row per fingerprint.
+    Exactly one row of each group stays, also if several have that id or none has any.
     """
     grouped = store(simhash_groups(docs, **options))
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    unnamed_group = F.when(F.col("doc_id").isNull(), F.col("fingerprint"))
-    firsts = grouped.where(is_first).groupBy("doc_id", unnamed_group)
+    firsts = grouped.where(is_first).groupBy("doc_id", "least_fingerprint")
     chosen = firsts.agg(F.min("digest").alias("digest"), F.count("*").alias("n_ties"))
     verdicts = (
         grouped.select(*DOCUMENT, F.lit(0).alias("n_ties"))
