@@ -21,8 +21,8 @@ from tallyline import tuning
 from tallyline.llm.batches import as_lists, pack, text_batches, unpack
 from tallyline.llm.chunking import CHUNKS, list_chunks
 from tallyline.llm.codec import Codec, share_tokenizer
-from tallyline.llm.corpus import DOCUMENT, attach, identified, once, store
-from tallyline.operators.joins import lookup
+from tallyline.llm.corpus import DOCUMENT, identified, once, store
+from tallyline.llm.joins import attach, join_evenly, join_rare
 
 
 def encode(
@@ -41,7 +41,9 @@ def encode(
     encoded = _shared_chunks(texts, chunks).mapInArrow(
         partial(_encode_chunks, tokenizer), "chunk binary, ids binary"
     )
-    uses = lookup(chunks.distinct(), store(encoded, wide=True), "chunk")
+    encoded = store(encoded, wide=True)
+    places = store(join_rare(chunks, encoded.select("chunk"), "chunk").distinct())
+    uses = join_evenly(places, encoded, "chunk")
     ready = F.sort_array(F.collect_list(F.struct("start", "end", "ids")))
     reused = store(uses.groupBy(*DOCUMENT).agg(ready.alias("ready")), wide=True)
 

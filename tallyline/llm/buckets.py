@@ -23,7 +23,7 @@ from tallyline.functions.columns import set_digest
 from tallyline.graph.components import lowest_connected
 from tallyline.llm.batches import from_lists, groups, owners_of
 from tallyline.llm.corpus import store
-from tallyline.operators.joins import lookup
+from tallyline.llm.joins import join_evenly, join_rare
 
 # Given a tile's features (values and bounds) and some of its rows: which rows each is similar to.
 Similar = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -45,8 +45,8 @@ def collisions(postings: DataFrame) -> DataFrame:
     mark = F.xxhash64("item")
     shared = postings.groupBy("bucket").agg((F.min(mark) != F.max(mark)).alias("is_shared"))
     shared = store(shared.where("is_shared").select("bucket"))
-    members = store(lookup(postings, shared, "bucket", "left_semi").distinct())
-    sizes = store(
+    members = store(join_rare(postings, shared, "bucket").distinct())
+    sizes = (
         members.groupBy("bucket")
         .agg(F.count("*").alias("size"), set_digest("item").alias("members"))
         .groupBy("size", "members")
@@ -54,7 +54,7 @@ def collisions(postings: DataFrame) -> DataFrame:
     )
     crowd = F.max(F.when(F.col("size") >= _CROWDED, F.struct("size", "bucket")))["bucket"]
     return store(
-        lookup(members, sizes, "bucket")
+        join_evenly(members, sizes, "bucket")
         .groupBy("item")
         .agg(F.collect_list("bucket").alias("buckets"), crowd.alias("crowd"))
     )
@@ -69,7 +69,7 @@ def verified_links(candidates: DataFrame, similar: Similar) -> DataFrame:
     """
     in_cores = candidates.where(F.col("core").isNotNull()).select("item", "core", "n_rows")
     cores = in_cores.groupBy("core").agg(F.min("item").alias("target"), F.sum("n_rows").alias("n"))
-    within_cores = lookup(in_cores, store(cores), "core").selectExpr(
+    within_cores = join_evenly(in_cores, cores, "core").selectExpr(
         "item AS source", "target", "n - n_rows AS n_links"
     )
     item_type = dict(candidates.dtypes)["item"]
@@ -123,7 +123,7 @@ def _tiles(candidates: DataFrame) -> DataFrame:
     n_core, n_open = F.col("core_parts"), F.col("open_parts")
     part = F.when(in_core, n_open + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_open))
     n_partners = F.when(in_core, n_open).otherwise(n_open + n_core)
-    placed = lookup(postings, layouts, "bucket").select(
+    placed = join_evenly(postings, layouts, "bucket").select(
         "bucket",
         "item",
         "features",

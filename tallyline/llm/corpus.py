@@ -1,20 +1,20 @@
-"""How the operators address documents, keep working tables and hand findings back to the rows.
+"""How the operators address documents, keep working tables and draw training samples.
 
 An operator takes a table with ``doc_id`` and ``text`` and returns its rows with further columns,
 which replace any of the same name. A null text reads as an empty one.
 
 Texts stay where they are read. An operator works on small rows that name their document by its
 ``doc_id`` and a ``digest`` of its text, so that null and repeated ids don't mix texts up, and
-``attach`` joins the findings to the texts at the end.
+``joins.attach`` joins the findings to the texts at the end.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyline.operators.joins import fits_broadcast, lookup
+from tallyline.operators.joins import lookup
 from tallyline.storage.locations import Location
 from tallyline.storage.scratch import materialize
 
@@ -87,37 +87,6 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(
-    rows: DataFrame,
-    findings: DataFrame,
-    derive: Callable[[Column], Mapping[str, Column]],
-    *,
-    keys: Mapping[str, Column] | None = None,
-    how: str = "left",
-) -> DataFrame:
-    """Add the columns that ``derive`` makes of each row's finding, a struct that may be null.
-
-    ``findings`` is stored and has one row at most for each value of ``keys``, by default the
-    document. If it measures small enough it is broadcast. If only its keys do, only the rows that
-    have a finding are shuffled; beyond that all are, once. ``how`` is ``left`` or ``inner``.
-    """
-    keys = keys or {"doc_id": F.col("doc_id").cast("bigint"), "digest": text_digest()}
-    name = f"{unused_name(rows)}_found"
-    packed = findings.select(F.struct("*").alias(name))
-    same = [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()]
-    if fits_broadcast(findings):
-        joined = rows.join(F.broadcast(packed), same, how)
-    elif fits_broadcast(findings.select(*keys)):
-        listed = F.broadcast(findings.select(F.struct(*keys).alias(name)))
-        joined = rows.join(listed, same, "left_semi").join(packed, same)
-        if how == "left":
-            others = rows.join(listed, same, "left_anti")
-            joined = joined.union(others.withColumn(name, F.lit(None)))
-    else:
-        joined = rows.join(packed, same, how)
-    return joined.withColumns(dict(derive(F.col(name)))).drop(name)
-
-
 def sample_per_label(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """Up to ``limit`` distinct values of ``key`` for each ``label``, with their ``place`` from 1.
 

@@ -18,8 +18,8 @@ from tallyline.llm.buckets import collisions, verified_links
 from tallyline.llm.cap_filters import FilterDesign
 from tallyline.llm.corpus import store, wide_hash
 from tallyline.llm.groups import group_leaders
+from tallyline.llm.joins import join_evenly
 from tallyline.llm.vectors import as_matrix, is_finite, rescaled, squared_norm, unit_rows
-from tallyline.operators.joins import lookup
 
 _DECODED_AT_ONCE = 1024
 _ROUNDING_MARGIN = 1e-9
@@ -69,7 +69,7 @@ def embedding_groups(
     )
     found = store(degrees.join(group_leaders(items, links), "item"))
     component = F.coalesce("leader", "vec_id")
-    return lookup(rows.select("vec_id", "item"), found, "item", "left").select(
+    return join_evenly(rows.select("vec_id", "item"), found, "item", how="left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -120,7 +120,7 @@ def _with_cores(candidates: DataFrame, threshold: float) -> DataFrame:
         .groupBy("core")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "x")))["x"].alias("centre"))
     )
-    tested = lookup(crowded, centres, "core")
+    tested = join_evenly(crowded, centres, "core")
     tested = tested.withColumn("core", F.when(is_central("features", "centre"), F.col("core")))
     alone = candidates.where(F.col("crowd").isNull())
     return tested.drop("centre").unionByName(alone, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyline import tuning
 from tallyline.graph.components import connected_components
 from tallyline.llm.corpus import store
-from tallyline.operators.joins import lookup
+from tallyline.llm.joins import join_evenly
 
 
 def group_leaders(items: DataFrame, links: DataFrame) -> DataFrame:
@@ -25,4 +25,4 @@ def group_leaders(items: DataFrame, links: DataFrame) -> DataFrame:
         .select("item", "first", F.coalesce("component", "item").alias("component"))
     )
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
-    return store(lookup(members, leaders, "component").drop("first"))
+    return store(join_evenly(members, leaders, "component").drop("first"))

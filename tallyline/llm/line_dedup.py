@@ -9,8 +9,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import DOCUMENT, attach, identified, once, store, whole_text
-from tallyline.operators.joins import lookup
+from tallyline.llm.corpus import DOCUMENT, identified, once, store, whole_text
+from tallyline.llm.joins import attach, join_rare
 
 _LINE = ("hash", "second_hash")
 
@@ -61,7 +61,7 @@ def _dropped_lines(docs: DataFrame, min_length: int, min_documents: int) -> Data
         .where(F.col("n_documents") >= min_documents)
     )
     return store(
-        lookup(occurrences, frequent, _LINE)
+        join_rare(occurrences, frequent, *_LINE)
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(*DOCUMENT)
         .agg(F.collect_set("position").alias("positions"))

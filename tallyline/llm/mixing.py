@@ -13,7 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import attach, store, text_digest, unused_name, whole_text
+from tallyline.llm.corpus import store, text_digest, unused_name, whole_text
+from tallyline.llm.joins import attach
 from tallyline.operators.joins import lookup
 from tallyline.operators.running import sum_so_far, with_running
 
@@ -71,7 +72,9 @@ def plan_mix(
     copies = (F.floor(reached) - F.floor(reached - F.col("rate"))).cast("bigint")
     results = ("size", "source_size", "target", "copies")
     plan = store(summed.withColumn("copies", copies).select(*keys, *results))
-    return attach(docs, plan, lambda found: {name: found[name] for name in results}, keys=keys)
+    return attach(
+        docs, plan, lambda found: {name: found[name] for name in results}, keys=keys, how="inner"
+    )
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.batches import as_lists, as_structs, bounds_of, pieces, ranges, text_batches
 from tallyline.llm.buckets import collisions, overlaps, verified_links
-from tallyline.llm.corpus import DOCUMENT, attach, identified, store, whole_text
+from tallyline.llm.corpus import DOCUMENT, identified, store, whole_text
 from tallyline.llm.groups import group_leaders
+from tallyline.llm.joins import attach, join_evenly, join_rare
 from tallyline.llm.minhash import SKETCHES, Banding, sketch
 from tallyline.llm.words import Words, is_visible, ngram_hashes
-from tallyline.operators.joins import lookup
 
 _MOST_BANDS = 12
 _REMOVED = "array<struct<start: bigint, end: bigint, n_words: bigint, kept_in: bigint>>"
@@ -75,7 +75,7 @@ def _repeated_paragraphs(
     colliding = collisions(banded.select("item", F.explode("bands").alias("bucket")))
 
     origins = (
-        lookup(paragraphs, colliding.select("item"), "item")
+        join_rare(paragraphs, colliding.select("item"), "item")
         .groupBy("item")
         .agg(F.count("*").alias("n_rows"), F.min(F.struct(*DOCUMENT, "first", "end")).alias("at"))
         .select("item", "n_rows", "at.*")
@@ -87,7 +87,7 @@ def _repeated_paragraphs(
     candidates = store(_with_cores(candidates, similarity), wide=True)
     links = verified_links(candidates, partial(_are_similar, similarity))
     leaders = group_leaders(items, links).withColumnRenamed("leader", "kept_in")
-    return _held_elsewhere(lookup(paragraphs, leaders, "item"))
+    return _held_elsewhere(join_rare(paragraphs, leaders, "item"))
 
 
 def _with_cores(candidates: DataFrame, similarity: float) -> DataFrame:
@@ -98,7 +98,7 @@ def _with_cores(candidates: DataFrame, similarity: float) -> DataFrame:
     common = F.size(F.array_intersect("features", "centre"))
     is_central = common / (F.size("features") + F.size("centre") - common) >= similarity
     core = F.when(is_central, F.col("crowd"))
-    tested = lookup(crowded, centres, "crowd").withColumn("core", core)
+    tested = join_evenly(crowded, centres, "crowd").withColumn("core", core)
     alone = candidates.where(F.col("crowd").isNull())
     return tested.drop("centre").unionByName(alone, allowMissingColumns=True)
 
@@ -119,7 +119,7 @@ def _repeated_windows(
     mark = F.xxhash64("doc_id")
     is_shared = (F.min(mark) != F.max(mark)).alias("is_shared")
     anchors = store(stretches.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor"))
-    colliding = _listed(lookup(stretches, anchors, "anchor").distinct(), "anchor")
+    colliding = _listed(join_rare(stretches, anchors, "anchor").distinct(), "anchor")
     windows = store(
         _with_ranges(texts, colliding).mapInArrow(
             partial(_window_hashes, window_words),
@@ -128,7 +128,7 @@ def _repeated_windows(
     )
     keys = ["anchor", "content"]
     keepers = windows.groupBy(keys).agg(is_shared, F.min("doc_id").alias("kept_in"))
-    repeated = lookup(windows, store(keepers.where("is_shared").drop("is_shared")), keys)
+    repeated = join_evenly(windows, keepers.where("is_shared"), *keys)
     return _held_elsewhere(repeated.withColumn("end", F.col("first") + window_words))
 
 

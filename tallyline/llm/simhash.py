@@ -12,10 +12,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import DOCUMENT, attach, identified, store, unused_name
+from tallyline.llm.corpus import DOCUMENT, identified, store, unused_name
 from tallyline.llm.groups import group_leaders
+from tallyline.llm.joins import attach, join_evenly
 from tallyline.llm.vantage_trees import close_pairs
-from tallyline.operators.joins import lookup
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
@@ -54,7 +54,7 @@ def simhash_groups(docs: DataFrame, *, shingle_words: int = 3, max_distance: int
         marked.groupBy("item").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first"))
     )
     links = store(close_pairs(items.select("item"), max_distance, spanning=True))
-    return lookup(marked, group_leaders(items, links), "item", "left").select(
+    return join_evenly(marked, group_leaders(items, links), "item", how="left").select(
         *DOCUMENT,
         F.col("item").alias("fingerprint"),
         F.coalesce("leader", "doc_id").alias("component_id"),

@@ -7,18 +7,16 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import settings as trials
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, normalizers
 
-from tallyline import tuning
 from tallyline.llm import bpe
 from tallyline.llm.batches import unpack
 from tallyline.llm.chunking import chunk_bounds
 from tallyline.llm.codec import Codec, share_tokenizer
 from tests.compare import tuples
-from tests.conditions import as_if_large, settings
+from tests.conditions import as_if_large
 from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, documents, edited, prose, with_odd_rows
 
 BITS = [*" \t\n\r\x0b\x1c\u00a0\u0085\u2003'séÉΣ1日😀\u0301.", "the", "ing", "'ll", "<|endoftext|>"]
@@ -38,15 +36,13 @@ def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-# The limits leave nothing, only the documents' keys, and everything small enough to broadcast.
-@pytest.mark.parametrize("broadcast_bytes", [-1, 5_000, 10**8])
-def test_reused_chunks_give_the_ids_of_the_whole_text(spark, file, tokenizer, broadcast_bytes):
+def test_reused_chunks_give_the_ids_of_the_whole_text(spark, file, tokenizer):
     rng = random.Random(14)
     shared, noise = prose(rng, 400), "".join(rng.choices(BITS, k=4_000))
     texts = [shared, *(prose(rng, n) + edited(rng, shared) for n in range(15))]
     texts += [noise[n:] for n in range(3)] + [" ".join(ODD_TEXTS[1:]) * 30, "a " * 9_000]
     rows = with_odd_rows([*texts, *[prose(rng, 5_000).replace(" ", "")] * 2])
-    with as_if_large(spark), settings(spark, {tuning.BROADCAST_BYTES: broadcast_bytes}):
+    with as_if_large(spark):
         result = bpe.encode(documents(spark, rows), file, chunk_bytes=64, round_trip=True)
         found = [(*row[:2], tuple(row.token_ids), row.decoded) for row in result.collect()]
     encoded = [(*row, tuple(ids_of(tokenizer, row[1]))) for row in rows]
@@ -54,7 +50,7 @@ def test_reused_chunks_give_the_ids_of_the_whole_text(spark, file, tokenizer, br
     assert_extras_kept(result, "token_ids")
 
 
-@trials(max_examples=400, deadline=None, derandomize=True, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(BITS), min_size=1, max_size=9).map("".join), min_size=1))
 def test_joins_are_mended_wherever_a_text_is_cut(tokenizer, parts):
     codec = Codec(tokenizer, {})

@@ -4,12 +4,9 @@ import random
 import string
 from collections import Counter, defaultdict
 
-import pytest
-
-from tallyline import tuning
 from tallyline.llm.line_dedup import drop_frequent_lines, without_frequent_lines
 from tests.compare import tuples
-from tests.conditions import as_if_large, settings
+from tests.conditions import as_if_large
 from tests.llm.corpora import assert_extras_kept, documents, prose, with_odd_rows
 
 NOTICE = "This made-up notice has forty characters"
@@ -31,15 +28,14 @@ def one_by_one(rows):
         yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [-1, 10**6])
-def test_odd_documents_lose_what_a_sequential_pass_takes(spark, broadcast_bytes):
+def test_odd_documents_lose_what_a_sequential_pass_takes(spark):
     rng = random.Random(1)
     shared = [NOTICE, f" \t{NOTICE.upper()}\r", NOTICE[:-1], "É" * 40, "é" * 40, "😀" * 39, ""]
     shared += [f"\u00a0{NOTICE}", f"É {NOTICE}", f"É {NOTICE.upper()}"]
     shared += [prose(rng, 12) for _ in range(40)]
     texts = ["\n".join([NOTICE, *rng.choices(shared, k=4), prose(rng, 9)]) for _ in range(60)]
     rows = with_odd_rows([*texts, f"{NOTICE}\n" * 30_000, NOTICE])
-    with as_if_large(spark), settings(spark, {tuning.BROADCAST_BYTES: broadcast_bytes}):
+    with as_if_large(spark):
         result = drop_frequent_lines(documents(spark, rows))
         found = tuples(result.select("doc_id", "text", "n_lines", "n_dropped"))
     assert Counter(found) == Counter(one_by_one(rows))
