@@ -3,9 +3,10 @@
 What part of its sender's holdings a transfer takes doesn't depend on taint, and follows exactly
 from running sums. Passing the taint along is sequential, though. To share that out, the transfers
 are cut in time order into slices of bounded size. All slices are replayed at once from assumed
-opening amounts, and each vertex's amounts are then corrected along its slices. Repeating the two
-steps rises to the sequential result: a pass carries taint over any number of transfers within a
-slice, and over one more wait between slices.
+opening amounts, and each vertex's amounts are then corrected along its slices. Slices in which
+some opening amount changed are replayed again, until there is none. That gives the sequential
+result: a pass carries taint over any number of transfers within a slice, and over one more wait
+between slices.
 """
 
 import logging
@@ -18,34 +19,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline import tuning
-from tallyline.functions.amounts import amount, negated, ratio
+from tallyline.functions.amounts import negated, ratio
 from tallyline.functions.columns import or_zero
 from tallyline.graph.chunks import map_chunks, number_vertices
-from tallyline.operators.running import min_before, sum_so_far, with_running
+from tallyline.operators.balances import balance_entries
 from tallyline.storage.scratch import RollingTable, held_by, materialize
 
 log = logging.getLogger(__name__)
 
-_EFFECTS = "vertex string, slice int, kept double, gained double, tainted_received double"
-_POSITIONS = "vertex string, slice int, opened double, tainted double, tainted_received double"
+_EFFECTS = (
+    "vertex string, slice int, assumed double, kept double, gained double, tainted_received double"
+)
+_POSITIONS = f"{_EFFECTS}, opened double, tainted double"
+# Amounts that agree to this part of their own size differ only by rounding.
+_ROUNDING = 1e-12
 
 
-def taint_positions(
-    transfers: DataFrame, order: Sequence[str], tolerance: float = 1e-6
-) -> DataFrame:
+def taint_positions(transfers: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each ``vertex`` with its final ``holdings``, the ``tainted`` part and ``tainted_received``.
 
     ``transfers`` are edges with a ``value`` above 0 and ``dirty``, which is true where the source
     is an origin of taint and sends nothing else. Whatever a vertex sends beyond its holdings is
-    taken to be clean value from outside. The passes end when one adds less than ``tolerance`` to
-    the taint that is carried between slices.
+    taken to be clean value from outside.
     """
-    entries = materialize(_entries(transfers, order))
+    entries = materialize(balance_entries(transfers, order).drop("received"))
     holdings = entries.groupBy("vertex").agg(
         (F.sum("change") + F.max("from_outside")).alias("holdings")
     )
     traced = (
-        _trace(_in_slices(entries, order), tolerance)
+        _trace(_in_slices(entries, order))
         .groupBy("vertex")
         .agg(
             F.max_by("tainted", "slice").alias("tainted"),
@@ -59,31 +61,6 @@ def taint_positions(
     )
 
 
-def _entries(transfers: DataFrame, order: Sequence[str]) -> DataFrame:
-    """A row for each end of each transfer, with what that vertex ``held`` just before.
-
-    ``target`` is null on the receiving end. ``from_outside`` is all that the vertex has sent beyond
-    its holdings so far: the depth of the lowest point of its running net flow.
-    """
-    sends, value = F.col("is_source") == 1, amount("value")
-    ends = F.posexplode(F.array("target", "source")).alias("is_source", "vertex")
-    entries = transfers.select("*", ends).select(
-        "vertex",
-        *order,
-        F.when(sends, F.col("target")).alias("target"),
-        F.when(sends, negated(value)).otherwise(value).alias("change"),
-        "dirty",
-    )
-    entries = with_running(entries, ["vertex"], order, net=sum_so_far("change"))
-    entries = with_running(entries, ["vertex"], order, lowest=min_before("net"))
-    return entries.withColumns(
-        {
-            "held": F.col("net") - F.col("change") - F.least("lowest", F.lit(0)),
-            "from_outside": negated(F.least("lowest", "net", F.lit(0))),
-        }
-    ).drop("net", "lowest")
-
-
 def _in_slices(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     """The transfers that can carry taint, with the ``share`` of their source that they take."""
     carriers = entries.where("target IS NOT NULL AND (dirty OR held > 0)")
@@ -103,22 +80,25 @@ def _in_slices(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _trace(sliced: DataFrame, tolerance: float) -> DataFrame:
+def _trace(sliced: DataFrame) -> DataFrame:
     """Per vertex and slice, the taint that it opened and closed with, and that it received."""
-    rolling, carried = RollingTable(), 0.0
+    rolling, is_stale = RollingTable(), F.lit(True)
     positions = sliced.sparkSession.createDataFrame([], _POSITIONS).limit(0)
+    has_changed = F.abs(F.col("opened") - F.col("assumed")) > _ROUNDING * F.col("opened")
     with held_by(sliced, ["slice"]) as slices:
         for number in count(1):
-            openings = positions.where("opened > 0").select("slice", "vertex", "opened")
-            together = slices.groupBy("slice").cogroup(openings.groupBy("slice"))
-            effects = together.applyInPandas(_replay, _EFFECTS)
+            openings = positions.where(is_stale).where("opened > 0")["slice", "vertex", "opened"]
+            together = slices.where(is_stale).groupBy("slice").cogroup(openings.groupBy("slice"))
+            replayed = together.applyInPandas(_replay, _EFFECTS)
+            effects = replayed.union(positions.where(~is_stale).select(*replayed.columns))
             # A vertex has at most one row of effects per slice, however many transfers it has.
             chained = map_chunks(effects, _chain, _POSITIONS, whole="vertex", order=["slice"])
-            positions, before = rolling.advance(chained), carried
-            [(carried,)] = positions.agg(F.coalesce(F.sum("opened"), F.lit(0.0))).collect()
-            log.info("taint carried between slices after pass %d: %g", number, carried)
-            if carried - before <= tolerance * carried:
+            positions = rolling.advance(chained)
+            stale = positions.where(has_changed).select("slice").distinct().collect()
+            log.info("slices to replay after pass %d: %d", number, len(stale))
+            if not stale:
                 return positions
+            is_stale = F.col("slice").isin([row.slice for row in stale])
 
 
 def _replay(key: tuple, transfers: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
@@ -128,32 +108,37 @@ def _replay(key: tuple, transfers: pd.DataFrame, openings: pd.DataFrame) -> pd.D
     sources, targets = ends.reshape(2, -1)
     opened = openings.set_index("vertex")["opened"].reindex(vertices, fill_value=0.0).to_numpy()
 
-    tainted, received = opened.tolist(), [0.0] * len(vertices)
+    assumed, kept = opened.tolist(), [1.0] * len(vertices)
+    gained, carried = [0.0] * len(vertices), []
     steps = zip(sources.tolist(), targets.tolist(), transfers["share"], transfers["fresh"])
     for source, target, share, fresh in steps:
-        taken = tainted[source] * share
-        tainted[source] -= taken
-        tainted[target] += fresh or taken
-        received[target] += fresh or taken
-
-    kept = np.ones(len(vertices))
-    np.multiply.at(kept, sources, 1 - transfers["share"].to_numpy())
+        carried.append(fresh or (assumed[source] * kept[source] + gained[source]) * share)
+        kept[source] *= 1 - share
+        gained[source] *= 1 - share
+        gained[target] += carried[-1]
     return pd.DataFrame(
         {
             "vertex": vertices,
             "slice": key[0],
+            "assumed": opened,
             "kept": kept,
-            "gained": np.maximum(tainted - opened * kept, 0.0),
-            "tainted_received": received,
+            "gained": gained,
+            "tainted_received": np.bincount(targets, carried, minlength=len(vertices)),
         }
     )
 
 
 def _chain(effects: pd.DataFrame) -> pd.DataFrame:
-    """Open each slice of a vertex with the taint with which its previous slice closed."""
-    opened, closed = [], []
-    steps = zip(effects["vertex"].duplicated(), effects["kept"], effects["gained"])
-    for continues, kept, gained in steps:
-        opened.append(closed[-1] if continues else 0.0)
-        closed.append(opened[-1] * kept + gained)
-    return effects.drop(columns=["kept", "gained"]).assign(opened=opened, tainted=closed)
+    """Open each slice of a vertex with the taint with which its previous slice closed.
+
+    Closing is linear in opening, so steps can be composed in pairs, then fours, and so on.
+    """
+    vertices = effects["vertex"].to_numpy()
+    continues = np.append(False, vertices[1:] == vertices[:-1])
+    kept, closed = effects["kept"].to_numpy() * continues, effects["gained"].to_numpy(copy=True)
+    span = 1
+    while kept.any():
+        closed[span:] += kept[span:] * closed[:-span]
+        kept[span:] *= kept[:-span].copy()
+        span *= 2
+    return effects.assign(opened=np.roll(closed, 1) * continues, tainted=closed)
