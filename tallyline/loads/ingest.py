@@ -24,10 +24,10 @@ def ingest_transactions(
     The table keeps every field and where and when each line arrived, so that later work can read
     it in place of the raw lines. Its main columns are returned.
     """
-    lines = Ledger(spark, input_dir).lines(TRANSACTIONS)
-    rows = parse(lines, TRANSACTIONS, skip_headers=True).drop("line", "fields")
+    ledger = Ledger(spark, input_dir)
+    rows = parse(ledger.lines(TRANSACTIONS), TRANSACTIONS, skip_headers=True).drop("line", "fields")
     table = transaction_table(output_folder(spark, output_dir, "ingest_transactions"))
-    return _load(table, rows.select("*", month_label(utc_month())), lines, TRANSACTIONS).select(
+    return _load(table, rows.select("*", month_label(utc_month())), ledger, TRANSACTIONS).select(
         "line_no",
         "hash",
         "nonce",
@@ -66,7 +66,7 @@ def ingest_blocks(spark: SparkSession, input_dir: str, output_dir: str | None =
         "transaction_count",
     )
     table = StoredTable(output_folder(spark, output_dir, "ingest_blocks") / BLOCKS.name)
-    return _load(table, rows, ledger.lines(BLOCKS), BLOCKS)
+    return _load(table, rows, ledger, BLOCKS)
 
 
 def ingest_contracts(
@@ -94,10 +94,10 @@ def ingest_contracts(
         .select("address", "listings", "first_block", "latest.*")
     )
     table = StoredTable(output_folder(spark, output_dir, "ingest_contracts") / CONTRACTS.name)
-    return _load(table, rows, ledger.lines(CONTRACTS), CONTRACTS)
+    return _load(table, rows, ledger, CONTRACTS)
 
 
-def _load(table: StoredTable, rows: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
-    table.replace(rows)
-    table.quarantine().replace(rejects(lines, layout, skip_headers=True))
+def _load(table: StoredTable, rows: DataFrame, ledger: Ledger, layout: Layout) -> DataFrame:
+    table.replace(rows, progress=ledger.folder.uri)
+    table.quarantine().replace(rejects(ledger.lines(layout), layout, skip_headers=True))
     return table.read()

@@ -1,22 +1,22 @@
 """Tables that keep the latest version of each record as deliveries arrive.
 
 Which version wins depends only on when its line was received. Deliveries can therefore be applied
-in any order or grouping, and again after a stop.
+in any order or grouping, and again after a stop. Lines that were applied aren't read again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import month_label, utc_month
-from tallyline.loads.deliveries import by_file
 from tallyline.loads.quarantine import add_to_quarantine
 from tallyline.operators.upserts import merge_newer, upsert
 from tallyline.operators.versions import latest
+from tallyline.sources.intake import Intake, by_file
 from tallyline.sources.layouts import ARRIVAL, SCAMS, TRANSACTIONS
 from tallyline.sources.ledger import Ledger
 from tallyline.sources.parsing import parse, rejects
 from tallyline.storage.locations import Location
-from tallyline.storage.scratch import output_folder
+from tallyline.storage.scratch import output_folder, scratch_scope
 from tallyline.storage.tables import StoredTable
 
 
@@ -37,13 +37,14 @@ class MergedTransactions:
     def __init__(self, output: Location):
         self.table = StoredTable(output / "merged_transactions", partition_by="month")
 
-    def merge(self, lines: DataFrame) -> None:
+    def merge(self, lines: DataFrame, number: int | None = None) -> None:
         """Apply one delivery of raw transaction lines, rewriting only the months it affects."""
         needed = TRANSACTIONS.checked
         add_to_quarantine(self.table, rejects(lines, TRANSACTIONS, needed, filled=["hash"]))
         versions = parse(lines, TRANSACTIONS, needed).where("hash != ''")
         newest = latest(versions, ["hash"], [*self._COLUMNS, "received_at"])
-        merge_newer(self.table, newest.select("*", month_label(utc_month())), "hash", ARRIVAL)
+        dated = newest.select("*", month_label(utc_month()))
+        merge_newer(self.table, dated, "hash", ARRIVAL, progress=number)
 
     def read(self) -> DataFrame:
         """The current version of every transaction."""
@@ -56,7 +57,7 @@ class ScamList:
     def __init__(self, output: Location):
         self.table = StoredTable(output / "scam_list")
 
-    def upsert(self, lines: DataFrame) -> None:
+    def upsert(self, lines: DataFrame, number: int | None = None) -> None:
         """Apply one delivery of raw scam lines."""
         add_to_quarantine(self.table, rejects(lines, SCAMS, SCAMS.checked))
         entries = parse(lines, SCAMS, SCAMS.checked).selectExpr(
@@ -69,7 +70,7 @@ class ScamList:
             "received_at AS last_seen",
             "line_no",
         )
-        upsert(self.table, entries, self._one_per_pair)
+        upsert(self.table, entries, self._one_per_pair, progress=number)
 
     def read(self) -> DataFrame:
         """The current list."""
@@ -98,8 +99,10 @@ def merge_transactions(
     and replaces nothing. The line that arrived last wins, with all its fields.
     """
     merged = MergedTransactions(output_folder(spark, output_dir, "merge_transactions"))
-    for delivery in by_file(Ledger(spark, input_dir).lines(TRANSACTIONS)):
-        merged.merge(delivery)
+    intake = Intake(Ledger(spark, input_dir), TRANSACTIONS, merged.table.companion("intake"))
+    with scratch_scope(spark):
+        for number, lines in intake.deliveries(merged.table.progress, by_file):
+            merged.merge(lines, number)
     return merged.read()
 
 
@@ -112,6 +115,8 @@ def scam_list_upsert(
     empty, and the times at which it was first and last seen.
     """
     scam_list = ScamList(output_folder(spark, output_dir, "scam_list"))
-    for delivery in by_file(Ledger(spark, input_dir).lines(SCAMS)):
-        scam_list.upsert(delivery)
+    intake = Intake(Ledger(spark, input_dir), SCAMS, scam_list.table.companion("intake"))
+    with scratch_scope(spark):
+        for number, lines in intake.deliveries(scam_list.table.progress, by_file):
+            scam_list.upsert(lines, number)
     return scam_list.read()

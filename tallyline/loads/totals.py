@@ -1,115 +1,94 @@
 """Totals that are kept current by adding what is new, without parsing old lines again.
 
-Adding twice would be wrong, so each table records what it has taken in, in the same commit.
+Adding twice would be wrong, so each table saves the number of a delivery in the same commit as its
+effect, and passes over any that it has had.
 """
 
-from datetime import datetime
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import count_and_total, exact_mean, sums
+from tallyline.functions.amounts import count_and_total, exact_mean, per_listing, sums
 from tallyline.functions.dates import month_label, utc_month
-from tallyline.loads.deliveries import arrival_cuts, by_file
-from tallyline.operators.upserts import key_bucket, upsert
+from tallyline.operators.upserts import TIER, accumulate
 from tallyline.plans.populations import listing_counts
-from tallyline.plans.reports import per_listing
-from tallyline.sources.layouts import CONTRACTS, TRANSACTIONS
+from tallyline.sources.intake import Delivery, Intake, by_arrival, by_file
+from tallyline.sources.layouts import CONTRACTS, LINE_SCHEMA, TRANSACTIONS
 from tallyline.sources.ledger import Ledger
 from tallyline.sources.parsing import parse
 from tallyline.storage.locations import Location
-from tallyline.storage.scratch import output_folder
+from tallyline.storage.scratch import output_folder, scratch_scope
 from tallyline.storage.tables import StoredTable
 
-FILES_PER_COMMIT = 1_000
-
 
 class MonthlyTotals:
     """A monthly summary, and the register of what each loaded file contributed to each month.
 
-    The register is the record: a file and its contribution enter it in one commit. The summary is
-    summed from it after every load, which also mends a stop between the two.
+    The register is the record. The summary is summed from it, which also mends a stop between the
+    two.
     """
 
     def __init__(self, output: Location):
         self.register = StoredTable(output / "loaded_files")
         self.summary = StoredTable(output / "monthly_totals")
 
-    def load(self, offered: DataFrame) -> None:
-        """Take in those whole files among the ``offered`` transaction lines that are new."""
-        while True:
-            files = self._new_files(offered)
-            if files or not self.register.exists:
-                self.register.append(self._contributions(offered, files))
-            if len(files) < FILES_PER_COMMIT:
-                break
-        self.summary.replace(
-            self.register.read()
-            .dropna(subset="month")
-            .groupBy("month")
-            .agg(*sums("n", "total"), F.count("*").alias("n_files"))
-            .select("month", "n", "total", exact_mean("total", "n").alias("mean_value"), "n_files")
-        )
-
-    def _new_files(self, offered: DataFrame) -> list[str]:
-        files = offered.select("file_name").distinct()
-        if self.register.exists:
-            files = files.join(self.register.read(), "file_name", "left_anti")
-        return [name for (name,) in files.orderBy("file_name").take(FILES_PER_COMMIT)]
-
-    @staticmethod
-    def _contributions(offered: DataFrame, files: list[str]) -> DataFrame:
-        lines = offered.where(F.col("file_name").isin(files))
-        per_month = (
-            parse(lines, TRANSACTIONS, ["value", "block_timestamp"])
-            .groupBy("file_name", utc_month())
-            .agg(*count_and_total())
-            .withColumn("month", month_label())
-        )
-        # A file without a usable line is registered too, with a null month.
-        return lines.select("file_name").distinct().join(per_month, "file_name", "left")
+    def add(self, lines: DataFrame, number: int) -> None:
+        """Take in one delivery of raw transaction lines."""
+        if number > (self.register.progress or 0):
+            contributions = (
+                parse(lines, TRANSACTIONS, ["value", "block_timestamp"])
+                .groupBy("file_name", utc_month())
+                .agg(*count_and_total())
+                .withColumn("month", month_label())
+            )
+            self.register.append(contributions, progress=number)
+        self.summarize()
+
+    def summarize(self) -> DataFrame:
+        """Bring the summary up to the register, and return it."""
+        if self.summary.progress != self.register.progress:
+            mean = exact_mean("total", "n").alias("mean_value")
+            months = (
+                self.register.read()
+                .groupBy("month")
+                .agg(*sums("n", "total"), F.count_distinct("file_name").alias("n_files"))
+                .select("month", "n", "total", mean, "n_files")
+            )
+            self.summary.replace(months, progress=self.register.progress)
+        return self.summary.read()
 
 
 class ContractTotals:
-    """Listings, calls and received value per address, up to a recorded time of arrival.
+    """Listings, calls and received value per address.
 
     Every recipient is kept, contract or not, because its listing may arrive after its payments.
     """
 
     def __init__(self, output: Location):
-        self.table = StoredTable(output / "contract_totals", partition_by="bucket")
+        self.table = StoredTable(output / "contract_totals", TIER, rebalance=False)
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """The lines that arrived after the last applied slice."""
-        if self.table.progress is None:
-            return lines
-        return lines.where(F.col("received_at") > _zoneless(self.table.progress))
-
-    def advance(self, transactions: DataFrame, contracts: DataFrame, until: datetime) -> None:
-        """Add the unseen raw lines received up to ``until``, all of which must have landed."""
-        if self.table.progress and until <= datetime.fromisoformat(self.table.progress):
+    def add(self, transactions: DataFrame, contracts: DataFrame, number: int) -> None:
+        """Take in one slice of raw lines of both exports."""
+        if number <= (self.table.progress or 0):
             return
-        in_slice = F.col("received_at") <= _zoneless(until.isoformat())
-        transactions = self.unseen(transactions).where(in_slice)
-        contracts = self.unseen(contracts).where(in_slice)
         received = (
             parse(transactions, TRANSACTIONS, ["value", "block_timestamp"])
             .groupBy(F.col("to_address").alias("address"))
             .agg(*count_and_total())
         )
-        listings = listing_counts(parse(contracts, CONTRACTS))
-        upsert(
-            self.table,
-            listings.join(received, "address", "full").select("*", key_bucket("address")),
-            lambda rows: rows.groupBy("address", "bucket").agg(*sums("listings", "n", "total")),
-            progress=until.isoformat(),
-        )
+        changes = listing_counts(parse(contracts, CONTRACTS)).join(received, "address", "full")
+        accumulate(self.table, changes, self._one_per_address, progress=number)
 
     def read(self) -> DataFrame:
         """The contracts that were paid, with their value counted once per listing."""
-        paid_contracts = self.table.read().where("listings > 0 AND n > 0")
+        paid_contracts = self._one_per_address(self.table.read()).where("listings > 0 AND n > 0")
         return paid_contracts.select("address", "listings", "n", per_listing("total"))
 
+    @staticmethod
+    def _one_per_address(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("address").agg(*sums("listings", "n", "total"))
+
 
 def incremental_monthly_totals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -120,9 +99,11 @@ def incremental_monthly_totals(
     files that a month's lines came in. The result equals one pass over all lines.
     """
     totals = MonthlyTotals(output_folder(spark, output_dir, "monthly_totals"))
-    for delivery in by_file(Ledger(spark, input_dir).lines(TRANSACTIONS)):
-        totals.load(delivery)
-    return totals.summary.read()
+    intake = Intake(Ledger(spark, input_dir), TRANSACTIONS, totals.register.companion("intake"))
+    with scratch_scope(spark):
+        for number, lines in intake.deliveries(totals.register.progress, by_file):
+            totals.add(lines, number)
+    return totals.summarize()
 
 
 def incremental_contract_totals(
@@ -133,14 +114,14 @@ def incremental_contract_totals(
     ``total`` is as in the top contracts report: the value of the ``n`` lines sent to the address,
     times its ``listings``. A listing that arrives late counts for earlier payments too.
     """
-    ledger = Ledger(spark, input_dir)
-    transactions, contracts = ledger.lines(TRANSACTIONS), ledger.lines(CONTRACTS)
     totals = ContractTotals(output_folder(spark, output_dir, "contract_totals"))
-    # With no lines at all, one empty slice still creates the table.
-    for until in arrival_cuts(totals.unseen(transactions.union(contracts))) or [datetime.min]:
-        totals.advance(transactions, contracts, until)
+    ledger, home = Ledger(spark, input_dir), totals.table.companion("intake")
+    nothing = Delivery(0, spark.read.schema(LINE_SCHEMA).parquet())
+    with scratch_scope(spark):
+        both = [
+            Intake(ledger, layout, home).deliveries(totals.table.progress, by_arrival)
+            for layout in (TRANSACTIONS, CONTRACTS)
+        ]
+        for payments, listings in zip_longest(*both, fillvalue=nothing):
+            totals.add(payments.lines, listings.lines, max(payments.number, listings.number))
     return totals.read()
-
-
-def _zoneless(time: str) -> Column:
-    return F.lit(time).cast("timestamp_ntz")

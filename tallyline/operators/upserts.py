@@ -2,24 +2,21 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline import tuning
 from tallyline.operators.joins import narrow_to
 from tallyline.storage.scratch import materialize, scratch_scope
 from tallyline.storage.tables import Progress, StoredTable
 
-# Part of the layout of stored tables: changing it means rebuilding those that use ``key_bucket``.
-KEY_BUCKETS = 16
+TIER = "tier"
 
-
-def key_bucket(key: str) -> Column:
-    """A partition column ``bucket`` for tables whose key has no time in it."""
-    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).alias("bucket")
+_MOST_RECENT_FILES = 200
 
 
 def partitions_of(table: StoredTable, rows: DataFrame) -> set[str] | None:
-    """The partitions (months, days or buckets) that ``rows`` fall in; None if there are none."""
+    """The partitions (such as months or days) that ``rows`` fall in; None if there are none."""
     if table.partition_by is None:
         return None
     values = rows.select(F.col(table.partition_by).cast("string")).distinct()
@@ -44,6 +41,32 @@ def upsert(
         table.replace(combine(rows), touched, progress)
 
 
+def accumulate(
+    table: StoredTable,
+    changes: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    progress: Progress,
+) -> None:
+    """Add partial aggregates to a table divided by ``TIER``, which its readers must ``combine``.
+
+    For keys without a time, an upsert would rewrite the whole table. So changes are appended as
+    ``recent`` rows, and folded into the ``settled`` ones only when they have grown as many. Each
+    row is thus rewritten a few times on average, however small the changes are.
+    """
+    folded, tier = set(), "settled"
+    if table.exists:
+        recent = table.read({"recent"})
+        n_recent, tier = recent.count(), "recent"
+        needed_files = tuning.tasks_for(table.location.spark, n_recent)
+        if n_recent >= table.read({"settled"}).count():
+            folded, tier = {"settled", "recent"}, "settled"
+        elif len(recent.inputFiles()) > needed_files + _MOST_RECENT_FILES:
+            folded = {"recent"}
+    if folded:
+        changes = combine(changes.unionByName(table.read(folded).drop(TIER)))
+    table.replace(changes.withColumn(TIER, F.lit(tier)), folded, progress)
+
+
 def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Add one row for each key that ``table`` lacks. Doing it again adds nothing.
 
@@ -59,26 +82,35 @@ def append_unseen(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> N
         table.append(unseen.select(*rows.columns))
 
 
-def merge_newer(table: StoredTable, rows: DataFrame, key: str, order: Sequence[str]) -> None:
+def merge_newer(
+    table: StoredTable, rows: DataFrame, key: str, order: Sequence[str], progress: Progress = None
+) -> None:
     """Insert each of ``rows`` (one per key) unless ``table`` has a version as late in ``order``.
 
-    A new version may lie in another partition than the one it replaces, so all stored keys are
-    read. Only the partitions that lose a row are rewritten; the others are at most appended to.
+    A new version may lie in another partition than the one it replaces. A narrow index of hashed
+    keys tells which partitions to look in; it is written first, so it never lacks an entry. Only
+    the partitions that lose a row are rewritten, and the others are at most appended to.
     """
-    if not table.exists:
-        table.append(rows)
-        return
+    index = StoredTable(table.companion("index"))
     with scratch_scope(table.location.spark):
         rows, version = materialize(rows), F.struct(*order)
+        entries = rows.select(F.xxhash64(key).alias("key_hash"), table.partition_by)
+        if not table.exists:
+            index.append(entries)
+            table.append(rows, progress)
+            return
+        known = narrow_to(index.read(), entries, "key_hash").join(entries, "key_hash", "left_semi")
+        holding = partitions_of(table, known)
+        index.append(entries)
         clashes = materialize(
-            _possible_matches(table.read(), rows, [key])
+            _possible_matches(table.read(holding), rows, [key])
             .join(rows.select(key, version.alias("offered")), key)
             .select(key, table.partition_by, (F.col("offered") > version).alias("is_newer"))
         )
         outdated, ignored = clashes.where("is_newer"), clashes.where("NOT is_newer")
         touched = partitions_of(table, outdated)
         staying = table.read(touched).join(outdated, key, "left_anti")
-        table.replace(staying.unionByName(rows.join(ignored, key, "left_anti")), touched)
+        table.replace(staying.unionByName(rows.join(ignored, key, "left_anti")), touched, progress)
 
 
 def _possible_matches(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

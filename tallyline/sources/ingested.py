@@ -4,7 +4,7 @@ Parsing text is most of the cost of most analyses. Reading the typed table inste
 few columns that an analysis uses.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyline.sources.layouts import TRANSACTIONS
 from tallyline.sources.parsing import parse
@@ -22,15 +22,18 @@ def transaction_table(folder: Location) -> StoredTable:
     return StoredTable(folder / TRANSACTIONS.name, partition_by="month", rebalance=False)
 
 
-def ingested_transactions(spark: SparkSession) -> DataFrame | None:
+def ingested_transactions(source: Location) -> DataFrame | None:
     """All well-formed transaction lines as last ingested, if the session names such a folder.
 
     The ingest sets headers aside. They are added back, so that results equal those on raw lines.
+    A table that was ingested from another folder than ``source`` is refused.
     """
-    folder = spark.conf.get(INGESTED_FOLDER, None)
+    folder = source.spark.conf.get(INGESTED_FOLDER, None)
     if not folder:
         return None
-    table = transaction_table(Location(spark, folder))
+    table = transaction_table(Location(source.spark, folder))
     rows = table.read().drop("month")
+    if table.progress != source.uri:
+        raise ValueError(f"{folder} was ingested from {table.progress}, not from {source.uri}")
     headers = parse(table.quarantine().read().where("reason = 'header'"), TRANSACTIONS)
     return rows.union(headers.select(*rows.columns))

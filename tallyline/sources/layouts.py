@@ -124,6 +124,20 @@ SCAMS = Layout(
     checked=("id",),
 )
 
+RECEIPTS = Layout(
+    name="receipts",
+    table="receipt_lines",
+    fields=(
+        Field("hash"),
+        Field("block_hash"),
+        Field("gas_used", "bigint"),
+        Field("status", "bigint"),
+        Field("contract_address"),
+    ),
+    checked=("gas_used", "status"),
+)
+
+# The exports behind the published reports.
 EXPORTS = (TRANSACTIONS, BLOCKS, CONTRACTS, SCAMS)
 
 # The two bulky hex fields of a block, with the number of digits each should have.

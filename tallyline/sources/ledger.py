@@ -2,32 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.sources.ingested import ingested_transactions
-from tallyline.sources.layouts import BLOCKS, CONTRACTS, LINE_SCHEMA, SCAMS, TRANSACTIONS, Layout
+from tallyline.sources.layouts import (
+    BLOCKS,
+    CONTRACTS,
+    LINE_SCHEMA,
+    RECEIPTS,
+    SCAMS,
+    TRANSACTIONS,
+    Layout,
+)
 from tallyline.sources.parsing import parse
 from tallyline.storage.locations import Location
 
 WATCH_LIST = "watched_addresses"
+OWNERS = "address_owners"
+METHODS = "method_signatures"
 
 
-def read_text_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def path_under(folder: Location) -> Column:
+    """The path of a row's file from ``folder`` on, named ``file_name``."""
+    above = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{folder.depth}}}/"
+    encoded = F.regexp_replace("_metadata.file_path", above, "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def read_text_lines(folder: Location, paths: Sequence[str]) -> DataFrame:
     """Read text files, plain or compressed and with LF or CRLF line ends, as a line table.
 
-    ``received_at`` is the file's modification time. ``line_no`` is unique and rises within a
-    split of a file, but depends on how the read was split: it is no identity across runs.
+    ``received_at`` is the file's modification time. ``line_no`` is unique and rises within a file,
+    but depends on how the read was split. Jobs that keep state get lasting ones from ``Intake``.
     """
     received_at = (
         "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
         " + INTERVAL 1 MICROSECOND * unix_micros(_metadata.file_modification_time)"
     )
-    return spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "monotonically_increasing_id() AS line_no",
-        "_metadata.file_name AS file_name",
-        f"{received_at} AS received_at",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    return folder.spark.read.text(list(paths), lineSep="\n").select(
+        F.monotonically_increasing_id().alias("line_no"),
+        path_under(folder),
+        F.expr(f"{received_at} AS received_at"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"),
     )
 
 
@@ -39,28 +56,32 @@ class Ledger:
     ``transactions-2018-01.csv.gz``, ``transactions/``).
 
     Each analysis names the numbers it needs as ``valid``; only those decide which lines it keeps.
-    Transactions that are typed already, given here or ingested earlier, aren't parsed again.
+    Transactions that were ingested earlier aren't parsed again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, transactions: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
-        self._typed = transactions
 
     def line_table(self, layout: Layout) -> Location:
         """Where the Parquet line table of an export is expected."""
         return self.folder / f"{layout.table}.parquet"
 
+    def paths(self, layout: Layout) -> list[str]:
+        """The files and folders that hold an export."""
+        table = self.line_table(layout)
+        return [table.path] if table.exists() else self._text_paths(layout.name)
+
     def lines(self, layout: Layout) -> DataFrame:
         """An export's raw lines: ``line_no``, ``file_name``, ``received_at`` and ``line``."""
         table = self.line_table(layout)
         if table.exists():
             return self.spark.read.schema(LINE_SCHEMA).parquet(table.path)
-        return self._text_lines(layout.name)
+        return read_text_lines(self.folder, self._text_paths(layout.name))
 
     def transactions(self, *valid: str, skip_headers: bool = False) -> DataFrame:
         """Typed transaction lines, repeats included."""
-        typed = ingested_transactions(self.spark) if self._typed is None else self._typed
+        typed = ingested_transactions(self.folder)
         if typed is None:
             return parse(self.lines(TRANSACTIONS), TRANSACTIONS, valid, skip_headers=skip_headers)
         rows = typed.dropna(subset=list(valid)) if valid else typed
@@ -78,18 +99,34 @@ class Ledger:
         """Typed scam listings that have an integer id."""
         return parse(self.lines(SCAMS), SCAMS, SCAMS.checked)
 
+    def receipts(self) -> DataFrame:
+        """Typed receipt lines with a hash, the gas used and a status of 0 or 1; repeats too."""
+        typed = parse(self.lines(RECEIPTS), RECEIPTS, RECEIPTS.checked)
+        return typed.where("hash != '' AND status IN (0, 1)")
+
     def watched_addresses(self) -> DataFrame:
         """The distinct addresses an analyst follows, from Parquet or from text, one to a line."""
         table = self.folder / f"{WATCH_LIST}.parquet"
         if table.exists():
             typed_in = self.spark.read.schema("address string").parquet(table.path)
         else:
-            lines = self._text_lines(WATCH_LIST)
+            lines = read_text_lines(self.folder, self._text_paths(WATCH_LIST))
             typed_in = lines.select(F.nullif("line", F.lit("")).alias("address"))
         return typed_in.where(F.col("address").isNotNull()).distinct()
 
-    def _text_lines(self, prefix: str) -> DataFrame:
+    def owner_entries(self) -> DataFrame:
+        """The hand-kept list of who runs an address; a greater ``entry_no`` is newer."""
+        reader = self.spark.read.schema("entry_no bigint, address string, owner string")
+        return reader.parquet((self.folder / f"{OWNERS}.parquet").path)
+
+    def method_signatures(self) -> DataFrame | None:
+        """The directory of each ``method`` and its ``signature``, if the folder has one."""
+        table = self.folder / f"{METHODS}.parquet"
+        reader = self.spark.read.schema("method string, signature string")
+        return reader.parquet(table.path) if table.exists() else None
+
+    def _text_paths(self, prefix: str) -> list[str]:
         names = [name for name in self.folder.names() if name.startswith(prefix)]
         if not names:
             raise FileNotFoundError(f"{self.folder.path} has no {prefix}, as a table or as text")
-        return read_text_lines(self.spark, [(self.folder / name).path for name in names])
+        return [(self.folder / name).path for name in names]

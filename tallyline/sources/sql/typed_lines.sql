@@ -10,6 +10,7 @@ WITH pieces AS NOT MATERIALIZED (
             UNION ALL SELECT 'blocks', 19, * FROM block_lines
             UNION ALL SELECT 'contracts', 6, * FROM contract_lines
             UNION ALL SELECT 'scams', 8, * FROM scam_lines
+            UNION ALL SELECT 'receipts', 5, * FROM receipt_lines
         )
     )
 ), tx AS (
@@ -54,15 +55,22 @@ WITH pieces AS NOT MATERIALIZED (
     WHERE regexp_full_match(input, '0x[[:xdigit:]]{8}0{24}[[:xdigit:]]{104}')
       AND hash <> '' AND from_address <> '' AND to_address <> ''
       AND to_address IN (SELECT address FROM contracts WHERE is_token = 'True')
+      AND lower(input[:10]) IN (
+          SELECT lower(method) FROM method_signatures WHERE signature = 'transfer(address,uint256)'
+      )
     QUALIFY row_number() OVER (PARTITION BY hash ORDER BY received_at DESC, line_no DESC) = 1
 ), token_transfers AS (
     SELECT to_address AS token, from_address AS sender, '0x' || input[35:74] AS recipient, month,
-           CASE WHEN input[75:114] = repeat('0', 40)
-               THEN (('0x' || input[115:122])::UBIGINT::HUGEINT << 64)
+           try_cast(CASE WHEN input[75:106] = repeat('0', 32)
+               THEN (('0x' || input[107:122])::UBIGINT::UHUGEINT << 64)
                     + ('0x' || input[123:138])::UBIGINT
-           END::DECIMAL(38, 0) AS amount
+           END::VARCHAR AS DECIMAL(38, 0)) AS amount
     FROM token_calls
-    WHERE input[:10] = (
-        SELECT input[:10] FROM token_calls GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
-    )
+), receipts AS (
+    SELECT f[1] AS hash, f[2] AS block_hash, i[3]::BIGINT AS gas_used, i[4]::BIGINT AS status,
+           f[5] AS contract_address
+    FROM pieces
+    WHERE source = 'receipts' AND len(f) = width AND f[1] <> '' AND i[3] IS NOT NULL
+      AND try_cast(i[4] AS BIGINT) IN (0, 1)
+    QUALIFY row_number() OVER (PARTITION BY f[1], f[2] ORDER BY received_at DESC, line_no DESC) = 1
 )

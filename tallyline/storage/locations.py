@@ -26,6 +26,16 @@ class Location:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its scheme and from the root."""
+        return self._store.makeQualified(self._handle).toString()
+
+    @property
+    def depth(self) -> int:
+        """The number of names between the root of the store and here."""
+        return self._store.makeQualified(self._handle).depth()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._store.exists(self._handle)

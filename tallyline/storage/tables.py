@@ -63,9 +63,18 @@ class StoredTable:
         """The values of the partition column that have rows, as text."""
         return {_partition_of(folder) for folder in self._current.folders}
 
+    @property
+    def pattern(self) -> str:
+        """One path pattern that matches the committed folders, for readers that take no list."""
+        return (self._data / f"{{{','.join(self._current.folders)}}}").path
+
+    def companion(self, purpose: str) -> Location:
+        """The place beside this table for something that belongs to it."""
+        return Location(self.location.spark, f"{self.location.path}_{purpose}")
+
     def quarantine(self) -> StoredTable:
         """The table beside this one that holds its rejected lines with raw text and reason."""
-        return StoredTable(Location(self.location.spark, f"{self.location.path}_quarantine"))
+        return StoredTable(self.companion("quarantine"))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of the given ones."""

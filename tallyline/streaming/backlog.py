@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline import tuning
-from tallyline.operators.joins import lookup
-from tallyline.sources.layouts import ARRIVAL, LINE_SCHEMA, Layout
+from tallyline.sources.intake import DELIVERIES, Intake, by_arrival
+from tallyline.sources.layouts import LINE_SCHEMA, Layout
 from tallyline.sources.ledger import Ledger
 from tallyline.storage.locations import Location
+from tallyline.storage.scratch import scratch_scope
+from tallyline.storage.tables import StoredTable
 
-BACKLOG_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 
-_DELIVERIES = "[0-9]*"
-
 
 def read_line_stream(
     spark: SparkSession, folder: str, files_per_batch: int = MOST_FILES_PER_BATCH
@@ -26,32 +24,19 @@ def read_line_stream(
 def read_backlog(ledger: Ledger, layout: Layout, landing: Location) -> DataFrame:
     """Stream an export in several batches, so that a stop loses the work of one at most.
 
-    A line table that is a folder of files is read in place. Spark can't follow a single file or
-    text as a line table, so their lines are first copied to ``landing``.
+    A line table that is a folder of files is read in place. Spark can't follow a file that grows,
+    so the new lines of a single file or of text are first copied to ``landing``, with no shuffle.
+    The stream is shown only the copies that were committed whole.
     """
     source = ledger.line_table(layout)
-    folders = [source]
-    if not source.is_folder():
-        _land_new_files(ledger.lines(layout), landing)
-        source, folders = landing / _DELIVERIES, _contents(landing)
-    n_files = sum(len(_contents(folder)) for folder in folders)
-    per_batch = min(max(n_files // BACKLOG_BATCHES, 1), MOST_FILES_PER_BATCH)
-    return read_line_stream(ledger.spark, source.path, per_batch)
-
-
-def _land_new_files(lines: DataFrame, landing: Location) -> None:
-    """Add the lines of the files that ``landing`` lacks, as one numbered delivery."""
-    spark, deliveries = landing.spark, [delivery.path for delivery in _contents(landing)]
-    if deliveries:
-        landed = spark.read.schema(LINE_SCHEMA).parquet(*deliveries)
-        lines = lookup(lines, landed.select("file_name").distinct(), "file_name", "left_anti")
-    n_lines = lines.count()
-    if n_lines or not deliveries:
-        draft = landing.new_folder("_draft")
-        n_files = BACKLOG_BATCHES * tuning.tasks_for(spark, n_lines / BACKLOG_BATCHES)
-        lines.repartitionByRange(n_files, *ARRIVAL).write.parquet(draft.path, mode="append")
-        draft.move_to(landing / f"{len(deliveries):06d}")
-
-
-def _contents(folder: Location) -> list[Location]:
-    return [folder / name for name in folder.names() if not name.startswith(("_", "."))]
+    if source.is_folder():
+        path, n_files = source.path, len(ledger.lines(layout).inputFiles())
+    else:
+        landed = StoredTable(landing)
+        intake = Intake(ledger, layout, landed.companion("intake"))
+        with scratch_scope(ledger.spark):
+            for number, lines in intake.deliveries(landed.progress, by_arrival):
+                landed.append(lines, progress=number)
+        path, n_files = landed.pattern, len(landed.read().inputFiles())
+    per_batch = min(max(n_files // DELIVERIES, 1), MOST_FILES_PER_BATCH)
+    return read_line_stream(ledger.spark, path, per_batch)

@@ -1,8 +1,8 @@
 """What all stream jobs share: the checkpoint, the commit of a batch and catching up.
 
-Lines can be months late and none may be lost, so no job drops rows behind a watermark. Running
-totals are kept in Spark's state store. State that grows with every line is kept in tables divided
-by time, of which a batch reads only the parts that its own lines fall in.
+Lines can be months late and none may be lost, so no job drops rows behind a watermark. Totals by
+time are kept in Spark's state store. State that grows with every line is kept in tables divided by
+day, of which a batch reads only the parts that its own lines fall in.
 """
 
 from abc import ABC, abstractmethod

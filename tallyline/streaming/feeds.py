@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import month_label, month_of, utc_month
+from tallyline.functions.dates import utc_day
 from tallyline.operators.joins import fits_broadcast, lookup, matching_pairs
 from tallyline.operators.upserts import append_unseen, partitions_of
 from tallyline.sources.layouts import BLOCKS, TRANSACTIONS
@@ -18,7 +18,7 @@ from tallyline.streaming.base import StreamJob
 class IngestOnceStream(StreamJob):
     """Typed transactions, with redeliveries stored only once however late they come.
 
-    A repeat has the time of its original, so it is looked for in that month of the table alone.
+    A repeat has the time of its original, so it is looked for in that day of the table alone.
     """
 
     name = "live_transactions"
@@ -28,7 +28,7 @@ class IngestOnceStream(StreamJob):
 
     def __init__(self, output: Location):
         super().__init__(output)
-        self.table = StoredTable(self.home / "transactions", partition_by="month")
+        self.table = StoredTable(self.home / "transactions", partition_by="day")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return lines
@@ -37,7 +37,7 @@ class IngestOnceStream(StreamJob):
         rejected = rejects(batch, TRANSACTIONS, self._NEEDED, filled=["hash"])
         _append_batch(self.table.quarantine(), rejected, batch_id)
         typed = parse(batch, TRANSACTIONS, self._NEEDED).where("hash != ''")
-        rows = typed.select(*self._COLUMNS, month_label(utc_month()))
+        rows = typed.select(*self._COLUMNS, utc_day())
         append_unseen(self.table, rows, rows.columns)
 
     def read(self) -> DataFrame:
@@ -77,8 +77,8 @@ class ScamAlertsStream(StreamJob):
 class TransactionsWithMinersStream(StreamJob):
     """Each transaction line with each line of its block that was received within a day of it.
 
-    Both sides are kept by month of arrival. A batch is matched against itself and the stored
-    months within a day of it, so no pair is lost when one stream lags or files come out of order.
+    Both sides are kept by day of arrival. A batch is matched against itself and the stored
+    days next to its own, so no pair is lost when one stream lags or files come out of order.
     """
 
     name = "live_transactions_with_miners"
@@ -87,7 +87,7 @@ class TransactionsWithMinersStream(StreamJob):
     def __init__(self, output: Location):
         super().__init__(output)
         self.table = StoredTable(self.home / "pairs")
-        self.seen = StoredTable(self.home / "seen", partition_by="month", rebalance=False)
+        self.seen = StoredTable(self.home / "seen", partition_by="day")
 
     def transform(self, transactions: DataFrame, blocks: DataFrame) -> DataFrame:
         payments = (
@@ -102,18 +102,15 @@ class TransactionsWithMinersStream(StreamJob):
             F.col("number").alias("block_number"),
             "miner",
         )
-        return (
-            payments.unionByName(mined, allowMissingColumns=True)
-            .withColumn("day", F.col("received_at").cast("date"))
-            .withColumn("month", month_label(month_of("day")))
-        )
+        both = payments.unionByName(mined, allowMissingColumns=True)
+        return both.withColumn("day", F.col("received_at").cast("date"))
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         if self.seen.progress == batch_id:
             return
         batch = materialize(batch)
         if self.seen.exists:
-            earlier = self.seen.read(self._months_within_a_day(batch))
+            earlier = self.seen.read(partitions_of(self.seen, _on_adjacent_days(batch)))
             of_new_transactions = self._pairs(batch, earlier.unionByName(batch))
             pairs = of_new_transactions.union(self._pairs(earlier, batch))
         else:
@@ -125,10 +122,6 @@ class TransactionsWithMinersStream(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _months_within_a_day(self, batch: DataFrame) -> set[str]:
-        days = _on_adjacent_days(batch.select("day").distinct())
-        return partitions_of(self.seen, days.select(month_label(month_of("day"))))
-
     @staticmethod
     def _pairs(with_transactions: DataFrame, with_blocks: DataFrame) -> DataFrame:
         """The day is part of the key, so lines of one block that came days apart never meet."""

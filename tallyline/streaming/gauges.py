@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import count_and_total, exact_mean, sums
+from tallyline.functions.amounts import count_and_total, exact_mean, per_listing, sums
 from tallyline.functions.dates import month_label, utc_day, utc_month
+from tallyline.operators.joins import narrow_to
 from tallyline.operators.ranking import top
-from tallyline.operators.upserts import upsert
+from tallyline.operators.upserts import TIER, accumulate, upsert
 from tallyline.operators.versions import latest
 from tallyline.plans.populations import listing_counts
-from tallyline.plans.reports import per_listing
 from tallyline.sources.layouts import TRANSACTIONS
 from tallyline.sources.ledger import Ledger
 from tallyline.sources.parsing import parse
@@ -86,42 +86,61 @@ class GasPriceWindowsStream(StreamJob):
 class TopContractsStream(StreamJob):
     """The ten contracts that have received the most value, each payment taken once per listing.
 
-    The state holds a total for every recipient, of which a batch writes only those it changes.
+    A table holds the total of every recipient, and a batch appends only its own sums. The next
+    board is drawn from the last one and the contracts that the batch paid. All contracts are ranked
+    only at a start, or if a negative payment may have pushed one off the board.
+
     ``contracts`` are typed contract lines. They are read when the job is made, so a restart picks
     up new listings, together with all that those addresses received before.
     """
 
     name = "live_top_contracts"
-    output_mode = "complete"
 
     def __init__(self, output: Location, contracts: DataFrame, k: int = 10):
         super().__init__(output)
+        self.totals = StoredTable(self.home / "totals", TIER, rebalance=False)
         self.board = StoredTable(self.home / "board")
         self._listings = materialize(listing_counts(contracts))
         self._k = k
+        self._board_is_current = False
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return (
-            parse(lines, TRANSACTIONS, ["value", "block_timestamp"])
-            .groupBy(F.col("to_address").alias("address"))
-            .agg(F.sum("value").alias("total"), F.max("block_timestamp").alias("last_paid"))
+        return parse(lines, TRANSACTIONS, ["value", "block_timestamp"]).selectExpr(
+            "to_address AS address", "value AS total", "block_timestamp AS last_paid"
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves a partition's state only once all its rows are read. A join can stop reading
-        # early, so totals meet their listings in an aggregation instead.
-        contracts = (
-            batch.unionByName(self._listings, allowMissingColumns=True)
-            .groupBy("address")
-            .agg(*sums("total", "listings"), F.max("last_paid").alias("last_paid"))
-            .dropna()
-            .select("address", per_listing("total"), "last_paid")
-        )
-        self.board.replace(top(contracts, self._k, "total", "address"))
+        paid = materialize(self._one_per_address(batch))
+        if self.totals.progress != batch_id:
+            accumulate(self.totals, paid, self._one_per_address, progress=batch_id)
+        contenders = self._listings
+        if self._board_is_current:
+            leaders = self.board.read().select("address")
+            if paid.where("total < 0").join(leaders, "address").isEmpty():
+                changed = leaders.union(paid.select("address"))
+                contenders = materialize(narrow_to(self._listings, changed, "address"))
+        self._publish(contenders)
 
     def read(self) -> DataFrame:
         return self.board.read()
 
+    def catch_up(self, ledger: Ledger) -> DataFrame:
+        super().catch_up(ledger)
+        if not self._board_is_current:
+            self._publish(self._listings)
+        return self.read()
+
+    def _publish(self, contenders: DataFrame) -> None:
+        totals = self._one_per_address(narrow_to(self.totals.read(), contenders, "address"))
+        listed = totals.join(contenders, "address")
+        contracts = listed.select("address", per_listing("total"), "last_paid")
+        self.board.replace(top(contracts, self._k, "total", "address"))
+        self._board_is_current = True
+
+    @staticmethod
+    def _one_per_address(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("address").agg(*sums("total"), F.max("last_paid").alias("last_paid"))
+
 
 def stream_monthly_transactions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None

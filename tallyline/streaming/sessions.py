@@ -2,14 +2,18 @@
 
 Spark's ``session_window`` needs a watermark, which would drop late lines, and it gives all of a
 sender's lines to one task. Here a batch is summed per sender and half hour first, and then merged
-with the stored sessions that it can reach.
+with the stored sessions that its senders have on the days within its reach.
 """
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.dates import month_label, utc_month
+from tallyline.functions.dates import utc_day
 from tallyline.operators.intervals import merge_intervals
+from tallyline.operators.joins import lookup
+from tallyline.operators.upserts import partitions_of
 from tallyline.sources.layouts import TRANSACTIONS
 from tallyline.sources.ledger import Ledger
 from tallyline.sources.parsing import parse
@@ -22,13 +26,13 @@ SESSION_GAP_SECONDS = 1_800
 
 
 class SenderSessionsStream(StreamJob):
-    """One row per session, divided by the month in which it last saw a line."""
+    """One row per session, divided by the ``days`` on which it began and last saw a line."""
 
     name = "live_sender_sessions"
 
     def __init__(self, output: Location):
         super().__init__(output)
-        self.table = StoredTable(self.home / "sessions", partition_by="month")
+        self.table = StoredTable(self.home / "sessions", partition_by="days")
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return (
@@ -46,25 +50,32 @@ class SenderSessionsStream(StreamJob):
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.progress == batch_id:
             return
-        spans, months = batch, set()
+        sessions, touched = _merged(batch), set()
         if self.table.exists:
-            spans = materialize(batch)
-            months = self._months_in_reach(spans)
-            spans = spans.unionByName(self.table.read(months).drop("month"))
-        sessions = merge_intervals(
-            spans, ["sender"], "first_time", "last_time", SESSION_GAP_SECONDS, ["n", "total"]
-        )
-        month = month_label(utc_month("last_time"))
-        self.table.replace(sessions.withColumn("month", month), months, progress=batch_id)
+            spans = materialize(sessions)
+            senders = materialize(spans.select("sender").distinct())
+            nearby = self.table.read(self._within_reach(spans))
+            met = materialize(lookup(nearby, senders, "sender"))
+            touched = partitions_of(self.table, met)
+            staying = lookup(self.table.read(touched), senders, "sender", "left_anti")
+            sessions = _merged(spans.unionByName(met)).unionByName(staying)
+        self.table.replace(sessions, touched, progress=batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("month")
+        return self.table.read().drop("days")
+
+    def _within_reach(self, spans: DataFrame) -> set[str]:
+        """The partitions that include a day within one gap of some span."""
+        first = utc_day(F.col("first_time") - SESSION_GAP_SECONDS)
+        last = utc_day(F.col("last_time") + SESSION_GAP_SECONDS)
+        reached = spans.select(F.explode(F.sequence(first, last).cast("array<string>"))).distinct()
+        days = sorted(day for (day,) in reached.collect())
 
-    def _months_in_reach(self, spans: DataFrame) -> set[str]:
-        """A session that ended over one gap before the batch's first line can't change."""
-        reach = F.min("first_time") - SESSION_GAP_SECONDS
-        [(first,)] = spans.agg(month_label(utc_month(reach))).collect()
-        return {month for month in self.table.partitions if first is not None and month >= first}
+        def is_reached(began: str, ended: str) -> bool:
+            place = bisect_left(days, began)
+            return place < len(days) and days[place] <= ended
+
+        return {name for name in self.table.partitions if is_reached(*name.split("_"))}
 
 
 def stream_sender_sessions(
@@ -77,3 +88,11 @@ def stream_sender_sessions(
     """
     job = SenderSessionsStream(output_folder(spark, output_dir, "stream"))
     return job.catch_up(Ledger(spark, input_dir))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    sessions = merge_intervals(
+        spans, ["sender"], "first_time", "last_time", SESSION_GAP_SECONDS, ["n", "total"]
+    )
+    days = F.concat_ws("_", utc_day("first_time"), utc_day("last_time"))
+    return sessions.withColumn("days", days)

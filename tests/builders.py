@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallyline.sources.layouts import BLOCKS, CONTRACTS, EXPORTS, SCAMS, TRANSACTIONS, Layout
+from tallyline.sources.layouts import BLOCKS, CONTRACTS, RECEIPTS, SCAMS, TRANSACTIONS, Layout
 
 AUGUST_2017 = 1_501_545_600
 DAY = 86_400
@@ -22,6 +22,13 @@ _LINE_TABLE = pa.schema(
         ("line", pa.string()),
     ]
 )
+_OWNER_TABLE = pa.schema({"entry_no": pa.int64(), "address": pa.string(), "owner": pa.string()})
+_METHODS = {
+    "0xa9059cbb": "transfer(address,uint256)",
+    "0x0000FEED": "transfer(address,uint256)",
+    None: "transfer(address,uint256)",
+    "0x095ea7b3": "approve(address,uint256)",
+}
 
 
 @dataclass(frozen=True)
@@ -63,6 +70,10 @@ def scam(address: str, **fields: object) -> str:
     return _line(SCAMS, {"address": address, "category": "Phishing", "status": "Active"} | fields)
 
 
+def receipt(transaction_hash: str, **fields: object) -> str:
+    return _line(RECEIPTS, {"hash": transaction_hash, "block_hash": "0xb"} | fields)
+
+
 def token_call(recipient: int, amount: int, method: str = "0xa9059cbb") -> str:
     """The input of a call with an address and a number as its arguments."""
     return f"{method}{recipient:064x}{amount:064x}"
@@ -80,13 +91,22 @@ def line_rows(lines: Lines, first_line_no: int = 1) -> pa.Table:
     return pa.table(columns, schema=_LINE_TABLE)
 
 
-def write_ledger(folder: Path, watched: Sequence[str | None] = (), **exports: Lines) -> str:
-    """Write all five tables into ``folder``; the exports that aren't given are empty."""
+def write_ledger(
+    folder: Path,
+    watched: Sequence[str | None] = (),
+    owners: Sequence[tuple[str | None, str | None]] = (),
+    **exports: Lines,
+) -> str:
+    """Write all tables into ``folder``; the exports that aren't given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for layout in EXPORTS:
+    for layout in (TRANSACTIONS, BLOCKS, CONTRACTS, SCAMS, RECEIPTS):
         pq.write_table(line_rows(exports.get(layout.name, [])), folder / f"{layout.table}.parquet")
     addresses = pa.table({"address": pa.array(watched, pa.string())})
     pq.write_table(addresses, folder / "watched_addresses.parquet")
+    entries = [dict(zip(_OWNER_TABLE.names, (n, *entry))) for n, entry in enumerate(owners)]
+    pq.write_table(pa.Table.from_pylist(entries, _OWNER_TABLE), folder / "address_owners.parquet")
+    methods = pa.table({"method": list(_METHODS), "signature": list(_METHODS.values())})
+    pq.write_table(methods, folder / "method_signatures.parquet")
     return str(folder)
 
 
@@ -101,6 +121,8 @@ def write_odd_ledger(folder: Path, seed: int = 0) -> str:
         blocks=odd.delivered(BLOCKS, [odd.block() for _ in range(300)]),
         contracts=odd.delivered(CONTRACTS, [odd.contract() for _ in range(60)]),
         scams=odd.delivered(SCAMS, [odd.scam() for _ in range(120)]),
+        receipts=odd.delivered(RECEIPTS, [odd.receipt(transactions) for _ in range(2_000)]),
+        owners=[odd.owner() for _ in range(80)],
     )
 
 
@@ -134,7 +156,7 @@ class _OddLedger:
         pick = self.rng.choice
         two_arguments = token_call(
             recipient=pick([0, 1, 2, 2**160 - 1, 2**160]),
-            amount=pick([0, 5, 2**96 - 1, 2**96, 2**256 - 1, self.rng.getrandbits(70)]),
+            amount=pick([0, 5, 10**36 + 1, 10**38, 2**256 - 1, self.rng.getrandbits(70)]),
             method=pick(["0xa9059cbb"] * 3 + ["0x095ea7b3"]),
         )
         others = ["0x", "", "0xa9059cbb00", "0xA9059CBB", "0xa9059cb", "0x12345678é"]
@@ -143,12 +165,27 @@ class _OddLedger:
     def deposits(self) -> list[str]:
         pick = self.rng.choice
         moves = [(self.address(), f"0xdeposit{pick(range(30))}") for _ in range(40)]
-        moves += [(f"0xdeposit{n % 30}", pick(["0xhot", "0x007", "0x007"])) for n in range(40)]
+        moves += [(f"0xdeposit{n % 30}", pick(["0xhot", "0x007", "0xbank"])) for n in range(40)]
         return [
-            transaction(from_address=sender, to_address=recipient, block_timestamp=self.time())
-            for sender, recipient in moves
+            transaction(hash=n, from_address=payer, to_address=payee, block_timestamp=self.time())
+            for n, (payer, payee) in enumerate(moves)
         ]
 
+    def receipt(self, transactions: list[str]) -> str:
+        pick = self.rng.choice
+        transaction_hash, _, block_hash, *_ = pick(transactions).split(",")
+        return receipt(
+            transaction_hash,
+            block_hash=pick([block_hash] * 9 + ["0xelsewhere"]),
+            gas_used=self.number(pick([0, 21_000, -2, 10**9])),
+            status=self.number(pick([1, 1, 1, 0, 0, 2])),
+            contract_address=pick(["", "", "0xnew", " "]),
+        )
+
+    def owner(self) -> tuple[str | None, str | None]:
+        pick = self.rng.choice
+        return pick([None, *[self.address()] * 9]), pick([None, "", "Börse", "pool", "Pool"])
+
     def creations(self) -> list[str]:
         return [
             transaction(from_address=self.address(), to_address="", input=code, block_number=number)

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyline.crosscheck import over_typed_lines
-from tallyline.sources.layouts import EXPORTS
-from tallyline.sources.ledger import WATCH_LIST
+from tallyline.sources.layouts import EXPORTS, RECEIPTS
+from tallyline.sources.ledger import METHODS, OWNERS, WATCH_LIST
+
+_TABLES = [*(layout.table for layout in (*EXPORTS, RECEIPTS)), WATCH_LIST, OWNERS, METHODS]
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the tables of ``folder`` as views."""
     with duckdb.connect() as connection:
-        for table in [*(layout.table for layout in EXPORTS), WATCH_LIST]:
+        for table in _TABLES:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)

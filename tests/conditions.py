@@ -1,14 +1,15 @@
 """Conditions of a cluster, brought about on small data: sizes beyond the limits, and stops."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyline import tuning
 from tallyline.storage.locations import Location
+from tallyline.storage.tables import StoredTable
 
 
 class Stopped(Exception):
@@ -41,6 +42,20 @@ def as_if_large(spark: SparkSession, rows_per_task: int = 20):
     return settings(spark, options)
 
 
+@contextmanager
+def partitions_read(table_name: str) -> Iterator[set[str]]:
+    """The partitions that are read, within a block, from the stored table of that name."""
+    read, seen = StoredTable.read, set()
+
+    def read_and_note(table: StoredTable, partitions: Collection[str] | None = None) -> DataFrame:
+        if table.location.name == table_name:
+            seen.update(n for n in table.partitions if partitions is None or n in partitions)
+        return read(table, partitions)
+
+    with patch.object(StoredTable, "read", read_and_note):
+        yield seen
+
+
 def stop_at_commit(path_part: str, occurrence: int = 1, *, afterwards: bool = False):
     """Stop the job just before or after a file with ``path_part`` in its path is put in place."""
     move_to, seen = Location.move_to, count(1)

@@ -1,12 +1,15 @@
 """Streams that are stopped, resumed and fed out of order end with the result of one batch query."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyline import Ledger
+from tallyline.catalog import AREAS
 from tallyline.crosscheck import crosscheck_sql
 from tallyline.storage.locations import Location
 from tallyline.storage.tables import StoredTable
@@ -14,6 +17,10 @@ from tallyline.streaming import feeds, gauges, sessions
 from tallyline.streaming.backlog import read_line_stream
 from tests.builders import (
     AUGUST_2017,
+    DAY,
+    Line,
+    at,
+    block,
     contract,
     line_rows,
     transaction,
@@ -21,7 +28,7 @@ from tests.builders import (
     write_odd_ledger,
 )
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.conditions import stop_at_commit
+from tests.conditions import partitions_read, stop_at_commit
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +72,62 @@ def test_a_stream_resumes_without_loss_or_double_counting(
     assert len(list(tmp_path.glob("*/checkpoint/commits/[0-9]"))) == 3
 
 
+def test_every_stream_takes_the_rest_of_a_file_in_a_later_run(spark, tmp_path):
+    streams, folder, output = AREAS["Streams"], tmp_path / "input", str(tmp_path / "output")
+
+    def run_all():
+        with ThreadPoolExecutor(len(streams)) as pool:
+            return list(pool.map(lambda stream: stream(spark, str(folder), output), streams))
+
+    write_odd_ledger(folder, seed=3)
+    for path in (folder / "transaction_lines.parquet", folder / "block_lines.parquet"):
+        pq.write_table(pq.read_table(path).filter(pc.field("received_at") <= at(AUGUST_2017)), path)
+    run_all()
+    write_odd_ledger(folder, seed=3)
+    for stream, result in zip(streams, run_all()):
+        assert_same_rows(result, run_sql(str(folder), crosscheck_sql(stream)))
+
+
+@pytest.mark.parametrize(
+    ("job_type", "state", "most_partitions"),
+    [
+        (feeds.IngestOnceStream, "table", 1),
+        (feeds.TransactionsWithMinersStream, "seen", 3),
+        (sessions.SenderSessionsStream, "table", 1),
+    ],
+)
+def test_ten_late_lines_touch_only_their_days(spark, tmp_path, job_type, state, most_partitions):
+    def commit(times, batch_id):
+        payments = [Line(transaction(hash=time, block_timestamp=time), time) for time in times]
+        exports = [payments, [Line(block(), time) for time in times]][: len(job.sources)]
+        job.commit(job.transform(*map(spark.createDataFrame, map(line_rows, exports))), batch_id)
+
+    job = job_type(Location(spark, str(tmp_path)))
+    table, noon = getattr(job, state), AUGUST_2017 + DAY // 2
+    commit([noon + day * DAY for day in range(120)], 0)
+    before = set(table.read().inputFiles())
+    with partitions_read(table.location.name) as read:
+        commit([noon + 9 * DAY + second for second in range(10)], 1)
+    assert 0 < len(read) <= most_partitions
+    assert len(before) >= 120 and len(before - set(table.read().inputFiles())) <= most_partitions
+
+
+def test_a_running_board_ranks_all_contracts_only_when_a_leader_falls(spark, tmp_path):
+    def board_after(batch_id, **payments):
+        lines = [transaction(to_address=name, value=value) for name, value in payments.items()]
+        job.commit(job.transform(spark.createDataFrame(line_rows(lines))), batch_id)
+        return tuples(job.read().select("address", "total"))
+
+    listings = spark.createDataFrame([(address,) for address in "abcd"], ["address"])
+    job = gauges.TopContractsStream(Location(spark, str(tmp_path)), listings, k=1)
+    assert board_after(0, a=9, b=5, c=1, d=1, e=50) == [("a", 9)]
+    history = set(job.totals.read().inputFiles())
+    assert board_after(1, c=1) == [("a", 9)]
+    assert board_after(2, b=5) == [("b", 10)]
+    assert board_after(3, b=-7) == [("a", 9)]
+    assert history < set(job.totals.read().inputFiles())
+
+
 def test_a_live_stream_joins_two_sessions_by_a_late_line(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -117,3 +180,4 @@ def test_a_contract_can_fall_off_the_board_and_a_late_listing_can_enter(spark, t
     assert board_after(1, [("a", 9), ("b", 5), ("c", 20)], listed="ab") == [("a", 9)]
     assert board_after(2, [("a", -8)], listed="") == [("b", 5)]
     assert board_after(3, [("b", 1)], listed="cc") == [("c", 40)]
+    assert board_after(4, [], listed="c") == [("c", 60)]
