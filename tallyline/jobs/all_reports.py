@@ -25,13 +25,12 @@ from tallyline.jobs import (
     watched_contract_gas,
 )
 from tallyline.jobs.report import ReportJob
+from tallyline.plans.traffic import SharedTraffic, Traffic
 from tallyline.settings import Settings
 from tallyline.sinks.pair_lists import read_pairs
 from tallyline.sinks.runs import RunFolder
-from tallyline.sources.layouts import TRANSACTIONS
-from tallyline.sources.ledger import Ledger
 from tallyline.storage.locations import Location
-from tallyline.storage.scratch import materialize, output_folder
+from tallyline.storage.scratch import output_folder
 
 log = logging.getLogger("tallyline.jobs.all_reports")
 
@@ -64,10 +63,8 @@ def all_reports_run(
     log.info("run folder: %s", run.location.path)
 
     pending = [job for job in JOBS if job.unpublished(run)]
-    ledger = Ledger(spark, input_dir)
-    if sum(job in TRANSACTION_JOBS for job in pending) > 1:
-        ledger = _parsed_once(ledger)
-    _publish_together(pending, ledger, run)
+    is_shared = sum(job in TRANSACTION_JOBS for job in pending) > 1
+    _publish_together(pending, (SharedTraffic if is_shared else Traffic)(spark, input_dir), run)
 
     pairs = published_pairs(run)
     # Counting parses every file, and stops the run if one is missing or damaged.
@@ -102,13 +99,7 @@ def main() -> None:
         all_reports_run(spark, settings.input_dir, settings.output_dir, resume=resume)
 
 
-def _parsed_once(ledger: Ledger) -> Ledger:
-    """The same ledger, with the five transaction fields that the reports use typed and stored."""
-    dated = ledger.transactions("block_timestamp").select("to_address", *TRANSACTIONS.checked)
-    return Ledger(ledger.spark, ledger.folder.path, materialize(dated))
-
-
-def _publish_together(jobs: Sequence[ReportJob], ledger: Ledger, run: RunFolder) -> None:
+def _publish_together(jobs: Sequence[ReportJob], ledger: Traffic, run: RunFolder) -> None:
     """Run the jobs side by side, so that the small last stages of one don't idle the cluster."""
     in_session = inheritable_thread_target(ledger.spark)
     with ThreadPoolExecutor(len(JOBS)) as pool:

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.plans.traffic import Traffic
 from tallyline.settings import Settings
 from tallyline.sinks.pair_lists import pair_list
 from tallyline.sinks.runs import RunFolder
-from tallyline.sources.ledger import Ledger
 from tallyline.storage.scratch import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -42,14 +42,14 @@ class ReportJob:
     """A report and the files that it is published in."""
 
     name: str
-    compute: Callable[[Ledger], DataFrame]
+    compute: Callable[[Traffic], DataFrame]
     files: tuple[PairFile, ...]
 
     def unpublished(self, run: RunFolder) -> list[PairFile]:
         """The files that ``run`` still lacks."""
         return [file for file in self.files if not run.file(file.name).exists()]
 
-    def publish(self, ledger: Ledger, run: RunFolder) -> DataFrame:
+    def publish(self, ledger: Traffic, run: RunFolder) -> DataFrame:
         """Compute the report, write the files that ``run`` lacks and return the result."""
         result = materialize(self.compute(ledger))
         if files := self.unpublished(run):
@@ -60,7 +60,7 @@ class ReportJob:
     def run(self, spark: SparkSession, input_dir: str, output_dir: str | None) -> DataFrame:
         """Publish into a new run folder under ``output_dir`` and return the result."""
         run = RunFolder.start(output_folder(spark, output_dir, self.name), self.name, input_dir)
-        result = self.publish(Ledger(spark, input_dir), run)
+        result = self.publish(Traffic(spark, input_dir), run)
         run.mark_complete()
         return result
 

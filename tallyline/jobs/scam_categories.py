@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs.report import PairFile, ReportJob
 from tallyline.plans import reports
-from tallyline.sources.ledger import Ledger
+from tallyline.plans.traffic import Traffic
 
 
-def _top_categories(ledger: Ledger) -> DataFrame:
-    return reports.top_scams(reports.scam_takings(ledger), "category")
+def _top_categories(ledger: Traffic) -> DataFrame:
+    return reports.top_scams(ledger.scam_takings(), "category")
 
 
 JOB = ReportJob(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs.report import CALENDAR_ORDER, PairFile, ReportJob
 from tallyline.plans import reports
-from tallyline.sources.ledger import Ledger
+from tallyline.plans.traffic import Traffic
 
 
-def _watched_gas(ledger: Ledger) -> DataFrame:
+def _watched_gas(ledger: Traffic) -> DataFrame:
     return reports.monthly_contract_gas(ledger, among=ledger.watched_addresses())
 
 

@@ -12,7 +12,7 @@ from tallyline.operators.running import (
     with_running,
 )
 from tallyline.operators.versions import latest
-from tallyline.plans.reports import scam_takings
+from tallyline.plans.traffic import Traffic
 from tallyline.sources.ledger import Ledger
 from tallyline.storage.scratch import output_folder
 from tallyline.storage.tables import StoredTable
@@ -26,7 +26,7 @@ def scam_value_cube(
     Payments count as in those reports: once for each scam line that names their recipient.
     """
     table = StoredTable(output_folder(spark, output_dir, "scam_value_cube") / "scam_value_cube")
-    table.replace(scam_takings(Ledger(spark, input_dir)).withColumn("month", month_label()))
+    table.replace(Traffic(spark, input_dir).scam_takings().withColumn("month", month_label()))
     return table.read()
 
 

@@ -8,6 +8,7 @@ from tallyline.functions.amounts import (
     count_and_total,
     exact_mean,
     offered_fee,
+    per_listing,
     ratio,
     sums,
 )
@@ -17,8 +18,7 @@ from tallyline.functions.text import NO_METHOD, called_method
 from tallyline.operators.joins import lookup
 from tallyline.operators.ranking import rank, top
 from tallyline.operators.versions import earliest
-from tallyline.plans.populations import contract_addresses, incoming, listing_counts, receipts
-from tallyline.plans.reports import per_listing
+from tallyline.plans.populations import contract_addresses, incoming, inflows, listing_counts
 from tallyline.sources.ledger import Ledger
 from tallyline.storage.scratch import materialize
 
@@ -227,4 +227,4 @@ def _coded_contracts(ledger: Ledger, *details: str) -> DataFrame:
         .withColumns({"code": F.sha2("bytecode", 256), "chars": F.length("bytecode")})
     )
     contracts = earliest(listings, ["address"], ["code", *details])
-    return contracts.join(receipts(ledger), "address", "left")
+    return contracts.join(inflows(ledger), "address", "left")

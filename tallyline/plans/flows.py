@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.amounts import negated, offered_fee, ratio, sum_if, sums
-from tallyline.functions.dates import DAY_SECONDS
+from tallyline.functions.dates import DAY_SECONDS, month_label, utc_month
 from tallyline.operators.as_of import as_of
+from tallyline.operators.balances import balance_entries
 from tallyline.operators.joins import lookup
 from tallyline.operators.ranking import rank
-from tallyline.operators.running import sum_of_group, sum_so_far, with_running
+from tallyline.operators.running import min_before, sum_of_group, sum_so_far, with_running
 from tallyline.operators.versions import latest
-from tallyline.plans.populations import receipts, transfers
+from tallyline.plans.populations import contract_addresses, inflows, scam_addresses, transfers
 from tallyline.sources.ledger import Ledger
 from tallyline.storage.scratch import materialize
 
@@ -21,7 +22,7 @@ def recipient_value_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     ``running_share`` shows how few addresses take most of the value. Every line with a recipient
     and a valid value and time counts; ties go to the smaller address.
     """
-    totals = receipts(Ledger(spark, input_dir)).where("address != ''").drop("n")
+    totals = inflows(Ledger(spark, input_dir)).where("address != ''").drop("n")
     ranked = rank(
         totals, "total", "address", running_total=sum_so_far("total"), overall=sum_of_group("total")
     )
@@ -124,15 +125,73 @@ def round_trip_transfers(
     )
 
 
+def monthly_holding_times(
+    spark: SparkSession, input_dir: str, *, dormant_days: int = 365
+) -> DataFrame:
+    """Per month, how long the value moved had rested with its senders: churn or old holdings.
+
+    Each transfer counts once and spends its sender's oldest unspent receipts first. ``covered`` is
+    the part of ``total`` that such receipts account for; the rest came from outside the transfers.
+    ``dormant`` is the part of that which had rested a year or more, and ``mean_days`` its mean rest
+    by value. Fees are ignored.
+    """
+    order = ["block_timestamp", "transaction_index", "hash"]
+    lines = transfers(Ledger(spark, input_dir)).where("hash != ''").dropna(subset=order)
+    edges = latest(lines, ["hash"], ["sender", "recipient", "value", *order[:2]])
+    entries = balance_entries(edges.toDF("hash", "source", "target", "value", *order[:2]), order)
+
+    # Along all that an address has received, each receipt and each spend is a stretch. Going down
+    # by their ends, a stretch overlaps the last one of the other kind that was passed, if any.
+    spends, time = F.col("target").isNotNull(), F.col("block_timestamp")
+    value = F.greatest("change", negated("change"))
+    start = F.col("received") - F.when(spends, F.col("held")).otherwise(value)
+    end = start + F.when(spends, F.least(value, "held")).otherwise(value)
+    stretches = entries.select(
+        "vertex",
+        "hash",
+        spends.alias("spends"),
+        value.alias("value"),
+        F.struct(start.alias("start"), time.alias("time")).alias("own"),
+        end.alias("end"),
+    )
+    spends, own = F.col("spends"), F.when(F.col("own.start") < F.col("end"), F.col("own"))
+    passed = {"spend": F.when(spends, own), "lot": F.when(~spends, own)}
+    running = {name: min_before(stretch) for name, stretch in passed.items()}
+    paired = with_running(stretches, ["vertex"], ["end", "hash"], descending=True, **running)
+
+    spend, lot = F.expr("if(spends, own, spend)"), F.expr("if(spends, lot, own)")
+    overlap = F.col("end") - F.greatest(spend["start"], lot["start"])
+    rest = spend["time"] - lot["time"]
+    part = F.when(lot.isNotNull() & (overlap > 0), overlap).otherwise(0)
+    mean_rest = ratio(F.sum(part.cast("double") * rest), F.sum(part))
+    return (
+        paired.where(spend.isNotNull())
+        .groupBy(utc_month(spend["time"]))
+        .agg(
+            sum_if(spends, "value").alias("total"),
+            F.sum(part).alias("covered"),
+            sum_if(rest >= dormant_days * DAY_SECONDS, part).alias("dormant"),
+            (mean_rest / DAY_SECONDS).alias("mean_days"),
+        )
+        .withColumn("month", month_label())
+    )
+
+
 def exchange_deposit_addresses(
-    spark: SparkSession, input_dir: str, *, fewest_deposit_addresses: int = 3
+    spark: SparkSession, input_dir: str, *, least_share: float = 0.9
 ) -> DataFrame:
     """Addresses that only pass what they get on to one collector, as an exchange's deposits do.
 
     They show which exchange can name the owner of a payment. Such an address is paid, but never by
-    its ``collector``, sends to nobody else, and last sends no earlier than it is first paid. A
-    collector needs at least three of them; ``n_siblings`` is how many it has.
+    its ``collector``, sends to nobody else, and last sends no earlier than it is first paid. What
+    it ``forwarded`` is at least ``least_share`` of what it ``received``, and the other way round.
+    Contracts and scam addresses have users and victims instead, and are no collectors. Each
+    transaction counts once. A collector with many, ``n_siblings``, is probably an exchange.
     """
+    ledger = Ledger(spark, input_dir)
+    details = ["sender", "recipient", "value", "block_timestamp"]
+    moves = latest(transfers(ledger).where("hash != ''"), ["hash"], details)
+    amounts = ("received", "forwarded")
     sides = F.expr(
         "array(struct(sender AS address, recipient AS party, true AS sends),"
         " struct(recipient AS address, sender AS party, false AS sends))"
@@ -140,8 +199,7 @@ def exchange_deposit_addresses(
     sends, time = F.col("sends"), F.col("block_timestamp")
     paid, pays = F.col("received") > 0, F.col("forwarded") > 0
     forwarders = materialize(
-        transfers(Ledger(spark, input_dir))
-        .select(F.inline(sides), "value", time)
+        moves.select(F.inline(sides), "value", time)
         .groupBy("address", "party")
         .agg(
             sum_if(~sends, "value").alias("received"),
@@ -153,16 +211,18 @@ def exchange_deposit_addresses(
         .agg(
             F.max(F.when(pays & ~paid, F.col("party"))).alias("collector"),
             F.count_if(paid).alias("n_payers"),
-            *sums("received", "forwarded"),
+            *sums(*amounts),
             F.count_if(pays).alias("n_targets"),
             (F.max("last_sent") >= F.min("first_paid")).alias("passes_on"),
         )
         .where("passes_on AND n_targets = 1 AND collector IS NOT NULL")
+        .where(ratio(F.least(*amounts), F.greatest(*amounts)) >= least_share)
         .drop("passes_on", "n_targets")
     )
-    collectors = (
+    others = contract_addresses(ledger).union(scam_addresses(ledger)).toDF("collector")
+    collectors = materialize(
         forwarders.groupBy("collector")
         .agg(F.count("*").alias("n_siblings"))
-        .where(F.col("n_siblings") >= fewest_deposit_addresses)
+        .join(others, "collector", "left_anti")
     )
     return lookup(forwarders, collectors, "collector").select(*forwarders.columns, "n_siblings")

@@ -9,87 +9,88 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans import reports
-from tallyline.sources.ledger import Ledger
+from tallyline.plans.traffic import GAS, VALUE, SharedTraffic, Traffic
 from tallyline.storage.scratch import materialize
 
 
 def monthly_tx_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """The number of transactions in each month."""
-    return reports.monthly_transactions(Ledger(spark, input_dir)).select("month", "n")
+    return reports.monthly_transactions(Traffic(spark, input_dir)).select("month", "n")
 
 
 def monthly_mean_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """The mean value of a transaction in each month."""
-    return reports.monthly_transactions(Ledger(spark, input_dir)).select("month", "mean_value")
+    return reports.monthly_transactions(Traffic(spark, input_dir)).select("month", "mean_value")
 
 
 def top_contracts_by_value(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFrame:
     """The contracts that received the most value."""
-    return reports.top_contracts(Ledger(spark, input_dir), k)
+    return reports.top_contracts(Traffic(spark, input_dir), k)
 
 
 def top_miners_by_size(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFrame:
     """The miners with the largest total block size."""
-    return reports.top_miners(Ledger(spark, input_dir), k)
+    return reports.top_miners(Traffic(spark, input_dir), k)
 
 
 def monthly_mean_gas_price(spark: SparkSession, input_dir: str) -> DataFrame:
     """The mean gas price of each month."""
-    return reports.monthly_gas_price(Ledger(spark, input_dir))
+    return reports.monthly_gas_price(Traffic(spark, input_dir))
 
 
 def monthly_mean_contract_gas(spark: SparkSession, input_dir: str) -> DataFrame:
     """The monthly mean gas of transactions sent to contracts."""
-    return reports.monthly_contract_gas(Ledger(spark, input_dir))
+    return reports.monthly_contract_gas(Traffic(spark, input_dir))
 
 
 def monthly_mean_gas_for_contracts(
     spark: SparkSession, input_dir: str, *, addresses: Sequence[str] | None = None
 ) -> DataFrame:
     """The monthly mean gas sent to chosen contracts, by default the ten that received most."""
-    ledger = Ledger(spark, input_dir)
     if addresses is None:
+        ledger = SharedTraffic(spark, input_dir, [VALUE, GAS])
         chosen = materialize(reports.top_contracts(ledger).select("address"))
     else:
+        ledger = Traffic(spark, input_dir)
         chosen = spark.createDataFrame([(address,) for address in addresses], "address string")
     return reports.monthly_contract_gas(ledger, chosen)
 
 
 def top_scam_ids(spark: SparkSession, input_dir: str, *, k: int = 5) -> DataFrame:
     """The scam reports whose addresses took the most value."""
-    return reports.top_scams(reports.scam_takings(Ledger(spark, input_dir)), "id", k)
+    return reports.top_scams(Traffic(spark, input_dir).scam_takings(), "id", k)
 
 
 def top_scam_categories(spark: SparkSession, input_dir: str, *, k: int = 5) -> DataFrame:
     """The scam categories that took the most value."""
-    return reports.top_scams(reports.scam_takings(Ledger(spark, input_dir)), "category", k)
+    return reports.top_scams(Traffic(spark, input_dir).scam_takings(), "category", k)
 
 
 def monthly_scamming_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """The monthly takings of the category Scamming."""
-    return _monthly_scam_value(Ledger(spark, input_dir), "Scamming")
+    return _monthly_scam_value(Traffic(spark, input_dir), "Scamming")
 
 
 def monthly_phishing_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """The monthly takings of the category Phishing."""
-    return _monthly_scam_value(Ledger(spark, input_dir), "Phishing")
+    return _monthly_scam_value(Traffic(spark, input_dir), "Phishing")
 
 
 def monthly_fake_ico_value(spark: SparkSession, input_dir: str) -> DataFrame:
     """The monthly takings of the category Fake ICO."""
-    return _monthly_scam_value(Ledger(spark, input_dir), "Fake ICO")
+    return _monthly_scam_value(Traffic(spark, input_dir), "Fake ICO")
 
 
 def sha3_uncles_overhead(spark: SparkSession, input_dir: str) -> DataFrame:
     """The storage that the block field sha3_uncles takes up, headers left out."""
-    return reports.column_overhead(Ledger(spark, input_dir), ["sha3_uncles"], skip_headers=True)
+    return reports.column_overhead(Traffic(spark, input_dir), ["sha3_uncles"], skip_headers=True)
 
 
 def logs_bloom_overhead(spark: SparkSession, input_dir: str) -> DataFrame:
     """The storage that the block field logs_bloom takes up, headers left out."""
-    return reports.column_overhead(Ledger(spark, input_dir), ["logs_bloom"], skip_headers=True)
+    return reports.column_overhead(Traffic(spark, input_dir), ["logs_bloom"], skip_headers=True)
 
 
-def _monthly_scam_value(ledger: Ledger, category: str) -> DataFrame:
-    series = reports.scam_series(reports.scam_takings(ledger), [category])
+def _monthly_scam_value(ledger: Traffic, category: str) -> DataFrame:
+    series = reports.scam_series(ledger.scam_takings(), [category])
     return series.select("month", "total").orderBy("month")

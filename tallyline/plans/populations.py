@@ -23,7 +23,7 @@ def incoming(ledger: Ledger, *valid: str, among: DataFrame | None = None) -> Dat
     return lines if among is None else narrow_to(lines, among, "address")
 
 
-def receipts(ledger: Ledger, among: DataFrame | None = None) -> DataFrame:
+def inflows(ledger: Ledger, among: DataFrame | None = None) -> DataFrame:
     """Per recipient ``address``, the number ``n`` and value ``total`` of the lines sent to it."""
     return incoming(ledger, "value", among=among).groupBy("address").agg(*count_and_total())
 

@@ -11,7 +11,7 @@ from tallyline.operators.joins import lookup
 from tallyline.operators.ranking import first_per_group
 from tallyline.operators.running import max_before, with_running
 from tallyline.operators.versions import latest
-from tallyline.plans.populations import listing_counts, receipts
+from tallyline.plans.populations import inflows, listing_counts
 from tallyline.sources.layouts import BLOCKS, CONTRACTS, TRANSACTIONS, Layout
 from tallyline.sources.ledger import Ledger
 from tallyline.sources.parsing import is_usable, parse, with_fields
@@ -118,7 +118,7 @@ def quoted_contract_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
         .where(F.col("fewest") > CONTRACTS.width)
         .select("address", (F.col("most") - (CONTRACTS.width - 1)).alias("n_methods"))
     )
-    return lost.join(receipts(ledger), "address", "left").select(
+    return lost.join(inflows(ledger), "address", "left").select(
         "address", "n_methods", *or_zero("n", "total")
     )
 

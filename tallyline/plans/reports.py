@@ -7,14 +7,15 @@ by address and the totals multiplied, so no transaction and no bytecode is ever
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import count_and_total, exact_mean, sums
-from tallyline.functions.dates import month_label, utc_month
+from tallyline.functions.amounts import exact_mean, per_listing, sums
+from tallyline.functions.dates import month_label
 from tallyline.functions.text import BITS_PER_HEX_DIGIT, hex_width
 from tallyline.operators.ranking import top
-from tallyline.plans.populations import incoming, listing_counts, receipts
+from tallyline.plans.populations import listing_counts
+from tallyline.plans.traffic import GAS, GAS_PRICE, VALUE, Measure, Traffic
 from tallyline.sources.layouts import BULKY_FIELDS
 from tallyline.sources.ledger import Ledger
 from tallyline.storage.scratch import materialize
@@ -24,20 +25,20 @@ SCAM_CATEGORIES = ("Scamming", "Phishing", "Fake ICO")
 TOP_IDS = "top_ids"
 
 
-def monthly_transactions(ledger: Ledger) -> DataFrame:
+def monthly_transactions(ledger: Traffic) -> DataFrame:
     """Per ``month``, the number of transactions ``n`` and their ``mean_value``."""
-    return _monthly_mean(ledger, "value")
+    return _monthly_mean(ledger, VALUE)
 
 
-def monthly_gas_price(ledger: Ledger) -> DataFrame:
+def monthly_gas_price(ledger: Traffic) -> DataFrame:
     """Per ``month``, the ``mean_gas_price``."""
-    return _monthly_mean(ledger, "gas_price").drop("n")
+    return _monthly_mean(ledger, GAS_PRICE).drop("n")
 
 
-def top_contracts(ledger: Ledger, k: int = 10) -> DataFrame:
+def top_contracts(ledger: Traffic, k: int = 10) -> DataFrame:
     """The ``k`` contracts that received the most value: ``place``, ``address``, ``total``."""
     totals = (
-        receipts(ledger)
+        ledger.totals(VALUE, "address")
         .join(listing_counts(ledger.contracts()), "address")
         .select("address", per_listing("total"))
     )
@@ -58,36 +59,19 @@ def top_miners(ledger: Ledger, k: int = 10) -> DataFrame:
     return top(miner_sizes(ledger).drop("n_blocks"), k, "total", "miner")
 
 
-def monthly_contract_gas(ledger: Ledger, among: DataFrame | None = None) -> DataFrame:
+def monthly_contract_gas(ledger: Traffic, among: DataFrame | None = None) -> DataFrame:
     """Per ``month``, the ``mean_gas`` sent to all contracts or to the addresses in ``among``."""
     listings = listing_counts(ledger.contracts())
     if among is not None:
         listings = listings.join(among, "address", "left_semi")
     return (
-        incoming(ledger, "gas", among=among)
-        .groupBy("address", utc_month())
-        .agg(*count_and_total("gas"))
+        ledger.totals(GAS, "address", "month", among=among)
         .join(listings, "address")
         .groupBy(month_label(spelling="MM yy"))
         .agg(exact_mean(F.sum(per_listing("total")), F.sum(per_listing("n"))).alias("mean_gas"))
     )
 
 
-def scam_takings(ledger: Ledger) -> DataFrame:
-    """Per scam ``id``, ``category`` and month number, the count ``n`` and ``total`` received."""
-    scams = ledger.scams()
-    listings = scams.groupBy("address", "id", "category").agg(F.count("*").alias("listings"))
-    return (
-        incoming(ledger, "value", "gas", among=scams)
-        .groupBy("address", utc_month())
-        .agg(*count_and_total())
-        .join(listings, "address")
-        .select("id", "category", "month", per_listing("n"), per_listing("total"))
-        .groupBy("id", "category", "month")
-        .agg(*sums("n", "total"))
-    )
-
-
 def top_scams(takings: DataFrame, by: str, k: int = 5) -> DataFrame:
     """The ``k`` ids or categories of ``scam_takings`` that took the most."""
     return top(takings.groupBy(by).agg(*sums("total")), k, "total", by)
@@ -102,12 +86,12 @@ def scam_series(takings: DataFrame, categories: Iterable[str]) -> DataFrame:
     )
 
 
-def scam_report(ledger: Ledger) -> DataFrame:
+def scam_report(ledger: Traffic) -> DataFrame:
     """The top ids and the monthly series of each main category, from one scan and one join.
 
     ``place`` numbers the ids by rank and the months of a series in the text order of ``label``.
     """
-    takings = materialize(scam_takings(ledger))
+    takings = materialize(ledger.scam_takings())
     ids = top_scams(takings, "id").select(
         F.lit(TOP_IDS).alias("report"), F.col("id").cast("string").alias("label"), "place", "total"
     )
@@ -151,17 +135,6 @@ def column_overhead(
     )
 
 
-def per_listing(measure: str) -> Column:
-    """A count or total as it comes out when taken once for each of the address's ``listings``."""
-    return (F.col(measure) * F.col("listings")).alias(measure)
-
-
-def _monthly_mean(ledger: Ledger, field: str) -> DataFrame:
-    return (
-        ledger.transactions(field, "block_timestamp")
-        .groupBy(utc_month())
-        .agg(*count_and_total(field))
-        .select(
-            month_label(spelling="MM yyyy"), "n", exact_mean("total", "n").alias(f"mean_{field}")
-        )
-    )
+def _monthly_mean(ledger: Traffic, measure: Measure) -> DataFrame:
+    mean = exact_mean("total", "n").alias(f"mean_{measure[0]}")
+    return ledger.totals(measure, "month").select(month_label(spelling="MM yyyy"), "n", mean)

@@ -14,7 +14,7 @@ from tallyline.graph.components import connected_components
 from tallyline.operators.as_of import as_of
 from tallyline.operators.joins import lookup, matching_pairs, narrow_to
 from tallyline.operators.running import sum_so_far, with_running
-from tallyline.plans.populations import incoming, payments, receipts, scam_addresses, scam_listings
+from tallyline.plans.populations import incoming, inflows, payments, scam_addresses, scam_listings
 from tallyline.sources.ledger import Ledger
 from tallyline.storage.scratch import materialize
 
@@ -212,7 +212,7 @@ def scam_campaigns(spark: SparkSession, input_dir: str) -> DataFrame:
     links = lookup(listed, firsts, "address").selectExpr("id AS source", "first_id AS target")
     members = connected_components(links).toDF("first_id", "campaign_id", "n_ids")
     return (
-        firsts.join(receipts(ledger, among=listed), "address", "left")
+        firsts.join(inflows(ledger, among=listed), "address", "left")
         .groupBy("first_id")
         .agg(F.count("*").alias("n_addresses"), *sums("n", "total"))
         .join(members, "first_id")

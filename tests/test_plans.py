@@ -2,13 +2,18 @@
 
 import re
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
+from tallyline import Ledger
 from tallyline.catalog import AREAS
+from tallyline.jobs.all_reports import all_reports_run
 from tallyline.loads.ingest import ingest_transactions
 from tallyline.plans import headlines
+from tallyline.plans.traffic import Traffic
 from tallyline.sources.ingested import INGESTED_FOLDER
+from tallyline.sources.layouts import TRANSACTIONS
 from tests.builders import transaction, write_ledger
 from tests.conditions import as_if_large, settings
 
@@ -25,8 +30,10 @@ def plan_of(spark, capsys):
 
 @pytest.mark.parametrize("query", AREAS["Single results"], ids=lambda query: query.__name__)
 def test_a_report_aggregates_lines_in_the_jvm_before_any_shuffle(spark, sample_dir, plan_of, query):
+    # Left to choose the contracts, this one scans before it returns; the next test counts that.
+    chosen = {"addresses": ["0xa"]} if query is headlines.monthly_mean_gas_for_contracts else {}
     with as_if_large(spark):
-        plan = plan_of(query(spark, sample_dir))
+        plan = plan_of(query(spark, sample_dir, **chosen))
     steps = re.findall(r"Exchange|HashAggregate|parquet \[line#", plan)
     above_scans = [above for above, step in pairwise(steps) if step.startswith("parquet")]
     assert set(above_scans) == {"HashAggregate"}
@@ -36,6 +43,28 @@ def test_a_report_aggregates_lines_in_the_jvm_before_any_shuffle(spark, sample_d
     assert ("TakeOrderedAndProject" in plan) == query.__name__.startswith("top_")
 
 
+@pytest.mark.parametrize(
+    ("query", "n_scam_joins"), [(all_reports_run, 1), (headlines.monthly_mean_gas_for_contracts, 0)]
+)
+def test_a_whole_call_reads_each_transaction_once(spark, sample_dir, query, n_scam_joins):
+    n_read, lines = spark.sparkContext.accumulator(0), Ledger.lines
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counted_lines(ledger, layout):
+        rows = lines(ledger, layout)
+        return rows.mapInArrow(count, rows.schema) if layout is TRANSACTIONS else rows
+
+    watched = patch.object(Traffic, "scam_takings", autospec=True, side_effect=Traffic.scam_takings)
+    with patch.object(Ledger, "lines", counted_lines), watched as scam_join:
+        query(spark, sample_dir).collect()
+    assert n_read.value == Ledger(spark, sample_dir).lines(TRANSACTIONS).count()
+    assert scam_join.call_count == n_scam_joins
+
+
 def test_a_short_scam_list_filters_transactions_before_any_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(headlines.top_scam_ids(spark, sample_dir))
     assert re.search(r"BroadcastHashJoin .*LeftSemi", plan)
@@ -47,3 +76,12 @@ def test_after_an_ingest_only_the_needed_columns_are_read(spark, tmp_path, plan_
     with settings(spark, {INGESTED_FOLDER: str(tmp_path)}):
         plan = plan_of(headlines.monthly_mean_value(spark, folder))
     assert "ReadSchema: struct<value:decimal(38,0),block_timestamp:bigint>" in plan
+
+
+def test_the_ingest_of_another_ledger_is_refused(spark, tmp_path, sample_dir):
+    folder = write_ledger(tmp_path / "input", transactions=[transaction()])
+    ingest_transactions(spark, folder, str(tmp_path))
+    with settings(spark, {INGESTED_FOLDER: str(tmp_path)}):
+        assert headlines.monthly_tx_count(spark, f"file://{folder}/").count() == 1
+        with pytest.raises(ValueError, match="was ingested from"):
+            headlines.monthly_tx_count(spark, sample_dir)
