@@ -1,40 +1,46 @@
 """Token transfers, which the value reports can't see: the amount is in the call, not in ``value``.
 
-A transfer is a call to a token contract with two arguments of 64 hex digits, the recipient and the
-amount. The export doesn't say whether a call succeeded, so all figures are of attempts.
+A transfer is a call to a token contract by a transfer method, with two arguments of 64 hex digits:
+the recipient and the amount. Receipts aren't consulted, so all figures are of attempts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import amount, sum_if, sums
+from tallyline.functions.amounts import amount, sum_if
 from tallyline.functions.dates import month_label, utc_month
 from tallyline.functions.text import called_method
 from tallyline.operators.joins import lookup
-from tallyline.operators.ranking import top
 from tallyline.operators.versions import latest
 from tallyline.sources.layouts import ARRIVAL
 from tallyline.sources.ledger import Ledger
 from tallyline.storage.scratch import materialize
 
+TRANSFER_SIGNATURE = "transfer(address,uint256)"
+# The selector of that signature in the ERC-20 standard.
+STANDARD_TRANSFER = "0xa9059cbb"
 # A method selector, an address padded with zeros, and a number.
 TRANSFER_FORM = r"\A0x\p{XDigit}{8}0{24}\p{XDigit}{40}\p{XDigit}{64}\z"
 
 
 def monthly_token_transfers(
-    spark: SparkSession, input_dir: str, *, method: str | None = None
+    spark: SparkSession, input_dir: str, *, methods: Sequence[str] | None = None
 ) -> DataFrame:
     """Per token and month, its transfers, their volume and how many addresses took part.
 
-    ``n_oversized`` of the ``n`` transfers have an amount of 2^96 or more. Such amounts mean "all I
-    have" or are an attack, and are left out of ``total``.
+    ``methods`` are the selectors that transfer. By default they are all that the directory of
+    methods gives for ``transfer(address,uint256)``, or without a directory the standard one.
+    ``n_oversized`` of the ``n`` transfers have an amount of over 38 digits, which means "all I
+    have" or is an attack; ``total`` is the exact sum of the others.
     """
     return (
-        _per_holder(token_transfers(Ledger(spark, input_dir), method), "month")
+        _per_holder(token_transfers(Ledger(spark, input_dir), methods), "month")
         .groupBy("token", "month")
         .agg(
             F.sum("n_out").alias("n"),
-            *sums("n_oversized"),
+            F.sum("n_oversized_out").alias("n_oversized"),
             F.sum("sent").alias("total"),
             F.count_if(F.col("n_out") > 0).alias("n_senders"),
             F.count_if(F.col("n_in") > 0).alias("n_recipients"),
@@ -43,24 +49,26 @@ def monthly_token_transfers(
     )
 
 
-def token_net_flows(spark: SparkSession, input_dir: str, *, method: str | None = None) -> DataFrame:
+def token_net_flows(
+    spark: SparkSession, input_dir: str, *, methods: Sequence[str] | None = None
+) -> DataFrame:
     """Per token and holder, the amounts received and sent.
 
-    Tokens are issued outside transfers, so a negative ``net`` points to an issuer. Amounts of 2^96
-    or more are counted in ``n_in`` and ``n_out``, but not summed.
+    Transfers are those of ``monthly_token_transfers``. Tokens are issued outside transfers, so a
+    negative ``net`` points to an issuer. ``n_oversized`` of the holder's transfers, in or out, have
+    an amount of over 38 digits and are missing from the sums.
     """
     return (
-        _per_holder(token_transfers(Ledger(spark, input_dir), method))
-        .drop("n_oversized")
+        _per_holder(token_transfers(Ledger(spark, input_dir), methods))
+        .drop("n_oversized_out")
         .withColumn("net", F.col("received") - F.col("sent"))
     )
 
 
-def token_transfers(ledger: Ledger, method: str | None = None) -> DataFrame:
+def token_transfers(ledger: Ledger, methods: Sequence[str] | None = None) -> DataFrame:
     """One row per transfer: ``token``, ``sender``, ``recipient``, ``amount`` and month number.
 
-    ``method`` is the selector of the transfer method; by default, the one that most such calls
-    use. A call that was delivered several times counts once. An oversized ``amount`` is null.
+    A call that was delivered several times counts once. An oversized ``amount`` is null.
     """
     tokens = ledger.contracts().where("is_token = 'True' AND address != ''")
     decoded = (
@@ -70,7 +78,7 @@ def token_transfers(ledger: Ledger, method: str | None = None) -> DataFrame:
         .select(
             "hash",
             *ARRIVAL,
-            called_method().alias("method"),
+            F.lower(called_method()).alias("method"),
             F.col("to_address").alias("token"),
             F.col("from_address").alias("sender"),
             F.concat(F.lit("0x"), F.substring("input", 35, 40)).alias("recipient"),
@@ -79,16 +87,26 @@ def token_transfers(ledger: Ledger, method: str | None = None) -> DataFrame:
         )
     )
     known = materialize(tokens.select(F.col("address").alias("token")).distinct())
-    details = ["method", "token", "sender", "recipient", "amount", "month"]
-    calls = materialize(latest(lookup(decoded, known, "token", "left_semi"), ["hash"], details))
-    commonest = top(calls.groupBy("method").count(), 1, "count", "method").select("method")
-    return calls.where(F.col("method") == (method or commonest.scalar())).drop("method")
+    calls = lookup(decoded, _transfer_methods(ledger, methods), "method", "left_semi")
+    details = ["token", "sender", "recipient", "amount", "month"]
+    return latest(lookup(calls, known, "token", "left_semi"), ["hash"], details)
+
+
+def _transfer_methods(ledger: Ledger, methods: Sequence[str] | None) -> DataFrame:
+    directory = None if methods else ledger.method_signatures()
+    if directory is None:
+        listed = F.explode(F.lit(list(methods or [STANDARD_TRANSFER])))
+        chosen = ledger.spark.range(1).select(listed.alias("method"))
+    else:
+        chosen = directory.where(F.col("signature") == TRANSFER_SIGNATURE)
+    return chosen.select(F.lower("method").alias("method"))
 
 
 def _last_argument() -> Column:
-    """The number that ends ``input`` if it is below 2^96, read in two halves of 48 bits."""
-    high, low = (amount(F.conv(F.substring("input", start, 12), 16, 10)) for start in (-24, -12))
-    return F.when(F.substring("input", -64, 40) == "0" * 40, high * 2**48 + low)
+    """The number that ends ``input`` if it has 38 digits at most, read in two halves of 64 bits."""
+    high, low = (amount(F.conv(F.substring("input", start, 16), 16, 10)) for start in (-32, -16))
+    fits = F.lower(F.substring("input", -64, 64)) < f"{10**38:064x}"
+    return F.when(fits, high * 2**32 * 2**32 + low)
 
 
 def _per_holder(transfers: DataFrame, *keys: str) -> DataFrame:
@@ -102,6 +120,7 @@ def _per_holder(transfers: DataFrame, *keys: str) -> DataFrame:
             sum_if(~sends & summed, "amount").alias("received"),
             F.count_if(sends).alias("n_out"),
             sum_if(sends & summed, "amount").alias("sent"),
-            F.count_if(sends & ~summed).alias("n_oversized"),
+            F.count_if(~summed).alias("n_oversized"),
+            F.count_if(sends & ~summed).alias("n_oversized_out"),
         )
     )
