@@ -7,6 +7,7 @@ plain label propagation, modularity keeps a few large hubs from swallowing the w
 """
 
 import logging
+import math
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -19,21 +20,25 @@ from tallyline.storage.scratch import RollingTable, materialize
 
 log = logging.getLogger(__name__)
 
+_ROUNDING = 1e-12
 
-def modular_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.02) -> DataFrame:
+
+def modular_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Each ``vertex`` with its community's ``hub`` (its busiest member) and ``size``.
 
     ``edges`` has an integer ``weight``; direction is ignored. Equal input gives equal output.
+    Sweeps and levels go on while they raise the modularity by more than ``min_gain``.
     """
     edges = materialize(edges.select("source", "target", "weight"))
     ends = F.expr("array(struct(source, target), struct(target AS source, source AS target))")
     both_ways = edges.select(F.inline(ends), "weight")
-    links = _merged(both_ways.select(F.xxhash64("source"), F.xxhash64("target"), "weight"))
+    numbered = both_ways.select(F.xxhash64("source"), F.xxhash64("target"), "weight")
+    links = materialize(_merged(numbered))
     members = materialize(
         both_ways.groupBy(F.col("source").alias("vertex"))
         .agg(*sums("weight"))
         .withColumn("id", F.xxhash64("vertex"))
-        .join(_partition(links, sweeps, min_gain).toDF("id", "label"), "id")
+        .join(_partition(links, min_gain).toDF("id", "label"), "id")
     )
     communities = members.groupBy("label").agg(
         F.min_by("vertex", F.struct(-F.col("weight"), "vertex")).alias("hub"),
@@ -42,24 +47,25 @@ def modular_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.0
     return lookup(members, materialize(communities), "label").select("vertex", "hub", "size")
 
 
-def _partition(links: DataFrame, sweeps: int, min_gain: float) -> DataFrame:
+def _partition(links: DataFrame, min_gain: float) -> DataFrame:
     """Each vertex of ``links``, which holds every edge in both directions, with its community."""
     [(total,)] = links.agg(F.sum("weight")).collect()
     coarse, merges, quality = links, [], _modularity(links, total)
+    rolling = RollingTable()
     for level in count():
-        moves = _move_vertices(coarse, _alone(coarse), total, sweeps, level)
-        coarse = _collapsed(coarse, moves)
+        moves = _move_vertices(coarse, _alone(coarse), total, min_gain, level)
+        coarse = rolling.advance(_collapsed(coarse, moves))
         gain = _modularity(coarse, total) - quality
         if gain > 0 or not merges:
             merges.append(moves)
             quality += gain
             log.info("modularity after level %d: %.4f", level, quality)
-        if gain < min_gain:
+        if gain <= min_gain + _ROUNDING:
             break
 
     merged = follow(merges)
     start = _alone(links).drop("community").join(merged.toDF("vertex", "community"), "vertex")
-    refined = _move_vertices(links, start, total, sweeps, level + 1)
+    refined = _move_vertices(links, start, total, min_gain, level + 1)
     refined_quality = _modularity(_collapsed(links, refined), total)
     log.info("modularity after refinement: %.4f", refined_quality)
     return refined if refined_quality > quality else merged
@@ -67,7 +73,7 @@ def _partition(links: DataFrame, sweeps: int, min_gain: float) -> DataFrame:
 
 def _merged(links: DataFrame) -> DataFrame:
     named = links.toDF("source", "target", "weight")
-    return materialize(named.groupBy("source", "target").agg(*sums("weight")))
+    return named.groupBy("source", "target").agg(*sums("weight"))
 
 
 def _collapsed(links: DataFrame, communities: DataFrame) -> DataFrame:
@@ -90,14 +96,18 @@ def _alone(links: DataFrame) -> DataFrame:
 
 
 def _move_vertices(
-    links: DataFrame, start: DataFrame, total: int | None, sweeps: int, level: int
+    links: DataFrame, start: DataFrame, total: int | None, min_gain: float, level: int
 ) -> DataFrame:
-    """Each vertex with its community after ``sweeps`` simultaneous moves from ``start``."""
+    """Each vertex with its community, after sweeps of simultaneous moves while these pay.
+
+    A sweep also finds the modularity of the division that it started from, so the last two
+    divisions are carried along, and the better one is returned.
+    """
     rolling, hot = RollingTable(), HotKeys(links, "target")
-    state = rolling.advance(start)
+    state, quality = rolling.advance(start.withColumn("home", F.col("community"))), -math.inf
     # No table that is looked up below has more rows or columns than this one.
     small = fits_broadcast(state)
-    for sweep in range(sweeps):
+    for sweep in count():
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
         placed = lookup(state, volumes, "community", small=small)
         neighbours = placed.selectExpr("vertex AS target", "community", "volume")
@@ -108,25 +118,30 @@ def _move_vertices(
             .groupBy(F.col("source").alias("target"), "community", "volume")
             .agg(*sums("weight"))
         )
-        own = state.selectExpr("vertex AS target", "degree", "community AS home")
+        own = state.selectExpr("vertex AS target", "degree", "community AS home", "home AS former")
         options = lookup(pulls, own, "target", small=small, hot=hot)
         state = rolling.advance(_choose(options, total, _may_move(level, sweep)))
-    return state.select("vertex", "community")
+        [(reached,)] = state.agg(F.coalesce(F.sum("worth"), F.lit(0.0))).collect()
+        if reached - quality <= min_gain + _ROUNDING:
+            return state.select("vertex", "home" if reached > quality + _ROUNDING else "former")
+        quality = reached
 
 
 def _choose(options: DataFrame, total: int | None, may_move: Column) -> DataFrame:
     is_home = F.col("community") == F.col("home")
     others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
-    place = F.struct("volume", "community")
+    worth = (F.col("weight") - F.col("degree") * (F.col("volume") / total)) / total
+    place, home = F.struct("volume", "community"), F.col("home.community").alias("home")
     return (
-        options.groupBy(F.col("target").alias("vertex"), "degree")
+        options.groupBy(F.col("target").alias("vertex"), "degree", "former")
         .agg(
             F.max_by(place, F.struct(gain, is_home, "community")).alias("best"),
             F.max(F.when(is_home, place)).alias("home"),
+            F.max(F.when(is_home, worth)).alias("worth"),
         )
         .withColumn("next", F.when(may_move, F.col("best")).otherwise(F.col("home")))
-        .select("vertex", "degree", "next.community")
+        .select("vertex", "degree", "next.community", "former", "worth", home)
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline import tuning
+from tallyline.functions.amounts import sum_if
 from tallyline.graph.chunks import map_chunks
 from tallyline.graph.edges import vertices_of, with_labels
 from tallyline.operators.joins import lookup, repeated_lookup
@@ -32,14 +33,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     ``edges`` has text vertices and a bigint ``part``. No vertex may lie in two parts.
     """
     limit = tuning.rows_per_task(edges.sparkSession)
-    found, n_before = [], math.inf
+    rolling, found, n_before = RollingTable(), [], math.inf
     for seed in count():
-        edges = materialize(edges.select("part", "source", "target"))
+        edges = rolling.advance(edges.select("part", "source", "target"))
         large = materialize(edges.groupBy("part").count().where(F.col("count") > limit))
         [(n_left,)] = large.agg(F.sum("count")).collect()
         if n_left is None:
             return reduce(DataFrame.unionByName, found, _solve_in_tasks(edges))
-        found.append(_solve_in_tasks(lookup(edges, large, "part", "left_anti")))
+        found.append(materialize(_solve_in_tasks(lookup(edges, large, "part", "left_anti"))))
         edges = lookup(edges, large, "part", "left_semi")
         if n_left < _WORTHWHILE_SHRINKAGE * n_before:
             edges = _trim(edges)
@@ -49,6 +50,28 @@ def strong_components(edges: DataFrame) -> DataFrame:
         n_before = n_left
 
 
+def circling_volumes(edges: DataFrame) -> DataFrame:
+    """For each ``vertex`` of strong components, the most ``volume`` that can circle through it.
+
+    That is no more than flows in or out along the edges' ``total``, and an edge in turn carries no
+    more than can circle through either end. The two limits are applied until they change nothing.
+    """
+    rolling_edges, rolling_volumes = RollingTable(), RollingTable()
+    ends = F.posexplode(F.array("target", "source")).alias("is_source", "vertex")
+    flows = (sum_if(F.col("is_source") == side, "total") for side in (0, 1))
+    volume = F.least(*flows).alias("volume")
+    carried = F.least("total", "source_label", "target_label")
+    while True:
+        volumes = rolling_volumes.advance(edges.select(ends, "total").groupBy("vertex").agg(volume))
+        edges = rolling_edges.advance(
+            with_labels(edges, volumes).select(
+                "source", "target", carried.alias("total"), (carried < F.col("total")).alias("fell")
+            )
+        )
+        if edges.where("fell").isEmpty():
+            return volumes
+
+
 def _solve_in_tasks(edges: DataFrame) -> DataFrame:
     schema = "vertex string, component string, size bigint"
     return map_chunks(edges, _components_in_memory, schema, whole="part")

@@ -8,7 +8,7 @@ from tallyline.functions.columns import or_zero
 from tallyline.functions.dates import month_label, utc_day, utc_month
 from tallyline.graph.communities import modular_communities
 from tallyline.graph.components import connected_components
-from tallyline.graph.cycles import strong_components
+from tallyline.graph.cycles import circling_volumes, strong_components
 from tallyline.graph.edges import with_labels
 from tallyline.graph.pagerank import pagerank
 from tallyline.graph.taint import taint_positions
@@ -66,8 +66,11 @@ def circular_flow_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 def monthly_circular_volume(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per month, how much of the value moved only went in circles, as a gauge of wash trading.
 
-    A transfer is circular if both its ends are in one of that day's ``circular_flow_groups``.
-    ``n`` and ``total`` are of all transfers; as in the published reports, repeated lines count.
+    ``n_circular`` transfers have both ends in one of that day's ``circular_flow_groups``. Only what
+    can have come back counts for ``circular_total``: no link carries more than its sender got from
+    the group or its recipient passed on to it, and a member adds the lesser of what it got and
+    passed on. That is exact for a ring, and an upper bound where rings cross. ``n`` and ``total``
+    are of all transfers; as in the published reports, repeated lines count.
     """
     links = materialize(
         _daily_edges(Ledger(spark, input_dir))
@@ -75,11 +78,13 @@ def monthly_circular_volume(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(*count_and_total())
     )
     groups = materialize(strong_components(links).select("vertex", "component"))
+    inside = with_labels(links, groups).where("source_label = target_label")
+    inside = materialize(inside.select("month", "source", "target", "n", "total"))
+    members = inside.groupBy("month", F.col("source").alias("vertex")).agg(*sums("n"))
     circular = (
-        with_labels(links, groups)
-        .where("source_label = target_label")
+        members.join(circling_volumes(inside), "vertex")
         .groupBy("month")
-        .agg(F.sum("n").alias("n_circular"), F.sum("total").alias("circular_total"))
+        .agg(F.sum("n").alias("n_circular"), F.sum("volume").alias("circular_total"))
     )
     return (
         links.groupBy("month")
@@ -129,13 +134,17 @@ def scam_taint_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def address_communities(spark: SparkSession, input_dir: str) -> DataFrame:
+def address_communities(
+    spark: SparkSession, input_dir: str, *, min_gain: float = 0.001
+) -> DataFrame:
     """Densely trading communities, each named after its busiest address, such as an exchange.
 
-    Two addresses are tied by the number of transfers between them, in either direction.
+    Two addresses are tied by the number of transfers between them, in either direction. The search
+    goes on while a sweep of moves, or a level of merging, raises the modularity by more than
+    ``min_gain``; with 0 it runs until nothing pays at all.
     """
     ties = _edges(Ledger(spark, input_dir)).groupBy("source", "target").count()
-    communities = modular_communities(ties.withColumnRenamed("count", "weight"))
+    communities = modular_communities(ties.withColumnRenamed("count", "weight"), min_gain)
     return communities.toDF("address", "community_id", "community_size")
 
 

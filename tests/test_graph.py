@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -143,7 +143,7 @@ def test_communities_are_the_planted_groups(spark):
     assert tuples(found) == [*planted, ("x", "x", 2), ("y", "x", 2)]
 
 
-@pytest.mark.parametrize(("kind", "least_modularity"), [("sample", 0.33), ("odd", 0.1)])
+@pytest.mark.parametrize(("kind", "least_modularity"), [("sample", 0.343), ("odd", 0.1)])
 def test_communities_cover_a_ledger_and_hold_more_transfers_than_chance(
     spark, sample_dir, tmp_path, kind, least_modularity
 ):
@@ -177,12 +177,27 @@ def test_sliced_taint_equals_one_sequential_pass(spark, rows_per_task):
 
     frame = spark.createDataFrame(rows, ["time", "source", "target", "value", "dirty"])
     with settings(spark, {tuning.ROWS_PER_TASK: rows_per_task}):
-        found = tuples(taint_positions(frame, ["time"], tolerance=1e-12))
+        found = tuples(taint_positions(frame, ["time"]))
     assert [row[0] for row in found] == sorted(held)
     for vertex, *position in found:
         assert position == pytest.approx([held[vertex], tainted[vertex], received[vertex]])
 
 
+@pytest.mark.parametrize("rows_per_task", [3, 10, 1_000])
+def test_a_large_tainted_holding_hides_no_small_flow(spark, tmp_path, rows_per_task):
+    moves = [("thief", "hoard", 10**24), ("mint", "x", 100)]
+    for hop in pairwise(["thief", *"abcdef"]):
+        moves += [(*hop, 10**17), *[("x", "hoard", 1)] * 9]
+    lines = [
+        transaction(hash=n, from_address=a, to_address=b, value=v, block_timestamp=AUGUST_2017 + n)
+        for n, (a, b, v) in enumerate(moves)
+    ]
+    folder = write_ledger(tmp_path, transactions=lines, scams=[scam("thief")])
+    with settings(spark, {tuning.ROWS_PER_TASK: rows_per_task}):
+        end = scam_taint_shares(spark, folder).where("address = 'f'")
+        assert tuples(end.select("holdings", "taint_share")) == [(10**17, 1.0)]
+
+
 def test_taint_is_proportional_and_never_travels_back_in_time(spark, tmp_path):
     moves = [
         ("mixer", "early", 10),
