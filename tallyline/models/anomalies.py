@@ -2,10 +2,11 @@
 
 A sender's habit is the mean and spread of three traits on a log scale: the value, the gas, and the
 gas price relative to its day. A transaction is compared with the sender's other transactions only,
-so that an outlier can't hide behind the spread that it causes itself.
+so that an outlier can't hide behind the spread that it causes itself. A sender with too few others
+has no habit yet, and is compared with all other transactions of the ledger.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import utc_day
@@ -31,7 +32,9 @@ def unusual_transactions(
     """Rank the transactions that lie ``threshold`` or more spreads from their sender's habit.
 
     ``score`` is that distance for the trait that departs most, and ``reason`` names the trait and
-    the direction. Each transaction counts once, in its latest version.
+    the direction. ``basis`` is ``own``, or ``pooled`` where the sender has fewer than four other
+    transactions and the habit of all senders stands in. Each transaction counts once, in its latest
+    version.
     """
     fit = Fit(spark, "unusual_transactions", input_dir, output_dir)
     details = ["line_no", "sender", "recipient", "block_timestamp", *TRAITS]
@@ -47,19 +50,26 @@ def unusual_transactions(
     habits.write.parquet(fit.model.path)
     habits = spark.read.schema(habits.schema).parquet(fit.model.path)
     [pooled] = habits.agg(*map(_pooled_variance, TRAITS)).collect()
-    fit.report(threshold=threshold, pooled_variances=pooled.asDict())
+    [everyone] = measured.agg(*map(_habit, TRAITS)).collect()
+    fit.report(
+        threshold=threshold,
+        fewest_others=FEWEST_OTHERS,
+        pooled_variances=pooled.asDict(),
+        pooled_habits=everyone.asDict(recursive=True),
+    )
 
-    strongest = F.greatest(*(_departure(trait, pooled[trait] or 0.0) for trait in TRAITS))
+    strongest = F.greatest(*map(_departure, TRAITS, pooled, everyone))
     most_seen = F.greatest(*(f"usual_{trait}.n" for trait in TRAITS))
     unusual = (
-        lookup(measured, habits.where(most_seen > FEWEST_OTHERS), "sender")
+        lookup(measured, habits.where(most_seen > FEWEST_OTHERS), "sender", "left")
         .withColumn("strongest", strongest)
         .select("hash", *details, "strongest.*")
         .where(F.col("score") >= threshold)
         # Sums of doubles vary in their last digits from run to run; the ranking shouldn't.
         .withColumn("score", F.round("score", 6))
     )
-    return rank(unusual, "score", "line_no").select("place", "score", "reason", "hash", *details)
+    ranked = rank(unusual, "score", "line_no")
+    return ranked.select("place", "score", "reason", "basis", "hash", *details)
 
 
 def _with_log_traits(transactions: DataFrame) -> DataFrame:
@@ -86,14 +96,19 @@ def _pooled_variance(trait: str) -> Column:
     return F.try_divide(F.sum(habit["squares"]), freedom).alias(trait)
 
 
-def _departure(trait: str, pooled_variance: float) -> Column:
-    """The ``score`` and ``reason`` of one trait against the habit without this transaction."""
-    habit = F.col(f"usual_{trait}")
+def _departure(trait: str, pooled_variance: float | None, everyone: Row) -> Column:
+    """The ``score``, ``reason`` and ``basis`` of one trait, against the habit without this row."""
+    own = F.col(f"usual_{trait}")
+    has_habit = own["n"] > FEWEST_OTHERS
+    stand_in = F.struct(*(F.lit(number).alias(name) for name, number in everyone.asDict().items()))
+    habit = F.when(has_habit, own).otherwise(stand_in)
     n, others = habit["n"], habit["n"] - 1
     offset = F.col(f"log_{trait}") - habit["mean"]
     squares = F.greatest(habit["squares"] - offset * offset * n / others, F.lit(0.0))
-    variance = (squares + PRIOR_WEIGHT * pooled_variance) / (others - 1 + PRIOR_WEIGHT)
+    variance = (squares + PRIOR_WEIGHT * (pooled_variance or 0)) / (others - 1 + PRIOR_WEIGHT)
     spread = F.greatest(F.sqrt(variance), F.lit(SMALLEST_SPREAD))
     score = F.abs(offset) * F.sqrt(n / others) / spread
     reason = F.when(offset > 0, f"high_{trait}").otherwise(f"low_{trait}")
-    return F.when(others >= FEWEST_OTHERS, F.struct(score.alias("score"), reason.alias("reason")))
+    basis = F.when(has_habit, "own").otherwise("pooled")
+    departure = F.struct(score.alias("score"), reason.alias("reason"), basis.alias("basis"))
+    return F.when(others > 0, departure)

@@ -170,10 +170,12 @@ def test_unusual_means_unusual_for_that_sender(spark, tmp_path):
     lines += [sent(f"w{n}", "whale", rng.randint(90, 110) * 10**6) for n in range(30)]
     lines += [sent("whale-sized", "small", 10**8)] * 20
     lines += [sent("heavy", "whale", 10**8, gas=42_000), sent("first", "newcomer", 10**30), None]
+    lines += [sent("modest", "another newcomer", 10**5)]
     result = unusual_transactions(spark, write_ledger(tmp_path, transactions=lines))
-    assert tuples(result.select("place", "hash", "reason")) == [
-        (1, "whale-sized", "high_value"),
-        (2, "heavy", "high_gas"),
+    assert tuples(result.select("place", "hash", "reason", "basis")) == [
+        (1, "whale-sized", "high_value", "own"),
+        (2, "heavy", "high_gas", "own"),
+        (3, "first", "high_value", "pooled"),
     ]
 
 
@@ -187,14 +189,15 @@ def departures(transactions, trait):
         senders[row["from_address"]][row["line_no"]] = x - np.mean(days[row["day"]])
     habits = [list(own.values()) for own in senders.values()]
     pooled = sum(np.var(xs) * len(xs) for xs in habits) / sum(len(xs) - 1 for xs in habits)
+    everyone = {line_no: x for own in senders.values() for line_no, x in own.items()}
     for own in senders.values():
+        peers = own if len(own) > anomalies.FEWEST_OTHERS else everyone
         for line_no, x in own.items():
-            others = [other for key, other in own.items() if key != line_no]
-            if (n := len(others)) >= anomalies.FEWEST_OTHERS:
-                prior = anomalies.PRIOR_WEIGHT
-                variance = (np.var(others) * n + prior * pooled) / (n - 1 + prior)
-                spread = max(math.sqrt(variance), anomalies.SMALLEST_SPREAD)
-                yield line_no, abs(x - np.mean(others)) / (spread * math.sqrt(1 + 1 / n))
+            others = [other for key, other in peers.items() if key != line_no]
+            n, prior = len(others), anomalies.PRIOR_WEIGHT
+            variance = (np.var(others) * n + prior * pooled) / (n - 1 + prior)
+            spread = max(math.sqrt(variance), anomalies.SMALLEST_SPREAD)
+            yield line_no, abs(x - np.mean(others)) / (spread * math.sqrt(1 + 1 / n))
 
 
 def test_scores_equal_leaving_each_odd_transaction_out_in_turn(spark, tmp_path):
