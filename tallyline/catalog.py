@@ -12,7 +12,7 @@ from tallyline.jobs import (
     top_miners,
     watched_contract_gas,
 )
-from tallyline.loads import exports, ingest, merges, quarantine, scam_tables, totals
+from tallyline.loads import exports, ingest, merges, quarantine, scam_tables, settlements, totals
 from tallyline.models import anomalies, gas_estimates, price_forecast, scam_scoring, segments
 from tallyline.plans import (
     activity,
@@ -23,6 +23,7 @@ from tallyline.plans import (
     gas,
     headlines,
     network,
+    outcomes,
     quality,
     scams,
     tokens,
@@ -67,6 +68,8 @@ AREAS = {
         merges.scam_list_upsert,
         totals.incremental_monthly_totals,
         totals.incremental_contract_totals,
+        settlements.settle_transactions,
+        settlements.owner_flow_report,
         scam_tables.scam_value_cube,
         scam_tables.scam_status_history,
         exports.export_recipient_totals,
@@ -120,6 +123,7 @@ AREAS = {
         contracts.monthly_top_contracts,
         contracts.gas_guzzlers,
         contracts.contract_method_gas,
+        outcomes.failed_call_costs,
         contracts.contract_lifecycle,
         contracts.bytecode_families,
         contracts.contract_creators,
@@ -131,6 +135,7 @@ AREAS = {
         flows.address_net_flows,
         flows.running_net_flow,
         flows.round_trip_transfers,
+        flows.monthly_holding_times,
         flows.exchange_deposit_addresses,
         network.address_pagerank,
         network.address_clusters,

@@ -1,11 +1,16 @@
 """Analyses on a few made-up lines whose results are worked out by hand."""
 
-from tallyline.plans import blocks, contracts, flows, network, quality, scams, tokens
+from itertools import pairwise
+
+import pytest
+
+from tallyline.plans import blocks, contracts, flows, network, outcomes, quality, scams, tokens
 from tests.builders import (
     AUGUST_2017,
     DAY,
     block,
     contract,
+    receipt,
     scam,
     token_call,
     transaction,
@@ -16,6 +21,7 @@ from tests.compare import tuples
 
 def transfer(sender, recipient, value=1, seconds=0):
     return transaction(
+        hash=f"{sender} {recipient} {value} {seconds}",
         from_address=sender,
         to_address=recipient,
         value=value,
@@ -23,26 +29,39 @@ def transfer(sender, recipient, value=1, seconds=0):
     )
 
 
-def test_token_transfers_are_decoded_from_calls_to_tokens_only(spark, tmp_path):
-    def call(name, amount, token="token", **more):
-        return transaction(hash=name, to_address=token, input=token_call(0xAB, amount, **more))
+def call(name, amount, token="token", **more):
+    return transaction(hash=name, to_address=token, input=token_call(0xAB, amount, **more))
 
+
+def test_token_transfers_are_summed_exactly_however_many_approvals_there_are(spark, tmp_path):
     lines = [
-        call("repeated", 2**96 - 1),
-        call("repeated", 2**96 - 1),
-        call("small", 1),
-        call("oversized", 2**96),
-        call("approval", 7, method="0x095ea7b3"),
+        call("repeated", 10**30),
+        call("repeated", 10**30),
+        call("largest", 9 * 10**37 + 1, method="0x0000feed"),
+        call("oversized", 10**38),
         call("no token", 9, token="game"),
+        *(call(f"approval {n}", 700, method="0x095ea7b3") for n in range(9)),
     ]
     listings = [contract("token", is_token="True")] * 2 + [contract("game", is_token="False")]
     folder = write_ledger(tmp_path, transactions=lines, contracts=listings)
 
+    total, holder = 9 * 10**37 + 10**30 + 1, f"0x{0xAB:040x}"
     assert tuples(tokens.monthly_token_transfers(spark, folder)) == [
-        ("token", "2017-08", 3, 1, 2**96, 1, 1)
+        ("token", "2017-08", 3, 1, total, 1, 1)
+    ]
+    assert tuples(tokens.token_net_flows(spark, folder)) == [
+        ("token", holder, 3, total, 0, 0, 1, total),
+        ("token", "0xfrom", 0, 0, 3, total, 1, -total),
     ]
-    approvals = tokens.token_net_flows(spark, folder, method="0x095ea7b3")
-    assert tuples(approvals.select("holder", "net")) == [(f"0x{0xAB:040x}", 7), ("0xfrom", -7)]
+    approvals = tokens.token_net_flows(spark, folder, methods=["0x095ea7b3"])
+    assert tuples(approvals.select("holder", "net")) == [(holder, 6_300), ("0xfrom", -6_300)]
+
+
+def test_without_a_directory_of_methods_the_standard_transfer_counts(spark, tmp_path):
+    lines = [call("one", 5), *(call(n, n, method="0x095ea7b3") for n in (700, 800))]
+    (tmp_path / "transactions.csv").write_text("\n".join(lines))
+    (tmp_path / "contracts.csv").write_text(contract("token", is_token="True"))
+    assert tuples(tokens.monthly_token_transfers(spark, str(tmp_path))["n", "total"]) == [(1, 5)]
 
 
 def test_a_contract_has_a_creator_only_if_one_sender_fits(spark, tmp_path):
@@ -56,16 +75,50 @@ def test_a_contract_has_a_creator_only_if_one_sender_fits(spark, tmp_path):
     assert tuples(contracts.contract_creators(spark, folder)) == [("maker", 2, 1, 1, 5)]
 
 
-def test_a_deposit_address_passes_payments_on_to_one_collector(spark, tmp_path):
-    lines = [transfer("user", name, 10) for name in ("one", "two", "spender", "early")]
-    lines += [transfer(name, "exchange", 9, 60) for name in ("one", "two", "spender", "trader")]
-    lines += [transfer("spender", "shop"), transfer("exchange", "trader")]
-    lines += [transfer("early", "exchange", seconds=-1)]
-    folder = write_ledger(tmp_path, transactions=lines)
+def test_a_deposit_address_passes_what_it_gets_on_to_one_collector(spark, tmp_path):
+    forwards = {"one": 90, "two": 100, "spender": 99, "saver": 1, "richer": 300}
+    lines = [transfer("user", name, 100) for name in (*forwards, "early", "player", "victim")]
+    lines += [transfer(name, "exchange", value, 60) for name, value in forwards.items()] * 2
+    lines += [transfer("spender", "shop"), transfer("early", "exchange", 100, -1)]
+    lines += [transfer("exchange", "trader"), transfer("trader", "exchange")]
+    lines += [transfer("player", "game", 100), transfer("victim", "thief", 100)]
+    lists = {"contracts": [contract("game")], "scams": [scam("thief")]}
+    folder = write_ledger(tmp_path, transactions=lines, **lists)
+    assert tuples(flows.exchange_deposit_addresses(spark, folder)) == [
+        ("one", "exchange", 1, 100, 90, 2),
+        ("two", "exchange", 1, 100, 100, 2),
+    ]
 
-    found = flows.exchange_deposit_addresses(spark, folder, fewest_deposit_addresses=2)
-    assert tuples(found) == [(name, "exchange", 1, 10, 9, 2) for name in ("one", "two")]
-    assert flows.exchange_deposit_addresses(spark, folder).isEmpty()
+
+@pytest.mark.parametrize("ring", ["ab", "abc", "abcdefg"])
+def test_no_more_circles_than_comes_back(spark, tmp_path, ring):
+    lines = [*(transfer(*ends, 1_000_000) for ends in pairwise(ring)), transfer(ring[-1], "a", 1)]
+    volume = network.monthly_circular_volume(spark, write_ledger(tmp_path, transactions=lines))
+    assert tuples(volume.select("n_circular", "circular_total")) == [(len(ring), len(ring))]
+
+
+def test_the_oldest_holdings_are_spent_first_and_a_shortfall_is_never_made_up(spark, tmp_path):
+    lines = [transfer("mint", "a", 10), transfer("mint", "a", 30, 360 * DAY)]
+    lines += [transfer("a", "b", 20, 365 * DAY), transfer("a", "b", 50, 400 * DAY)]
+    lines += [transfer("mint", "a", 5, 430 * DAY), transfer("a", "b", 5, 432 * DAY)]
+    times = flows.monthly_holding_times(spark, write_ledger(tmp_path, transactions=lines * 2))
+    assert tuples(times) == [
+        ("2017-08", 10, 0, 0, None),
+        ("2018-07", 30, 0, 0, None),
+        ("2018-08", 20, 20, 10, 185.0),
+        ("2018-09", 50, 20, 0, 40.0),
+        ("2018-10", 10, 5, 0, 2.0),
+    ]
+
+
+def test_a_failed_call_pays_for_the_gas_of_its_latest_receipt(spark, tmp_path):
+    lines = [transaction(hash=name, gas_price=10**20) for name in ("ok", "bad", "bad", "waiting")]
+    lines += [transaction(hash="bad", block_hash="0xabandoned")]
+    receipts = [receipt("ok", gas_used=3), receipt("bad"), receipt("bad", gas_used=2, status=0)]
+    exports = {"transactions": lines, "receipts": receipts, "contracts": [contract("0xto")] * 2}
+    assert tuples(outcomes.failed_call_costs(spark, write_ledger(tmp_path, **exports))) == [
+        ("2017-08", "0xto", 2, 1, 1, 0.5, 5 * 10**20, 2 * 10**20)
+    ]
 
 
 def test_only_a_circle_closed_within_a_day_is_circular_volume(spark, tmp_path):

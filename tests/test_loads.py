@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from tallyline import Ledger
 from tallyline.crosscheck import crosscheck_sql
-from tallyline.loads import exports, ingest, merges, quarantine, totals
-from tallyline.loads.deliveries import arrival_cuts, by_file
+from tallyline.loads import exports, ingest, merges, quarantine, settlements, totals
+from tallyline.sources.intake import by_file
 from tallyline.sources.layouts import BLOCKS, CONTRACTS, SCAMS, TRANSACTIONS
 from tallyline.storage.locations import Location
 from tallyline.storage.tables import StoredTable
@@ -21,12 +21,13 @@ from tests.builders import (
     block,
     contract,
     line_rows,
+    receipt,
     transaction,
     write_ledger,
     write_odd_ledger,
 )
 from tests.compare import ask, assert_same_rows, run_sql, tuples
-from tests.conditions import Stopped, settings, stop_at_commit
+from tests.conditions import Stopped, partitions_read, settings, stop_at_commit
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,10 @@ def output(spark, tmp_path):
     return Location(spark, str(tmp_path / "output"))
 
 
+def in_loads(lines):
+    return [lines.where(part) for part in by_file(lines)]
+
+
 def expected(query, folder):
     return run_sql(folder, crosscheck_sql(query))
 
@@ -75,14 +80,14 @@ def test_an_oversized_number_stops_the_ingest_and_keeps_the_table(spark, tmp_pat
 
 def test_a_backlog_is_cut_into_three_loads_of_whole_files(spark, odd_dir):
     lines = Ledger(spark, odd_dir).lines(SCAMS)
-    loads = by_file(lines)
+    loads = in_loads(lines)
     assert [load.select("file_name").distinct().count() for load in loads] == [3, 2, 2]
     assert tuples(reduce(DataFrame.union, loads)) == tuples(lines)
 
 
 def test_merging_ignores_order_repeats_and_stops(spark, odd_dir, output):
     lines = Ledger(spark, odd_dir).lines(TRANSACTIONS)
-    first, second, third = by_file(lines)
+    first, second, third = in_loads(lines)
     merges.MergedTransactions(output).merge(third)
     with stop_at_commit("merged_transactions/manifests"), pytest.raises(Stopped):
         merges.MergedTransactions(output).merge(first)
@@ -103,14 +108,16 @@ def test_a_remined_transaction_leaves_its_old_month(spark, output):
     deliver(1, hash="stays", block_timestamp=0)
     untouched = merged.table.read().inputFiles()
     deliver(2, hash="moves")
-    deliver(3, hash="moves", block_timestamp=AUGUST_2017 + 40 * DAY)
+    with partitions_read("merged_transactions") as months:
+        deliver(3, hash="moves", block_timestamp=AUGUST_2017 + 40 * DAY)
+    assert months == {"2017-08"}
     assert tuples(merged.read().select("hash", "line_no")) == [("moves", 3), ("stays", 1)]
     assert merged.table.partitions == {"1970-01", "2017-09"}
     assert merged.table.read({"1970-01"}).inputFiles() == untouched
 
 
 def test_the_scam_list_ignores_order_and_repeats(spark, odd_dir, output):
-    first, second, third = by_file(Ledger(spark, odd_dir).lines(SCAMS))
+    first, second, third = in_loads(Ledger(spark, odd_dir).lines(SCAMS))
     for delivery in (third, first, second, first):
         merges.ScamList(output).upsert(delivery)
     assert_same_rows(merges.ScamList(output).read(), expected(merges.scam_list_upsert, odd_dir))
@@ -122,35 +129,86 @@ def test_the_scam_list_ignores_order_and_repeats(spark, odd_dir, output):
         (totals.incremental_monthly_totals, "loaded_files", 2),
         (totals.incremental_monthly_totals, "monthly_totals", 3),
         (totals.incremental_contract_totals, "contract_totals", 2),
+        (totals.incremental_contract_totals, "contracts_files", 1),
+        (merges.merge_transactions, "merged_transactions", 3),
     ],
 )
-def test_totals_resume_without_loss_or_double_counting(spark, odd_dir, output, load, table, commit):
+def test_loads_resume_without_loss_or_double_counting(spark, odd_dir, output, load, table, commit):
     with stop_at_commit(f"{table}/manifests", commit), pytest.raises(Stopped):
         load(spark, odd_dir, output.path)
     assert_same_rows(load(spark, odd_dir, output.path), expected(load, odd_dir))
 
 
-def test_a_loaded_file_is_not_parsed_again(spark, output, monkeypatch):
-    monkeypatch.setattr(totals, "FILES_PER_COMMIT", 2)
-    monthly = totals.MonthlyTotals(output)
-    first = [Line(transaction(value=1), file="a"), Line("junk", file="b")]
-    monthly.load(spark.createDataFrame(line_rows(first)))
-    would_stop = [Line(transaction(value=10**40), file=name) for name in "ab"]
-    new = [Line(transaction(value=5), file=name) for name in "cde"]
-    monthly.load(spark.createDataFrame(line_rows(would_stop + new)))
-    assert tuples(monthly.summary.read()) == [("2017-08", 4, 16, 4.0, 4)]
-
-
 def test_a_late_listing_counts_earlier_payments_and_a_slice_counts_once(spark, output):
-    payments = spark.createDataFrame(line_rows([Line(transaction(value=5), n) for n in (1, 2, 3)]))
-    listings = spark.createDataFrame(line_rows([Line(contract("0xto"), 9.5)] * 2))
-    cuts = arrival_cuts(payments.union(listings))
-    assert len(set(cuts)) == 3
-    for until in [*cuts, *cuts]:
-        totals.ContractTotals(output).advance(payments, listings, until)
+    payment = spark.createDataFrame(line_rows([transaction(value=5)]))
+    listings = spark.createDataFrame(line_rows([contract("0xto")] * 2))
+    for number, n_listings in [(1, 0), (2, 0), (3, 2)] * 2:
+        totals.ContractTotals(output).add(payment, listings.limit(n_listings), number)
     assert tuples(totals.ContractTotals(output).read()) == [("0xto", 2, 3, 30)]
 
 
+def test_tied_and_lagging_lines_count_in_a_later_run(spark, tmp_path, output):
+    payments = [Line(transaction(value=5), arrived=100), Line(transaction(value=7), arrived=100)]
+    listings = [Line(contract("0xto"), arrived=10), Line(contract("0xto"), arrived=50)]
+    for n, total in [(1, 5), (2, 24), (2, 24)]:
+        folder = write_ledger(tmp_path / "in", transactions=payments[:n], contracts=listings[:n])
+        result = totals.incremental_contract_totals(spark, folder, output.path)
+        assert tuples(result) == [("0xto", n, n, total)]
+
+
+def test_small_slices_leave_the_stored_totals_alone_until_they_add_up(spark, output):
+    def pay(addresses, number):
+        lines = spark.createDataFrame(line_rows([transaction(to_address=n) for n in addresses]))
+        kept.add(lines, lines.limit(0), number)
+        return set(kept.table.read().inputFiles())
+
+    kept = totals.ContractTotals(output)
+    history = pay(range(1_000), 1)
+    assert history < pay(range(10), 2) < pay(range(990), 3)
+    assert kept.table.read().count() == 2_000
+    assert not history & pay(range(10), 4)
+    assert tuples(kept.table.read().selectExpr("count(*)", "sum(n)")) == [(1_000, 2_010)]
+
+
+def test_a_second_settlement_leaves_each_line_in_its_place(spark, tmp_path, output):
+    lines = [transaction(hash=name, value=9, gas_price=2) for name in ("made", "failed", "waiting")]
+    receipts = [receipt("made", gas_used=5, contract_address="0xnew"), receipt("stray"), "cut"]
+    receipts += [receipt("failed", status=0, contract_address="0xno"), receipt("waiting", status=2)]
+    (tmp_path / "transactions.csv").write_text("\n".join([*lines, transaction(value="x")]))
+    (tmp_path / "receipts.csv").write_text("\n".join(receipts))
+    for _ in range(2):
+        settled = settlements.settle_transactions(spark, str(tmp_path), output.path)
+    assert tuples(settled.select("hash", "outcome", "fee", "moved", "created_contract")) == [
+        ("failed", "failed", 2, 0, None),
+        ("made", "succeeded", 10, 9, "0xnew"),
+        ("waiting", "unconfirmed", None, None, None),
+    ]
+    unmatched = StoredTable(output / "settled_transactions_unmatched").read()
+    assert tuples(unmatched.select("hash")) == [("stray",)]
+    unusable = StoredTable(output / "settled_transactions_quarantine").read()
+    assert tuples(unusable.select("source", "reason")) == [
+        ("receipts", "bad_status"),
+        ("receipts", "short"),
+        ("transactions", "bad_number"),
+    ]
+
+
+def test_each_owner_report_gets_a_complete_folder_of_its_own(spark, tmp_path):
+    moves = [("a", "b", 10**30 + 1), ("b", "a", 1), ("a", "a2", 7)]
+    lines = [transaction(hash=v, from_address=a, to_address=b, value=v) for a, b, v in moves]
+    owners = [("a", "old"), ("a", "bank"), ("a", ""), ("a2", "bank")]
+    receipts = [receipt(value) for *_, value in moves]
+    folder = write_ledger(tmp_path, owners=owners, transactions=lines, receipts=receipts)
+    for _ in range(2):
+        flows = settlements.owner_flow_report(spark, folder, str(tmp_path))
+    assert tuples(flows.select("from_owner", "to_owner", "net")) == [
+        ("", "bank", -(10**30)),
+        ("bank", "", 10**30),
+        ("bank", "bank", 0),
+    ]
+    assert len(list(tmp_path.glob("owner_flows-*/_SUCCESS"))) == 2
+
+
 def test_recipient_totals_are_plain_json_in_files_of_bounded_size(spark, odd_dir, tmp_path):
     exports.export_recipient_totals(spark, odd_dir, str(tmp_path), pairs_per_file=10)
     lists = {file: json.loads(file.read_text()) for file in tmp_path.glob("*/month=*/part-*")}
