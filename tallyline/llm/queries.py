@@ -81,7 +81,7 @@ def simhash_components(spark: SparkSession, input_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How likely each document is toxic, and where, learned from four fifths of the labels."""
     docs = read_table(spark, input_dir, "documents")
-    scored = fit_toxicity(docs, input_dir).score(docs)
+    scored = fit_toxicity(spark, input_dir).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     held_out = (_fold(5) == 0).alias("held_out")
     return scored.select("doc_id", held_out, "score", predicted, "passages")
@@ -104,9 +104,9 @@ def embedding_components(spark: SparkSession, input_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, input_dir, "embeddings"))
 
 
-def fit_toxicity(docs: DataFrame, input_dir: str) -> ToxicityModel:
-    """The model that the folder's labels give for ``docs``, with a fifth of them held out."""
-    labels = read_table(docs.sparkSession, input_dir, "labels")
+def fit_toxicity(spark: SparkSession, input_dir: str) -> ToxicityModel:
+    """The model of the folder's labelled documents, with a fifth of them held out."""
+    docs, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))
     return ToxicityModel.fit(docs, labels.where(_fold(5) != 0))
 
 
