@@ -17,7 +17,7 @@ from tallyline.llm.simhash import drop_near_duplicates
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels finds toxic."""
-    return fit_toxicity(docs, sf_dir).drop_toxic(docs)
+    return fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
