@@ -104,6 +104,20 @@ def embedding_components(spark: SparkSession, input_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, input_dir, "embeddings"))
 
 
+REPORTS = (
+    repeated_passages,
+    nearest_vectors,
+    token_digests,
+    source_mix,
+    predicted_languages,
+    simhash_components,
+    toxicity_scores,
+    backoff_scores,
+    frequent_line_removals,
+    embedding_components,
+)
+
+
 def fit_toxicity(spark: SparkSession, input_dir: str) -> ToxicityModel:
     """The model of the folder's labelled documents, with a fifth of them held out."""
     docs, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))

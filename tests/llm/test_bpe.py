@@ -19,7 +19,8 @@ from tests.compare import tuples
 from tests.conditions import as_if_large
 from tests.llm.corpora import ODD_TEXTS, assert_extras_kept, documents, edited, prose, with_odd_rows
 
-BITS = [*" \t\n\r\x0b\x1c\u00a0\u0085\u2003'séÉΣ1日😀\u0301.", "the", "ing", "'ll", "<|endoftext|>"]
+BITS = [*" \t\n\r\x0b\x1c\u00a0\u0085\u2003'séÉΣ1日😀\u0301."]
+BITS += ["the", "ing", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

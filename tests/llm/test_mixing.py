@@ -67,7 +67,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark, rows):
 
 def test_named_weights_repeat_and_leave_out_whole_rows(spark):
     sources = ["web"] * 4 + ["books", None] + ["spam"] * 2
-    docs = documents(spark, [(n, "two words", source) for n, source in enumerate(sources)], "source")
+    docs = documents(spark, [(n, "two words", name) for n, name in enumerate(sources)], "source")
     mixed = mix_sources(docs, {"web": 1, "books": 100, None: 1.5})
     assert tuples(mixed.groupBy("source").count()) == [(None, 3), ("books", 3), ("web", 2)]
     assert mixed.columns == docs.columns

@@ -18,8 +18,8 @@ SCORES = {
 
 def brute_force(queries, candidates, k, metric):
     for query_id, query in sorted(queries):
-        alike = [(n, other) for n, other in candidates if n != query_id and len(other) == len(query)]
-        best = sorted((-SCORES[metric](query, other), n) for n, other in alike)[:k]
+        alike = [(n, other) for n, other in candidates if len(other) == len(query)]
+        best = sorted((-SCORES[metric](query, other), n) for n, other in alike if n != query_id)[:k]
         yield from ((query_id, rank, n, -loss) for rank, (loss, n) in enumerate(best, 1))
 
 

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyline.llm import queries
+from tallyline.llm.__main__ import command_line
 from tests.compare import assert_same_rows, tuples
 from tests.llm.test_simhash import fingerprint_of
 
@@ -55,6 +56,17 @@ def test_a_report_equals_its_sql(spark, sample_dir, tmp_path, query):
     assert_same_rows(query(spark, str(tmp_path)), expected)
 
 
+def test_each_report_has_a_command():
+    for report in queries.REPORTS:
+        options = command_line().parse_args([report.__name__, "--input", "a", "--output", "b"])
+        assert options.report is report
+
+
+def test_line_removal_runs_no_python(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
+    assert queries.frequent_line_removals(spark, sample_dir).where("n_dropped > 0").count() > 100
+
+
 def test_token_digests_are_those_of_the_tokenizer_library(spark, sample_dir, texts):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
     encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
