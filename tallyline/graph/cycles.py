@@ -45,7 +45,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         if n_left < _WORTHWHILE_SHRINKAGE * n_before:
             edges = _trim(edges)
         else:
-            finished, edges = _split(edges, seed)
+            finished, edges = _split(edges, seed, rolling)
             found.append(finished)
         n_before = n_left
 
@@ -88,9 +88,10 @@ def _trim(edges: DataFrame) -> DataFrame:
     return with_labels(edges, passing)
 
 
-def _split(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _split(edges: DataFrame, seed: int, rolling: RollingTable) -> tuple[DataFrame, DataFrame]:
     """The components that one pass finishes, and the remaining edges in their smaller parts."""
-    core = materialize(edges.select(*(_in_random_order(end, seed) for end in ("source", "target"))))
+    ends = (_in_random_order(end, seed) for end in ("source", "target"))
+    core = rolling.advance(edges.select(*ends))
     upstream = _first_reaching(core).toDF("vertex", "upstream")
     downstream = _first_reaching(core.toDF("target", "source")).toDF("vertex", "downstream")
     labels = materialize(upstream.join(downstream, "vertex"))
