@@ -42,7 +42,7 @@ def collisions(postings: DataFrame) -> DataFrame:
     ``postings`` has an ``item`` and a BIGINT ``bucket`` and is read twice. Of several buckets with
     the very same members, one is kept.
     """
-    mark = F.xxhash64("item")
+    mark = F.hash("bucket", "item")
     shared = postings.groupBy("bucket").agg((F.min(mark) != F.max(mark)).alias("is_shared"))
     shared = store(shared.where("is_shared").select("bucket"))
     members = store(join_rare(postings, shared, "bucket").distinct())
@@ -104,13 +104,13 @@ def overlaps(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> np.nda
 def _tiles(candidates: DataFrame) -> DataFrame:
     """A row for each tile that a candidate is in. The parts of a bucket's main core come last."""
     part_rows = min(_PART_ROWS, tuning.rows_per_task(candidates.sparkSession))
-    postings = candidates.withColumn("bucket", F.explode("buckets"))
-    load = F.greatest(F.size("features") / _FEATURES_PER_ROW, F.lit(1))
+    load = F.ceil(F.size("features") / _FEATURES_PER_ROW).alias("load")
+    postings = candidates.select("item", "core", load, F.explode("buckets").alias("bucket"))
     main = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
     main_load = F.coalesce(main["load"], F.lit(0))
     layouts = store(
         postings.groupBy("bucket", "core")
-        .agg(F.sum(F.ceil(load)).alias("load"))
+        .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(
             main["core"].alias("main_core"),
@@ -123,18 +123,17 @@ def _tiles(candidates: DataFrame) -> DataFrame:
     n_core, n_open = F.col("core_parts"), F.col("open_parts")
     part = F.when(in_core, n_open + F.pmod(draw, n_core)).otherwise(F.pmod(draw, n_open))
     n_partners = F.when(in_core, n_open).otherwise(n_open + n_core)
-    placed = join_evenly(postings, layouts, "bucket").select(
-        "bucket",
-        "item",
-        "features",
-        "n_rows",
-        part.alias("part"),
-        F.coalesce("core", F.xxhash64("item")).alias("core"),
-        F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier"),
-        F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"),
+    place = F.struct("bucket", part.alias("part"), n_partners.alias("n_partners"))
+    places = join_evenly(postings, layouts, "bucket").groupBy("item").agg(F.collect_list(place))
+    return (
+        candidates.join(places.toDF("item", "places"), "item")
+        .select("*", F.inline("places"))
+        .withColumn("earlier", F.filter("places.bucket", lambda other: other < F.col("bucket")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+        .select(*_TILE, "part", "item", "n_rows", "features", "earlier", "core")
+        .withColumn("core", F.coalesce("core", F.xxhash64("item")))
     )
-    ends = {"low": F.least("part", "partner"), "high": F.greatest("part", "partner")}
-    return placed.withColumns(ends).drop("partner")
 
 
 def _compare(similar: Similar, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ _MOST_WORDS = 2**21
 
 def join_evenly(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key. Hot keys are salted."""
-    return lookup(rows, table, keys, how, small=False)
+    return lookup(rows, table.hint("merge"), keys, how, small=False)
 
 
 def join_rare(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
@@ -48,7 +48,7 @@ def attach(
     keyed = rows.withColumns(dict(zip(own_keys, keys.values())))
     hopeful, others = _split(keyed, own_keys, findings, list(keys))
     same = [F.col(own).eqNullSafe(F.col(found)[key]) for own, key in zip(own_keys, keys)]
-    joined = hopeful.join(findings.select(F.struct("*").alias(found)), same, how)
+    joined = hopeful.join(findings.select(F.struct("*").alias(found)).hint("merge"), same, how)
     if how == "left":
         joined = joined.union(others.withColumn(found, F.lit(None)))
     return joined.withColumns(dict(derive(F.col(found)))).drop(found, *own_keys)

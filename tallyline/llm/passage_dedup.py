@@ -44,8 +44,8 @@ def remove_repeated_passages(
     lie between white space and are compared in lower case.
 
     Adds ``n_removed``, ``n_removed_words`` and the passages as ``removed``: each has a ``start``
-    and ``end`` in code points of the old text, its ``n_words``, and an earlier document that holds
-    it or its first part, ``kept_in``. A text that loses nothing is unchanged, even if null. Rows
+    and ``end`` in code points of the old text, its ``n_words``, and the earliest document that has
+    some or all of it, ``kept_in``. A text that loses nothing is unchanged, even if null. Rows
     with the same id are one document, and repeats within a document stay. A row without an id
     comes after all others. An empty table gives an empty one.
     """
@@ -87,7 +87,7 @@ def _repeated_paragraphs(
     candidates = store(_with_cores(candidates, similarity), wide=True)
     links = verified_links(candidates, partial(_are_similar, similarity))
     leaders = group_leaders(items, links).withColumnRenamed("leader", "kept_in")
-    return _held_elsewhere(join_rare(paragraphs, leaders, "item"))
+    return _held_elsewhere(join_rare(paragraphs, leaders, "item")).distinct()
 
 
 def _with_cores(candidates: DataFrame, similarity: float) -> DataFrame:
@@ -116,7 +116,7 @@ def _repeated_windows(
             _open_stretches, "doc_id bigint, digest bigint, first bigint, end bigint, anchor bigint"
         )
     )
-    mark = F.xxhash64("doc_id")
+    mark = F.coalesce("doc_id", F.lit(-(2**63)))
     is_shared = (F.min(mark) != F.max(mark)).alias("is_shared")
     anchors = store(stretches.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor"))
     colliding = _listed(join_rare(stretches, anchors, "anchor").distinct(), "anchor")
@@ -128,8 +128,14 @@ def _repeated_windows(
     )
     keys = ["anchor", "content"]
     keepers = windows.groupBy(keys).agg(is_shared, F.min("doc_id").alias("kept_in"))
-    repeated = join_evenly(windows, keepers.where("is_shared"), *keys)
-    return _held_elsewhere(repeated.withColumn("end", F.col("first") + window_words))
+    repeated = join_evenly(windows, keepers.where("is_shared").drop("is_shared"), *keys)
+    # Windows that start within one window's length overlap, and are joined up by an aggregation.
+    return (
+        _held_elsewhere(repeated.withColumn("end", F.col("first") + window_words))
+        .groupBy(*DOCUMENT, F.floor(F.col("first") / window_words).alias("run"))
+        .agg(*_covering())
+        .drop("run")
+    )
 
 
 def _held_elsewhere(spans: DataFrame) -> DataFrame:
@@ -142,19 +148,19 @@ def _merged(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*DOCUMENT).orderBy("first", "end", "kept_in")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.distinct()
-        .withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
+        spans.withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
         .withColumn("run", F.sum("opens").over(in_order))
         .groupBy(*DOCUMENT, "run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("end").alias("end"),
-            F.max_by("kept_in", "opens").alias("kept_in"),
-        )
+        .agg(*_covering())
         .drop("run")
     )
 
 
+def _covering() -> list[Column]:
+    extremes = {"first": F.min, "end": F.max, "kept_in": F.min}
+    return [extreme(name).alias(name) for name, extreme in extremes.items()]
+
+
 def _listed(spans: DataFrame, *fields: str) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("first", "end", *fields)))
     return store(spans.groupBy(*DOCUMENT).agg(listed.alias("ranges")))
