@@ -68,6 +68,8 @@ class Intake:
         self._is_text = not ledger.line_table(layout).exists()
         self._files = StoredTable(home / f"{layout.name}_files", "delivery", rebalance=False)
         self._lines = StoredTable(home / f"{layout.name}_lines", "delivery", rebalance=False)
+        if self._files.exists and self._is_text == self._lines.exists:
+            raise ValueError(f"a job can't change between text and a table of {layout.name}")
 
     def deliveries(
         self, done: int | None, cut: Callable[[DataFrame], list[Column]]

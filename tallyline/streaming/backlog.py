@@ -28,11 +28,16 @@ def read_backlog(ledger: Ledger, layout: Layout, landing: Location) -> DataFrame
     so the new lines of a single file or of text are first copied to ``landing``, with no shuffle.
     The stream is shown only the copies that were committed whole.
     """
-    source = ledger.line_table(layout)
-    if source.is_folder():
+    source, landed = ledger.line_table(layout), StoredTable(landing)
+    followed = landed.companion("followed")
+    if source.is_folder() and not landed.exists and not followed.exists():
+        followed.write_text(source.uri)
+    if followed.exists():
+        # Spark knows files by their paths, and would take the same lines again from anywhere else.
+        if not source.is_folder() or followed.read_text() != source.uri:
+            raise ValueError(f"this stream follows the folder {followed.read_text()}")
         path, n_files = source.path, len(ledger.lines(layout).inputFiles())
     else:
-        landed = StoredTable(landing)
         intake = Intake(ledger, layout, landed.companion("intake"))
         with scratch_scope(ledger.spark):
             for number, lines in intake.deliveries(landed.progress, by_arrival):

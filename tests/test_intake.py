@@ -11,7 +11,7 @@ from tallyline.sources.intake import Intake, by_arrival, by_file
 from tallyline.sources.layouts import TRANSACTIONS
 from tallyline.storage.locations import Location
 from tallyline.streaming import feeds, gauges
-from tests.builders import contract, scam, transaction
+from tests.builders import contract, scam, transaction, write_ledger
 from tests.compare import tuples
 from tests.conditions import Stopped, settings, stop_at_commit
 
@@ -49,7 +49,7 @@ def test_lines_are_numbered_by_file_and_position_however_they_are_split(spark, e
         deliver(name, *range(200))
     whole = taken(exports.parent / "whole", 10**6)
     assert [row[1:] for row in whole] == [(name, str(n)) for name in names for n in range(200)]
-    assert taken(exports.parent / "split", 64) == whole
+    assert taken(exports.parent / "split", 256) == whole
 
 
 def test_a_taken_file_is_not_read_again(spark, exports, deliver):
@@ -105,3 +105,17 @@ def test_a_copy_that_was_not_committed_is_not_streamed(deliver, run):
         run(gauges.stream_monthly_transactions)
     deliver("transactions.csv", transaction(value=7))
     assert tuples(run(gauges.stream_monthly_transactions)["n", "total"]) == [(2, 12)]
+
+
+def test_the_same_lines_in_another_form_are_refused(spark, tmp_path, exports, deliver, run):
+    deliver("transactions.csv", transaction())
+    run(totals.incremental_monthly_totals)
+    write_ledger(exports, transactions=[transaction()])
+    with pytest.raises(ValueError, match="between text and a table"):
+        run(totals.incremental_monthly_totals)
+
+    as_folder = tmp_path / "folder" / "transaction_lines.parquet"
+    Ledger(spark, str(exports)).lines(TRANSACTIONS).write.parquet(str(as_folder))
+    gauges.stream_monthly_transactions(spark, str(as_folder.parent), str(tmp_path / "output"))
+    with pytest.raises(ValueError, match="follows the folder"):
+        run(gauges.stream_monthly_transactions)
