@@ -11,7 +11,7 @@ Texts stay where they are read. An operator works on small rows that name their
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup
@@ -88,7 +88,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def sample_per_label(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """Up to ``limit`` distinct values of ``key`` for each ``label``, with their ``place`` from 1.
+    """Up to ``limit`` distinct values of ``key`` for each ``label``, with their ``place`` from 0.
 
     Values are drawn by their hash, so the sample doesn't depend on partitioning. They are thinned
     to little more than the limit before any of them is shuffled.
@@ -99,8 +99,9 @@ def sample_per_label(rows: DataFrame, key: str, limit: int) -> DataFrame:
     shares = store(drawn.groupBy("label").agg(share.alias("share")))
     thinned = lookup(drawn, shares, "label").where(F.col("draw") / draws < F.col("share"))
     values = store(thinned.select("label", "draw", key).distinct(), wide=True)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    places = values.select("label", "draw", place.alias("place")).where(F.col("place") <= limit)
+    lowest = F.slice(F.sort_array(F.collect_set("draw")), 1, limit).alias("draws")
+    listed = values.groupBy("label").agg(lowest)
+    places = listed.select("label", F.posexplode("draws").alias("place", "draw"))
     return lookup(values, store(places), ["label", "draw"]).drop("draw")
 
 

@@ -93,7 +93,7 @@ class LanguageModel:
         )
         trained = (
             lookup(sample, entries, "label")
-            .where("place <= quota")
+            .where("place < quota")
             .repartitionById(max(len(contests), 1), "contest")
             .groupBy("contest")
             .applyInArrow(_train, "contest int, machine binary")
