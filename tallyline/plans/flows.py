@@ -184,7 +184,7 @@ def exchange_deposit_addresses(
 
     They show which exchange can name the owner of a payment. Such an address is paid, but never by
     its ``collector``, sends to nobody else, and last sends no earlier than it is first paid. What
-    it ``forwarded`` is at least ``least_share`` of what it ``received``, and the other way round.
+    it ``forwarded`` is at least ``least_share`` of what it ``received``, and vice versa.
     Contracts and scam addresses have users and victims instead, and are no collectors. Each
     transaction counts once. A collector with many, ``n_siblings``, is probably an exchange.
     """

@@ -36,7 +36,7 @@ class Traffic(Ledger):
         return lines.groupBy(*keys).agg(*count_and_total(measure[0]))
 
     def scam_takings(self) -> DataFrame:
-        """Per scam ``id``, ``category`` and month number, the ``n`` payments and their ``total``."""
+        """Per scam ``id``, ``category`` and month number, its ``n`` payments and ``total``."""
         scams = self.scams()
         listings = scams.groupBy("address", "id", "category").agg(F.count("*").alias("listings"))
         return (

@@ -1,9 +1,9 @@
 """Handing a job the lines of an export that it hasn't taken yet.
 
 The export's files are listed, and only those that are new or changed are read. Of a line table,
-the lines with an unknown ``line_no`` are new. Of a text file, those beyond the number already taken
-are, so text files may be touched or may grow by whole lines, but must not otherwise change. A text
-line is numbered by its file and its position there, the same in every run.
+the lines with an unknown ``line_no`` are new. Of a text file, those are new that it has more often
+than it had before, so it may be touched, grow or be exported again in another order. A text line
+gets a lasting number from its file and its place among the lines taken from that file.
 
 New lines come as a few numbered deliveries. A job saves a delivery's number in the same commit as
 its effect, and only what is recorded up to that number counts as taken. So whenever the job stops,
@@ -11,17 +11,20 @@ no line is lost or taken twice.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.dates import arrival_seconds
 from tallyline.operators.joins import lookup
 from tallyline.operators.quantiles import exact_percentiles
+from tallyline.operators.running import sum_so_far, with_running
 from tallyline.sources.layouts import LINE_SCHEMA, Layout
 from tallyline.sources.ledger import Ledger, path_under, read_text_lines
 from tallyline.storage.locations import Location
@@ -32,7 +35,7 @@ from tallyline.storage.tables import StoredTable
 DELIVERIES = 3
 
 _POSITION_BITS = 38
-_FILES = "file_name string, file_no bigint, stamp string, n_lines bigint"
+_FILES = pa.schema({"file_name": pa.string(), "file_no": pa.int64(), "stamp": pa.string()})
 
 
 class Delivery(NamedTuple):
@@ -68,7 +71,8 @@ class Intake:
         self._is_text = not ledger.line_table(layout).exists()
         self._files = StoredTable(home / f"{layout.name}_files", "delivery", rebalance=False)
         self._lines = StoredTable(home / f"{layout.name}_lines", "delivery", rebalance=False)
-        if self._files.exists and self._is_text == self._lines.exists:
+        self._keys = ["line_no", "content"] if self._is_text else ["line_no"]
+        if self._lines.exists and self._lines.read().columns[:-1] != self._keys:
             raise ValueError(f"a job can't change between text and a table of {layout.name}")
 
     def deliveries(
@@ -77,79 +81,96 @@ class Intake:
         """What has come since the delivery ``done``, in parts by ``cut``; none if nothing has."""
         first = (done or 0) + 1
         files = self._changed_files(first)
-        if done and not files and not _from(self._files, first):
+        unapplied = _from(self._files, first) | _from(self._lines, first)
+        if done and not files and not unapplied:
             return []
         paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in files]
-        listed = self._spark.createDataFrame(list(files.values()), _FILES).coalesce(1)
+        listed = self._spark.createDataFrame(pa.Table.from_pylist(list(files.values()), _FILES))
+        applied = self._lines.partitions - unapplied
         if self._is_text and files:
-            lines, listed = self._new_text_lines(paths, materialize(listed))
+            lines = self._new_text_lines(self._numbered_text(paths, listed), applied)
         else:
-            lines = self._new_table_lines(paths, first)
+            table = self._spark.read.schema(LINE_SCHEMA).parquet(*paths)
+            lines = self._new_table_lines(table, applied)
+
         parts = list(enumerate(cut(lines), first))
         number = F.coalesce(*(F.when(part, n) for n, part in parts)).alias("delivery")
-
-        # A file is known to be whole only with the last delivery, and so gets its stamp there.
-        record = listed.withColumn("delivery", F.lit(first + DELIVERIES - 1))
-        if self._is_text:
-            taken = lines.select("file_name", number).distinct().join(listed, "file_name")
-            record = record.unionByName(taken.drop("stamp"), allowMissingColumns=True)
-        else:
-            self._lines.replace(lines.select("line_no", number), _from(self._lines, first))
-        self._files.replace(record, _from(self._files, first))
+        self._lines.replace(_with_content(lines).select(*self._keys, number), unapplied)
+        # Until its last delivery is applied, a file counts as changed and is looked at again.
+        self._files.replace(listed.withColumn("delivery", F.lit(parts[-1][0])), unapplied)
         return [Delivery(n, lines.where(part)) for n, part in parts]
 
-    def _changed_files(self, first: int) -> dict[str, tuple]:
-        """For each such path, a row of ``_FILES`` with the number of lines taken so far."""
-        numbers, stamps, n_taken = {}, {}, {}
-        for row in self._files.read().orderBy("delivery").collect() if self._files.exists else ():
-            numbers[row.file_name] = row.file_no
-            if row.delivery < first:
-                n_taken[row.file_name] = row.n_lines
-                stamps[row.file_name] = row.stamp or stamps.get(row.file_name)
-        stamp = F.concat_ws(" ", "length", F.unix_micros("modificationTime"))
+    def _changed_files(self, first: int) -> dict[str, dict]:
+        """By path, a row of ``_FILES``. A file keeps its number for good."""
+        known = self._files.read().orderBy("delivery").collect() if self._files.exists else []
+        stamps = {row.file_name: row.stamp for row in known if row.delivery < first}
+        unused = count(max((row.file_no for row in known), default=-1) + 1)
+        numbers = defaultdict(lambda: next(unused), ((row.file_name, row.file_no) for row in known))
         listing = self._spark.read.format("binaryFile").load(self._ledger.paths(self._layout))
+        size_and_time = F.concat_ws(" ", "length", F.unix_micros("modificationTime"))
+        present = listing.select(path_under(self._ledger.folder), "path", size_and_time).collect()
         return {
-            path: (name, numbers.setdefault(name, len(numbers)), stamp, n_taken.get(name, 0))
-            for name, path, stamp in sorted(
-                listing.select(path_under(self._ledger.folder), "path", stamp).collect()
-            )
+            path: {"file_name": name, "file_no": numbers[name], "stamp": stamp}
+            for name, path, stamp in sorted(present)
             if stamps.get(name) != stamp
         }
 
-    def _new_table_lines(self, paths: Sequence[str], first: int) -> DataFrame:
-        lines = self._spark.read.schema(LINE_SCHEMA).parquet(*paths)
-        earlier = self._lines.partitions - _from(self._lines, first)
-        if not earlier:
-            return lines
-        [bounds] = lines.agg(F.min("line_no"), F.max("line_no")).collect()
-        taken = self._lines.read(earlier).where(F.col("line_no").between(*bounds))
-        unseen = lines.select("line_no").join(taken, "line_no", "left_anti")
-        return lines if taken.isEmpty() else lookup(lines, materialize(unseen), "line_no")
-
-    def _new_text_lines(self, paths: Sequence[str], files: DataFrame) -> tuple[DataFrame, ...]:
-        """The new lines, and ``files`` with their new ``n_lines``.
+    def _numbered_text(self, paths: Sequence[str], files: DataFrame) -> DataFrame:
+        """The lines of text files, numbered by file and position.
 
         Spark numbers lines consecutively only within a split. The text is stored as it is read,
         with no shuffle, and each split's numbers are then shifted past those of earlier splits.
         """
         split = F.col("_metadata.file_block_start").alias("split")
         read = materialize(read_text_lines(self._ledger.folder, paths).select("*", split))
-        so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
-        splits = materialize(
+        before = F.sum("n").over(Window.partitionBy("file_name").orderBy("split")) - F.col("n")
+        shift = F.shiftleft("file_no", _POSITION_BITS) + before - F.col("lowest")
+        shifts = materialize(
             read.groupBy("file_name", "split")
             .agg(F.min("line_no").alias("lowest"), F.count("*").alias("n"))
-            .withColumn("shift", so_far - F.col("n") - F.col("lowest"))
             .join(files, "file_name")
+            .select("file_name", "split", shift.alias("shift"))
         )
-        position = F.col("line_no") + F.col("shift")
-        line_no = (F.shiftleft("file_no", _POSITION_BITS) + position).alias("line_no")
-        lines = lookup(read, splits, ["file_name", "split"]).where(position >= F.col("n_lines"))
-        lengths = splits.groupBy("file_name").agg(F.sum("n").alias("n"))
-        counted = files.join(lengths, "file_name", "left")
-        return (
-            lines.select(line_no, "file_name", "received_at", "line"),
-            counted.withColumn("n_lines", F.greatest("n_lines", "n")).drop("n"),
+        shifted = lookup(read, shifts, ["file_name", "split"])
+        return shifted.selectExpr("line_no + shift AS line_no", "file_name", "received_at", "line")
+
+    def _taken_among(self, lines: DataFrame, applied: set[str]) -> DataFrame | None:
+        """The recorded lines that could be among ``lines``, if there are any."""
+        if not applied:
+            return None
+        [(low, high)] = lines.agg(F.min("line_no"), F.max("line_no")).collect()
+        if self._is_text and high is not None:
+            high |= 2**_POSITION_BITS - 1
+        taken = self._lines.read(applied).where(F.col("line_no").between(low, high))
+        return None if taken.isEmpty() else taken
+
+    def _new_table_lines(self, lines: DataFrame, applied: set[str]) -> DataFrame:
+        if (taken := self._taken_among(lines, applied)) is None:
+            return lines
+        unseen = lines.select("line_no").join(taken, "line_no", "left_anti")
+        return lookup(lines, materialize(unseen), "line_no")
+
+    def _new_text_lines(self, lines: DataFrame, applied: set[str]) -> DataFrame:
+        """Lines beyond those taken with the same content, numbered on from the last one taken."""
+        if (taken := self._taken_among(lines, applied)) is None:
+            return lines
+        base = F.shiftleft(F.shiftright("line_no", _POSITION_BITS), _POSITION_BITS).alias("base")
+        alike, one_more = ["base", "content"], sum_so_far(F.lit(1))
+        counts = materialize(taken.groupBy(base, "content").count())
+        offered = _with_content(lines).select("line_no", base, "content")
+        repeats = with_running(offered, alike, ["line_no"], nth=one_more)
+        unseen = lookup(repeats, counts, alike, "left").where("nth > coalesce(count, 0)")
+        places = with_running(unseen["line_no", "base"], ["base"], ["line_no"], place=one_more)
+        lengths = counts.groupBy("base").agg(F.sum("count").alias("n_taken"))
+        numbers = lookup(places, lengths, "base", "left").selectExpr(
+            "line_no", "base + coalesce(n_taken, 0) + place - 1 AS number"
         )
+        renumbered = lookup(lines, materialize(numbers), "line_no")
+        return renumbered.withColumn("line_no", F.col("number")).drop("number")
+
+
+def _with_content(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("content", F.xxhash64("line"))
 
 
 def _from(record: StoredTable, first: int) -> set[str]:

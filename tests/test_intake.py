@@ -73,6 +73,15 @@ def test_files_of_one_name_in_two_folders_and_a_grown_file_all_count(deliver, ru
         assert tuples(run(totals.incremental_monthly_totals)["n", "total", "n_files"]) == [expected]
 
 
+def test_a_file_exported_again_in_another_order_adds_only_its_new_lines(deliver, run):
+    deliver("scams.csv", scam("0xto"))
+    file = deliver("transactions.csv", *(transaction(value=n) for n in (1, 2, 2)))
+    run(feeds.stream_scam_alerts)
+    file.write_text("\n".join(transaction(value=n) for n in (7, 2, 2, 1, 2, 8)))
+    alerts = run(feeds.stream_scam_alerts).select("line_no", "value")
+    assert tuples(alerts) == list(enumerate([1, 2, 2, 7, 2, 8]))
+
+
 def test_a_touched_file_adds_nothing(deliver, run):
     file = deliver("transactions.csv", transaction(value=5))
     deliver("contracts.csv", contract("0xto"))
