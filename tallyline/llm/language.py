@@ -164,12 +164,13 @@ def _features(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         points = points[is_kept]
         bounds = bounds_of(np.add.reduceat(is_kept, bounds[:-1], dtype=int))
         rows = (owners_of(bounds) * width).astype(np.uint32)
-        hashes, cells = np.ones(len(points) + 1, dtype=np.uint32), []
+        hashes = np.ones(len(points) + 1, dtype=np.uint32)
+        counts = np.zeros((len(bounds) - 1) * width, dtype=np.uint32)
         for skip in range(min(_LONGEST_NGRAM, len(points))):
             hashes = (hashes[:-1] + points[skip:]) * np.uint32(0x9E3779B1)
             own = rows[: len(hashes)]
-            cells.append((own + (hashes >> (32 - _FEATURE_BITS)))[own == rows[skip:]])
-        counts = np.bincount(np.concatenate(cells), minlength=(len(bounds) - 1) * width)
+            cells = own + (hashes >> (32 - _FEATURE_BITS))
+            np.add.at(counts, cells[own == rows[skip:]], np.uint32(1))
         counts = counts.reshape(-1, width).astype(np.float32)
         features = np.sqrt(counts / counts.sum(axis=1, keepdims=True))
         features[:, -1] = 1

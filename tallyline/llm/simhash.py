@@ -71,14 +71,14 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     firsts = grouped.where(is_first).groupBy("doc_id", "least_fingerprint")
     chosen = firsts.agg(F.min("digest").alias("digest"), F.count("*").alias("n_ties"))
-    verdicts = (
+    decisions = (
         grouped.select(*DOCUMENT, F.lit(0).alias("n_ties"))
         .unionByName(chosen.select(*DOCUMENT, "n_ties"))
         .groupBy(*DOCUMENT)
         .agg(F.max("n_ties").alias("n_ties"))
     )
     # Most documents stay as they are, so only the losers (0) and the tied winners are joined back.
-    exceptions = store(verdicts.where("n_ties != 1"))
+    exceptions = store(decisions.where("n_ties != 1"))
     name = unused_name(docs)
     judged = attach(docs, exceptions, lambda found: {name: found})
     kept = judged.where(F.col(name).isNull())

@@ -12,7 +12,6 @@ import xxhash
 from tallyline.llm.corpus import store
 from tallyline.llm.simhash import drop_near_duplicates, simhash_groups
 from tallyline.llm.vantage_trees import close_pairs
-from tests.compare import tuples
 from tests.conditions import as_if_large
 from tests.llm.corpora import (
     assert_extras_kept,
