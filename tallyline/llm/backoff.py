@@ -10,14 +10,15 @@ times a fixed factor for each word of context that had to be given up. The plan
 
 A row for each n-gram would take several times the space of the text. So documents travel in
 *blocks*, and a row holds, as one array, a block's distinct n-grams that fall into one partition.
-That also sums up frequent n-grams before the shuffle. Both sides of each step are streamed, so a
-task holds no more than one partition of counts or one block.
+That also sums up frequent n-grams before the shuffle. Within a partition, 48 bits of the hash name
+an n-gram, which makes a few false matches in a billion at any size of corpus. Both sides of each
+step are streamed, so a task holds no more than one partition of counts or one block.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +40,17 @@ from tallyline.llm.words import Words, ngram_hashes, words_left
 
 _BYTES_PER_ROW = 16
 _NGRAMS_PER_ROW = 4
+_KEY_BYTES = 6
+_LARGE_COUNT = 255
+_COUNTS = ("counts", "large_counts")
 _BLOCKS = "doc_ids array<bigint>, n_words bigint, bounds binary, vocabulary binary, codes binary"
-_NGRAMS = "block bigint, bucket int, hashes binary, counts binary"
+_NGRAMS = "block bigint, bucket int, keys binary, counts binary, large_counts binary"
 _SCORES = "doc_id bigint, n_words bigint, n_unseen bigint, n_backed_off bigint, log_score double"
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A stored table for each order: per ``bucket``, sorted ``hashes`` and their ``counts``."""
+    """A stored table for each order: per ``bucket``, sorted ``keys`` and their counts."""
 
     tables: Sequence[DataFrame]
     n_buckets: int
@@ -84,8 +88,10 @@ def score_documents(
         for n, table in enumerate(counts.tables, start=1)
     ]
     rule = _Rule(len(counts.tables), counts.n_words, backoff, leave_own_out)
-    found = reduce(DataFrame.union, joined).groupBy("block")
-    scores = blocks.groupBy("block").cogroup(found).applyInArrow(
+    n_tasks = max(blocks.count(), 1)
+    sides = (blocks, reduce(DataFrame.union, joined))
+    asking, found = (side.repartition(n_tasks, "block").groupBy("block") for side in sides)
+    scores = asking.cogroup(found).applyInArrow(
         lambda block, replies: _sum_per_document(rule, block, replies), _SCORES
     )
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
@@ -141,8 +147,8 @@ def _explode(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
                 {
                     "block": np.full(len(bounds) - 1, number),
                     "bucket": buckets[bounds[:-1]],
-                    "hashes": pack(hashes, bounds),
-                    "counts": pack(np.diff(repeats).astype(np.int32), bounds),
+                    "keys": _pack_keys(hashes, bounds),
+                    **_pack_counts(np.diff(repeats), bounds),
                 }
             )
 
@@ -156,18 +162,20 @@ def _count(blocks: DataFrame, order: int, least: int) -> NgramCounts:
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bucket,), parts in groups(batches, ["bucket"]):
-            hashes, counts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+            keys, counts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
             for part in parts:
-                hashes = np.append(hashes, unpack(part["hashes"], np.uint64)[0])
-                counts = np.append(counts, unpack(part["counts"], np.int32)[0])
-                by_hash = np.argsort(hashes)
-                starts = run_bounds(hashes := hashes[by_hash])[:-1]
-                hashes, counts = hashes[starts], np.add.reduceat(counts[by_hash], starts)
+                keys = np.append(keys, _unpack_keys(part["keys"])[0])
+                counts = np.append(counts, _unpack_counts(part))
+                by_key = np.argsort(keys)
+                starts = run_bounds(keys := keys[by_key])[:-1]
+                keys, counts = keys[starts], np.add.reduceat(counts[by_key], starts)
+            keys, counts = keys[counts >= least], counts[counts >= least]
+            whole = np.array([0, len(keys)])
             yield pa.record_batch(
                 {
                     "bucket": pa.array([bucket], pa.int32()),
-                    "hashes": pack(hashes[counts >= least]),
-                    "counts": pack(counts[counts >= least]),
+                    "keys": _pack_keys(keys, whole),
+                    **_pack_counts(counts, whole),
                 }
             )
 
@@ -175,7 +183,7 @@ def _count(blocks: DataFrame, order: int, least: int) -> NgramCounts:
         _explode(blocks, n, n_buckets)
         .drop("block")
         .repartitionById(n_buckets, "bucket")
-        .mapInArrow(add_up, "bucket int, hashes binary, counts binary")
+        .mapInArrow(add_up, "bucket int, keys binary, counts binary, large_counts binary")
         for n in range(1, order + 1)
     )
     return NgramCounts([store(table, wide=True) for table in tables], n_buckets, n_words)
@@ -185,32 +193,32 @@ def _join(blocks: DataFrame, table: DataFrame, n: int, n_buckets: int) -> DataFr
     """Per block and bucket, the corpus counts of the n-grams in order of hash; 0 if unlisted."""
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A last entry that no hash exceeds keeps every search within the table.
+        # A last entry that no key exceeds keeps every search within the table.
         listed, counts = np.array([2**64 - 1], dtype=np.uint64), np.zeros(1, dtype=np.int64)
         for (asks,), parts in groups(batches, ["asks"]):
             for part in parts:
-                hashes, bounds = unpack(part["hashes"], np.uint64)
+                keys, bounds = _unpack_keys(part["keys"])
                 if not asks:
-                    listed = np.append(hashes, listed)
-                    counts = np.append(unpack(part["counts"], np.int64)[0], counts)
+                    listed = np.append(keys, listed)
+                    counts = np.append(_unpack_counts(part), counts)
                     continue
-                places = np.searchsorted(listed, hashes)
-                found = np.where(listed[places] == hashes, counts[places], 0)
-                yield part.select(["block", "bucket"]).append_column("counts", pack(found, bounds))
+                places = np.searchsorted(listed, keys)
+                found = _pack_counts(np.where(listed[places] == keys, counts[places], 0), bounds)
+                yield pa.record_batch({"block": part["block"], "bucket": part["bucket"], **found})
 
-    asking = _explode(blocks, n, n_buckets).drop("counts").withColumn("asks", F.lit(True))
+    asking = _explode(blocks, n, n_buckets).drop(*_COUNTS).withColumn("asks", F.lit(True))
     return (
         asking.unionByName(table.withColumn("asks", F.lit(False)), allowMissingColumns=True)
         .repartitionById(n_buckets, "bucket")
         .sortWithinPartitions("asks")
-        .mapInArrow(look_up, "block bigint, bucket int, counts binary")
+        .mapInArrow(look_up, "block bigint, bucket int, counts binary, large_counts binary")
     )
 
 
 def _sum_per_document(rule: _Rule, block: pa.Table, replies: pa.Table) -> pa.Table:
     [block] = block.combine_chunks().to_batches()
     replies = replies.sort_by([("n", "ascending"), ("bucket", "ascending")])
-    corpus_counts = unpack(replies["counts"].combine_chunks(), np.int64)[0]
+    corpus_counts = _unpack_counts({name: replies[name].combine_chunks() for name in _COUNTS})
     bounds = unpack(block["bounds"], np.int64)[0]
     lengths, owners = np.diff(bounds), owners_of(bounds)
 
@@ -241,3 +249,29 @@ def _sum_per_document(rule: _Rule, block: pa.Table, replies: pa.Table) -> pa.Tab
             "log_score": np.bincount(owners, log_scores, minlength=len(lengths)).astype(np.float64),
         }
     )
+
+
+def _pack_keys(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    low_bytes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+    return pack(low_bytes.ravel(), bounds * _KEY_BYTES)
+
+
+def _unpack_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    low_bytes, bounds = unpack(column)
+    padded = np.pad(low_bytes.reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)])
+    return padded.ravel().view("<u8"), bounds // _KEY_BYTES
+
+
+def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Nearly every count fits a byte. The others are marked there and listed apart."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "counts": pack(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), bounds),
+        "large_counts": pack(counts[large], np.searchsorted(large, bounds)),
+    }
+
+
+def _unpack_counts(columns: pa.RecordBatch | Mapping[str, pa.Array]) -> np.ndarray:
+    counts = unpack(columns["counts"])[0].astype(np.int64)
+    counts[counts == _LARGE_COUNT] = unpack(columns["large_counts"], np.int64)[0]
+    return counts
