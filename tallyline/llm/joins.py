@@ -43,7 +43,7 @@ def attach(
     document; null keys match each other. ``how`` is ``left`` or ``inner``.
     """
     keys = keys or {"doc_id": F.col("doc_id").cast("bigint"), "digest": text_digest()}
-    found = unused_name(rows)
+    found = f"{unused_name(rows)}_found"
     own_keys = [f"{found}_{key}" for key in keys]
     keyed = rows.withColumns(dict(zip(own_keys, keys.values())))
     hopeful, others = _split(keyed, own_keys, findings, list(keys))
