@@ -13,6 +13,7 @@ import numpy as np
 
 from tallyline.llm.batches import ranges
 from tallyline.llm.vectors import unit_rows
+from tallyline.llm.words import scramble
 
 _PASSED_PER_CODE = 4
 _STRANGERS_PER_FILTER = 0.01
@@ -24,7 +25,7 @@ _TRIAL_PAIRS = 2000
 
 @dataclass(frozen=True)
 class FilterDesign:
-    """The shape of some independent product codes. Tasks draw the codes from the ``seed``."""
+    """The shape of some product codes. Tasks draw the codes from the ``seed``."""
 
     n_blocks: int
     block_words: int
@@ -38,7 +39,7 @@ class FilterDesign:
         """So many filters that strangers seldom meet, in so many codes that similar vectors do.
 
         A pair at exactly ``cosine`` shares a filter with probability ``recall``, and a closer one
-        more surely. Codes are randomly rotated, so this holds for any data and is measured on
+        more surely. Vectors are randomly rotated, so this holds for any data and is measured on
         random pairs.
         """
         n_filters = max(n_vectors, _LEAST_VECTORS) * _PASSED_PER_CODE / _STRANGERS_PER_FILTER
@@ -50,31 +51,51 @@ class FilterDesign:
         first, aside = unit_rows(random.normal(size=shape)), random.normal(size=shape)
         aside = unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
         second = cosine * first + math.sqrt(1 - cosine**2) * aside
-        [code] = single.codes(shape[1])
-        shared = set(zip(*code.decode(first))) & set(zip(*code.decode(second)))
+        filters = Filters(single, shape[1])
+        shared = set(zip(*filters.passed(first))) & set(zip(*filters.passed(second)))
         n_hits = len({row for row, _ in shared})
         # The trial may have been lucky, so three standard errors are taken off.
         hit_rate = max(n_hits - 3 * math.sqrt(n_hits), 1) / _TRIAL_PAIRS
         return replace(single, n_codes=math.ceil(math.log1p(-recall) / math.log1p(-hit_rate)))
 
-    def codes(self, dimension: int) -> list["ProductCode"]:
-        """The codes for vectors with so many components."""
-        seeds = ([self.seed, dimension, number] for number in range(self.n_codes))
-        return [ProductCode(self, dimension, np.random.default_rng(seed)) for seed in seeds]
 
+class Filters:
+    """The codes of a design for vectors of one dimension.
 
-class ProductCode:
-    """``block_words ** n_blocks`` directions, of which a vector passes a few on average."""
+    They share a random rotation and their words, and differ in which coordinates meet which. So
+    they take little more memory than one.
+    """
 
-    def __init__(self, design: FilterDesign, dimension: int, random: np.random.Generator):
-        block_width = math.ceil(max(dimension, _LEAST_WIDTH) / design.n_blocks)
-        width = block_width * design.n_blocks
+    def __init__(self, design: FilterDesign, dimension: int):
+        random = np.random.default_rng([design.seed, dimension])
+        width = math.ceil(max(dimension, _LEAST_WIDTH) / design.n_blocks) * design.n_blocks
+        bar = _cap_height(width, _PASSED_PER_CODE / design.block_words**design.n_blocks)
+        self.dimension = dimension
         self.rotation = np.linalg.qr(random.normal(size=(width, dimension))).Q.T
-        self.blocks = [
-            unit_rows(random.normal(size=(design.block_words, block_width))) / design.n_blocks**0.5
+        shape = (design.block_words, width // design.n_blocks)
+        blocks = [
+            unit_rows(random.normal(size=shape)) / math.sqrt(design.n_blocks)
             for _ in range(design.n_blocks)
         ]
-        self.bar = _cap_height(width, _PASSED_PER_CODE / design.block_words**design.n_blocks)
+        orders = [random.permutation(width) for _ in range(design.n_codes)]
+        self.codes = [ProductCode(order, blocks, bar) for order in orders]
+        self._names = random.integers(2**64, size=design.n_codes, dtype=np.uint64)
+
+    def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of some unit vectors, each with a 64-bit name of every filter that it passes."""
+        rotated = units @ self.rotation
+        rows, filters = zip(*(code.decode(rotated) for code in self.codes))
+        names = [scramble(own.view(np.uint64)) ^ name for own, name in zip(filters, self._names)]
+        return np.concatenate(rows), np.concatenate(names).view(np.int64)
+
+
+@dataclass(frozen=True)
+class ProductCode:
+    """The directions made of one word from each of ``blocks``, on coordinates in ``order``."""
+
+    order: np.ndarray
+    blocks: list[np.ndarray]
+    bar: float
 
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each (row, filter) for which a unit vector reaches the bar.
@@ -82,7 +103,7 @@ class ProductCode:
         The best word of every block leaves some slack above the bar, and any other word uses some
         of it up. Choices are extended block by block while slack is left, so none is a dead end.
         """
-        parts = np.split(units @ self.rotation, len(self.blocks), axis=1)
+        parts = np.split(units[:, self.order], len(self.blocks), axis=1)
         scores = [part @ words.T for part, words in zip(parts, self.blocks)]
         best = [block.max(axis=1, keepdims=True) for block in scores]
         slack = sum(best) - self.bar

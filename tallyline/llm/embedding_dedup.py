@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.batches import from_lists
 from tallyline.llm.buckets import collisions, verified_links
-from tallyline.llm.cap_filters import FilterDesign
+from tallyline.llm.cap_filters import FilterDesign, Filters
 from tallyline.llm.corpus import store, wide_hash
 from tallyline.llm.groups import group_leaders
 from tallyline.llm.joins import join_evenly
@@ -54,10 +54,8 @@ def embedding_groups(
 
     [(n_items, dimension)] = items.agg(F.count("*"), F.max(F.size("features"))).collect()
     design = FilterDesign.tuned(n_items, dimension or 1, threshold, recall, seed)
-    passed = items.select("item", "features").mapInArrow(
-        partial(_decode, design), "item binary, dimension bigint, code bigint, filter bigint"
-    )
-    postings = store(passed.select("item", F.xxhash64(*passed.columns[1:]).alias("bucket")))
+    decode = partial(_decode, design)
+    postings = store(items["item", "features"].mapInArrow(decode, "item binary, bucket bigint"))
     candidates = _with_cores(store(items.join(collisions(postings), "item"), wide=True), threshold)
     links = verified_links(store(candidates, wide=True), partial(_are_close, threshold))
 
@@ -78,26 +76,17 @@ def embedding_groups(
 
 
 def _decode(design: FilterDesign, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes = {}
+    filters = None
     for batch in batches:
         lengths = batch["features"].value_lengths().to_numpy()
         for dimension in np.unique(lengths).tolist():
-            if dimension not in codes:
-                codes = {dimension: design.codes(dimension)}
+            if filters is None or filters.dimension != dimension:
+                filters = Filters(design, dimension)
             alike = batch.filter(lengths == dimension)
             for start in range(0, len(alike), _DECODED_AT_ONCE):
                 some = alike[start : start + _DECODED_AT_ONCE]
-                units = unit_rows(as_matrix(*from_lists(some["features"])))
-                for number, code in enumerate(codes[dimension]):
-                    rows, filters = code.decode(units)
-                    yield pa.record_batch(
-                        {
-                            "item": some["item"].take(rows),
-                            "dimension": np.full(len(rows), dimension),
-                            "code": np.full(len(rows), number),
-                            "filter": filters,
-                        }
-                    )
+                rows, buckets = filters.passed(unit_rows(as_matrix(*from_lists(some["features"]))))
+                yield pa.record_batch({"item": some["item"].take(rows), "bucket": buckets})
 
 
 def _with_cores(candidates: DataFrame, threshold: float) -> DataFrame:

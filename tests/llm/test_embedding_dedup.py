@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tallyline.llm.cap_filters import FilterDesign
+from tallyline.llm.cap_filters import FilterDesign, Filters
 from tallyline.llm.embedding_dedup import embedding_groups
 from tallyline.llm.vectors import unit_rows
 from tests.compare import tuples
@@ -54,10 +54,11 @@ def test_odd_vectors_link_with_nothing_and_odd_rows_are_all_returned(spark):
 
 
 def test_list_decoding_finds_exactly_the_directions_above_the_bar():
-    [code] = FilterDesign(n_blocks=3, block_words=12, n_codes=1, seed=0).codes(50)
+    filters = Filters(FilterDesign(n_blocks=3, block_words=12, n_codes=1, seed=0), 50)
+    [code] = filters.codes
     directions = np.array([np.concatenate(words) for words in product(*code.blocks)])
-    units = unit_rows(np.random.default_rng(9).normal(size=(2_000, 50)))
-    passed = np.argwhere(units @ code.rotation @ directions.T >= code.bar)
+    units = unit_rows(np.random.default_rng(9).normal(size=(2_000, 50))) @ filters.rotation
+    passed = np.argwhere(units[:, code.order] @ directions.T >= code.bar)
     assert np.array_equal(np.stack(code.decode(units), axis=1), passed)
     assert len(passed) / len(units) == pytest.approx(4, rel=0.15)
 
@@ -66,11 +67,9 @@ def test_list_decoding_finds_exactly_the_directions_above_the_bar():
 def test_tuned_filters_reach_their_recall_at_the_threshold(n_vectors):
     rng = np.random.default_rng(10)
     units = unit_rows(rng.normal(size=(2_000, 96)))
-    partners, met = turned(rng, units, 0.95), set()
-    for code in FilterDesign.tuned(n_vectors, 96, cosine=0.95, recall=0.95).codes(96):
-        shared = set(zip(*code.decode(units))) & set(zip(*code.decode(partners)))
-        met |= {row for row, _ in shared}
-    assert len(met) / len(units) > 0.93
+    filters = Filters(FilterDesign.tuned(n_vectors, 96, cosine=0.95, recall=0.95), 96)
+    own, partners = (set(zip(*filters.passed(side))) for side in (units, turned(rng, units, 0.95)))
+    assert len({row for row, _ in own & partners}) / len(units) > 0.94
 
 
 def test_an_empty_table_stays_empty(spark):
