@@ -87,6 +87,8 @@ def with_running(
         slicing.assign(valued.where(slicing.in_cut_group))
         .groupBy(*keys, SLICE)
         .agg(*(column.aggregate(name).alias(name) for name, column in columns.items()))
+        # There is one row per slice, and the number of slices is bounded.
+        .repartition(1)
         .withColumns({name: column.carried(name, slices) for name, column in columns.items()})
         .withColumn(_IS_ROW, F.lit(False))
     )
