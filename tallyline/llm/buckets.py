@@ -29,7 +29,8 @@ from tallyline.llm.joins import join_evenly, join_rare
 Similar = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 _CROWDED = 32
-_PART_ROWS = 768
+_LEAST_PART_ROWS = 384
+_MOST_PART_ROWS = 768
 _FEATURES_PER_ROW = 512
 _CELLS_AT_ONCE = 2**22
 _TILES_PER_BATCH = 512
@@ -81,7 +82,7 @@ def verified_links(candidates: DataFrame, similar: Similar) -> DataFrame:
             partial(_compare, similar), f"source {item_type}, target {item_type}, n_links bigint"
         )
     )
-    return store(compared.union(within_cores))
+    return store(compared).union(store(within_cores))
 
 
 def overlaps(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -101,9 +102,17 @@ def overlaps(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> np.nda
     return common
 
 
+def _part_rows(candidates: DataFrame) -> int:
+    """Larger parts repeat fewer rows, but a tile shouldn't be far more than a task's share."""
+    spark = candidates.sparkSession
+    [(n_postings,)] = candidates.agg(F.sum(F.size("buckets"))).collect()
+    share = (n_postings or 0) // tuning.shuffle_width(spark)
+    return min(max(share, _LEAST_PART_ROWS), _MOST_PART_ROWS, tuning.rows_per_task(spark))
+
+
 def _tiles(candidates: DataFrame) -> DataFrame:
     """A row for each tile that a candidate is in. The parts of a bucket's main core come last."""
-    part_rows = min(_PART_ROWS, tuning.rows_per_task(candidates.sparkSession))
+    part_rows = _part_rows(candidates)
     load = F.ceil(F.size("features") / _FEATURES_PER_ROW).alias("load")
     postings = candidates.select("item", "core", load, F.explode("buckets").alias("bucket"))
     main = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
