@@ -42,7 +42,7 @@ def encode(
         partial(_encode_chunks, tokenizer), "chunk binary, ids binary"
     )
     encoded = store(encoded, wide=True)
-    places = store(join_rare(chunks, encoded.select("chunk"), "chunk").distinct())
+    places = store(join_rare(chunks, encoded.select("chunk"), "chunk", distinct=True))
     uses = join_evenly(places, encoded, "chunk")
     ready = F.sort_array(F.collect_list(F.struct("start", "end", "ids")))
     reused = store(uses.groupBy(*DOCUMENT).agg(ready.alias("ready")), wide=True)

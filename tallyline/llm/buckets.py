@@ -46,7 +46,7 @@ def collisions(postings: DataFrame) -> DataFrame:
     mark = F.hash("bucket", "item")
     shared = postings.groupBy("bucket").agg((F.min(mark) != F.max(mark)).alias("is_shared"))
     shared = store(shared.where("is_shared").select("bucket"))
-    members = store(join_rare(postings, shared, "bucket").distinct())
+    members = store(join_rare(postings, shared, "bucket", distinct=True))
     sizes = (
         members.groupBy("bucket")
         .agg(F.count("*").alias("size"), set_digest("item").alias("members"))

@@ -6,14 +6,16 @@ all rows are shuffled, once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.corpus import text_digest, unused_name
+from tallyline.llm.corpus import store, text_digest, unused_name
 from tallyline.operators.joins import lookup
 
-# A word of the bitmap has 64 bits, and is a row of two numbers.
+# A word of the bitmap has 64 bits, of which a key sets a few, and is a row of two numbers.
+_BITS_PER_KEY = 3
 _KEYS_PER_WORD = 4
 _MOST_WORDS = 2**21
 
@@ -23,10 +25,13 @@ def join_evenly(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner
     return lookup(rows, table.hint("merge"), keys, how, small=False)
 
 
-def join_rare(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """``join_evenly`` for a stored ``table`` in which few of the rows have a partner."""
+def join_rare(rows: DataFrame, table: DataFrame, *keys: str, distinct: bool = False) -> DataFrame:
+    """``join_evenly`` for a stored ``table`` in which few of the rows have a partner.
+
+    With ``distinct``, equal rows are folded into one first; no salt could spread those.
+    """
     hopeful, _ = _split(rows, keys, table, keys)
-    return join_evenly(hopeful, table, *keys)
+    return join_evenly(store(hopeful.distinct()) if distinct else hopeful, table, *keys)
 
 
 def attach(
@@ -61,15 +66,15 @@ def _split(
     n_words = min(table.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
 
     def slot(keys: Sequence[str]) -> tuple[Column, Column]:
-        hashed = F.xxhash64(*keys)
-        one, place = F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int")
-        word = F.pmod(F.shiftright(hashed, 6), F.lit(n_words))
-        return word, F.call_function("shiftleft", one, place)
+        hashed, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+        *places, rest = (F.shiftright(hashed, 6 * n) for n in range(_BITS_PER_KEY + 1))
+        bits = (F.call_function("shiftleft", one, at.bitwiseAND(63).cast("int")) for at in places)
+        return F.pmod(rest, F.lit(n_words)), reduce(Column.bitwiseOR, bits)
 
     name = unused_name(rows)
-    word, bit = slot(table_keys)
-    bitmap = table.groupBy(word.alias(name)).agg(F.bit_or(bit).alias(f"{name}_bits"))
-    word, bit = slot(row_keys)
+    word, mask = slot(table_keys)
+    bitmap = table.groupBy(word.alias(name)).agg(F.bit_or(mask).alias(f"{name}_bits"))
+    word, mask = slot(row_keys)
     probed = rows.join(F.broadcast(bitmap), word == F.col(name), "left")
-    is_marked = F.coalesce(f"{name}_bits", F.lit(0)).bitwiseAND(bit) != 0
+    is_marked = F.coalesce(f"{name}_bits", F.lit(0)).bitwiseAND(mask) == mask
     return tuple(probed.where(test).drop(*bitmap.columns) for test in (is_marked, ~is_marked))

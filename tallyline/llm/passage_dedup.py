@@ -119,7 +119,7 @@ def _repeated_windows(
     mark = F.coalesce("doc_id", F.lit(-(2**63)))
     is_shared = (F.min(mark) != F.max(mark)).alias("is_shared")
     anchors = store(stretches.groupBy("anchor").agg(is_shared).where("is_shared").select("anchor"))
-    colliding = _listed(join_rare(stretches, anchors, "anchor").distinct(), "anchor")
+    colliding = _listed(join_rare(stretches, anchors, "anchor", distinct=True), "anchor")
     windows = store(
         _with_ranges(texts, colliding).mapInArrow(
             partial(_window_hashes, window_words),
