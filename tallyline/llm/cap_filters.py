@@ -15,12 +15,12 @@ from tallyline.llm.batches import ranges
 from tallyline.llm.vectors import unit_rows
 from tallyline.llm.words import scramble
 
-_PASSED_PER_CODE = 4
+_PASSED_PER_CODE = 1
 _STRANGERS_PER_FILTER = 0.01
 _MOST_BLOCK_WORDS = 512
 _LEAST_WIDTH = 64
 _LEAST_VECTORS = 1000
-_TRIAL_PAIRS = 2000
+_TRIAL_PAIRS = 8000
 
 
 @dataclass(frozen=True)
@@ -33,25 +33,23 @@ class FilterDesign:
     seed: int
 
     @classmethod
-    def tuned(
-        cls, n_vectors: int, dimension: int, cosine: float, recall: float, seed: int = 0
-    ) -> "FilterDesign":
+    def tuned(cls, n_vectors: int, cosine: float, recall: float, seed: int = 0) -> "FilterDesign":
         """So many filters that strangers seldom meet, in so many codes that similar vectors do.
 
         A pair at exactly ``cosine`` shares a filter with probability ``recall``, and a closer one
         more surely. Vectors are randomly rotated, so this holds for any data and is measured on
-        random pairs.
+        random pairs of the least width, where caps overlap least.
         """
         n_filters = max(n_vectors, _LEAST_VECTORS) * _PASSED_PER_CODE / _STRANGERS_PER_FILTER
         n_blocks = math.ceil(math.log(n_filters, _MOST_BLOCK_WORDS))
         single = cls(n_blocks, math.ceil(n_filters ** (1 / n_blocks)), 1, seed)
 
-        shape = (_TRIAL_PAIRS, max(dimension, _LEAST_WIDTH))
+        shape = (_TRIAL_PAIRS, _LEAST_WIDTH)
         random = np.random.default_rng(seed)
         first, aside = unit_rows(random.normal(size=shape)), random.normal(size=shape)
         aside = unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
         second = cosine * first + math.sqrt(1 - cosine**2) * aside
-        filters = Filters(single, shape[1])
+        filters = Filters(single, _LEAST_WIDTH)
         shared = set(zip(*filters.passed(first))) & set(zip(*filters.passed(second)))
         n_hits = len({row for row, _ in shared})
         # The trial may have been lucky, so three standard errors are taken off.

@@ -52,8 +52,7 @@ def embedding_groups(
     )
     items = store(folded, wide=True).where(F.col("item").isNotNull())
 
-    [(n_items, dimension)] = items.agg(F.count("*"), F.max(F.size("features"))).collect()
-    design = FilterDesign.tuned(n_items, dimension or 1, threshold, recall, seed)
+    design = FilterDesign.tuned(items.count(), threshold, recall, seed)
     decode = partial(_decode, design)
     postings = store(items["item", "features"].mapInArrow(decode, "item binary, bucket bigint"))
     candidates = _with_cores(store(items.join(collisions(postings), "item"), wide=True), threshold)

@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tallyline.llm import cap_filters
 from tallyline.llm.cap_filters import FilterDesign, Filters
 from tallyline.llm.embedding_dedup import embedding_groups
 from tallyline.llm.vectors import unit_rows
@@ -60,14 +61,14 @@ def test_list_decoding_finds_exactly_the_directions_above_the_bar():
     units = unit_rows(np.random.default_rng(9).normal(size=(2_000, 50))) @ filters.rotation
     passed = np.argwhere(units[:, code.order] @ directions.T >= code.bar)
     assert np.array_equal(np.stack(code.decode(units), axis=1), passed)
-    assert len(passed) / len(units) == pytest.approx(4, rel=0.15)
+    assert len(passed) / len(units) == pytest.approx(cap_filters._PASSED_PER_CODE, rel=0.15)
 
 
-@pytest.mark.parametrize("n_vectors", [10**4, 10**10])
-def test_tuned_filters_reach_their_recall_at_the_threshold(n_vectors):
+@pytest.mark.parametrize(("n_vectors", "dimension"), [(10**4, 3), (10**4, 768), (10**9, 64)])
+def test_tuned_filters_reach_their_recall_at_the_threshold(n_vectors, dimension):
     rng = np.random.default_rng(10)
-    units = unit_rows(rng.normal(size=(2_000, 96)))
-    filters = Filters(FilterDesign.tuned(n_vectors, 96, cosine=0.95, recall=0.95), 96)
+    units = unit_rows(rng.normal(size=(2_000, dimension)))
+    filters = Filters(FilterDesign.tuned(n_vectors, cosine=0.95, recall=0.95), dimension)
     own, partners = (set(zip(*filters.passed(side))) for side in (units, turned(rng, units, 0.95)))
     assert len({row for row, _ in own & partners}) / len(units) > 0.94
 
