@@ -20,4 +20,4 @@ SELECT source, line_no, len(f)::INT AS n_fields,
            WHEN failing <> '' THEN 'bad_number'
        END AS reason,
        if(reason = 'bad_number', failing, NULL) AS bad_fields, line
-FROM checked WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL AND source <> 'receipts'
