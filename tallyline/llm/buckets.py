@@ -29,6 +29,7 @@ from tallyline.llm.joins import join_evenly, join_rare
 Similar = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 _CROWDED = 32
+_LEAST_CORE_ROWS = 64
 _LEAST_PART_ROWS = 384
 _MOST_PART_ROWS = 768
 _FEATURES_PER_ROW = 512
@@ -117,14 +118,17 @@ def _tiles(candidates: DataFrame) -> DataFrame:
     postings = candidates.select("item", "core", load, F.explode("buckets").alias("bucket"))
     main = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
     main_load = F.coalesce(main["load"], F.lit(0))
+    open_load = F.sum("load") - main_load
+    # Where few items stand outside the core, repeating them is cheap and the core is cut finer.
+    core_rows = F.least(F.greatest(open_load, F.lit(_LEAST_CORE_ROWS)), F.lit(part_rows))
     layouts = store(
         postings.groupBy("bucket", "core")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(
             main["core"].alias("main_core"),
-            F.ceil(main_load / part_rows).alias("core_parts"),
-            F.ceil((F.sum("load") - main_load) / part_rows).alias("open_parts"),
+            F.ceil(main_load / core_rows).alias("core_parts"),
+            F.ceil(open_load / part_rows).alias("open_parts"),
         )
         .where("open_parts > 0")
     )
