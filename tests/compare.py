@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's on the same folder of tables."""
 
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -14,10 +15,10 @@ from tallyline.sources.ledger import METHODS, OWNERS, WATCH_LIST
 _TABLES = [*(layout.table for layout in (*EXPORTS, RECEIPTS)), WATCH_LIST, OWNERS, METHODS]
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def run_sql(folder: str, sql: str, tables: Sequence[str] = _TABLES) -> pa.Table:
     """Run DuckDB SQL with the tables of ``folder`` as views."""
     with duckdb.connect() as connection:
-        for table in _TABLES:
+        for table in tables:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
