@@ -1,7 +1,7 @@
 """How the operators address documents, keep working tables and draw training samples.
 
-An operator takes a table with ``doc_id`` and ``text`` and returns its rows with further columns,
-which replace any of the same name. A null text reads as an empty one.
+An operator takes a table with ``doc_id`` and ``text``. Where it returns those rows with further
+columns, these replace any of the same name. A null text reads as an empty one.
 
 Texts stay where they are read. An operator works on small rows that name their document by its
 ``doc_id`` and a ``digest`` of its text, so that null and repeated ids don't mix texts up, and

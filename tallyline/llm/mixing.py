@@ -37,10 +37,10 @@ def plan_mix(
     them again and again in code point order. No target exceeds ``max_epochs`` times its source;
     the excess is shared among the others, and is lost only when all are at that limit.
 
-    A null text has size 0. Rows without a ``source`` form one more source, which comes last. Rows
-    that agree in id, source and text are drawn as one, and each gets the same ``copies``. Ties in
-    size are broken by a hash, so the same ``seed`` gives the same mix on any cluster. An empty
-    table gives an empty one.
+    A null text has size 0, and nothing is taken from a source without words. Rows without a
+    ``source`` form one more source, which comes last. Rows that agree in id, source and text are
+    drawn as one, and each gets the same ``copies``. Ties in size are broken by a hash, so the same
+    ``seed`` gives the same mix on any cluster. An empty table gives an empty one.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(*listed, budget, max_epochs) < 0:
