@@ -5,10 +5,14 @@ expectations are added up along the source, starting from one random offset, and
 taken once for every integer that its stretch of the sum crosses. Documents are lined up by size,
 so the words taken differ from the target by no more than the source's largest document.
 
+In a small source that could still be much. So documents that are long for their target are drawn
+first, in the same way, and the expectations of the others make up for what those happened to give.
+
 Sources are rows of a table throughout: there may be millions, or one that holds most documents.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +29,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SOURCE = ("unnamed", "name")
 # Sums in fixed point are exact, so they don't depend on how a source is cut into slices.
 _FIXED_POINT = "decimal(27, 12)"
+# The shares of a source's target at which its documents are parted into classes by length.
+_CLASS_SHARES = (0.1, 0.02)
 
 
 def plan_mix(
@@ -37,6 +43,9 @@ def plan_mix(
     them again and again in code point order. No target exceeds ``max_epochs`` times its source;
     the excess is shared among the others, and is lost only when all are at that limit.
 
+    ``copies`` is ``target / source_size``, rounded up or down. A source comes within 2% of its
+    target, unless it has too few documents shorter than that to even out the longer ones.
+
     A null text has size 0, and nothing is taken from a source without words. Rows without a
     ``source`` form one more source, which comes last. Rows that agree in id, source and text are
     drawn as one, and each gets the same ``copies``. Ties in size are broken by a hash, so the same
@@ -56,22 +65,12 @@ def plan_mix(
     units = store(
         docs.select(*(value.alias(key) for key, value in keys.items()), size.alias("size"))
         .groupBy(*keys, "size")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("size").alias("words"))
     )
-    words = F.col("size") * F.col("n_rows")
-    sizes = units.groupBy(*_SOURCE).agg(F.sum(words).alias("source_size"))
+    sizes = units.groupBy(*_SOURCE).agg(F.sum("words").alias("source_size"))
     sources = store(_with_targets(store(_with_weights(sizes, weights)), budget, max_epochs))
-
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_FIXED_POINT)
-    lined_up = lookup(units, sources, _SOURCE).withColumns(
-        {"rate": rate, "words": words, "draw": F.xxhash64(F.lit(seed), "doc_id", "digest")}
-    )
-    summed = with_running(lined_up, _SOURCE, ["words", "draw"], expected=sum_so_far("rate"))
-    offset = (F.pmod(F.xxhash64(F.lit(seed), *_SOURCE), F.lit(10**9)) / 10**9).cast(_FIXED_POINT)
-    reached = F.col("expected").cast(_FIXED_POINT) + offset
-    copies = (F.floor(reached) - F.floor(reached - F.col("rate"))).cast("bigint")
     results = ("size", "source_size", "target", "copies")
-    plan = store(summed.withColumn("copies", copies).select(*keys, *results))
+    plan = reduce(DataFrame.union, _drawn_classes(units, sources, seed)).select(*keys, *results)
     return attach(
         docs, plan, lambda found: {name: found[name] for name in results}, keys=keys, how="inner"
     )
@@ -88,6 +87,45 @@ def mix_sources(docs: DataFrame, weights: Weights, **options: float) -> DataFram
     )
 
 
+def _drawn_classes(units: DataFrame, sources: DataFrame, seed: int) -> Iterator[DataFrame]:
+    """The units with their ``copies``, in a stored table for each class from long to short.
+
+    A source remembers the words still ``wanted`` of it and those ``left`` to draw them from. Each
+    class has its own offset: one that had also set the class's rate would favour some documents.
+    """
+    words = F.col("words")
+    own_class = sum((words <= share * F.col("target")).cast("int") for share in _CLASS_SHARES)
+    even = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_FIXED_POINT)
+    needed = F.coalesce(F.try_divide("wanted", "left"), even)
+    rate = F.least(F.greatest(needed, F.floor(even)), F.ceil(even)).cast(_FIXED_POINT)
+    sources = sources.withColumns({"wanted": F.col("target"), "left": F.col("source_size")})
+    for number in range(len(_CLASS_SHARES) + 1):
+        members = lookup(units, sources, _SOURCE).where(own_class == number)
+        drawn = _systematic(members.withColumn("rate", rate).drop("wanted", "left"), [seed, number])
+        yield drawn
+        if number < len(_CLASS_SHARES):
+            sources = _without_drawn(sources, drawn)
+
+
+def _systematic(units: DataFrame, seeds: list[int]) -> DataFrame:
+    """Give each unit as many ``copies`` as its stretch of the summed rates has integers."""
+    lined_up = units.withColumn("draw", F.xxhash64(F.lit(seeds), "doc_id", "digest"))
+    summed = with_running(lined_up, _SOURCE, ["words", "draw"], expected=sum_so_far("rate"))
+    offset = (F.pmod(F.xxhash64(F.lit(seeds), *_SOURCE), F.lit(10**9)) / 10**9).cast(_FIXED_POINT)
+    reached = F.col("expected").cast(_FIXED_POINT) + offset
+    copies = (F.floor(reached) - F.floor(reached - F.col("rate"))).cast("bigint")
+    return store(summed.withColumn("copies", copies).drop("draw", "rate", "expected"))
+
+
+def _without_drawn(sources: DataFrame, drawn: DataFrame) -> DataFrame:
+    spent = drawn.groupBy(*_SOURCE).agg(
+        F.sum(F.col("words") * F.col("copies")).alias("taken"), F.sum("words").alias("seen")
+    )
+    both = sources.join(spent, list(_SOURCE), "left").fillna(0, ["taken", "seen"])
+    rest = {"wanted": F.col("wanted") - F.col("taken"), "left": F.col("left") - F.col("seen")}
+    return store(both.withColumns(rest).drop("taken", "seen"))
+
+
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = {name: float(weight) for name, weight in weights.items() if name is not None}

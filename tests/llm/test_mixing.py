@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
@@ -57,6 +57,19 @@ def test_each_source_comes_within_one_document_of_its_target(spark, rows):
         assert abs(taken - target) <= max(row.size for row in own)
 
 
+def test_short_documents_even_out_the_long_ones_without_being_favoured(spark):
+    sizes = [400, 150, 60, 25, *range(1, 11)] + [8] * 120
+    rows = [(n, "w " * size, f"s{source}") for source in range(300) for n, size in enumerate(sizes)]
+    plan = plan_mix(documents(spark, rows, "source"), (1,), budget=0.4)
+    taken, n_copies = Counter(), Counter()
+    for source, size, copies in plan.select("source", "size", "copies").collect():
+        taken[source] += size * copies
+        n_copies[size] += copies
+    assert list(taken.values()) == pytest.approx([0.4 * sum(sizes)] * 300, rel=0.02)
+    for size, n in n_copies.items():
+        assert n / (300 * sizes.count(size)) == pytest.approx(0.4, abs=0.1)
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark, rows):
     def taken(docs, **options):
         return tuples(mix_sources(docs, (1, 2, 3), **options).select("doc_id"))
