@@ -29,6 +29,7 @@ _REFINEMENT = 4
 _QUERY_COST_IN_ROWS = 8
 _QUERIES_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 2048
+_COMPONENTS_AT_ONCE = 2**16
 _SPARSE_SHARE = 1 / 32
 _ROUNDING_MARGIN = 1e-9
 
@@ -113,11 +114,11 @@ class _Block:
 
     def __init__(self, rows: pa.RecordBatch):
         self.ids = rows["vec_id"].to_numpy()
-        exact = as_matrix(*from_lists(rows["embedding"]))
-        self.squares = np.einsum("ij,ij->i", exact, exact)
-        self.levels = segment_statistics(exact.astype(np.float64))
-        # Doubles multiply far faster than integers, and just as exactly while sums stay small.
-        self.matrix = exact.astype(np.float64) if self.squares.max() < 2**53 else exact
+        self.matrix = as_matrix(*from_lists(rows["embedding"]))
+        self.squares = np.einsum("ij,ij->i", self.matrix, self.matrix)
+        # The finest segments are single components, which are their own means.
+        components = self.matrix.astype(np.float64, copy=False)
+        self.levels = [*segment_statistics(components), components]
 
 
 class _Leaders:
@@ -127,40 +128,45 @@ class _Leaders:
         self._queries, self._k, self._by_distance = queries, k, by_distance
         self._rows = self._ids = np.empty(0, dtype=np.int64)
         self._scores = np.empty(0, dtype=queries.squares.dtype)
-        self._bars = np.full(len(queries.ids), -np.inf)
+        # The score and id of each query's k-th leader, which a candidate has to beat.
+        integers = np.iinfo(np.int64)
+        lowest = integers.min if self._scores.dtype == np.int64 else -np.inf
+        self._bars = np.full(len(queries.ids), lowest)
+        self._bar_ids = np.full(len(queries.ids), integers.max)
 
     def offer(self, candidates: _Block) -> None:
-        queries = self._queries
-        rows, columns = np.nonzero(queries.ids[:, None] != candidates.ids)
-        margins = _ROUNDING_MARGIN * (queries.squares + float(candidates.squares.max()))
-        bars = self._bars - margins
-        for own, other in zip(queries.levels, candidates.levels):
-            survives = self._score(own, other, candidates, rows, columns) >= bars[rows]
-            rows, columns = rows[survives], columns[survives]
-        own, other, dtype = queries.matrix, candidates.matrix, self._scores.dtype
-        if own.dtype != other.dtype:
-            own, other = own.astype(dtype), other.astype(dtype)
-        scores = self._score(own, other, candidates, rows, columns, dtype)
-        enters = scores >= bars[rows]
-        self._merge(rows[enters], candidates.ids[columns[enters]], scores[enters])
+        rows, columns = self._survivors(candidates)
+        products = _products(self._queries.matrix, candidates.matrix, rows, columns)
+        scores, ids = self._score(products, candidates, rows, columns), candidates.ids[columns]
+        bars = self._bars[rows]
+        enters = (scores > bars) | ((scores == bars) & (ids < self._bar_ids[rows]))
+        self._merge(rows[enters], ids[enters], scores[enters])
 
     def result(self) -> pa.RecordBatch:
         query_ids = self._queries.ids[self._rows]
         return pa.record_batch({"query_id": query_ids, "vec_id": self._ids, "score": self._scores})
 
+    def _survivors(self, candidates: _Block) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that no level rules out. They are a mask while many, and then a list."""
+        queries = self._queries
+        bars = self._bars - _ROUNDING_MARGIN * (queries.squares + float(candidates.squares.max()))
+        levels = zip(queries.levels, candidates.levels)
+        survives = queries.ids[:, None] != candidates.ids
+        rows, columns = np.indices(survives.shape, sparse=True)
+        for own, other in levels:
+            survives &= self._score(own @ other.T, candidates, rows, columns) >= bars[rows]
+            if np.count_nonzero(survives) < _SPARSE_SHARE * survives.size:
+                break
+        rows, columns = np.divmod(np.flatnonzero(survives), len(candidates.ids))
+        for own, other in levels:
+            products = _products(own, other, rows, columns)
+            survives = self._score(products, candidates, rows, columns) >= bars[rows]
+            rows, columns = rows[survives], columns[survives]
+        return rows, columns
+
     def _score(
-        self,
-        own: np.ndarray,
-        other: np.ndarray,
-        candidates: _Block,
-        rows: np.ndarray,
-        columns: np.ndarray,
-        dtype: type = np.float64,
+        self, products: np.ndarray, candidates: _Block, rows: np.ndarray, columns: np.ndarray
     ) -> np.ndarray:
-        if len(rows) < _SPARSE_SHARE * len(own) * len(other):
-            products = np.einsum("ij,ij->i", own[rows], other[columns]).astype(dtype)
-        else:
-            products = (own @ other.T)[rows, columns].astype(dtype)
         if self._by_distance:
             return 2 * products - self._queries.squares[rows] - candidates.squares[columns]
         return products
@@ -171,10 +177,22 @@ class _Leaders:
         order = np.lexsort((ids, -scores, rows))
         places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) + 1
         last, kept = order[places == self._k], order[places <= self._k]
-        self._bars[rows[last]] = scores[last]
+        self._bars[rows[last]], self._bar_ids[rows[last]] = scores[last], ids[last]
         self._rows, self._ids, self._scores = rows[kept], ids[kept], scores[kept]
 
 
+def _products(
+    own: np.ndarray, other: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The inner products of some pairs. Unlike in a matrix product, equal pairs round alike."""
+    products = np.empty(len(rows), dtype=own.dtype)
+    step = max(_COMPONENTS_AT_ONCE // own.shape[1], 1)
+    for start in range(0, len(rows), step):
+        some = slice(start, start + step)
+        products[some] = np.einsum("ij,ij->i", own[rows[some]], other[columns[some]])
+    return products
+
+
 def _search(
     k: int, by_distance: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

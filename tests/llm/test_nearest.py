@@ -42,6 +42,14 @@ def test_real_vectors_get_real_scores(spark):
     assert found == [pytest.approx(row) for row in brute_force(rows[:9], rows, 3, "inner_product")]
 
 
+@pytest.mark.parametrize("metric", SCORES)
+def test_copies_of_a_real_vector_tie_wherever_they_are_scored(spark, metric):
+    rng = np.random.default_rng(14)
+    rows = list(enumerate(rng.normal(size=(20, 67))[rng.integers(20, size=1500)].tolist()))
+    found = tuples(top_k(embeddings(spark, rows[::50]), embeddings(spark, rows), 5, metric=metric))
+    assert found == [pytest.approx(row) for row in brute_force(rows[::50], rows, 5, metric)]
+
+
 def test_odd_rows_take_no_part_and_a_repeated_id_counts_once(spark):
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [0.0, 0.0]), (3, [1.0, 1.0]), (3, [2.0, 0.0])]
     rows += [(None, [9.0, 9.0]), (4, None), (5, [None, 1.0]), (6, [math.nan, 1.0])]
