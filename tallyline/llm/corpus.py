@@ -8,14 +8,15 @@ Texts stay where they are read. An operator works on small rows that name their
 ``joins.attach`` joins the findings to the texts at the end.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import lookup
-from tallyline.storage.locations import Location
+from tallyline.storage.locations import Location, OwnFolder
 from tallyline.storage.scratch import materialize
 
 DOCUMENT = ("doc_id", "digest")
@@ -63,13 +64,14 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def store(rows: DataFrame, *, wide: bool = False) -> DataFrame:
     """Write a working table to the shared folder, and free the shuffle files that led to it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, _WIDE_ROWS if wide else _NARROW_ROWS)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+
+
+def save(rows: DataFrame, folder: OwnFolder) -> None:
+    """Like ``store`` for wide rows, but into a new folder that outlasts the working tables."""
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.options(**_WIDE_ROWS).parquet(folder.path, mode="append")
 
 
 def unused_name(rows: DataFrame) -> str:
@@ -105,5 +107,15 @@ def sample_per_label(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return lookup(values, store(places), ["label", "draw"]).drop("draw")
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _bytes_of(number: Column) -> Column:
     return F.unhex(F.lpad(F.hex(number), 16, "0"))
