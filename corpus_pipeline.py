@@ -2,17 +2,20 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus
 folder. All but the last return the columns that they were given.
+
+Run as a script, it reads the folder ``TALLYLINE_INPUT`` and writes into ``TALLYLINE_OUTPUT``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import bpe
-from tallyline.llm.corpus import read_table, store
 from tallyline.llm.line_dedup import without_frequent_lines
 from tallyline.llm.mixing import mix_sources
 from tallyline.llm.queries import SOURCE_WEIGHTS, fit_toxicity, tokenizer_file
 from tallyline.llm.simhash import drop_near_duplicates
+from tallyline.llm.stages import run_stages
+from tallyline.settings import Settings
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +58,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), wide=True)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, writing and rereading each one's result.
+
+    The results go to the shared folder, or to ``output_dir``, where a stopped run can be resumed.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir)
+
+
+def main() -> None:
+    """Run or resume the pipeline in a session of its own."""
+    settings = Settings.from_environment()
+    with settings.session("corpus_pipeline") as spark:
+        run(spark, settings.input_dir, settings.output_dir)
+
+
+if __name__ == "__main__":
+    main()
