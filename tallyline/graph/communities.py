@@ -8,14 +8,18 @@ plain label propagation, modularity keeps a few large hubs from swallowing the w
 
 import logging
 import math
-from itertools import count
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
+from itertools import count, cycle
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions.amounts import sums
-from tallyline.graph.edges import follow, with_labels
-from tallyline.operators.joins import HotKeys, fits_broadcast, lookup
+from tallyline import tuning
+from tallyline.functions.amounts import sum_if, sums
+from tallyline.graph.edges import follow
+from tallyline.operators.joins import HotKeys, fits_broadcast, lookup, repeated_lookup
 from tallyline.storage.scratch import RollingTable, materialize
 
 log = logging.getLogger(__name__)
@@ -26,8 +30,9 @@ _ROUNDING = 1e-12
 def modular_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Each ``vertex`` with its community's ``hub`` (its busiest member) and ``size``.
 
-    ``edges`` has an integer ``weight``; direction is ignored. Equal input gives equal output.
-    Sweeps and levels go on while they raise the modularity by more than ``min_gain``.
+    ``edges`` has an integer ``weight``; repeated edges add up and direction is ignored. Equal input
+    gives equal output. Sweeps and levels go on while they raise the modularity by more than
+    ``min_gain``.
     """
     edges = materialize(edges.select("source", "target", "weight"))
     ends = F.expr("array(struct(source, target), struct(target AS source, source AS target))")
@@ -47,26 +52,52 @@ def modular_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     return lookup(members, materialize(communities), "label").select("vertex", "hub", "size")
 
 
+@dataclass(frozen=True)
+class _Graph:
+    """The links of one level, which stay in place while ``join`` brings a table to their targets.
+
+    Every vertex has one loop, of weight 0 if need be. ``sources`` knows those with very many links.
+    """
+
+    join: Callable[..., DataFrame]
+    sources: HotKeys
+    small: bool
+
+
+@contextmanager
+def _held(links: DataFrame, vertices: DataFrame) -> Iterator[_Graph]:
+    loops = vertices.selectExpr("vertex AS source", "vertex AS target", "inside AS weight")
+    looped = links.where("source != target").union(loops)
+    # A broadcast goes through the driver in every sweep, so it is kept for graphs of one task.
+    small = tuning.tasks_for(links.sparkSession, links.count()) == 1 and fits_broadcast(vertices)
+    with repeated_lookup(looped, "target") as join:
+        yield _Graph(join, HotKeys(links, "source"), small)
+
+
 def _partition(links: DataFrame, min_gain: float) -> DataFrame:
     """Each vertex of ``links``, which holds every edge in both directions, with its community."""
     [(total,)] = links.agg(F.sum("weight")).collect()
-    coarse, merges, quality = links, [], _modularity(links, total)
+    vertices = materialize(_alone(links))
+    coarse, groups, merges, quality = links, vertices, [], _modularity(vertices, total)
     rolling = RollingTable()
-    for level in count():
-        moves = _move_vertices(coarse, _alone(coarse), total, min_gain, level)
-        coarse = rolling.advance(_collapsed(coarse, moves))
-        gain = _modularity(coarse, total) - quality
-        if gain > 0 or not merges:
-            merges.append(moves)
-            quality += gain
-            log.info("modularity after level %d: %.4f", level, quality)
-        if gain <= min_gain + _ROUNDING:
-            break
-
-    merged = follow(merges)
-    start = _alone(links).drop("community").join(merged.toDF("vertex", "community"), "vertex")
-    refined = _move_vertices(links, start, total, min_gain, level + 1)
-    refined_quality = _modularity(_collapsed(links, refined), total)
+    with _held(links, vertices) as finest:
+        for level in count():
+            with _held(coarse, groups) if level else nullcontext(finest) as graph:
+                moves = _move_vertices(graph, groups, total, min_gain, level)
+                coarse = rolling.advance(_collapsed(graph, moves))
+            groups = materialize(_alone(coarse))
+            gain = _modularity(groups, total) - quality
+            if gain > 0 or not merges:
+                merges.append(moves)
+                quality += gain
+                log.info("modularity after level %d: %.4f", level, quality)
+            if gain <= min_gain + _ROUNDING:
+                break
+
+        merged = follow(merges)
+        start = vertices["vertex", "degree"].join(merged.toDF("vertex", "community"), "vertex")
+        refined = _move_vertices(finest, materialize(start), total, min_gain, level + 1)
+        refined_quality = _modularity(_alone(_collapsed(finest, refined)), total)
     log.info("modularity after refinement: %.4f", refined_quality)
     return refined if refined_quality > quality else merged
 
@@ -76,72 +107,97 @@ def _merged(links: DataFrame) -> DataFrame:
     return named.groupBy("source", "target").agg(*sums("weight"))
 
 
-def _collapsed(links: DataFrame, communities: DataFrame) -> DataFrame:
+def _collapsed(graph: _Graph, communities: DataFrame) -> DataFrame:
     """The graph whose vertices are the communities; a loop stands for the edges inside one."""
-    return _merged(with_labels(links, communities).select("source_label", "target_label", "weight"))
+    halfway = graph.join(communities.toDF("target", "target_label"), small=graph.small)
+    labels = communities.toDF("source", "source_label")
+    labelled = lookup(halfway, labels, "source", small=graph.small, hot=graph.sources)
+    return _merged(labelled.select("source_label", "target_label", "weight"))
 
 
-def _modularity(links: DataFrame, total: int | None) -> float:
+def _modularity(vertices: DataFrame, total: int | None) -> float:
     """The modularity of leaving every vertex alone."""
-    inside = F.sum(F.expr("if(source = target, weight, 0)")) / total
-    scores = links.groupBy("source").agg((inside - (F.sum("weight") / total) ** 2).alias("score"))
-    [(modularity,)] = scores.agg(F.sum("score")).collect()
+    score = F.col("inside") / total - (F.col("degree") / total) ** 2
+    [(modularity,)] = vertices.agg(F.sum(score)).collect()
     return modularity or 0.0
 
 
 def _alone(links: DataFrame) -> DataFrame:
-    """Each ``vertex`` with its ``degree``, in a ``community`` of its own."""
-    degrees = links.groupBy(F.col("source").alias("vertex")).agg(F.sum("weight").alias("degree"))
+    """Each ``vertex`` as its own ``community``, with its ``degree`` and the weight ``inside``."""
+    degrees = links.groupBy(F.col("source").alias("vertex")).agg(
+        F.sum("weight").alias("degree"), sum_if(F.expr("source = target"), "weight").alias("inside")
+    )
     return degrees.withColumn("community", F.col("vertex"))
 
 
 def _move_vertices(
-    links: DataFrame, start: DataFrame, total: int | None, min_gain: float, level: int
+    graph: _Graph, start: DataFrame, total: int | None, min_gain: float, level: int
 ) -> DataFrame:
     """Each vertex with its community, after sweeps of simultaneous moves while these pay.
 
-    A sweep also finds the modularity of the division that it started from, so the last two
-    divisions are carried along, and the better one is returned.
+    A sweep also finds the modularity of the division that it started from, so the two divisions
+    before the newest are kept, and the better one is returned.
     """
-    rolling, hot = RollingTable(), HotKeys(links, "target")
-    state, quality = rolling.advance(start.withColumn("home", F.col("community"))), -math.inf
-    # No table that is looked up below has more rows or columns than this one.
-    small = fits_broadcast(state)
-    for sweep in count():
+    divisions, totals = [RollingTable() for _ in range(3)], RollingTable()
+    former, state, quality = start, start, -math.inf
+    for sweep, rolling in enumerate(cycle(divisions)):
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-        placed = lookup(state, volumes, "community", small=small)
-        neighbours = placed.selectExpr("vertex AS target", "community", "volume")
-        pulls = (
-            lookup(links.where("source != target"), neighbours, "target", small=small, hot=hot)
-            .select("source", "community", "volume", "weight")
-            .union(placed.select("vertex", "community", "volume", F.lit(0)))
-            .groupBy(F.col("source").alias("target"), "community", "volume")
-            .agg(*sums("weight"))
-        )
-        own = state.selectExpr("vertex AS target", "degree", "community AS home", "home AS former")
-        options = lookup(pulls, own, "target", small=small, hot=hot)
-        state = rolling.advance(_choose(options, total, _may_move(level, sweep)))
-        [(reached,)] = state.agg(F.coalesce(F.sum("worth"), F.lit(0.0))).collect()
+        if graph.small:
+            placed = lookup(state, volumes, "community", small=True)
+        else:
+            placed = lookup(state, totals.advance(volumes), "community")
+        options, may_move = _options(graph, placed, start), _may_move(level, sweep)
+        ordinary, of_hubs = (_choose(part, total, may_move) for part in options)
+        moved = rolling.advance(ordinary.union(of_hubs))
+        [(reached,)] = moved.agg(F.coalesce(F.sum("worth"), F.lit(0.0))).collect()
         if reached - quality <= min_gain + _ROUNDING:
-            return state.select("vertex", "home" if reached > quality + _ROUNDING else "former")
-        quality = reached
+            return (state if reached > quality + _ROUNDING else former)["vertex", "community"]
+        former, state, quality = state, moved, reached
+
+
+def _options(graph: _Graph, placed: DataFrame, vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per source and community, the ``weight`` between them: for ordinary vertices, and for hubs.
+
+    One shuffle brings the links of an ordinary vertex to the task that also makes its choice. The
+    links of a hub would overload that task, so they are summed where they lie and stay spread out.
+    """
+    neighbours = placed.selectExpr("vertex AS target", "community", "volume", "degree")
+    pulls = graph.join(neighbours, small=graph.small).selectExpr(
+        "source",
+        "community",
+        "volume",
+        "if(source = target, 0, weight) AS weight",
+        "if(source = target, degree, NULL) AS own_degree",
+    )
+
+    def summed(rows: DataFrame) -> DataFrame:
+        own_degree = F.max("own_degree").alias("own_degree")
+        return rows.groupBy("source", "community", "volume").agg(*sums("weight"), own_degree)
+
+    is_hub, degree = graph.sources.is_hot, F.max("own_degree").over(Window.partitionBy("source"))
+    hubs = vertices.selectExpr("vertex AS source", "degree").where(is_hub)
+    return (
+        summed(pulls.where(~is_hub).repartition("source")).withColumn("degree", degree),
+        lookup(summed(pulls.where(is_hub)), hubs, "source", small=True),
+    )
 
 
 def _choose(options: DataFrame, total: int | None, may_move: Column) -> DataFrame:
-    is_home = F.col("community") == F.col("home")
+    is_home = F.col("own_degree").isNotNull()
     others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
     worth = (F.col("weight") - F.col("degree") * (F.col("volume") / total)) / total
-    place, home = F.struct("volume", "community"), F.col("home.community").alias("home")
+    place = F.struct("volume", "community")
     return (
-        options.groupBy(F.col("target").alias("vertex"), "degree", "former")
+        options.groupBy(F.col("source").alias("vertex"))
         .agg(
+            F.max("degree").alias("degree"),
             F.max_by(place, F.struct(gain, is_home, "community")).alias("best"),
             F.max(F.when(is_home, place)).alias("home"),
             F.max(F.when(is_home, worth)).alias("worth"),
         )
         .withColumn("next", F.when(may_move, F.col("best")).otherwise(F.col("home")))
-        .select("vertex", "degree", "next.community", "former", "worth", home)
+        .select("vertex", "degree", "next.community", "worth")
     )
 
 

@@ -48,6 +48,11 @@ class HotKeys:
         self._salt = salt
         self.salted_keys = [*self._keys, salt]
 
+    @property
+    def is_hot(self) -> Column:
+        """True for the keys that are salted, whose number doesn't grow with the rows."""
+        return self._salt_count > 1
+
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one of the salts of its key."""
         salt = F.pmod(F.xxhash64(*rows.columns), self._salt_count)

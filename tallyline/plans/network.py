@@ -143,8 +143,8 @@ def address_communities(
     goes on while a sweep of moves, or a level of merging, raises the modularity by more than
     ``min_gain``; with 0 it runs until nothing pays at all.
     """
-    ties = _edges(Ledger(spark, input_dir)).groupBy("source", "target").count()
-    communities = modular_communities(ties.withColumnRenamed("count", "weight"), min_gain)
+    ties = _edges(Ledger(spark, input_dir)).withColumn("weight", F.lit(1))
+    communities = modular_communities(ties, min_gain)
     return communities.toDF("address", "community_id", "community_size")
 
 
