@@ -1,38 +1,33 @@
 """Proportional ("haircut") tracing: each transfer carries its sender's share of tainted value.
 
 What part of its sender's holdings a transfer takes doesn't depend on taint, and follows exactly
-from running sums. Passing the taint along is sequential, though. To share that out, the transfers
-are cut in time order into slices of bounded size. All slices are replayed at once from assumed
-opening amounts, and each vertex's amounts are then corrected along its slices. Slices in which
-some opening amount changed are replayed again, until there is none. That gives the sequential
-result: a pass carries taint over any number of transfers within a slice, and over one more wait
-between slices.
+from running sums. Passing the taint along is sequential, though. The transfers are cut in time
+order into slices of bounded size, which are replayed one after another, each of them once. What a
+vertex holds at the end of a slice is handed straight to the next slice in which it takes part, so
+no step touches the other vertices and the work follows the number of transfers.
 """
 
 import logging
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline import tuning
-from tallyline.functions.amounts import negated, ratio
+from tallyline.functions.amounts import negated, ratio, sum_if
 from tallyline.functions.columns import or_zero
-from tallyline.graph.chunks import map_chunks, number_vertices
+from tallyline.graph.chunks import number_vertices
 from tallyline.operators.balances import balance_entries
-from tallyline.storage.scratch import RollingTable, held_by, materialize
+from tallyline.storage.scratch import GrowingTable, materialize, materialize_by
 
 log = logging.getLogger(__name__)
 
-_EFFECTS = (
-    "vertex string, slice int, assumed double, kept double, gained double, tainted_received double"
-)
-_POSITIONS = f"{_EFFECTS}, opened double, tainted double"
-# Amounts that agree to this part of their own size differ only by rounding.
-_ROUNDING = 1e-12
+_CLOSINGS = "vertex string, next_slice int, tainted double, tainted_received double"
+_NO_SLICE = -1
+# Small pages let a slice skip the closings that are meant for the others.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 def taint_positions(transfers: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -50,7 +45,7 @@ def taint_positions(transfers: DataFrame, order: Sequence[str]) -> DataFrame:
         _trace(_in_slices(entries, order))
         .groupBy("vertex")
         .agg(
-            F.max_by("tainted", "slice").alias("tainted"),
+            sum_if(F.col("next_slice") == _NO_SLICE, "tainted").alias("tainted"),
             F.sum("tainted_received").alias("tainted_received"),
         )
     )
@@ -66,7 +61,8 @@ def _in_slices(entries: DataFrame, order: Sequence[str]) -> DataFrame:
     carriers = entries.where("target IS NOT NULL AND (dirty OR held > 0)")
     slices = tuning.tasks_for(entries.sparkSession, carriers.count())
     value = negated("change")
-    return materialize(
+    return materialize_by(
+        "slice",
         carriers.repartitionByRange(slices, *order)
         .sortWithinPartitions(*order)
         .select(
@@ -76,69 +72,56 @@ def _in_slices(entries: DataFrame, order: Sequence[str]) -> DataFrame:
             "target",
             ratio(value, F.greatest("held", value)).alias("share"),
             F.when(F.col("dirty"), value.cast("double")).otherwise(0.0).alias("fresh"),
-        )
+        ),
     )
 
 
 def _trace(sliced: DataFrame) -> DataFrame:
-    """Per vertex and slice, the taint that it opened and closed with, and that it received."""
-    rolling, is_stale = RollingTable(), F.lit(True)
-    positions = sliced.sparkSession.createDataFrame([], _POSITIONS).limit(0)
-    has_changed = F.abs(F.col("opened") - F.col("assumed")) > _ROUNDING * F.col("opened")
-    with held_by(sliced, ["slice"]) as slices:
-        for number in count(1):
-            openings = positions.where(is_stale).where("opened > 0")["slice", "vertex", "opened"]
-            together = slices.where(is_stale).groupBy("slice").cogroup(openings.groupBy("slice"))
-            replayed = together.applyInPandas(_replay, _EFFECTS)
-            effects = replayed.union(positions.where(~is_stale).select(*replayed.columns))
-            # A vertex has at most one row of effects per slice, however many transfers it has.
-            chained = map_chunks(effects, _chain, _POSITIONS, whole="vertex", order=["slice"])
-            positions = rolling.advance(chained)
-            stale = positions.where(has_changed).select("slice").distinct().collect()
-            log.info("slices to replay after pass %d: %d", number, len(stale))
-            if not stale:
-                return positions
-            is_stale = F.col("slice").isin([row.slice for row in stale])
-
-
-def _replay(key: tuple, transfers: pd.DataFrame, openings: pd.DataFrame) -> pd.DataFrame:
-    """Per vertex of one slice, the part of its opening taint that it keeps, and what it gains."""
+    """Per vertex and slice, the taint that it closed with and that it received, if there is any."""
+    spark, returns = sliced.sparkSession, _returns(sliced)
+    growing = GrowingTable(spark, _SMALL_PAGES)
+    closings = spark.createDataFrame([], _CLOSINGS).limit(0)
+    numbers = sorted(row.slice for row in sliced.select("slice").distinct().collect())
+    for done, number in enumerate(numbers, 1):
+        is_due = F.col("slice") == number
+        openings = closings.selectExpr("next_slice AS slice", "vertex", "tainted AS opened")
+        handovers = returns.unionByName(openings.where("opened > 0"), allowMissingColumns=True)
+        transfers, around = (rows.where(is_due).groupBy("slice") for rows in (sliced, handovers))
+        replayed = transfers.cogroup(around).applyInPandas(_replay, _CLOSINGS)
+        closings = growing.append(replayed.sortWithinPartitions("next_slice"))
+        log.info("slices replayed: %d of %d", done, len(numbers))
+    return closings
+
+
+def _returns(sliced: DataFrame) -> DataFrame:
+    """Each ``vertex`` of a ``slice`` that takes part in a later one, with that ``next_slice``."""
+    visits = sliced.select("slice", F.explode(F.array("source", "target")).alias("vertex"))
+    # A vertex has at most one row per slice here, however many transfers it has.
+    next_slice = F.lead("slice").over(Window.partitionBy("vertex").orderBy("slice"))
+    returns = visits.distinct().withColumn("next_slice", next_slice).dropna(subset="next_slice")
+    return materialize_by("slice", returns.repartition("slice"))
+
+
+def _replay(transfers: pd.DataFrame, handovers: pd.DataFrame) -> pd.DataFrame:
+    """The closings of one slice. A handover has a vertex's ``opened`` taint or ``next_slice``."""
     transfers = transfers.sort_values("turn")
     ends, vertices = number_vertices(np.concatenate([transfers["source"], transfers["target"]]))
     sources, targets = ends.reshape(2, -1)
-    opened = openings.set_index("vertex")["opened"].reindex(vertices, fill_value=0.0).to_numpy()
+    handovers = handovers.set_index("vertex")
+    next_slice = handovers["next_slice"].dropna().reindex(vertices, fill_value=_NO_SLICE)
 
-    assumed, kept = opened.tolist(), [1.0] * len(vertices)
-    gained, carried = [0.0] * len(vertices), []
+    tainted, carried = handovers["opened"].dropna().reindex(vertices, fill_value=0.0).tolist(), []
     steps = zip(sources.tolist(), targets.tolist(), transfers["share"], transfers["fresh"])
     for source, target, share, fresh in steps:
-        carried.append(fresh or (assumed[source] * kept[source] + gained[source]) * share)
-        kept[source] *= 1 - share
-        gained[source] *= 1 - share
-        gained[target] += carried[-1]
-    return pd.DataFrame(
+        carried.append(fresh or tainted[source] * share)
+        tainted[source] *= 1 - share
+        tainted[target] += carried[-1]
+    closings = pd.DataFrame(
         {
             "vertex": vertices,
-            "slice": key[0],
-            "assumed": opened,
-            "kept": kept,
-            "gained": gained,
+            "next_slice": next_slice.to_numpy("int32"),
+            "tainted": tainted,
             "tainted_received": np.bincount(targets, carried, minlength=len(vertices)),
         }
     )
-
-
-def _chain(effects: pd.DataFrame) -> pd.DataFrame:
-    """Open each slice of a vertex with the taint with which its previous slice closed.
-
-    Closing is linear in opening, so steps can be composed in pairs, then fours, and so on.
-    """
-    vertices = effects["vertex"].to_numpy()
-    continues = np.append(False, vertices[1:] == vertices[:-1])
-    kept, closed = effects["kept"].to_numpy() * continues, effects["gained"].to_numpy(copy=True)
-    span = 1
-    while kept.any():
-        closed[span:] += kept[span:] * closed[:-span]
-        kept[span:] *= kept[:-span].copy()
-        span *= 2
-    return effects.assign(opened=np.roll(closed, 1) * continues, tainted=closed)
+    return closings[(closings["tainted"] > 0) | (closings["tainted_received"] > 0)]

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline import tuning
 from tallyline.functions.amounts import amount, negated
-from tallyline.operators.running import min_before, sum_so_far, with_running
+from tallyline.operators.slices import SLICE, Slicing
+from tallyline.storage.scratch import materialize
 
 
 def balance_entries(transfers: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -16,21 +18,72 @@ def balance_entries(transfers: DataFrame, order: Sequence[str]) -> DataFrame:
     null on the receiving end. Up to and including the row, ``received`` is all that the vertex got,
     and ``from_outside`` all that it sent beyond its holdings: the depth of the lowest point of its
     running net flow.
+
+    All of that comes from one shuffle. The entries of a busy vertex are cut into consecutive
+    slices, whose figures are then shifted by those of the slices before.
     """
     sends, value = F.col("is_source") == 1, amount("value")
     ends = F.posexplode(F.array("target", "source")).alias("is_source", "vertex")
-    entries = transfers.select("*", ends).select(
+    stored = materialize(transfers)
+    entries = stored.select("*", ends).select(
         "vertex",
         *transfers.drop("source", "target", "value").columns,
         F.when(sends, F.col("target")).alias("target"),
         F.when(sends, negated(value)).otherwise(value).alias("change"),
     )
-    sums = {"net": sum_so_far("change"), "received": sum_so_far(F.greatest("change", F.lit(0)))}
-    entries = with_running(entries, ["vertex"], order, **sums)
-    entries = with_running(entries, ["vertex"], order, lowest=min_before("net"))
-    return entries.withColumns(
+    slicing = Slicing(entries, ["vertex"], order, tuning.work_pieces(transfers.sparkSession))
+    running = _within_slices(slicing.assign(entries), order)
+    if slicing.is_needed:
+        busy = slicing.assign(entries.where(slicing.in_cut_group))
+        running = _continued(running, _openings(_within_slices(busy, order)))
+    return running.withColumns(
         {
             "held": F.col("net") - F.col("change") - F.least("lowest", F.lit(0)),
             "from_outside": negated(F.least("lowest", "net", F.lit(0))),
         }
-    ).drop("net", "lowest")
+    ).drop("net", "lowest", SLICE)
+
+
+def _within_slices(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``net`` and ``received`` since the slice began, and the ``lowest`` net before the row."""
+    window = Window.partitionBy("vertex", SLICE).orderBy(*order)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return entries.withColumns(
+        {
+            "net": F.sum("change").over(so_far),
+            "received": F.sum(F.greatest("change", F.lit(0))).over(so_far),
+        }
+    ).withColumn("lowest", F.min("net").over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+
+def _openings(running: DataFrame) -> DataFrame:
+    """Per slice, the figures of all earlier slices of its vertex. The slices are few."""
+    earlier = Window.partitionBy("_of").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    return materialize(
+        running.groupBy(F.col("vertex").alias("_of"), F.col(SLICE).alias("_at"))
+        .agg(
+            F.sum("change").alias("net"),
+            F.max("received").alias("received"),
+            F.min("net").alias("lowest"),
+        )
+        .withColumn("_net", F.sum("net").over(earlier))
+        .withColumn("_received", F.sum("received").over(earlier))
+        .withColumn("_lowest", F.min(_shifted("lowest", "_net")).over(earlier))
+        .drop("net", "received", "lowest")
+    )
+
+
+def _continued(running: DataFrame, openings: DataFrame) -> DataFrame:
+    """Make the figures of each slice count from the first entry of its vertex."""
+    its_own = F.col("vertex").eqNullSafe(F.col("_of")) & (F.col(SLICE) == F.col("_at"))
+    figures = {
+        "net": _shifted("net", "_net"),
+        "received": _shifted("received", "_received"),
+        "lowest": F.least(_shifted("lowest", "_net"), "_lowest"),
+    }
+    joined = running.join(F.broadcast(openings), its_own, "left")
+    return joined.withColumns(figures).drop(*openings.columns)
+
+
+def _shifted(name: str, by: str) -> Column:
+    return F.col(name) + F.coalesce(by, F.lit(0))

@@ -45,6 +45,13 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     return _write(rows, _working_folder(rows.sparkSession).new_folder("table"), **(options or {}))
 
 
+def materialize_by(column: str, rows: DataFrame) -> DataFrame:
+    """``materialize`` with a folder per value of an integer ``column``, to read one at a time."""
+    path = (_working_folder(rows.sparkSession).new_folder("table") / "rows").path
+    rows.write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the working tables made inside the block when it ends, as after a stream's batch."""
@@ -87,6 +94,19 @@ class RollingTable:
         return stored
 
 
+class GrowingTable:
+    """The results of an iteration, to which each step adds. ``options`` go to the writer."""
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str]) -> None:
+        self._path = (_working_folder(spark).new_folder("steps") / "rows").path
+        self._options = options
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may read the earlier ones, and return a scan of them all."""
+        rows.write.options(**self._options).parquet(self._path, mode="append")
+        return rows.sparkSession.read.schema(rows.schema).parquet(self._path)
+
+
 @cache
 def _single_process_folder() -> str:
     return tempfile.mkdtemp(prefix="tallyline-")
