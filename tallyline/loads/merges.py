@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.dates import month_label, utc_month
 from tallyline.loads.quarantine import add_to_quarantine
 from tallyline.operators.upserts import merge_newer, upsert
-from tallyline.operators.versions import latest
+from tallyline.operators.versions import stored_latest
 from tallyline.sources.intake import Intake, by_file
 from tallyline.sources.layouts import ARRIVAL, SCAMS, TRANSACTIONS
 from tallyline.sources.ledger import Ledger
@@ -42,7 +42,7 @@ class MergedTransactions:
         needed = TRANSACTIONS.checked
         add_to_quarantine(self.table, rejects(lines, TRANSACTIONS, needed, filled=["hash"]))
         versions = parse(lines, TRANSACTIONS, needed).where("hash != ''")
-        newest = latest(versions, ["hash"], [*self._COLUMNS, "received_at"])
+        newest = stored_latest(versions, ["hash"], [*self._COLUMNS, "received_at"])
         dated = newest.select("*", month_label(utc_month()))
         merge_newer(self.table, dated, "hash", ARRIVAL, progress=number)
 

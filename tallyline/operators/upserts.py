@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline import tuning
-from tallyline.operators.joins import narrow_to
+from tallyline.operators.joins import lookup, narrow_to
 from tallyline.storage.scratch import materialize, scratch_scope
 from tallyline.storage.tables import Progress, StoredTable
 
@@ -88,29 +88,37 @@ def merge_newer(
     """Insert each of ``rows`` (one per key) unless ``table`` has a version as late in ``order``.
 
     A new version may lie in another partition than the one it replaces. A narrow index of hashed
-    keys tells which partitions to look in; it is written first, so it never lacks an entry. Only
-    the partitions that lose a row are rewritten, and the others are at most appended to.
+    keys tells which rows to compare and which partitions to look in; it is written first, so it
+    never lacks an entry. Only the partitions that lose a row are rewritten, and the others are at
+    most appended to. ``rows`` is read several times, so costly ones should be stored first.
     """
     index = StoredTable(table.companion("index"))
     with scratch_scope(table.location.spark):
-        rows, version = materialize(rows), F.struct(*order)
-        entries = rows.select(F.xxhash64(key).alias("key_hash"), table.partition_by)
+        key_hash, version = F.xxhash64(key).alias("key_hash"), F.struct(*order)
+        entries = rows.select(key_hash, table.partition_by)
         if not table.exists:
             index.append(entries)
             table.append(rows, progress)
             return
-        known = narrow_to(index.read(), entries, "key_hash").join(entries, "key_hash", "left_semi")
-        holding = partitions_of(table, known)
+        entries = materialize(entries)
+        known = materialize(
+            narrow_to(index.read(), entries, "key_hash").join(entries, "key_hash", "left_semi")
+        )
         index.append(entries)
+        stored, offered = (
+            narrow_to(side.select("*", key_hash), known, "key_hash")
+            for side in (table.read(partitions_of(table, known)), rows)
+        )
         clashes = materialize(
-            _possible_matches(table.read(holding), rows, [key])
-            .join(rows.select(key, version.alias("offered")), key)
-            .select(key, table.partition_by, (F.col("offered") > version).alias("is_newer"))
+            stored.join(offered.select(key, version.alias("offered")), key).select(
+                key, table.partition_by, (F.col("offered") > version).alias("is_newer")
+            )
         )
         outdated, ignored = clashes.where("is_newer"), clashes.where("NOT is_newer")
         touched = partitions_of(table, outdated)
-        staying = table.read(touched).join(outdated, key, "left_anti")
-        table.replace(staying.unionByName(rows.join(ignored, key, "left_anti")), touched, progress)
+        staying = lookup(table.read(touched), outdated.select(key), key, "left_anti")
+        accepted = lookup(rows, ignored.select(key), key, "left_anti")
+        table.replace(staying.unionByName(accepted), touched, progress)
 
 
 def _possible_matches(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

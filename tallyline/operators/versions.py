@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import fits_broadcast, lookup
 from tallyline.sources.layouts import ARRIVAL
+from tallyline.storage.scratch import materialize
 
 
 def latest(
@@ -18,6 +20,24 @@ def latest(
     return _pick(F.max_by, rows, keys, columns, order)
 
 
+def stored_latest(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = ARRIVAL
+) -> DataFrame:
+    """The result of ``latest`` in working tables, for wide rows that will be read several times.
+
+    Hashes of the keys show which rows may have another version, and only those are shuffled to be
+    compared by their true keys. Where they are too many to list, all rows are.
+    """
+    needed = dict.fromkeys([*keys, *columns, *order])
+    stored = materialize(rows.select(*needed)).withColumn("_key", F.xxhash64(*keys))
+    repeated = materialize(stored.groupBy("_key").count().where("count > 1").select("_key"))
+    if not fits_broadcast(repeated):
+        return materialize(latest(stored, keys, columns, order))
+    rivals = lookup(stored, repeated, "_key", "left_semi", small=True)
+    single = lookup(stored, repeated, "_key", "left_anti", small=True)
+    return single.select(*keys, *columns).union(materialize(latest(rivals, keys, columns, order)))
+
+
 def earliest(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str] = ARRIVAL
 ) -> DataFrame:
